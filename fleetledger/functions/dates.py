@@ -1,6 +1,6 @@
 """Date and time expressions. None depends on the session's time zone or ANSI mode."""
 
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +44,8 @@ def completed_years(start: Column, as_of: date) -> Column:
 
 def period_number(instant: Column, period_micros: int) -> Column:
     """Which period of the given length, counted from the epoch, holds the instant."""
-    micros = F.unix_micros(instant)
-    return F.call_function("div", micros - F.pmod(micros, period_micros), F.lit(period_micros))
+    elapsed = F.unix_micros(instant)
+    return F.call_function("div", elapsed - F.pmod(elapsed, period_micros), F.lit(period_micros))
 
 
 def utc_date(instant: Column) -> Column:
@@ -63,6 +63,11 @@ def utc_hour_start(instant: Column) -> Column:
     return F.timestamp_micros(period_number(instant, MICROS_PER_HOUR) * MICROS_PER_HOUR)
 
 
+def micros(duration: timedelta) -> int:
+    """A duration in microseconds."""
+    return duration // timedelta(microseconds=1)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed microseconds, unaffected by daylight saving time."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -53,9 +53,10 @@ def column(name: str) -> Column:
     return F.col(quote_name(name))
 
 
-def missing_to_null(text: Column) -> Column:
-    """Null for every spelling of a missing value; other text is unchanged."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def missing_to_null(name: str) -> Column:
+    """The named column with every spelling of a missing value as null; other text is unchanged."""
+    text = quote_name(name)
+    return F.expr(f"CASE WHEN {text} NOT IN {sql_list(MISSING_TOKENS)} THEN {text} END")
 
 
 def is_null_or_empty(text: Column) -> Column:

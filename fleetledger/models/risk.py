@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from fleetledger.domain import DEFAULT_AS_OF, is_active, is_managed
 from fleetledger.functions.dates import iso_date
 from fleetledger.models import features
 from fleetledger.operators.joins import lookup
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import materialize, scratch_folder
 
 # Ages are held to this range, so that a mistyped year cannot dominate the fit.
 OLDEST_YEARS = 15
@@ -46,11 +46,18 @@ def mismatch_risk(
     if training.isEmpty():
         scored, risk = encoded, F.lit(0.5)
     else:
-        learner = LogisticRegression(regParam=2e-3, standardization=False, maxIter=30, tol=1e-4)
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        scored = learner.fit(training.withMetadata("label", two_classes)).transform(encoded)
-        risk = vector_to_array("probability")[1]
-    return scored.select("asset_id", "serial_number", "is_mismatch", "split_name", risk.alias("risk"))
+        scored, risk = _fit(training).transform(encoded), vector_to_array("probability")[1]
+    shown = ("asset_id", "serial_number", "is_mismatch", "split_name")
+    return scored.select(*shown, risk.alias("risk"))
+
+
+def _fit(training: DataFrame) -> LogisticRegressionModel:
+    learner = LogisticRegression(regParam=2e-3, standardization=False, maxIter=30, tol=1e-4)
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    path = scratch_folder(training.sparkSession, "risk-model")
+    # A fresh model holds on to its session, which Spark cannot always ship to executors.
+    learner.fit(training.withMetadata("label", two_classes)).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def _with_outcome(devices: DataFrame, enrollment: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ is written to scratch space, which keeps plans short and makes a lost executor c
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.skew import HEAVY_KEY_ROWS, HeavyKeys, heavy_keys
+from fleetledger.operators.skew import HeavyKeys, heavy_keys
 from fleetledger.sources.files import escape_glob
-from fleetledger.sources.scratch import Counted, scratch_folder, write_counted
+from fleetledger.sources.scratch import scratch_folder, write_through
+
+JOINS_PER_PLAN = 8
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -26,23 +28,24 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     folder = scratch_folder(memberships.sparkSession, "components")
     numbers = count()
 
-    def store(rows: DataFrame) -> Counted:
-        return write_counted(rows, f"{folder}/{next(numbers)}")
+    def store(rows: DataFrame) -> DataFrame:
+        return write_through(rows, f"{folder}/{next(numbers)}")
 
     edges = store(_both_ways(_spokes(store(memberships.toDF("member", "group").distinct()))))
-    if not edges.size:
-        return edges.rows.toDF("member", "component").withColumn("size", F.lit(0).cast("bigint"))
-    renamings = []
-    while edges.size:
-        renamings.append(store(_pick_labels(edges.rows, step=len(renamings))))
-        edges = store(_contract(edges, renamings[-1].rows))
+    steps = []
+    while not steps or not edges.isEmpty():
+        # Only a node with many neighbours can lend its name to many nodes.
+        steps.append((_pick_labels(edges, len(steps)), heavy_keys(edges, "node")))
+        edges = store(_contract(edges, *steps[-1]))
 
     # Going backwards joins the small, late renamings first and the full one only once.
-    labels = renamings.pop().rows
-    for renaming in reversed(renamings):
-        later = labels.toDF("label", "final")
-        joined = lookup(renaming.rows, later, "label", heavy=_heavy(renaming, "label"))
-        labels = store(joined.select("node", F.coalesce("final", "label").alias("label"))).rows
+    labels, _ = steps.pop()
+    while steps:
+        renaming, heavy = steps.pop()
+        joined = lookup(renaming, labels.toDF("label", "final"), "label", heavy=heavy)
+        labels = joined.select("node", F.coalesce("final", "label").alias("label"))
+        if len(steps) % JOINS_PER_PLAN == 0:
+            labels = store(labels)
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -58,44 +61,40 @@ def hop_distances(memberships: DataFrame, start_groups: DataFrame) -> DataFrame:
     """
     spark = memberships.sparkSession
     folder = scratch_folder(spark, "hops")
-    links = write_counted(memberships.toDF("member", "group").distinct(), f"{folder}/links")
-    heavy_groups = _heavy(links, "group")
+    links = write_through(memberships.toDF("member", "group").distinct(), f"{folder}/links")
+    heavy_groups = heavy_keys(links, "group")
 
     def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
         return lookup(rows, groups.select("group").distinct(), "group", "semi", heavy=heavy_groups)
 
     # Only a group of several members leads anywhere, and most groups have just one.
-    crowded = links.rows.groupBy("group").count().where(F.col("count") > 1)
-    shared = write_counted(in_groups(links.rows, crowded), f"{folder}/shared")
-    heavy_members = _heavy(shared, "member")
+    crowded = links.groupBy("group").count().where(F.col("count") > 1)
+    shared = write_through(in_groups(links, crowded), f"{folder}/shared")
+    heavy_members = heavy_keys(shared, "member")
 
-    reached = in_groups(links.rows, start_groups.toDF("group")).select("member").distinct()
+    reached = in_groups(links, start_groups.toDF("group")).select("member").distinct()
     schema = reached.withColumn("hops", F.lit(1)).schema
-    previous = reached.limit(0)
+    previous = reached.where(F.lit(False))
     for hops in count(1):
-        level = write_counted(reached, f"{folder}/levels/hops={hops}")
-        if not level.size:
+        level = write_through(reached, f"{folder}/levels/hops={hops}")
+        if level.isEmpty():
             break
-        groups = lookup(shared.rows, level.rows, "member", "semi", heavy=heavy_members)
-        neighbours = in_groups(shared.rows, groups).select("member").distinct()
+        groups = lookup(shared, level, "member", "semi", heavy=heavy_members)
+        neighbours = in_groups(shared, groups).select("member").distinct()
         # Links have no direction, so a known neighbour is in this level or the one before.
-        reached = neighbours.join(level.rows.union(previous), "member", "anti")
-        previous = level.rows
+        reached = neighbours.join(level.union(previous), "member", "anti")
+        previous = level
     return spark.read.schema(schema).parquet(f"{escape_glob(folder)}/levels")
 
 
-def _heavy(table: Counted, key: str) -> HeavyKeys:
-    return heavy_keys(table.rows, key) if table.size >= HEAVY_KEY_ROWS else HeavyKeys()
-
-
-def _spokes(links: Counted) -> DataFrame:
+def _spokes(links: DataFrame) -> DataFrame:
     """An edge from each member to its group's smallest member."""
     hubs = (
-        links.rows.groupBy("group")
+        links.groupBy("group")
         .agg(F.min("member").alias("hub"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    joined = lookup(links.rows, hubs, "group", "inner", heavy=_heavy(links, "group"))
+    joined = lookup(links, hubs, "group", "inner")
     return joined.where(F.col("member") != F.col("hub")).select("member", "hub")
 
 
@@ -111,17 +110,16 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _pick_labels(edges: DataFrame, step: int) -> DataFrame:
     """Rename each node after the first of itself and its neighbours in a fresh random order."""
 
-    def ranked(name: str):
+    def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), name).alias("draw"), F.col(name).alias("label"))
 
     first = F.least(ranked("node"), ranked("neighbour"))
     return edges.groupBy("node").agg(F.min(first)["label"].alias("label"))
 
 
-def _contract(edges: Counted, labels: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, labels: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """Rename both ends of every edge, and drop the loops and repeats that result."""
-    renamed, heavy = edges.rows, _heavy(edges, "node")
     for end in ("node", "neighbour"):
-        renamed = lookup(renamed, labels.toDF(end, "label"), end, "inner", heavy=heavy)
-        renamed = renamed.withColumn(end, F.col("label")).drop("label")
-    return renamed.where(F.col("node") != F.col("neighbour")).distinct()
+        labelled = lookup(edges, labels.toDF(end, "label"), end, "inner", heavy=heavy)
+        edges = labelled.withColumn(end, F.col("label")).drop("label")
+    return edges.where(F.col("node") != F.col("neighbour")).distinct()

@@ -2,8 +2,9 @@
 
 Adaptive execution cannot split a skewed full outer join, nor a join against a fresh
 aggregate, and those are the joins that a reconciliation is made of. Here a heavy key's rows
-are dealt into slices and their partners are copied to every slice. Without heavy keys the
-plan is Spark's plain join, and Spark still chooses the join strategy in either case.
+are dealt into slices and their partners are copied to every slice. The plan is Spark's plain
+join if there are no heavy keys, or if the right side is so small that Spark will broadcast it
+and shuffle nothing.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.skew import HeavyKeys, find_heavy_keys, heavy_keys, row_salt
+from fleetledger.session import fits_broadcast
 
 _LEFT_SLICE, _RIGHT_SLICE = "_left_slice", "_right_slice"
 _LEFT_COPIED, _RIGHT_COPIED = "_left_copied", "_right_copied"
@@ -34,7 +36,7 @@ def lookup(
     keys = _key_names(rows, table, on, how, allowed=("left", "inner", "semi", "anti"))
     if heavy is None:
         heavy = heavy_keys(rows, *keys)
-    if not heavy:
+    if fits_broadcast(table) or not heavy:
         return join_using(rows, table, keys, how, null_safe=null_safe)
     slices = heavy.slices(keys)
     dealt = rows.withColumn(_LEFT_SLICE, _one_slice(slices))
@@ -67,7 +69,7 @@ def balanced_join(
     """
     keys = _key_names(left, right, on, how, allowed=("inner", "left", "full"))
     heavy_left, heavy_right = heavy or find_heavy_keys(left.select(keys), right.select(keys))
-    if not heavy_left and not heavy_right:
+    if (how != "full" and fits_broadcast(right)) or not (heavy_left or heavy_right):
         return join_using(left, right, keys, how, null_safe=null_safe)
 
     def mark_copied(rows, other, other_heavy, flag, keeps_unmatched):

@@ -59,9 +59,8 @@ def _pair_rows(left, right, on, compare, null_safe) -> DataFrame:
 def _pair_groups(left, right, on, compare, null_safe) -> DataFrame:
     """Count all pairs and the agreeing pairs of each key; the rest disagree."""
     left_value, right_value = compare
-    left, right = left.withColumnRenamed(left_value, "_value"), right.withColumnRenamed(
-        right_value, "_value"
-    )
+    left = left.withColumnRenamed(left_value, "_value")
+    right = right.withColumnRenamed(right_value, "_value")
 
     def sizes(rows, name):
         return rows.groupBy(rows.columns).agg(F.count("*").alias(name))

@@ -3,18 +3,26 @@
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.text import column
 from fleetledger.operators.skew import row_salt
-from fleetledger.sources.scratch import Counted, materialize
+from fleetledger.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 
-def number_rows(rows: DataFrame, order: Order, name: str = "rank_no") -> Counted:
+class Numbered(NamedTuple):
+    """Rows that are numbered from 1 to ``size``."""
+
+    rows: DataFrame
+    size: int
+
+
+def number_rows(rows: DataFrame, order: Order, name: str = "rank_no") -> Numbered:
     """Number all rows from 1 in the given order; the other columns break ties.
 
     The table is sorted into ranges and checkpointed, which fixes the ranges. Each task
@@ -34,7 +42,7 @@ def number_rows(rows: DataFrame, order: Order, name: str = "rank_no") -> Counted
         shifts[index] = size + 1 - first_id
         size += count
     shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
-    return Counted(ranges.withColumn(name, F.col(name) + shift).drop("_range"), size)
+    return Numbered(ranges.withColumn(name, F.col(name) + shift).drop("_range"), size)
 
 
 def rank_groups(groups: DataFrame, order: Order) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions import draws
 from fleetledger.operators.copies import number_copies
 from fleetledger.operators.joins import join_using
-from fleetledger.operators.ranking import number_rows
-from fleetledger.sources.scratch import Counted
+from fleetledger.operators.ranking import Numbered, Order, number_rows
 
 # A sample's shortlist is longer than the sample by this many standard deviations.
 SHORTLIST_MARGIN = 8
@@ -30,15 +29,22 @@ def sample_size(size: int, fraction: float) -> int:
 
 
 def shuffle_rows(
-    rows: DataFrame, seed: int, *, name: str = "shuffle_no", purpose: str = "shuffle"
-) -> Counted:
-    """Number the rows from 1 to n in a random order."""
-    return _in_draw_order(_with_draws(rows, seed, purpose), name)
+    rows: DataFrame,
+    seed: int,
+    name: str = "shuffle_no",
+    *,
+    within: Order = (),
+    key: str | None = None,
+) -> Numbered:
+    """Number the rows from 1 to n in a random order; another ``name`` gives another order.
+
+    With ``within``, the rows are sorted by it and shuffled only among equals. Naming a unique
+    ``key`` saves the pass that tells identical rows apart.
+    """
+    return _in_draw_order(_with_draws(rows, seed, name, key), name, within)
 
 
-def sample_exact(
-    rows: DataFrame, fraction: float, seed: int, *, purpose: str = "sample"
-) -> DataFrame:
+def sample_exact(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """A uniform sample without replacement of exactly ``sample_size(n, fraction)`` rows.
 
     The sample is the rows with the lowest draws. Only a shortlist that is all but certain
@@ -47,7 +53,7 @@ def sample_exact(
     """
     size = rows.count()
     wanted = sample_size(size, fraction)
-    drawn = _with_draws(rows, seed, purpose)
+    drawn = _with_draws(rows, seed, "sample")
     cutoff = (wanted + SHORTLIST_MARGIN * (math.sqrt(wanted) + SHORTLIST_MARGIN)) / max(size, 1)
     shortlist = _in_draw_order(drawn.where(F.col("_draw") < cutoff), "_position")
     if shortlist.size < wanted:
@@ -64,7 +70,9 @@ def quotas(size: int, weights: Mapping[int, float]) -> dict[int, int]:
     return places
 
 
-def assign_quota(rows: DataFrame, profiles: DataFrame, seed: int) -> DataFrame:
+def assign_quota(
+    rows: DataFrame, profiles: DataFrame, seed: int, *, key: str | None = None
+) -> DataFrame:
     """Give each row the columns of one profile, so that every profile meets its quota.
 
     ``profiles`` has a unique ``profile_id``, a ``weight`` and any further columns. The rows
@@ -74,7 +82,7 @@ def assign_quota(rows: DataFrame, profiles: DataFrame, seed: int) -> DataFrame:
     weights = dict(profiles.select("profile_id", "weight").take(MAX_PROFILES + 1))
     if len(weights) > MAX_PROFILES:
         raise ValueError(f"A quota table can hold at most {MAX_PROFILES} profiles")
-    shuffled, size = shuffle_rows(rows, seed, name="_place", purpose="quota")
+    shuffled, size = shuffle_rows(rows, seed, "_place", key=key)
     places = quotas(size, weights)
     filled, draw = sum(places.values()), draws.uniform(seed, "leftover", ["_place"])
     if filled:
@@ -86,11 +94,13 @@ def assign_quota(rows: DataFrame, profiles: DataFrame, seed: int) -> DataFrame:
     return join_using(dealt, F.broadcast(profiles.drop("weight")), ["profile_id"], "left")
 
 
-def _with_draws(rows: DataFrame, seed: int, purpose: str) -> DataFrame:
+def _with_draws(rows: DataFrame, seed: int, purpose: str, key: str | None = None) -> DataFrame:
+    if key is not None:
+        return rows.withColumn("_draw", draws.uniform(seed, purpose, [key]))
     unique = number_copies(rows, "_copy")
     return unique.withColumn("_draw", draws.uniform(seed, purpose, unique.columns)).drop("_copy")
 
 
-def _in_draw_order(drawn: DataFrame, name: str) -> Counted:
-    numbered, size = number_rows(drawn, ["_draw"], name)
-    return Counted(numbered.drop("_draw"), size)
+def _in_draw_order(drawn: DataFrame, name: str, within: Order = ()) -> Numbered:
+    numbered, size = number_rows(drawn, [*within, "_draw"], name)
+    return Numbered(numbered.drop("_draw"), size)

@@ -6,14 +6,13 @@ missed or wrongly named changes the balance of a job, never its result.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.text import column
+from fleetledger.functions.text import column, quote_name
 from fleetledger.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -24,56 +23,50 @@ MIN_SLICE_ROWS = 200
 SLICES_PER_PARTITION = 4
 
 
-@dataclass(frozen=True)
 class HeavyKeys:
-    """The heavy keys of a table, as key hashes with the number of slices each one needs."""
+    """The heavy keys of a table, as key hashes with the number of slices that each one needs.
 
-    slices_by_hash: Mapping[int, int] = field(default_factory=dict)
+    They are looked for on first use, so a join that turns out not to need them costs no scan.
+    """
+
+    def __init__(self, find: Callable[[], Mapping[int, int]] = dict) -> None:
+        self._find = find
+
+    @cached_property
+    def slices_by_hash(self) -> Mapping[int, int]:
+        """The number of slices for the hash of each heavy key."""
+        return self._find()
 
     def __bool__(self) -> bool:
         return bool(self.slices_by_hash)
 
     def __or__(self, other: "HeavyKeys") -> "HeavyKeys":
-        both = sorted([*self.slices_by_hash.items(), *other.slices_by_hash.items()])
-        return HeavyKeys(dict(both))
+        return HeavyKeys(lambda: {**self.slices_by_hash, **other.slices_by_hash})
 
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether the row's key is a heavy one; never null."""
-        return _key_hash(keys).isin(*self.slices_by_hash) if self else F.lit(False)
+        if not self:
+            return F.lit(False)
+        hashes = ", ".join(f"{key}L" for key in self.slices_by_hash)
+        return F.expr(f"{_key_hash(keys)} IN ({hashes})")
 
     def slices(self, keys: Sequence[str]) -> Column:
         """Into how many slices the row's key is cut; 1 for an ordinary key."""
         if not self:
             return F.lit(1)
         entries = ", ".join(f"{key}L, {slices}" for key, slices in self.slices_by_hash.items())
-        return F.when(self.holds(keys), F.expr(f"map({entries})")[_key_hash(keys)]).otherwise(1)
+        return F.when(self.holds(keys), F.expr(f"map({entries})[{_key_hash(keys)}]")).otherwise(1)
 
 
 def find_heavy_keys(*key_tables: DataFrame) -> list[HeavyKeys]:
-    """The heavy keys of each table of key columns, all found in one job."""
-    samples = (
-        table.select(F.lit(index).alias("table"), _key_hash(table.columns).alias("key"))
-        .sample(SAMPLE_FRACTION, seed=index)
-        for index, table in enumerate(key_tables)
-    )
-    largest = (
-        reduce(DataFrame.union, samples)
-        .groupBy("table", "key")
-        .agg((F.count("*") / SAMPLE_FRACTION).alias("rows"))
-        .where(F.col("rows") >= HEAVY_KEY_ROWS)
-        .orderBy(F.desc("rows"))
-        .take(MAX_HEAVY_KEYS * len(key_tables))
-    )
-    most_slices = SLICES_PER_PARTITION * shuffle_partitions(key_tables[0].sparkSession)
-    found = [{} for _ in key_tables]
-    for table, key, rows in largest:
-        found[table][key] = min(math.ceil(rows / MIN_SLICE_ROWS), most_slices)
-    return [HeavyKeys(slices) for slices in found]
+    """The heavy keys of each table of key columns, all found by one job."""
+    measured = cache(lambda: _measure(key_tables))
+    return [HeavyKeys(lambda index=index: measured()[index]) for index in range(len(key_tables))]
 
 
 def heavy_keys(rows: DataFrame, *keys: str) -> HeavyKeys:
     """The heavy values of one table's key."""
-    return find_heavy_keys(rows.select(*map(column, keys)))[0]
+    return HeavyKeys(lambda: _measure([rows.select(*map(column, keys))])[0])
 
 
 def row_salt() -> Column:
@@ -84,5 +77,25 @@ def row_salt() -> Column:
     return F.xxhash64("*", F.spark_partition_id())
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(column, keys))
+def _measure(key_tables: Sequence[DataFrame]) -> list[dict[int, int]]:
+    def largest(index: int, keys: DataFrame) -> DataFrame:
+        return (
+            keys.sample(SAMPLE_FRACTION, seed=index)
+            .groupBy(F.expr(_key_hash(keys.columns)).alias("key"))
+            .count()
+            .where(f"count >= {math.ceil(HEAVY_KEY_ROWS * SAMPLE_FRACTION)}")
+            .orderBy(F.desc("count"))
+            .limit(MAX_HEAVY_KEYS)
+            .selectExpr(str(index), "key", "count")
+        )
+
+    most_slices = SLICES_PER_PARTITION * shuffle_partitions(key_tables[0].sparkSession)
+    heaviest = reduce(DataFrame.union, (largest(*numbered) for numbered in enumerate(key_tables)))
+    found = [{} for _ in key_tables]
+    for index, key, sampled in heaviest.collect():
+        found[index][key] = min(math.ceil(sampled / SAMPLE_FRACTION / MIN_SLICE_ROWS), most_slices)
+    return found
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quote_name, keys))})"

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.dates import micros_between, period_number, utc_hour_start
+from fleetledger.functions.dates import micros, micros_between, period_number, utc_hour_start
 from fleetledger.operators.joins import balanced_join
 from fleetledger.operators.skew import HeavyKeys
 from fleetledger.operators.timeline import Timeline
@@ -20,7 +20,7 @@ LOSS_WINDOW = timedelta(hours=168)
 
 def hourly_counts(checkins: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
     """Check-ins per UTC hour of device time and operating system, on time and late."""
-    is_late = micros_between("event_time", "received_at") > _micros(late_after)
+    is_late = micros_between("event_time", "received_at") > micros(late_after)
     return checkins.groupBy(utc_hour_start(F.col("event_time")).alias("hour_start"), "os").agg(
         F.count_if(~is_late).alias("on_time_count"), F.count_if(is_late).alias("late_count")
     )
@@ -47,7 +47,7 @@ def lone_sessions(checkins: DataFrame) -> DataFrame:
 def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Join each device's sessions that overlap or lie at most ``gap`` apart."""
     start = F.col("session_start")
-    opens = F.col("reach").isNull() | (micros_between("reach", start) > _micros(gap))
+    opens = F.col("reach").isNull() | (micros_between("reach", start) > micros(gap))
     marked = (
         Timeline.of(sessions, "serial_number", ["session_start"])
         .with_earlier_max("reach", F.col("session_end"))
@@ -67,7 +67,7 @@ def checkins_after_loss(
     Time is cut into periods as long as the window and made part of the join key, so a report
     meets only the check-ins of its own period and the next.
     """
-    length = _micros(window)
+    length = micros(window)
     reported = period_number(F.col("changed_at"), length)
     candidates = balanced_join(
         reports.withColumn("period", F.explode(F.array(reported, reported + 1))),
@@ -77,7 +77,3 @@ def checkins_after_loss(
     return candidates.where(micros_between("changed_at", "event_time").between(1, length)).select(
         "change_id", "event_id", "serial_number", "changed_at", "event_time", "primary_user"
     )
-
-
-def _micros(duration: timedelta) -> int:
-    return duration // timedelta(microseconds=1)

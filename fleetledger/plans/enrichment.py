@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from fleetledger.domain import is_active
 from fleetledger.functions import draws
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.ranking import number_rows
-from fleetledger.sources.scratch import Counted
+from fleetledger.operators.ranking import Numbered, number_rows
 
 # The values that are drawn for assets and for stand-in employees.
 CAMPUSES = ("District 7", "Sala", "Garden Hills")
@@ -19,12 +18,12 @@ JOINING_PERIOD = (date(2020, 1, 1), date(2025, 1, 1))
 STATUS_SHARES = {"Working": 0.9, "Disabled": 0.1}
 
 
-def employee_roster(employees: DataFrame) -> Counted:
+def employee_roster(employees: DataFrame) -> Numbered:
     """The distinct ``employee_id`` values, numbered in ``employee_no`` so one can be drawn."""
     return number_rows(employees.select("employee_id").distinct(), [], "employee_no")
 
 
-def enrich_assets(download: DataFrame, roster: Counted, seed: int) -> DataFrame:
+def enrich_assets(download: DataFrame, roster: Numbered, seed: int) -> DataFrame:
     """Give every active asset an owner from the roster, and every asset a campus."""
     owner_no = draws.integer_up_to(draws.uniform(seed, "owner", download.columns), roster.size)
     campus = draws.choice(draws.uniform(seed, "campus", download.columns), CAMPUSES)

@@ -11,10 +11,11 @@ from fleetledger import schemas
 from fleetledger.domain import is_active, is_managed
 from fleetledger.functions import draws
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.sampling import assign_quota, sample_exact, sample_size, shuffle_rows
+from fleetledger.operators.ranking import Numbered
+from fleetledger.operators.sampling import assign_quota, sample_size, shuffle_rows
 from fleetledger.operators.skew import HeavyKeys
 from fleetledger.plans import audit
-from fleetledger.sources.scratch import Counted, materialize
+from fleetledger.sources.scratch import materialize
 
 # The user that is planted to stand for somebody who is no employee.
 ORPHAN_USER = "NV-999"
@@ -33,47 +34,44 @@ class FaultRates:
 
 
 def plant_faults(
-    assets: DataFrame, roster: Counted, seed: int, rates: FaultRates = FaultRates()
+    assets: DataFrame, roster: Numbered, seed: int, rates: FaultRates = FaultRates()
 ) -> DataFrame:
     """Choose which laptops and desktops are enrolled, and who uses them.
 
     Active devices that are left out are the missing ones, and the others that are taken in
     are the ghosts. ``fault`` is ``swapped`` where the user is another employee than the
-    owner, ``orphan`` where the user is no employee, and otherwise ``none``.
+    owner, ``orphan`` where the user is no employee, and otherwise ``none``. ``place``
+    numbers the rows.
     """
-    devices = assets.where(is_managed()).select(*_DEVICE)
-    kept = sample_exact(devices.where(is_active()), rates.enrolled_of_active, seed, purpose="kept")
-    ghosts = sample_exact(
-        devices.where(~is_active()), rates.ghosts_of_inactive, seed, purpose="ghosts"
-    )
-    enrolled, size = shuffle_rows(kept.union(ghosts), seed, name="place", purpose="users")
+    enrolled, size = shuffle_rows(_choose_enrolled(assets, seed, rates), seed, "place", key="pick")
     wrong = sample_size(size, rates.wrong_users_of_enrolled)
     is_swapped = F.col("place") <= math.floor(wrong * rates.swapped_of_wrong_users)
     is_orphan = F.col("place") <= wrong
     others = enrolled.where(~is_swapped).select(
+        "place",
         *_DEVICE,
         F.when(is_orphan, _unused_id(roster)).otherwise(F.col("assigned_to_id")),
         F.when(is_orphan, "orphan").otherwise("none"),
     )
     swapped = _with_other_employee(enrolled.where(is_swapped), roster, seed)
-    planted = others.union(swapped.select(*_DEVICE, "employee_id", F.lit("swapped")))
-    return planted.toDF(*_DEVICE, "primary_user", "fault")
+    planted = others.union(swapped.select("place", *_DEVICE, "employee_id", F.lit("swapped")))
+    return planted.toDF("place", *_DEVICE, "primary_user", "fault")
 
 
 def derive_enrollment(
     assets: DataFrame,
-    roster: Counted,
+    roster: Numbered,
     profiles: DataFrame,
     seed: int,
     rates: FaultRates = FaultRates(),
 ) -> DataFrame:
     """An enrollment extract, followed by each row's asset status, owner and planted fault."""
-    dealt = assign_quota(plant_faults(assets, roster, seed, rates), profiles, seed)
+    dealt = assign_quota(plant_faults(assets, roster, seed, rates), profiles, seed, key="place")
     return dealt.select(*schemas.ENROLLMENT.names, "asset_status", "assigned_to_id", "fault")
 
 
 def fault_recall(
-    assets: DataFrame, roster: Counted, seed: int, rates: FaultRates = FaultRates()
+    assets: DataFrame, roster: Numbered, seed: int, rates: FaultRates = FaultRates()
 ) -> DataFrame:
     """For each kind of fault: how many were planted, found, and reported without cause.
 
@@ -110,7 +108,17 @@ def fault_recall(
     return compared.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
-def _with_other_employee(devices: DataFrame, roster: Counted, seed: int) -> DataFrame:
+def _choose_enrolled(assets: DataFrame, seed: int, rates: FaultRates) -> DataFrame:
+    """Shuffle the active devices ahead of the others, and take an exact number from each end."""
+    devices = assets.where(is_managed()).select(*_DEVICE)
+    shuffled, size = shuffle_rows(devices, seed, "pick", within=[is_active().desc()])
+    active = devices.where(is_active()).count()
+    kept = sample_size(active, rates.enrolled_of_active)
+    ghosts = sample_size(size - active, rates.ghosts_of_inactive)
+    return shuffled.where((F.col("pick") <= kept) | (F.col("pick") > size - ghosts))
+
+
+def _with_other_employee(devices: DataFrame, roster: Numbered, seed: int) -> DataFrame:
     """Add an ``employee_id`` drawn from everyone but the owner; null if there is nobody."""
     owners = roster.rows.select(
         F.col("employee_id").alias("assigned_to_id"), F.col("employee_no").alias("owner_no")
@@ -124,7 +132,7 @@ def _with_other_employee(devices: DataFrame, roster: Counted, seed: int) -> Data
     return numbered.join(roster.rows, "employee_no", "left")
 
 
-def _unused_id(roster: Counted) -> str:
+def _unused_id(roster: Numbered) -> str:
     employee = F.col("employee_id")
     taken, longest = roster.rows.agg(
         F.bool_or(employee == ORPHAN_USER), F.max(F.length(employee))

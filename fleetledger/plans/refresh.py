@@ -16,11 +16,12 @@ from pyspark.sql.types import StructType
 
 from fleetledger import domain, schemas
 from fleetledger.operators.profiling import column_inventory, stack, table_totals
+from fleetledger.operators.ranking import Numbered
 from fleetledger.plans import audit, cleaning, enrichment, faults
 from fleetledger.plans.depreciation import seed_rates
 from fleetledger.sources.csv_files import read_csv, write_csv
 from fleetledger.sources.download import Download
-from fleetledger.sources.scratch import Counted, materialize
+from fleetledger.sources.scratch import materialize
 from fleetledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -112,7 +113,7 @@ def refresh_from_download(
     return full_refresh(folder, warehouse, seed, strict=strict)
 
 
-def extract_assets(download_folder: str, roster: Counted, folder: str, seed: int) -> DataFrame:
+def extract_assets(download_folder: str, roster: Numbered, folder: str, seed: int) -> DataFrame:
     """Write the master asset file from the download's sound records, and return its rows."""
     download = materialize(Download.read(roster.rows.sparkSession, download_folder).assets())
     assets = enrichment.enrich_assets(download, roster, seed)
@@ -129,7 +130,7 @@ def extract_employees(employees: DataFrame, folder: str, seed: int) -> DataFrame
 
 def extract_enrollment(
     assets: DataFrame,
-    roster: Counted,
+    roster: Numbered,
     profiles: DataFrame,
     folder: str,
     seed: int,

@@ -6,13 +6,12 @@ incremental and streaming jobs exactly-once.
 """
 
 import uuid
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetledger.sources import files
 from fleetledger.sources.tables import empty_table
@@ -56,8 +55,7 @@ class FoldedTable:
         rows, kind = rows.select(self.schema.names), "delta"
         if len(parts) >= COMPACT_EVERY:
             rows, kind = rows.union(self._scan(parts)), "total"
-        folder = f"{self.root}/{batch_id}_{kind}_{uuid.uuid4().hex}"
-        self._fold(rows).to(self.schema).write.parquet(folder)
+        self._fold(rows).to(self.schema).write.parquet(_new_folder(self.root, batch_id, kind))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was just before a batch."""
@@ -69,21 +67,17 @@ class FoldedTable:
         return self._scan(self._parts())
 
     def _parts(self, before: int | None = None) -> dict[int, str]:
-        """The folders that make up the table, from its latest total on, by batch id."""
-        names = files.finished_folders(self.spark, self.root)
+        """The folders that make up the table, back to its latest total, by batch id."""
         parts = {}
-        for batch_id, name in sorted((int(name.split("_")[0]), name) for name in names):
-            if before is not None and batch_id >= before:
-                break
-            if "_total_" in name:
-                parts.clear()
-            parts[batch_id] = f"{files.escape_glob(self.root)}/{name}"
+        for folder in _batch_folders(self.spark, self.root, before):
+            if files.is_finished(self.spark, folder.path):
+                parts[folder.batch_id] = folder.path
+                if folder.labels == ["total"]:
+                    break
         return parts
 
     def _scan(self, parts: dict[int, str]) -> DataFrame:
-        if not parts:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts.values())
+        return _read_folders(self.spark, self.schema, parts.values())
 
 
 class CountedTable(FoldedTable):
@@ -109,78 +103,103 @@ class CountedTable(FoldedTable):
 
 
 class AppendLog:
-    """A table that only grows, with one Parquet partition per batch."""
+    """A table that only grows, partitioned by ``partition_by`` and then by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType) -> None:
-        self.spark, self.root, self.schema = spark, root, schema
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
+        self.spark, self.root, self.schema, self._partition_by = spark, root, schema, partition_by
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch; a replay takes the place of the earlier attempt."""
-        _write_partitions(rows.select(self.schema.names), self.root, batch_id)
+        rows = rows.select(*self.schema.names, F.lit(batch_id).alias("batch_id"))
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        writer = rows.write.partitionBy(*self._partition_by, "batch_id").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        if not files.exists(self.spark, self.root):
-            return empty_table(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(files.escape_glob(self.root))
-        return stored.select(self.schema.names)
+        folders = [self.root] if files.exists(self.spark, self.root) else []
+        return _read_folders(self.spark, self.schema, folders).select(self.schema.names)
 
 
 class Admitted(NamedTuple):
-    """The events of a batch that were new, and the sorted days that the batch touched."""
+    """The new events of a batch. None happened before ``since``, in epoch microseconds."""
 
     rows: DataFrame
-    days: list[date]
+    since: int
 
 
 class EventLog:
-    """Events stored once each, partitioned by day and then by batch.
+    """Events stored once each, by their ``key``. ``time`` says when an event happened.
 
-    A redelivery equals its original in every column and so falls on the same day. A batch
-    is therefore checked only against the days it touches. This catches a redelivery however
-    late it is, which a watermark would not, and keeps no ever-growing state on executors.
+    A redelivery equals its original in every column, ``received_at`` included. Each batch's
+    folder is named after its latest arrival, so a new batch is checked only against the few
+    folders that reach into its own period. This catches a redelivery however late it is,
+    which a watermark would not, and keeps no ever-growing state on executors.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, key: str, day: Column
+        self, spark: SparkSession, root: str, schema: StructType, key: str, time: str
     ) -> None:
-        self.spark, self.root, self.schema, self._key, self._day = spark, root, schema, key, day
-
-    def admit(self, events: DataFrame, batch_id: int) -> Admitted:
-        """Store the events that no earlier batch brought, and return them."""
-        dated = events.select(*self.schema.names, self._day.alias("day"))
-        days = sorted(row.day for row in dated.select("day").distinct().collect())
-        if days:
-            known = self._scan(set(days).__contains__).where(F.col("batch_id") < batch_id)
-            fresh = dated.dropDuplicates([self._key]).join(known, self._key, "anti")
-            _write_partitions(fresh.hint("rebalance", "day"), self.root, batch_id, "day")
-        stored = self._scan(set(days).__contains__).where(F.col("batch_id") == batch_id)
-        return Admitted(stored.select(self.schema.names), days)
-
-    def read(
-        self, first: date = date.min, last: date = date.max, before: int | None = None
-    ) -> DataFrame:
-        """The events of a range of days, now or as they were just before a batch."""
-        events = self._scan(lambda day: first <= day <= last)
-        if before is not None:
-            events = events.where(F.col("batch_id") < before)
-        return events.select(self.schema.names)
-
-    def _scan(self, is_wanted: Callable[[date], bool]) -> DataFrame:
-        """Read the wanted days without listing the files of the others."""
-        root = files.escape_glob(self.root)
-        folders = [
-            f"{root}/{name}"
-            for name in files.glob(self.spark, self.root, "day=*")
-            if is_wanted(date.fromisoformat(name.removeprefix("day=")))
-        ]
-        partitions = [StructField("day", DateType()), StructField("batch_id", LongType())]
-        schema = StructType([*self.schema, *partitions])
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
-
-
-def _write_partitions(rows: DataFrame, root: str, batch_id: int, *partitions: str) -> None:
-    writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy(*partitions, "batch_id")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(root, mode="overwrite")
+        self.spark, self.root, self.schema, self._key, self._time = spark, root, schema, key, time
+
+    def admit(self, events: DataFrame, batch_id: int) -> Admitted | None:
+        """Store and return the events that no earlier batch brought; None for an empty batch."""
+        arrival, time = F.unix_micros("received_at"), F.unix_micros(self._time)
+        first_arrival, last_arrival, first_time, last_time = events.agg(
+            F.min(arrival), F.max(arrival), F.min(time), F.max(time)
+        ).first()
+        if first_arrival is None:
+            return None
+        stored = self._finished(lambda folder: folder.batch_id == batch_id)
+        if not stored:
+            overlapping = self._finished(lambda old: int(old.labels[0]) >= first_arrival, batch_id)
+            known = self._since(overlapping, "received_at", first_arrival)
+            fresh = events.select(self.schema.names).distinct().join(known, self._key, "anti")
+            stored = [_new_folder(self.root, batch_id, last_arrival, last_time)]
+            fresh.write.parquet(*stored)
+        return Admitted(_read_folders(self.spark, self.schema, stored), first_time)
+
+    def read(self, since: int, before: int | None = None) -> DataFrame:
+        """The events from epoch microsecond ``since`` on, now or as known just before a batch."""
+        folders = self._finished(lambda folder: int(folder.labels[1]) >= since, before)
+        return self._since(folders, self._time, since)
+
+    def _finished(
+        self, is_wanted: Callable[["_BatchFolder"], bool], before: int | None = None
+    ) -> list[str]:
+        wanted = filter(is_wanted, _batch_folders(self.spark, self.root, before))
+        return [folder.path for folder in wanted if files.is_finished(self.spark, folder.path)]
+
+    def _since(self, folders: list[str], clock: str, micros: int) -> DataFrame:
+        events = _read_folders(self.spark, self.schema, folders)
+        return events.where(F.col(clock) >= F.timestamp_micros(F.lit(micros)))
+
+
+class _BatchFolder(NamedTuple):
+    batch_id: int
+    labels: list[str]
+    path: str
+
+
+def _new_folder(root: str, batch_id: int, *labels: object) -> str:
+    """Every attempt at a batch gets a folder of its own, so nothing is ever overwritten."""
+    return f"{root}/" + "_".join(map(str, (batch_id, *labels, uuid.uuid4().hex)))
+
+
+def _batch_folders(spark: SparkSession, root: str, before: int | None) -> list[_BatchFolder]:
+    """The folders of all attempts, finished or not, newest batch first."""
+    folders = []
+    for name in files.glob(spark, root, "[-0-9]*_*_*"):
+        batch_id, *labels, _ = name.split("_")
+        if before is None or int(batch_id) < before:
+            folders.append(_BatchFolder(int(batch_id), labels, f"{root}/{name}"))
+    return sorted(folders, reverse=True)
+
+
+def _read_folders(spark: SparkSession, schema: StructType, folders: Collection[str]) -> DataFrame:
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*map(files.escape_glob, folders))

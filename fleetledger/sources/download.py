@@ -43,7 +43,7 @@ class Download:
             "file_path", text, F.inline(F.array(csv_records.split_fields(text, names)))
         )
         data = split.where(~F.col(names[0]).eqNullSafe(names[0])).withColumns(
-            {name: missing_to_null(F.col(name)) for name in names}
+            {name: missing_to_null(name) for name in names}
         )
         bad_amount = F.coalesce(*(F.when(~is_decimal_text(F.col(name)), name) for name in _AMOUNTS))
         reason = F.when(csv_records.has_more_fields(text, len(names)), "too_many_fields").when(

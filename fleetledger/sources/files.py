@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+SUCCESS_MARKER = "_SUCCESS"
+
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
 
 
@@ -14,7 +16,7 @@ def escape_glob(path: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves the path, and the path as a Hadoop object."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -33,12 +35,17 @@ def qualify(spark: SparkSession, path: str) -> str:
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match ``pattern``, relative to it and sorted."""
     file_system, located = locate(spark, f"{escape_glob(folder)}/{pattern}")
+    lister = _java_class(spark, "org.apache.spark.deploy.SparkHadoopUtil").get()
+    # One string crosses from the JVM, rather than several calls for each path.
+    found = lister.globPath(file_system, located).mkString("\0").split("\0")
     levels = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in file_system.globStatus(located) or ())
-    return sorted("/".join(path.split("/")[-levels:]) for path in found)
+    return sorted("/".join(path.split("/")[-levels:]) for path in found if path)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into the folder ran to its end."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def finished_folders(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The matching subfolders in which a Spark write ran to its end."""
-    markers = glob(spark, folder, f"{pattern}/_SUCCESS")
-    return [marker.removesuffix("/_SUCCESS") for marker in markers]
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -3,23 +3,14 @@
 import re
 import tempfile
 import uuid
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.sources.files import escape_glob
 
 _SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 
 
-class Counted(NamedTuple):
-    """Rows whose number is already known."""
-
-    rows: DataFrame
-    size: int
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -48,13 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_counted(rows: DataFrame, path: str) -> Counted:
-    """Write a new Parquet table, counting its rows in the same pass, and read it back.
+def write_through(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and read it back.
 
     Loops use this rather than a checkpoint: a table reports its true size to the planner,
     while a checkpoint inherits an estimate that compounds with every join.
     """
-    seen = Observation()
-    rows.observe(seen, F.count("*").alias("size")).write.parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
-    return Counted(stored, seen.get["size"])
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -32,8 +32,8 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS {quote_name(self.database)} "
             f"LOCATION {quote_text(self.root)}"
         )
-        finished = files.finished_folders(spark, self.root, f"*/{_LOAD_PATTERN}")
-        for table, latest in dict(folder.split("/") for folder in finished).items():
+        finished = files.glob(spark, self.root, f"*/{_LOAD_PATTERN}/{files.SUCCESS_MARKER}")
+        for table, latest in dict(marker.split("/")[:2] for marker in finished).items():
             if not self.exists(table):
                 spark.catalog.createTable(
                     self.name(table), f"{self.root}/{table}/{latest}", "parquet"

@@ -1,7 +1,6 @@
 """Jobs that follow the check-ins of the device event stream."""
 
 from abc import abstractmethod
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from fleetledger import schemas
 from fleetledger.domain import is_checkin, is_inactive
-from fleetledger.functions.dates import utc_date
+from fleetledger.functions.dates import micros
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.skew import find_heavy_keys, heavy_keys
 from fleetledger.plans import activity
@@ -28,9 +27,9 @@ _SERIAL = "serial_number"
 
 
 def _checkin_log(spark: SparkSession, root: str, *details: str) -> EventLog:
-    names = ("event_id", _SERIAL, "event_time", *details)
+    names = ("event_id", _SERIAL, "event_time", "received_at", *details)
     schema = StructType([schemas.FEED[name] for name in names])
-    return EventLog(spark, f"{root}/checkins", schema, "event_id", utc_date(F.col("event_time")))
+    return EventLog(spark, f"{root}/checkins", schema, "event_id", "event_time")
 
 
 def _earliest_per_device(checkins: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ class CheckinJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self._log.admit(batch, batch_id)
-        if fresh.days:
+        if fresh is not None:
             self.update(fresh, batch_id)
 
     @abstractmethod
@@ -61,7 +60,7 @@ class HourlyCheckins(CheckinJob):
     """Counts check-ins per hour of device time and operating system, on time and late."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, "received_at", "os")
+        super().__init__(spark, root, "os")
         schema = StructType.fromDDL(
             "hour_start timestamp, os string, on_time_count bigint, late_count bigint"
         )
@@ -130,8 +129,8 @@ class UserSwaps(CheckinJob):
         return super().prepare(feed).where(F.col("primary_user").isNotNull())
 
     def update(self, fresh: Admitted, batch_id: int) -> None:
-        earliest = materialize(_earliest_per_device(fresh.rows))
-        checkins = self._log.read(first=fresh.days[0])
+        earliest = _earliest_per_device(fresh.rows)
+        checkins = self._log.read(fresh.since).drop("received_at")
         heavy_checkins, heavy_changes = find_heavy_keys(
             checkins.select(_SERIAL), self._changes.unfolded().select(_SERIAL)
         )
@@ -166,17 +165,16 @@ class DeviceSessions(CheckinJob):
         self._sessions = CountedTable(spark, f"{root}/sessions", schema)
 
     def update(self, fresh: Admitted, batch_id: int) -> None:
-        checkins = materialize(fresh.rows)
         known = lookup(
             self._sessions.read(batch_id),
-            _earliest_per_device(checkins),
+            _earliest_per_device(fresh.rows),
             _SERIAL,
             "inner",
             heavy=heavy_keys(self._sessions.unfolded(), _SERIAL),
         )
         in_reach = F.col("session_end") + activity.SESSION_GAP >= F.col("since")
         nearby = materialize(known.where(in_reach).drop("since"))
-        pieces = activity.lone_sessions(checkins).unionByName(nearby.drop("row_count"))
+        pieces = activity.lone_sessions(fresh.rows).unionByName(nearby.drop("row_count"))
         difference = self._sessions.difference(nearby, activity.merge_sessions(pieces))
         self._sessions.add(difference, batch_id)
 
@@ -194,13 +192,13 @@ class LostDeviceCheckins(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        report = StructType([schemas.CHANGES[name] for name in ("change_id", _SERIAL, "changed_at")])
+        reported = ("change_id", _SERIAL, "changed_at", "received_at")
+        report = StructType([schemas.CHANGES[name] for name in reported])
         match = StructType.fromDDL(
             "change_id bigint, event_id bigint, serial_number string, changed_at timestamp, "
             "event_time timestamp, primary_user string"
         )
-        day = utc_date(F.col("changed_at"))
-        self._reports = EventLog(spark, f"{root}/reports", report, "change_id", day)
+        self._reports = EventLog(spark, f"{root}/reports", report, "change_id", "changed_at")
         self._checkins = _checkin_log(spark, root, "primary_user")
         self._matches = AppendLog(spark, f"{root}/matches", match)
 
@@ -213,13 +211,12 @@ class LostDeviceCheckins(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reports = self._reports.admit(batch.dropna(subset="change_id"), batch_id)
         checkins = self._checkins.admit(batch.dropna(subset="event_id"), batch_id)
-        span = timedelta(days=activity.LOSS_WINDOW.days + 1)
         matches = []
-        if reports.days:
-            following = self._checkins.read(reports.days[0], reports.days[-1] + span)
+        if reports is not None:
+            following = self._checkins.read(reports.since)
             matches.append(activity.checkins_after_loss(reports.rows, following))
-        if checkins.days:
-            earlier = self._reports.read(checkins.days[0] - span, checkins.days[-1], batch_id)
+        if checkins is not None:
+            earlier = self._reports.read(checkins.since - micros(activity.LOSS_WINDOW), batch_id)
             matches.append(activity.checkins_after_loss(earlier, checkins.rows))
         if matches:
             self._matches.add(reduce(DataFrame.union, matches), batch_id)

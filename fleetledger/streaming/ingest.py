@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetledger import schemas
 from fleetledger.domain import is_usable_event
@@ -12,6 +12,7 @@ from fleetledger.sources import csv_records
 from fleetledger.sources.batch_tables import AppendLog, EventLog
 from fleetledger.sources.download import FILE_PATTERN, Download
 from fleetledger.sources.files import escape_glob
+from fleetledger.sources.scratch import materialize
 from fleetledger.streaming.job import StreamJob, file_reader
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -42,6 +43,7 @@ class DownloadIngest(StreamJob):
         self.quarantine = AppendLog(spark, f"{root}/quarantine", rejected)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
         records = batch.where(F.col("large_file").isNull()).drop("large_file")
         large = [escape_glob(path) for (path,) in batch.select("large_file").dropna().collect()]
         if large:
@@ -63,16 +65,23 @@ class FeedIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._day = utc_date(F.col("received_at"))
-        self.events = EventLog(spark, f"{root}/events", schemas.FEED, "event_id", self._day)
-        self.quarantine = EventLog(spark, f"{root}/quarantine", schemas.FEED, "event_id", self._day)
+        index = StructType([schemas.FEED["event_id"], schemas.FEED["received_at"]])
+        dated = StructType([*schemas.FEED, StructField("received_date", DateType())])
+        self._seen = EventLog(spark, f"{root}/seen", index, "event_id", "received_at")
+        self.events = AppendLog(spark, f"{root}/events", dated, partition_by=["received_date"])
+        self.quarantine = AppendLog(spark, f"{root}/quarantine", dated)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.admit(batch.where(is_usable_event()), batch_id)
-        self.quarantine.admit(batch.where(~is_usable_event()), batch_id)
+        fresh = self._seen.admit(batch, batch_id)
+        if fresh is None:
+            return
+        dated = batch.withColumn("received_date", utc_date(F.col("received_at")))
+        for log, belongs in ((self.events, is_usable_event()), (self.quarantine, ~is_usable_event())):
+            once = dated.where(belongs).dropDuplicates(["event_id"])
+            log.add(once.join(fresh.rows, "event_id", "semi"), batch_id)
 
     def result(self) -> DataFrame:
         """The number of stored and of quarantined events for each day of arrival."""
         logs = {"stored": self.events.read(), "quarantined": self.quarantine.read()}
-        days = stack(logs, "outcome").groupBy(self._day.alias("received_date"), "outcome")
+        days = stack(logs, "outcome").groupBy("received_date", "outcome")
         return days.agg(F.count("*").alias("event_count"))

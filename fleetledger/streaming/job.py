@@ -43,7 +43,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.foreachBatch(self._process_cached)
+            .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -65,10 +65,3 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's stored output so far."""
-
-    def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.process(batch, batch_id)
-        finally:
-            batch.unpersist()
