@@ -27,19 +27,19 @@ def training_rows(rows: DataFrame) -> DataFrame:
 
 
 def with_features(
-    rows: DataFrame,
-    levels: Mapping[str, Column],
-    numbers: Mapping[str, Column] | None = None,
-    slots: int = FEATURE_SLOTS,
+    rows: DataFrame, levels: Mapping[str, Column], numbers: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Add the vector ``features``: an indicator for each level, and each number as it is.
+    """Add the vector ``features``: indicators for each level, and each number as it is.
 
     Levels are hashed, so no vocabulary is collected, the model's size is fixed, and null or
-    unseen values need no special care.
+    unseen values need no special care. Each level is hashed twice, so that two values which
+    collide in one slot can still be told apart.
     """
-    inputs = {f"_{name}": value.cast("string") for name, value in levels.items()}
+    inputs = {
+        f"_{name}_{copy}": value.cast("string") for name, value in levels.items() for copy in (1, 2)
+    }
     inputs |= {f"_{name}": value.cast("double") for name, value in (numbers or {}).items()}
-    hasher = FeatureHasher(numFeatures=slots, inputCols=list(inputs), outputCol="features")
+    hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=list(inputs), outputCol="features")
     return hasher.transform(rows.withColumns(inputs)).drop(*inputs)
 
 

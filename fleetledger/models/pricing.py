@@ -23,7 +23,6 @@ def estimate_prices(assets: DataFrame, seed: int) -> DataFrame:
     encoded = features.with_features(
         assets.withColumn("split_name", split),
         levels | {"year": F.year(iso_date("purchase_date"))},
-        slots=1 << 16,
     )
     training = features.training_rows(encoded).select("features", F.log(price).alias("label"))
     if training.isEmpty():
