@@ -58,37 +58,28 @@ def _pair_rows(left, right, on, compare, null_safe) -> DataFrame:
 
 def _pair_groups(left, right, on, compare, null_safe) -> DataFrame:
     """Count all pairs and the agreeing pairs of each key; the rest disagree."""
-    left_value, right_value = compare
-    left = left.withColumnRenamed(left_value, "_value")
-    right = right.withColumnRenamed(right_value, "_value")
 
-    def sizes(rows, name):
-        return rows.groupBy(rows.columns).agg(F.count("*").alias(name))
+    def sizes(rows: DataFrame, value: str, name: str) -> tuple[DataFrame, DataFrame]:
+        others = rows.drop(value).columns
+        by_value = rows.groupBy(*others, F.col(value).alias("_value")).agg(F.count("*").alias(name))
+        return by_value, by_value.groupBy(others).agg(F.sum(name).alias(name))
 
+    left_by_value, left_sizes = sizes(left, compare[0], "_left_rows")
+    right_by_value, right_sizes = sizes(right, compare[1], "_right_rows")
+    everything = join_using(left_sizes, right_sizes, [on], "full", null_safe=null_safe)
+    agreeing = join_using(left_by_value, right_by_value, [on, "_value"], "inner", null_safe=True)
     pairs = F.coalesce("_left_rows", F.lit(1)) * F.coalesce("_right_rows", F.lit(1))
-    everything = join_using(
-        sizes(left.drop("_value"), "_left_rows"),
-        sizes(right.drop("_value"), "_right_rows"),
-        [on],
-        "full",
-        null_safe=null_safe,
-    )
-    agreeing = join_using(
-        sizes(left if null_safe else left.where(F.col(on).isNotNull()), "_left_rows"),
-        sizes(right, "_right_rows"),
-        [on, "_value"],
-        "inner",
-        null_safe=True,
-    )
-    kept = [name for name in everything.columns if name not in ("_left_rows", "_right_rows")]
+    # Filtering out null keys instead would give each side a second scan.
+    agreed = F.when(F.col(on).isNotNull() | F.lit(null_safe), pairs).otherwise(0)
+    kept = everything.drop("_left_rows", "_right_rows").columns
 
     def term(rows, agree, count):
         return rows.select(*kept, F.lit(agree).alias("agree"), count.alias("row_count"))
 
     return (
         term(everything, False, pairs)
-        .union(term(agreeing, False, -pairs))
-        .union(term(agreeing, True, pairs))
+        .union(term(agreeing, False, -agreed))
+        .union(term(agreeing, True, agreed))
         .groupBy(*kept, "agree")
         .agg(F.sum("row_count").alias("row_count"))
         .where(F.col("row_count") > 0)

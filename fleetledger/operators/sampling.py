@@ -44,16 +44,18 @@ def shuffle_rows(
     return _in_draw_order(_with_draws(rows, seed, name, key), name, within)
 
 
-def sample_exact(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+def sample_exact(
+    rows: DataFrame, fraction: float, seed: int, *, key: str | None = None
+) -> DataFrame:
     """A uniform sample without replacement of exactly ``sample_size(n, fraction)`` rows.
 
     The sample is the rows with the lowest draws. Only a shortlist that is all but certain
     to hold them is sorted (Meng, "Scalable Simple Random Sampling", 2013). Should it still
-    fall short, the whole table is.
+    fall short, the whole table is. With a unique ``key``, only the shortlist is shuffled.
     """
     size = rows.count()
     wanted = sample_size(size, fraction)
-    drawn = _with_draws(rows, seed, "sample")
+    drawn = _with_draws(rows, seed, "sample", key)
     cutoff = (wanted + SHORTLIST_MARGIN * (math.sqrt(wanted) + SHORTLIST_MARGIN)) / max(size, 1)
     shortlist = _in_draw_order(drawn.where(F.col("_draw") < cutoff), "_position")
     if shortlist.size < wanted:

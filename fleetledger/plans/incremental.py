@@ -10,20 +10,25 @@ from fleetledger import schemas
 from fleetledger.domain import is_usable_event
 from fleetledger.operators.copies import repeat_rows
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.skew import find_heavy_keys, heavy_keys
+from fleetledger.operators.skew import HeavyKeys, find_heavy_keys
 from fleetledger.plans import audit
+from fleetledger.session import run_together
 from fleetledger.sources.batch_tables import OPENING_BATCH, CountedTable
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import scratch_folder, write_through
 from fleetledger.sources.upsert_table import UpsertTable
 
 _SERIAL = "serial_number"
+_AUDITED_ASSETS = schemas.pick(
+    schemas.ASSETS, "asset_id", _SERIAL, "asset_status", "device_category", "assigned_to_id"
+)
+_AUDITED_ENROLLMENT = schemas.pick(schemas.ENROLLMENT, _SERIAL, "primary_user")
 
 
 class Register(UpsertTable):
     """The asset register, merged with edits by asset tag."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, schemas.ASSETS, "asset_id")
+    def __init__(self, spark: SparkSession, root: str, schema: StructType = schemas.ASSETS) -> None:
+        super().__init__(spark, root, schema, "asset_id")
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Merge inserts, updates and deletes, in whatever order they arrived."""
@@ -37,21 +42,18 @@ class Register(UpsertTable):
 
     def serials_touched(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The serials that the changed assets had before the batch or are given by it."""
-        earlier = lookup(
-            self.read(before=batch_id).select("asset_id", _SERIAL),
-            changes.select("asset_id").distinct(),
-            "asset_id",
-            "semi",
-            heavy=heavy_keys(self.stored_values("asset_id"), "asset_id"),
-        )
+        tags = changes.select("asset_id").distinct()
+        earlier = lookup(self.versions(batch_id).select("asset_id", _SERIAL), tags, "asset_id", "semi")
         return earlier.select(_SERIAL).union(changes.select(_SERIAL))
 
 
 class Enrollment(UpsertTable):
     """The enrollment table, merged with device events by serial."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, schemas.ENROLLMENT, _SERIAL)
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType = schemas.ENROLLMENT
+    ) -> None:
+        super().__init__(spark, root, schema, _SERIAL)
 
     def merge(self, events: DataFrame, batch_id: int | None = None) -> None:
         """Merge device events; one without a serial or a time is ignored."""
@@ -75,45 +77,49 @@ class IncrementalAudit:
     audit_rows: Callable[..., DataFrame] = staticmethod(audit.asset_audit)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.register = Register(spark, f"{root}/register")
-        self.enrollment = Enrollment(spark, f"{root}/enrollment")
+        self.spark = spark
+        self.register = Register(spark, f"{root}/register", _AUDITED_ASSETS)
+        self.enrollment = Enrollment(spark, f"{root}/enrollment", _AUDITED_ENROLLMENT)
         schema = StructType([StructField(name, StringType()) for name in self.columns])
         self._stored = CountedTable(spark, f"{root}/audit", schema)
 
     def create(self, assets: DataFrame, enrollment: DataFrame) -> None:
         """Store the two tables and their first audit, unless that was done before."""
-        if not self._stored.has(OPENING_BATCH):
-            self.register.create(assets)
-            self.enrollment.create(enrollment)
-            first = self._stored.difference(self._stored.read(), self.audit_rows(assets, enrollment))
-            self._store(first, OPENING_BATCH)
+
+        def store_first_audit() -> None:
+            if not self._stored.has(OPENING_BATCH):
+                first = self.audit_rows(assets, enrollment)
+                self._store(self._stored.difference(self._stored.read(), first), OPENING_BATCH)
+
+        run_together(
+            self.spark,
+            lambda: self.register.create(assets),
+            lambda: self.enrollment.create(enrollment),
+            store_first_audit,
+        )
 
     def apply(self, batch_id: int, changes: DataFrame, events: DataFrame | None = None) -> None:
         """Take in one batch of register changes and, optionally, of device events."""
         if self._stored.has(batch_id):
             return
-        self.register.merge(changes, batch_id)
-        touched = self.register.serials_touched(changes, batch_id)
+        serials = self.register.serials_touched(changes, batch_id)
+        merges = [lambda: self.register.merge(changes, batch_id)]
         if events is not None:
-            self.enrollment.merge(events, batch_id)
-            touched = touched.union(events.select(_SERIAL))
-        touched = materialize(touched.distinct())
-
-        tables = (
-            self.register.read().select(_SERIAL, "asset_status", "device_category", "assigned_to_id"),
-            self.enrollment.read().select(_SERIAL, "primary_user"),
-            self._stored.read(),
-        )
-        heavy = find_heavy_keys(
-            self.register.stored_values(_SERIAL),
-            self.enrollment.stored_values(_SERIAL),
-            self._stored.unfolded().select(_SERIAL),
-        )
-        assets, enrollment, outdated = (
-            lookup(rows, touched, _SERIAL, "semi", null_safe=True, heavy=heavy_serials)
-            for rows, heavy_serials in zip(tables, heavy)
+            serials = serials.union(events.select(_SERIAL))
+            merges.append(lambda: self.enrollment.merge(events, batch_id))
+        folder = scratch_folder(self.spark, "touched")
+        touched, *_ = run_together(
+            self.spark, lambda: write_through(serials.distinct(), folder), *merges
         )
-        current = self.audit_rows(assets, enrollment, heavy=heavy[:2])
+
+        def narrowed(heavy: HeavyKeys) -> Callable[[DataFrame], DataFrame]:
+            return lambda rows: lookup(rows, touched, _SERIAL, "semi", null_safe=True, heavy=heavy)
+
+        sides = (self.register, self.enrollment)
+        heavy = find_heavy_keys(*(side.versions().select(_SERIAL) for side in sides))
+        assets, enrollment = (side.read(narrowed(keys)) for side, keys in zip(sides, heavy))
+        outdated = self._stored.unfolded().transform(narrowed(heavy[0] | heavy[1]))
+        current = self.audit_rows(assets, enrollment, heavy=heavy)
         self._store(self._stored.difference(outdated, current), batch_id)
 
     def read(self) -> DataFrame:

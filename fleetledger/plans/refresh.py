@@ -19,6 +19,7 @@ from fleetledger.operators.profiling import column_inventory, stack, table_total
 from fleetledger.operators.ranking import Numbered
 from fleetledger.plans import audit, cleaning, enrichment, faults
 from fleetledger.plans.depreciation import seed_rates
+from fleetledger.session import run_together
 from fleetledger.sources.csv_files import read_csv, write_csv
 from fleetledger.sources.download import Download
 from fleetledger.sources.scratch import materialize
@@ -83,10 +84,13 @@ def full_refresh(
     with _stage("publish views"):
         publish_views(warehouse, strict=strict)
     with _stage("report"):
-        summary = audit.audit_summary(
-            warehouse.read(domain.CLEAN_ASSETS), warehouse.read(domain.STAGED_ENROLLMENT)
+        sides = [warehouse.read(name) for name in (domain.CLEAN_ASSETS, domain.STAGED_ENROLLMENT)]
+        inventory, summary = run_together(
+            warehouse.spark,
+            lambda: materialize(inventory_report(warehouse)),
+            lambda: materialize(audit.audit_summary(*sides)),
         )
-        return RefreshReport(materialize(inventory_report(warehouse)), materialize(summary))
+        return RefreshReport(inventory, summary)
 
 
 def refresh_from_download(
@@ -162,8 +166,9 @@ def load_staging(
 def load_download(download_folder: str, warehouse: Warehouse) -> DataFrame:
     """Stage the download's sound records, quarantine the others, and return those."""
     download = Download.read(warehouse.spark, download_folder)
-    warehouse.replace(STAGED_DOWNLOAD, download.accepted())
-    warehouse.replace(DOWNLOAD_QUARANTINE, download.rejected())
+    warehouse.replace_all(
+        {STAGED_DOWNLOAD: download.accepted(), DOWNLOAD_QUARANTINE: download.rejected()}
+    )
     return warehouse.read(DOWNLOAD_QUARANTINE)
 
 

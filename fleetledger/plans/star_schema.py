@@ -28,8 +28,12 @@ def store_star(warehouse: Warehouse, assets: DataFrame, enrollment: DataFrame) -
     keys = {key: _surrogate_key(names).alias(key) for key, names in DIMENSIONS.values()}
     described = [name for _, names in DIMENSIONS.values() for name in names]
     combinations = materialize(rows.select(described).distinct())
-    for table, (key, names) in DIMENSIONS.items():
-        warehouse.replace(table, combinations.select(*names).distinct().select(keys[key], *names))
+    warehouse.replace_all(
+        {
+            table: combinations.select(*names).distinct().select(keys[key], *names)
+            for table, (key, names) in DIMENSIONS.items()
+        }
+    )
     facts = rows.select("serial_number", "asset_owner", "enrolled_user", *keys.values())
     warehouse.replace(FACT_TABLE, facts)
 

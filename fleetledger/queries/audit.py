@@ -18,8 +18,7 @@ _STAGED_AS = {
 def published(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """A new warehouse with the named tables staged, and every view that they allow."""
     warehouse = Warehouse.in_scratch(spark)
-    for name in names:
-        warehouse.replace(_STAGED_AS[name], read_table(spark, data_dir, name))
+    warehouse.replace_all({_STAGED_AS[name]: read_table(spark, data_dir, name) for name in names})
     refresh.publish_views(warehouse)
     return warehouse
 

@@ -18,7 +18,8 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-def _pick(schema: StructType, *names: str) -> StructType:
+def pick(schema: StructType, *names: str) -> StructType:
+    """The named columns of a schema, in the order of the names."""
     return StructType([schema[name] for name in names])
 
 
@@ -67,7 +68,7 @@ ENROLLMENT_SETTINGS = _schema(
 
 ENROLLMENT = _concat(_schema(serial_number=_TEXT, primary_user=_TEXT), ENROLLMENT_SETTINGS)
 
-PRIOR_ENROLLMENT = _pick(
+PRIOR_ENROLLMENT = pick(
     ENROLLMENT,
     "primary_user",
     "serial_number",

@@ -62,9 +62,9 @@ class FoldedTable:
         parts = self._parts(before)
         return self._fold(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
-    def unfolded(self) -> DataFrame:
-        """The stored rows that a read would fold; a cheap stand-in when only sizes matter."""
-        return self._scan(self._parts())
+    def unfolded(self, before: int | None = None) -> DataFrame:
+        """The stored rows that a read would fold, for callers that can do without the shuffle."""
+        return self._scan(self._parts(before))
 
     def _parts(self, before: int | None = None) -> dict[int, str]:
         """The folders that make up the table, back to its latest total, by batch id."""

@@ -42,8 +42,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def write_through(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and read it back.
 
-    Loops use this rather than a checkpoint: a table reports its true size to the planner,
-    while a checkpoint inherits an estimate that compounds with every join.
+    A table reports its true size to the planner, while a checkpoint inherits an estimate that
+    compounds with every join. That matters in loops, and for rows that may fit a broadcast.
     """
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -1,5 +1,6 @@
 """A stored table into which inserts, updates and deletes are merged in any order."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,7 @@ class UpsertTable:
         )
 
     def create(self, rows: DataFrame) -> None:
-        """Store the opening rows, in which keys may be null or repeated. Only the first call acts."""
+        """Store the opening rows, unless that was done before. Keys may be null or repeated."""
         self._opening.add(rows, OPENING_BATCH)
 
     def merge_rows(
@@ -55,22 +56,23 @@ class UpsertTable:
         version = {"changed_at": changed_at, "change_no": change_no, "is_delete": is_delete}
         self._changes.add(changes.withColumns(version), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows now, or as they were just before a batch."""
-        return self.read_dated(before).drop("changed_at")
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``narrow`` is a filter, applied ahead of the join to keep it small."""
+        return self.read_dated(narrow).drop("changed_at")
 
-    def read_dated(self, before: int | None = None) -> DataFrame:
+    def read_dated(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The rows with the time of their last change, which is null for an opening row."""
-        changes = self._changes.read(before)
-        unchanged = lookup(
-            self._opening.read(), changes.select(self._key), self._key, "anti", heavy=self._heavy
-        )
-        changed = changes.where(~F.col("is_delete")).select(*self._names, "changed_at")
+        opening = self._opening.read()
+        changed = self._changes.read().where("NOT is_delete").select(*self._names, "changed_at")
+        if narrow is not None:
+            opening, changed = narrow(opening), narrow(changed)
+        changed_keys = self._changes.unfolded().select(self._key).distinct()
+        unchanged = lookup(opening, changed_keys, self._key, "anti", heavy=self._heavy)
         return unchanged.unionByName(changed, allowMissingColumns=True)
 
-    def stored_values(self, name: str) -> DataFrame:
-        """A column's live and superseded values alike, read without any join."""
-        return self._opening.read().select(name).union(self._changes.unfolded().select(name))
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The rows, now or just before a batch, among superseded ones; this needs no shuffle."""
+        return self._opening.read().union(self._changes.unfolded(before).select(self._names))
 
     @cached_property
     def _heavy(self) -> HeavyKeys:

@@ -7,11 +7,13 @@ working, and queries in flight finish on the old folder. Nothing here deletes da
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from fleetledger.functions.text import column, quote_name, quote_text
+from fleetledger.session import run_together
 from fleetledger.sources import files
 from fleetledger.sources.scratch import scratch_folder
 
@@ -68,6 +70,10 @@ class Warehouse:
             rows.write.parquet(folder)
             self.spark.catalog.createTable(self.name(table), folder, "parquet", rows.schema)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the rows of several tables side by side."""
+        run_together(self.spark, *(partial(self.replace, *entry) for entry in tables.items()))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name, or create the table if it is absent."""
         if self.exists(table):

@@ -13,6 +13,7 @@ from fleetledger.functions.dates import micros
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.skew import find_heavy_keys, heavy_keys
 from fleetledger.plans import activity
+from fleetledger.session import run_together
 from fleetledger.sources.batch_tables import (
     Admitted,
     AppendLog,
@@ -27,8 +28,7 @@ _SERIAL = "serial_number"
 
 
 def _checkin_log(spark: SparkSession, root: str, *details: str) -> EventLog:
-    names = ("event_id", _SERIAL, "event_time", "received_at", *details)
-    schema = StructType([schemas.FEED[name] for name in names])
+    schema = schemas.pick(schemas.FEED, "event_id", _SERIAL, "event_time", "received_at", *details)
     return EventLog(spark, f"{root}/checkins", schema, "event_id", "event_time")
 
 
@@ -192,8 +192,7 @@ class LostDeviceCheckins(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        reported = ("change_id", _SERIAL, "changed_at", "received_at")
-        report = StructType([schemas.CHANGES[name] for name in reported])
+        report = schemas.pick(schemas.CHANGES, "change_id", _SERIAL, "changed_at", "received_at")
         match = StructType.fromDDL(
             "change_id bigint, event_id bigint, serial_number string, changed_at timestamp, "
             "event_time timestamp, primary_user string"
@@ -209,8 +208,11 @@ class LostDeviceCheckins(StreamJob):
         return reports.unionByName(checkins, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reports = self._reports.admit(batch.dropna(subset="change_id"), batch_id)
-        checkins = self._checkins.admit(batch.dropna(subset="event_id"), batch_id)
+        reports, checkins = run_together(
+            self.spark,
+            lambda: self._reports.admit(batch.dropna(subset="change_id"), batch_id),
+            lambda: self._checkins.admit(batch.dropna(subset="event_id"), batch_id),
+        )
         matches = []
         if reports is not None:
             following = self._checkins.read(reports.since)

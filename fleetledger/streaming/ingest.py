@@ -1,6 +1,6 @@
 """Storing upstream files and device events exactly once as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -8,6 +8,7 @@ from fleetledger import schemas
 from fleetledger.domain import is_usable_event
 from fleetledger.functions.dates import utc_date
 from fleetledger.operators.profiling import stack
+from fleetledger.session import run_together
 from fleetledger.sources import csv_records
 from fleetledger.sources.batch_tables import AppendLog, EventLog
 from fleetledger.sources.download import FILE_PATTERN, Download
@@ -49,8 +50,11 @@ class DownloadIngest(StreamJob):
         if large:
             records = records.unionByName(csv_records.large_file_records(self.spark, large))
         download = Download(records)
-        self.staging.add(download.accepted(), batch_id)
-        self.quarantine.add(download.rejected(), batch_id)
+        run_together(
+            self.spark,
+            lambda: self.staging.add(download.accepted(), batch_id),
+            lambda: self.quarantine.add(download.rejected(), batch_id),
+        )
 
     def result(self) -> DataFrame:
         """For each file, how many of its records were loaded and how many rejected."""
@@ -65,7 +69,7 @@ class FeedIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        index = StructType([schemas.FEED["event_id"], schemas.FEED["received_at"]])
+        index = schemas.pick(schemas.FEED, "event_id", "received_at")
         dated = StructType([*schemas.FEED, StructField("received_date", DateType())])
         self._seen = EventLog(spark, f"{root}/seen", index, "event_id", "received_at")
         self.events = AppendLog(spark, f"{root}/events", dated, partition_by=["received_date"])
@@ -76,10 +80,17 @@ class FeedIngest(StreamJob):
         if fresh is None:
             return
         dated = batch.withColumn("received_date", utc_date(F.col("received_at")))
-        for log, belongs in ((self.events, is_usable_event()), (self.quarantine, ~is_usable_event())):
+
+        def store(log: AppendLog, belongs: Column) -> None:
             once = dated.where(belongs).dropDuplicates(["event_id"])
             log.add(once.join(fresh.rows, "event_id", "semi"), batch_id)
 
+        run_together(
+            self.spark,
+            lambda: store(self.events, is_usable_event()),
+            lambda: store(self.quarantine, ~is_usable_event()),
+        )
+
     def result(self) -> DataFrame:
         """The number of stored and of quarantined events for each day of arrival."""
         logs = {"stored": self.events.read(), "quarantined": self.quarantine.read()}
