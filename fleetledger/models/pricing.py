@@ -7,29 +7,37 @@ from pyspark.sql import functions as F
 from fleetledger.functions.dates import iso_date
 from fleetledger.functions.numbers import is_positive
 from fleetledger.models import features
+from fleetledger.sources.scratch import materialize
 
 SUSPECT_FACTOR = 3.0
 
+# Either of these tells most of the price, so each must be able to stand in for the other.
+_MAIN_INPUTS = ("device_category", "model_name")
+_INPUTS = (*_MAIN_INPUTS, "manufacturer", "year")
+
 
 def estimate_prices(assets: DataFrame, seed: int) -> DataFrame:
     """Every asset with an ``estimated_price``; null only if there is no price to learn from.
 
     The model is a ridge regression of the price's logarithm, so category, maker, model and
-    purchase year each contribute a factor. An unseen model falls back on the other three.
+    purchase year each contribute a factor. It is fitted to the median of each combination.
+    That shrugs off mistyped prices, and the solver never passes over the register itself.
     """
     price = F.col("purchase_price_usd")
     split = F.when(is_positive(price), features.split_name(seed)).otherwise("unpriced")
-    levels = features.as_levels("device_category", "manufacturer", "model_name")
-    encoded = features.with_features(
-        assets.withColumn("split_name", split),
-        levels | {"year": F.year(iso_date("purchase_date"))},
+    rows = assets.withColumns({"split_name": split, "year": F.year(iso_date("purchase_date"))})
+    medians = materialize(
+        features.training_rows(rows)
+        .groupBy(*_INPUTS)
+        .agg(F.percentile_approx(F.log(price), 0.5, 200).alias("label"), F.count("*").alias("rows"))
     )
-    training = features.training_rows(encoded).select("features", F.log(price).alias("label"))
-    if training.isEmpty():
-        scored = encoded.withColumn("prediction", F.lit(None).cast("double"))
+    if medians.isEmpty():
+        scored = rows.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        learner = LinearRegression(regParam=1e-5, standardization=False, maxIter=40, tol=1e-4)
-        scored = learner.fit(training).transform(encoded)
+        learner = LinearRegression(
+            weightCol="rows", regParam=1e-5, standardization=False, maxIter=30, tol=1e-4
+        )
+        scored = learner.fit(_encode(_with_gaps(medians))).transform(_encode(rows))
     return scored.select(
         "asset_id",
         "serial_number",
@@ -49,3 +57,17 @@ def suspect_prices(estimates: DataFrame, factor: float = SUSPECT_FACTOR) -> Data
     ratio = F.col("purchase_price_usd") / F.col("estimated_price")
     priced = estimates.where(F.col("split_name") != "unpriced").drop("split_name")
     return priced.withColumn("price_ratio", ratio).where(~ratio.between(1 / factor, factor))
+
+
+def _with_gaps(examples: DataFrame) -> DataFrame:
+    """Repeat each example without each of its main inputs, as the register often lacks them."""
+    for name in _MAIN_INPUTS:
+        variants = F.array_distinct(F.array(name, F.lit(None)))
+        examples = examples.withColumn(name, F.explode(variants))
+    return examples
+
+
+def _encode(rows: DataFrame) -> DataFrame:
+    """Give each pattern of missing main inputs factors of its own."""
+    gaps = [F.isnull(name) for name in _MAIN_INPUTS]
+    return features.with_features(rows, {name: F.concat_ws("|", *gaps, name) for name in _INPUTS})

@@ -16,7 +16,8 @@ from fleetledger.sources.scratch import materialize, scratch_folder
 # Ages are held to this range, so that a mistyped year cannot dominate the fit.
 OLDEST_YEARS = 15
 
-_LEVELS = ("device_category", "asset_status", "campus", "manufacturer", "operating_system")
+_COLUMNS = ("device_category", "asset_status", "campus", "manufacturer", "operating_system")
+_LEVELS = (*_COLUMNS, "unowned", "undated")
 
 
 def mismatch_risk(
@@ -27,36 +28,43 @@ def mismatch_risk(
     Enrollment supplies only the outcome, ``is_mismatch``. The logistic regression sees
     nothing but the register, so it can also be trusted where enrollment is out of date.
     """
-    age = F.datediff(F.lit(as_of), iso_date("purchase_date")) / 365.25
+    age = F.round(F.datediff(F.lit(as_of), iso_date("purchase_date")) / 365.25)
     devices = assets.where(is_managed() & is_active()).select(
         "asset_id",
         "serial_number",
         "assigned_to_id",
-        *_LEVELS,
-        age.alias("age"),
+        *_COLUMNS,
+        F.isnull("assigned_to_id").alias("unowned"),
+        age.isNull().alias("undated"),
+        F.least(F.greatest(age, F.lit(0)), F.lit(OLDEST_YEARS)).alias("age"),
         features.split_name(seed).alias("split_name"),
     )
-    levels = features.as_levels(*_LEVELS)
-    encoded = features.with_features(
-        materialize(_with_outcome(devices, enrollment)),
-        levels | {"unowned": F.isnull("assigned_to_id"), "undated": F.isnull("age")},
-        {"age": F.least(F.greatest("age", F.lit(0)), F.lit(OLDEST_YEARS))},
-    )
-    training = features.training_rows(encoded).withColumn("label", F.col("is_mismatch").cast("int"))
+    labelled = materialize(_with_outcome(devices, enrollment))
+    training = features.training_rows(labelled)
     if training.isEmpty():
-        scored, risk = encoded, F.lit(0.5)
+        scored, risk = labelled, F.lit(0.5)
     else:
-        scored, risk = _fit(training).transform(encoded), vector_to_array("probability")[1]
+        scored = _fit(training).transform(_encode(labelled))
+        risk = vector_to_array("probability")[1]
     shown = ("asset_id", "serial_number", "is_mismatch", "split_name")
     return scored.select(*shown, risk.alias("risk"))
 
 
+def _encode(rows: DataFrame) -> DataFrame:
+    return features.with_features(rows, features.as_levels(*_LEVELS), {"age": F.col("age")})
+
+
 def _fit(training: DataFrame) -> LogisticRegressionModel:
-    learner = LogisticRegression(regParam=2e-3, standardization=False, maxIter=30, tol=1e-4)
+    """Fit to counts of alike devices, so that the solver never passes over the devices."""
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    label = F.col("is_mismatch").cast("int").alias("label", metadata=two_classes)
+    examples = training.groupBy(*_LEVELS, "age", "is_mismatch").count().select("*", label)
+    learner = LogisticRegression(
+        weightCol="count", regParam=2e-3, standardization=False, maxIter=30, tol=1e-4
+    )
     path = scratch_folder(training.sparkSession, "risk-model")
     # A fresh model holds on to its session, which Spark cannot always ship to executors.
-    learner.fit(training.withMetadata("label", two_classes)).save(path)
+    learner.fit(_encode(examples)).save(path)
     return LogisticRegressionModel.load(path)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetledger.domain import is_active
 from fleetledger.functions import draws
-from fleetledger.operators.joins import lookup
-from fleetledger.operators.ranking import Numbered, number_rows
+from fleetledger.operators.injection import assign_foreign_key, key_roster
+from fleetledger.operators.ranking import Numbered
 
 # The values that are drawn for assets and for stand-in employees.
 CAMPUSES = ("District 7", "Sala", "Garden Hills")
@@ -19,21 +19,16 @@ STATUS_SHARES = {"Working": 0.9, "Disabled": 0.1}
 
 
 def employee_roster(employees: DataFrame) -> Numbered:
-    """The distinct ``employee_id`` values, numbered in ``employee_no`` so one can be drawn."""
-    return number_rows(employees.select("employee_id").distinct(), [], "employee_no")
+    """The distinct employee ids, numbered so that one can be drawn."""
+    return key_roster(employees, "employee_id")
 
 
 def enrich_assets(download: DataFrame, roster: Numbered, seed: int) -> DataFrame:
     """Give every active asset an owner from the roster, and every asset a campus."""
-    owner_no = draws.integer_up_to(draws.uniform(seed, "owner", download.columns), roster.size)
-    campus = draws.choice(draws.uniform(seed, "campus", download.columns), CAMPUSES)
-    # Inactive assets draw too and then drop the result; a null key would pile them up.
-    owned = lookup(download.withColumn("employee_no", owner_no), roster.rows, "employee_no")
-    return owned.select(
-        *download.columns,
-        F.when(is_active(), F.col("employee_id")).alias("assigned_to_id"),
-        campus.alias("campus"),
-    )
+    owner = draws.uniform(seed, "owner", download.columns)
+    campus = draws.uniform(seed, "campus", download.columns)
+    owned = assign_foreign_key(download, "assigned_to_id", roster, owner, where=is_active())
+    return owned.withColumn("campus", draws.choice(campus, CAMPUSES))
 
 
 def stand_in_employees(employees: DataFrame, seed: int) -> DataFrame:

@@ -1,6 +1,5 @@
 """Deriving an enrollment with known faults from a register, to measure what an audit finds."""
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetledger import schemas
 from fleetledger.domain import is_active, is_managed
 from fleetledger.functions import draws
-from fleetledger.operators.joins import lookup
+from fleetledger.operators import injection
 from fleetledger.operators.ranking import Numbered
 from fleetledger.operators.sampling import assign_quota, sample_size, shuffle_rows
 from fleetledger.operators.skew import HeavyKeys
@@ -44,18 +43,13 @@ def plant_faults(
     numbers the rows.
     """
     enrolled, size = shuffle_rows(_choose_enrolled(assets, seed, rates), seed, "place", key="pick")
-    wrong = sample_size(size, rates.wrong_users_of_enrolled)
-    is_swapped = F.col("place") <= math.floor(wrong * rates.swapped_of_wrong_users)
-    is_orphan = F.col("place") <= wrong
-    others = enrolled.where(~is_swapped).select(
-        "place",
-        *_DEVICE,
-        F.when(is_orphan, _unused_id(roster)).otherwise(F.col("assigned_to_id")),
-        F.when(is_orphan, "orphan").otherwise("none"),
+    fault = injection.split_fault_pool(
+        F.col("place"), size, rates.wrong_users_of_enrolled, rates.swapped_of_wrong_users
     )
-    swapped = _with_other_employee(enrolled.where(is_swapped), roster, seed)
-    planted = others.union(swapped.select("place", *_DEVICE, "employee_id", F.lit("swapped")))
-    return planted.toDF("place", *_DEVICE, "primary_user", "fault")
+    user, draw = "primary_user", draws.uniform(seed, "swap", ["place"])
+    rows = enrolled.drop("pick").withColumns({user: F.col("assigned_to_id"), "fault": fault})
+    rows = injection.orphan_keys(rows, user, roster, ORPHAN_USER, fault == injection.ORPHAN)
+    return injection.swap_keys(rows, user, roster, draw, fault == injection.SWAPPED)
 
 
 def derive_enrollment(
@@ -93,7 +87,7 @@ def fault_recall(
     trials = {
         "missing": (fault.isNull() & is_active(), audit.MISSING),
         "ghost": (fault.isNotNull() & ~is_active(), audit.GHOST),
-        "user": (fault.isNotNull() & (fault != "none"), audit.MISMATCH),
+        "user": (fault.isNotNull() & (fault != injection.SOUND), audit.MISMATCH),
     }
     scores = (
         F.struct(
@@ -116,25 +110,3 @@ def _choose_enrolled(assets: DataFrame, seed: int, rates: FaultRates) -> DataFra
     kept = sample_size(active, rates.enrolled_of_active)
     ghosts = sample_size(size - active, rates.ghosts_of_inactive)
     return shuffled.where((F.col("pick") <= kept) | (F.col("pick") > size - ghosts))
-
-
-def _with_other_employee(devices: DataFrame, roster: Numbered, seed: int) -> DataFrame:
-    """Add an ``employee_id`` drawn from everyone but the owner; null if there is nobody."""
-    owners = roster.rows.select(
-        F.col("employee_id").alias("assigned_to_id"), F.col("employee_no").alias("owner_no")
-    )
-    owner_no = F.col("owner_no")
-    candidates = roster.size - owner_no.isNotNull().cast("bigint")
-    drawn = draws.integer_up_to(draws.uniform(seed, "swap", ["place"]), candidates)
-    numbered = lookup(devices, owners, "assigned_to_id").withColumn(
-        "employee_no", F.when(drawn >= owner_no, drawn + 1).otherwise(drawn)
-    )
-    return numbered.join(roster.rows, "employee_no", "left")
-
-
-def _unused_id(roster: Numbered) -> str:
-    employee = F.col("employee_id")
-    taken, longest = roster.rows.agg(
-        F.bool_or(employee == ORPHAN_USER), F.max(F.length(employee))
-    ).first()
-    return ORPHAN_USER.ljust(longest + 1, "9") if taken else ORPHAN_USER

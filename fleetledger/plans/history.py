@@ -1,4 +1,4 @@
-"""The register through time: periods of validity, and check-ins judged as of their moment."""
+"""The register through time: periods of validity, and check-ins assessed as of their moment."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def asset_history(changes: DataFrame) -> DataFrame:
 
 
 def point_in_time_audit(assets: DataFrame, changes: DataFrame, feed: DataFrame) -> DataFrame:
-    """Judge every check-in by what the register said about its serial at that moment.
+    """Assess every check-in by what the register said about its serial at that moment.
 
     The record in force is the serial's latest change, or else its row in ``assets``. Records
     and check-ins are laid on one timeline and the last record is carried forward, so no
@@ -67,7 +67,7 @@ def point_in_time_audit(assets: DataFrame, changes: DataFrame, feed: DataFrame)
     serials = checkins.select("serial_number").union(edits.select("serial_number"))
     # An opening record has no time, and nulls sort first. A redelivery sorts next to its
     # original, so the same pass removes it.
-    judged = (
+    assessed = (
         Timeline.of(
             checkins.unionByName(records, allowMissingColumns=True),
             "serial_number",
@@ -86,7 +86,7 @@ def point_in_time_audit(assets: DataFrame, changes: DataFrame, feed: DataFrame)
         .when(F.col("asset_owner").eqNullSafe(F.col("primary_user")), "ok")
         .otherwise("mismatch")
     )
-    return judged.select(
+    return assessed.select(
         F.col("id").alias("event_id"), "serial_number", "in_force.*", verdict.alias("verdict")
     )
 

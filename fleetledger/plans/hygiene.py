@@ -9,7 +9,7 @@ from fleetledger.domain import DEFAULT_AS_OF, is_active, is_checkin
 from fleetledger.functions.dates import utc_date, utc_midnight
 from fleetledger.operators.joins import balanced_join, flag_members, lookup
 from fleetledger.operators.ranking import zip_by_position
-from fleetledger.operators.skew import find_heavy_keys
+from fleetledger.operators.skew import find_heavy_keys, heavy_keys
 
 
 def disabled_employee_devices(
@@ -82,6 +82,40 @@ def stale_devices(
     )
 
 
+def owner_corrections(
+    assets: DataFrame, feed: DataFrame, employees: DataFrame, since: date, min_checkins: int = 3
+) -> DataFrame:
+    """Active assets whose register entry should probably name another owner.
+
+    The ``suggested_owner`` is the employee who made more than half of the device's check-ins
+    from ``since`` on, and at least ``min_checkins``. A borrower or a shared device has none.
+    """
+    recent = feed.where(is_checkin() & (F.col("event_time") >= utc_midnight(since)))
+    per_user = (
+        recent.select("event_id", "serial_number", F.col("primary_user").alias("suggested_owner"))
+        .distinct()
+        .groupBy("serial_number", "suggested_owner")
+        .count()
+    )
+    own, overall = F.col("user_checkins"), F.col("all_checkins")
+    main_users = (
+        per_user.groupBy("serial_number")
+        .agg(
+            F.max_by("suggested_owner", "count").alias("suggested_owner"),
+            F.max("count").alias("user_checkins"),
+            F.sum("count").alias("all_checkins"),
+        )
+        .where((own >= min_checkins) & (2 * own > overall))
+    )
+    staff = employees.select(F.col("employee_id").alias("suggested_owner")).distinct()
+    heavy_users = heavy_keys(recent, "primary_user")
+    suggestions = lookup(main_users, staff, "suggested_owner", "semi", heavy=heavy_users)
+    active = assets.where(is_active()).select("asset_id", "serial_number", "assigned_to_id")
+    return lookup(active, suggestions, "serial_number", "inner").where(
+        ~F.col("assigned_to_id").eqNullSafe(F.col("suggested_owner"))
+    )
+
+
 def spare_laptop_handout(assets: DataFrame, clean_employees: DataFrame) -> DataFrame:
     """Laptops in storage paired, in order, with the working employees who own no asset."""
     is_spare = (F.col("device_category") == "Laptop") & (F.col("asset_status") == "In_Storage")

@@ -14,7 +14,7 @@ from fleetledger.operators.skew import HeavyKeys, find_heavy_keys
 from fleetledger.plans import audit
 from fleetledger.session import run_together
 from fleetledger.sources.batch_tables import OPENING_BATCH, CountedTable
-from fleetledger.sources.scratch import scratch_folder, write_through
+from fleetledger.sources.scratch import materialize, scratch_folder, write_through
 from fleetledger.sources.upsert_table import UpsertTable
 
 _SERIAL = "serial_number"
@@ -43,7 +43,8 @@ class Register(UpsertTable):
     def serials_touched(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The serials that the changed assets had before the batch or are given by it."""
         tags = changes.select("asset_id").distinct()
-        earlier = lookup(self.versions(batch_id).select("asset_id", _SERIAL), tags, "asset_id", "semi")
+        versions = self.versions(before=batch_id).select("asset_id", _SERIAL)
+        earlier = lookup(versions, tags, "asset_id", "semi")
         return earlier.select(_SERIAL).union(changes.select(_SERIAL))
 
 
@@ -115,11 +116,16 @@ class IncrementalAudit:
         def narrowed(heavy: HeavyKeys) -> Callable[[DataFrame], DataFrame]:
             return lambda rows: lookup(rows, touched, _SERIAL, "semi", null_safe=True, heavy=heavy)
 
-        sides = (self.register, self.enrollment)
-        heavy = find_heavy_keys(*(side.versions().select(_SERIAL) for side in sides))
-        assets, enrollment = (side.read(narrowed(keys)) for side, keys in zip(sides, heavy))
-        outdated = self._stored.unfolded().transform(narrowed(heavy[0] | heavy[1]))
-        current = self.audit_rows(assets, enrollment, heavy=heavy)
+        heavy_assets, heavy_enrolled = find_heavy_keys(
+            self.register.versions().select(_SERIAL), self.enrollment.versions().select(_SERIAL)
+        )
+        assets, enrollment = run_together(
+            self.spark,
+            lambda: materialize(self.register.read(narrowed(heavy_assets))),
+            lambda: materialize(self.enrollment.read(narrowed(heavy_enrolled))),
+        )
+        outdated = self._stored.unfolded().transform(narrowed(heavy_assets | heavy_enrolled))
+        current = self.audit_rows(assets, enrollment)
         self._store(self._stored.difference(outdated, current), batch_id)
 
     def read(self) -> DataFrame:

@@ -11,7 +11,7 @@ from fleetledger import domain, schemas
 from fleetledger.plans.quality import QualityAnalysis, summary_text
 from fleetledger.sources.csv_files import read_first_existing
 from fleetledger.sources.scratch import materialize
-from fleetledger.sources.warehouse import Warehouse
+from fleetledger.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
@@ -20,17 +20,18 @@ FILE_PREFIXES = ("extract", "master")
 
 
 class QualityReport(NamedTuple):
-    """The summary as a table and as text, and its ``source``: ``warehouse`` or ``csv``."""
+    """The summary as a table and as text, and its ``source``: ``tables`` or ``csv``."""
 
     summary: DataFrame
     text: str
     source: str
 
 
-def analysis_of_warehouse(warehouse: Warehouse) -> QualityAnalysis:
-    """The analysis of the published relations."""
-    relations = (domain.CLEAN_ASSETS, domain.STAGED_ENROLLMENT, domain.CLEAN_EMPLOYEES)
-    return QualityAnalysis(*map(warehouse.read, relations))
+def analysis_of_store(store: Store) -> QualityAnalysis:
+    """The analysis of the published relations, with lower-case column names."""
+    names = (domain.CLEAN_ASSETS, domain.STAGED_ENROLLMENT, domain.CLEAN_EMPLOYEES)
+    relations = map(store.read, names)
+    return QualityAnalysis(*(rows.toDF(*map(str.lower, rows.columns)) for rows in relations))
 
 
 def analysis_of_files(spark: SparkSession, folder: str) -> QualityAnalysis:
@@ -47,19 +48,19 @@ def analysis_of_files(spark: SparkSession, folder: str) -> QualityAnalysis:
     )
 
 
-def quality_report(warehouse: Warehouse, fallback_folder: str | None = None) -> QualityReport:
+def quality_report(store: Store, fallback_folder: str | None = None) -> QualityReport:
     """Summarise the published relations, or the files if any relation cannot be read.
 
     All three inputs come from the same place, because a mixture could compare different days.
     """
     try:
-        return _report(analysis_of_warehouse(warehouse), "warehouse")
+        return _report(analysis_of_store(store), "tables")
     except (PySparkException, Py4JJavaError) as error:
         if fallback_folder is None:
             raise
         cause = str(error).partition("\n")[0]
-        logger.warning("Reading %s because the warehouse failed: %s", fallback_folder, cause)
-    return _report(analysis_of_files(warehouse.spark, fallback_folder), "csv")
+        logger.warning("Reading %s because a published relation failed: %s", fallback_folder, cause)
+    return _report(analysis_of_files(store.spark, fallback_folder), "csv")
 
 
 def _report(analysis: QualityAnalysis, source: str) -> QualityReport:

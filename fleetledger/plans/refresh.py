@@ -23,6 +23,7 @@ from fleetledger.session import run_together
 from fleetledger.sources.csv_files import read_csv, write_csv
 from fleetledger.sources.download import Download
 from fleetledger.sources.scratch import materialize
+from fleetledger.sources.store import Store
 from fleetledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -146,21 +147,19 @@ def extract_enrollment(
     return enrollment
 
 
-def load_files(
-    folder: str, warehouse: Warehouse, manifest: Sequence[MasterFile] = MASTER_FILES
-) -> None:
+def load_files(folder: str, store: Store, manifest: Sequence[MasterFile] = MASTER_FILES) -> None:
     """Replace each table's rows with its file's, in order, stopping at the first failure."""
     for entry in manifest:
         with _stage(f"load {entry.table}"):
-            warehouse.replace(entry.table, entry.read(warehouse.spark, folder))
+            store.replace(entry.table, entry.read(store.spark, folder))
 
 
 def load_staging(
-    folder: str, warehouse: Warehouse, manifest: Sequence[MasterFile] = MASTER_FILES
+    folder: str, store: Store, manifest: Sequence[MasterFile] = MASTER_FILES
 ) -> DataFrame:
     """Load the files, and report each table's rows and null values as stored."""
-    load_files(folder, warehouse, manifest)
-    return table_totals({entry.table: warehouse.read(entry.table) for entry in manifest})
+    load_files(folder, store, manifest)
+    return table_totals({entry.table: store.read(entry.table) for entry in manifest})
 
 
 def load_download(download_folder: str, warehouse: Warehouse) -> DataFrame:

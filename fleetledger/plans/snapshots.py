@@ -10,16 +10,13 @@ from fleetledger.plans.audit import weighted_audit
 
 def enrollment_diff(prior: DataFrame, current: DataFrame) -> DataFrame:
     """The serials that were ``added``, ``removed``, or whose set of distinct rows ``changed``."""
-    extract = F.col("extract")
-    versions = (
-        stack({"prior": _with_serial(prior), "current": _with_serial(current)}, "extract")
-        .groupBy(current.columns)
-        .agg(F.bool_or(extract == "prior").alias("was"), F.bool_or(extract == "current").alias("is"))
-    )
+    extracts = {"in_prior": _with_serial(prior), "in_current": _with_serial(current)}
+    presence = (F.bool_or(F.col("extract") == name).alias(name) for name in extracts)
+    versions = stack(extracts, "extract").groupBy(current.columns).agg(*presence)
     serials = versions.groupBy("serial_number").agg(
-        F.count_if("was").alias("prior_rows"),
-        F.count_if("is").alias("current_rows"),
-        F.bool_or(F.col("was") != F.col("is")).alias("differs"),
+        F.count_if("in_prior").alias("prior_rows"),
+        F.count_if("in_current").alias("current_rows"),
+        F.bool_or(F.col("in_prior") != F.col("in_current")).alias("differs"),
     )
     kind = (
         F.when(F.col("prior_rows") == 0, "added")

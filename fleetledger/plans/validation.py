@@ -48,7 +48,9 @@ def check_assets(assets: DataFrame, warehouse: Warehouse) -> DataFrame:
     is_broken = F.greatest(*rules.values())
     broken_rules = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
     quarantined = assets.where(is_broken).withColumn("broken_rules", broken_rules)
-    warehouse.replace_all({PASSED_ASSETS: assets.where(~is_broken), QUARANTINED_ASSETS: quarantined})
+    warehouse.replace_all(
+        {PASSED_ASSETS: assets.where(~is_broken), QUARANTINED_ASSETS: quarantined}
+    )
     failed = warehouse.read(QUARANTINED_ASSETS).agg(
         *(F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in rules),
         F.count("*").alias("quarantined"),

@@ -49,7 +49,8 @@ WITH instants AS (
     FROM instants WINDOW past AS (PARTITION BY asset_id ORDER BY changed_at)
     QUALIFY gone OR lag(gone, 1, true) OVER past OR state IS DISTINCT FROM lag(state) OVER past
 ), periods AS (
-    SELECT *, lead(changed_at) OVER (PARTITION BY asset_id ORDER BY changed_at) AS valid_to FROM turns
+    SELECT *, lead(changed_at) OVER (PARTITION BY asset_id ORDER BY changed_at) AS valid_to
+    FROM turns
 )
 SELECT asset_id, row_number() OVER (PARTITION BY asset_id ORDER BY changed_at)::INT AS version_no,
        asset_status, assigned_to_id, campus, changed_at AS valid_from, valid_to,
@@ -59,7 +60,7 @@ FROM periods WHERE NOT gone
 
 
 def checkin_point_in_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every check-in, judged by what the register said about the device at that moment."""
+    """Every check-in, assessed by what the register said about the device at that moment."""
     return history.point_in_time_audit(
         *read_tables(spark, data_dir, "master_assets", "asset_changes", "enrollment_feed")
     )

@@ -1,6 +1,6 @@
 """Worklists for the people who look after the fleet."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,6 +79,29 @@ WHERE serial_number IS NOT NULL AND (last_seen >= TIMESTAMPTZ '2025-01-30 00:00:
 """
 
 
+def owner_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active assets that one employee other than the owner has mostly used since 30 January."""
+    tables = read_tables(spark, data_dir, "master_assets", "enrollment_feed", "master_employees")
+    return hygiene.owner_corrections(*tables, since=FEED_AS_OF - timedelta(days=30))
+
+
+OWNER_CORRECTIONS_SQL = """
+SELECT asset_id, serial_number, assigned_to_id, suggested_owner, user_checkins, all_checkins
+FROM master_assets JOIN (
+    SELECT serial_number, primary_user AS suggested_owner,
+           count(DISTINCT event_id) AS user_checkins,
+           sum(count(DISTINCT event_id)) OVER (PARTITION BY serial_number)::BIGINT AS all_checkins
+    FROM enrollment_feed
+    WHERE event_type = 'checkin' AND event_time >= TIMESTAMPTZ '2025-01-30 00:00:00+00'
+    GROUP BY 1, 2
+) USING (serial_number)
+WHERE asset_status IN ('In_Use', 'Under_Maintenance')
+  AND user_checkins >= 3 AND user_checkins > all_checkins / 2
+  AND suggested_owner IN (SELECT employee_id FROM master_employees)
+  AND suggested_owner IS DISTINCT FROM assigned_to_id
+"""
+
+
 def zip_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spare laptops paired, in order, with the working employees who own no asset."""
     assets, employees = read_tables(spark, data_dir, "master_assets", "master_employees")
@@ -94,5 +117,6 @@ WITH spares AS (
     EXCEPT SELECT assigned_to_id FROM master_assets
 )
 FROM (SELECT row_number() OVER (ORDER BY serial_number) AS pair_no, * FROM spares)
-FULL JOIN (SELECT row_number() OVER (ORDER BY employee_id) AS pair_no, * FROM waiting) USING (pair_no)
+FULL JOIN (SELECT row_number() OVER (ORDER BY employee_id) AS pair_no, * FROM waiting)
+    USING (pair_no)
 """

@@ -16,7 +16,8 @@ _MASTER_TABLES = ("master_assets", "master_employees", "master_enrollment")
 _PRICES = f"prices AS (SELECT {_PRICE} AS price FROM master_assets WHERE isfinite({_PRICE}))"
 _QUARTILES = f"""{_PRICES}, quartiles AS (
     SELECT quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
-           quantile_cont(price, 0.75) AS q3, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
+           quantile_cont(price, 0.75) AS q3,
+           q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
     FROM prices
 )"""
 
@@ -25,12 +26,25 @@ def _assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "master_assets")
 
 
-def asset_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each of the three master tables."""
+    size = F.count("*").alias("row_count")
+    return profiling.stack(
+        {name: read_table(spark, data_dir, name).agg(size) for name in _MASTER_TABLES}
+    )
+
+
+ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in _MASTER_TABLES
+)
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the raw register that have nulls, and how many."""
     return profiling.null_profile(_assets(spark, data_dir))
 
 
-ASSET_NULL_PROFILE_SQL = """
+NULL_PROFILE_SQL = """
 FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM master_assets)
       ON COLUMNS(*) INTO NAME column_name VALUE null_count)
 WHERE null_count > 0

@@ -130,7 +130,7 @@ FROM ({RECONCILE_WIDE_SQL}) WHERE department IS NOT NULL GROUP BY department
 
 
 def audit_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the single audit label and the four detectors judge the same rows differently."""
+    """Where the single audit label and the four detectors see the same rows differently."""
     return _analysis(spark, data_dir).audit_disagreement()
 
 

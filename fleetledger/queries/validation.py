@@ -59,10 +59,10 @@ WITH tested AS (
            (asset_status IN ('In_Use', 'Under_Maintenance') AND assigned_to_id IS NULL)
                IS TRUE AS active_without_owner
     FROM master_assets
-), judged AS (
+), sorted_out AS (
     SELECT *, greatest(*COLUMNS(*)) AS quarantined, NOT quarantined AS passed FROM tested
 )
-UNPIVOT (SELECT count(nullif(COLUMNS(*), false)) FROM judged)
+UNPIVOT (SELECT count(nullif(COLUMNS(*), false)) FROM sorted_out)
 ON COLUMNS(*) INTO NAME rule_name VALUE row_count
 """
 

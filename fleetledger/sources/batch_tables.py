@@ -155,18 +155,26 @@ class EventLog:
             return None
         stored = self._finished(lambda folder: folder.batch_id == batch_id)
         if not stored:
-            overlapping = self._finished(lambda old: int(old.labels[0]) >= first_arrival, batch_id)
-            known = self._since(overlapping, "received_at", first_arrival)
-            fresh = events.select(self.schema.names).distinct().join(known, self._key, "anti")
+            fresh = self._unseen(events.select(self.schema.names), first_arrival, batch_id)
             stored = [_new_folder(self.root, batch_id, last_arrival, last_time)]
             fresh.write.parquet(*stored)
         return Admitted(_read_folders(self.spark, self.schema, stored), first_time)
 
+    def unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The events that no earlier batch brought, with all their columns; stores nothing."""
+        (first_arrival,) = events.agg(F.min(F.unix_micros("received_at"))).first()
+        return events if first_arrival is None else self._unseen(events, first_arrival, batch_id)
+
     def read(self, since: int, before: int | None = None) -> DataFrame:
         """The events from epoch microsecond ``since`` on, now or as known just before a batch."""
         folders = self._finished(lambda folder: int(folder.labels[1]) >= since, before)
         return self._since(folders, self._time, since)
 
+    def _unseen(self, events: DataFrame, first_arrival: int, batch_id: int) -> DataFrame:
+        overlapping = self._finished(lambda old: int(old.labels[0]) >= first_arrival, batch_id)
+        known = self._since(overlapping, "received_at", first_arrival)
+        return events.distinct().join(known, self._key, "anti")
+
     def _finished(
         self, is_wanted: Callable[["_BatchFolder"], bool], before: int | None = None
     ) -> list[str]:

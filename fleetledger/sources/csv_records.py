@@ -48,11 +48,11 @@ def ordinary_records(
     # schema has a single field. A record that really has just one is written out again.
     rows = (
         reader.schema("first_field string, csv_text string")
-        .options(multiLine=True, header=header, columnNameOfCorruptRecord="csv_text", **QUOTING)
-        .csv(paths)
+        .options(multiLine=True, lineSep="\n", columnNameOfCorruptRecord="csv_text", **QUOTING)
+        .csv(paths, header=header)
     )
     lone_field = F.to_csv(
-        F.struct("first_field"),
+        F.struct(_without_line_end("first_field")),
         {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", **QUOTING},
     )
     records = rows.where(~is_large_file()).select(
@@ -96,7 +96,7 @@ def large_file_records(
         .groupBy("file_path", F.ceil(F.col("odd_so_far") / 2))
         .agg(F.array_join(in_order, "\n").alias("line"))
     )
-    text = F.regexp_replace("line", r"\r\z", "").alias("csv_text")
+    text = _without_line_end("line").alias("csv_text")
     whole = counted.where(is_whole).select("file_path", text)
     return _without_blanks(whole.union(rejoined.select("file_path", text)))
 
@@ -130,5 +130,10 @@ def _occurrences(text: Column, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
+def _without_line_end(name: str) -> Column:
+    """Lines are split at LF, which leaves the CR of a CRLF behind."""
+    return F.regexp_replace(name, r"\r\z", "")
+
+
 def _without_blanks(records: DataFrame) -> DataFrame:
     return records.where(F.col("csv_text").rlike(r"\S"))

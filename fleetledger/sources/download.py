@@ -1,7 +1,8 @@
 """The upstream asset download: a folder of CSV files in which some records are unusable.
 
 Unlike a master file, the download is loaded in spite of its faults. A record is either
-accepted or rejected with a reason, and a rejected one keeps its exact text for repair.
+accepted or rejected with a reason, and a rejected one keeps its exact text for repair. As
+everywhere in Spark, a file whose name starts with a dot or an underscore is hidden.
 """
 
 from dataclasses import dataclass

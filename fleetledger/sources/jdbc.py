@@ -14,6 +14,7 @@ SETTINGS_PREFIX = "spark.fleetledger.jdbc."
 # The staging tables have no numeric key by which to divide a read, so a load adds one.
 SLICE_COLUMN = "load_slice"
 SLICES = 4_096
+LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -44,15 +45,26 @@ class SqlDatabase:
     def append(self, table: str, rows: DataFrame, *, sliced: bool = True) -> None:
         """Add rows by column name, creating the table if it is absent.
 
-        Turn ``sliced`` off for an existing table that has no ``load_slice`` column.
+        Unlike :meth:`replace`, this cannot undo a task that ran twice. Turn ``sliced`` off for
+        an existing table that has no ``load_slice`` column.
         """
         self._write(table, rows, "append", sliced)
 
     def replace(self, table: str, rows: DataFrame, *, sliced: bool = True) -> None:
-        """Empty and refill the table without dropping it, so its views and grants stay."""
-        self._write(table, rows, "overwrite", sliced)
+        """Empty and refill the table without dropping it, so its views and grants stay.
 
-    def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
+        A task that is lost just after its commit is run again and doubles its rows. So the
+        rows are counted afterwards, and the load is repeated if the count is off.
+        """
+        expected = rows.count()
+        for _ in range(LOAD_ATTEMPTS):
+            self._write(table, rows, "overwrite", sliced)
+            (stored,) = self.read_query(f"SELECT COUNT(*) AS stored_rows FROM {table}").first()
+            if stored == expected:
+                return
+        raise RuntimeError(f"{table} holds {stored} rows after loading {expected}")
+
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table or view over several connections.
 
         The read is divided by ``split_by``, a number or date column, or else by
@@ -79,7 +91,7 @@ class SqlDatabase:
 
     def read_query(self, query: str, split_by: str | None = None) -> DataFrame:
         """Read the result of a query written in the database's own dialect."""
-        return self.read_table(f"({query}) query_result", split_by)
+        return self.read(f"({query}) query_result", split_by)
 
     def _write(self, table: str, rows: DataFrame, mode: str, sliced: bool) -> None:
         if sliced:

@@ -135,7 +135,8 @@ class UserSwaps(CheckinJob):
             checkins.select(_SERIAL), self._changes.unfolded().select(_SERIAL)
         )
         checkins = lookup(checkins, earliest, _SERIAL, "inner", heavy=heavy_checkins)
-        known = lookup(self._changes.read(batch_id), earliest, _SERIAL, "inner", heavy=heavy_changes)
+        stored = self._changes.read(before=batch_id)
+        known = lookup(stored, earliest, _SERIAL, "inner", heavy=heavy_changes)
         is_open = F.col("event_time") >= F.col("since")
         # The last settled change tells who had the device, however long ago that was.
         last = F.struct("event_time", "event_id", F.col("new_user").alias("primary_user"), "since")
@@ -166,7 +167,7 @@ class DeviceSessions(CheckinJob):
 
     def update(self, fresh: Admitted, batch_id: int) -> None:
         known = lookup(
-            self._sessions.read(batch_id),
+            self._sessions.read(before=batch_id),
             _earliest_per_device(fresh.rows),
             _SERIAL,
             "inner",

@@ -1,6 +1,6 @@
 """Storing upstream files and device events exactly once as they arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -76,19 +76,13 @@ class FeedIngest(StreamJob):
         self.quarantine = AppendLog(spark, f"{root}/quarantine", dated)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._seen.admit(batch, batch_id)
-        if fresh is None:
-            return
-        dated = batch.withColumn("received_date", utc_date(F.col("received_at")))
-
-        def store(log: AppendLog, belongs: Column) -> None:
-            once = dated.where(belongs).dropDuplicates(["event_id"])
-            log.add(once.join(fresh.rows, "event_id", "semi"), batch_id)
-
+        fresh = self._seen.unseen(batch, batch_id)
+        dated = materialize(fresh.withColumn("received_date", utc_date(F.col("received_at"))))
         run_together(
             self.spark,
-            lambda: store(self.events, is_usable_event()),
-            lambda: store(self.quarantine, ~is_usable_event()),
+            lambda: self.events.add(dated.where(is_usable_event()), batch_id),
+            lambda: self.quarantine.add(dated.where(~is_usable_event()), batch_id),
+            lambda: self._seen.admit(dated, batch_id),
         )
 
     def result(self) -> DataFrame:

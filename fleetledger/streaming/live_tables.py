@@ -1,7 +1,6 @@
 """Keeping the enrollment table and the audit counts current from streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger import schemas
@@ -68,7 +67,8 @@ class _LabelCounts(IncrementalAudit):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.totals = CountedTable(spark, f"{root}/totals", StructType.fromDDL("audit_status string"))
+        label = StructType.fromDDL("audit_status string")
+        self.totals = CountedTable(spark, f"{root}/totals", label)
 
     def _store(self, difference: DataFrame, batch_id: int) -> None:
         difference = materialize(difference)

@@ -17,10 +17,13 @@ START = datetime(2025, 1, 20, tzinfo=UTC)
 _PEOPLE = [None, "", "nv-2", "NV-999", *["NV-1"] * 6, *(f"NV-{n}" for n in range(2, 14))]
 _SERIALS = [None, None, None, "", "N/A", "0000000000", *["CROWDED"] * 14]
 _SERIALS += [f"SERIAL{n:02d}" for n in range(30)]
+_ONLY_REGISTERED = ["ab-12 34", "AB1234\u00a0", "AAAAAB", "QWERTY7", "ZXCVBN", "--", "SHORT"]
+_ONLY_ENROLLED = ["AB1234", "AAAAAAB", "qwerty", "ZXCVBM", "!!", "SHORE", "AB1235"]
 _DAYS = ["2019-03-04", "2020-01-01", "2020-02-29", "2023-06-15", "2024-01-01", "2024-01-02"]
 _DAYS += ["2024-12-31", "2025-01-01", "2025-01-02", "2027-08-09", "2031-01-01"]
 _DAYS += [None, "", " ", "2024", "2024-02-30", "0000-01-01", "2024-1-05 ", "2024-01-05\n"]
 _AMOUNTS = [None, 0.0, -40.5, 199.0, 199.0, 199.0, 640.25, 1021.5, 1333.0, 2477.75, 91234.56]
+_AMOUNT_TEXTS = ["1e3", "-.5", "+7.", "#N/A", " 5", "1,2", "12d", "3", "4"]
 _CHOICES = {
     "device_category": [None, "", "laptop", "Server", "IoT", "Desktop", *["Laptop"] * 5],
     "manufacturer": [None, "Acme", "Bolt, Ltd.", "Ærø"],
@@ -73,7 +76,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def timed(schema, key, clock, number):
         offset = timedelta(days=pick([0, 0, 1, 7, 8, 20]), minutes=pick([0, 0, 30, 60, 61, 1439]))
         delay = timedelta(hours=pick([-1, 0, 0, 24, 25, 240]))
-        return row(schema, **{key: number, clock: START + offset}, received_at=START + offset + delay)
+        at = START + offset
+        return row(schema, **{key: number, clock: at}, received_at=at + delay)
 
     def sided(schema, size, serials):
         only_here = [row(schema, serial_number=serial) for serial in serials]
@@ -84,12 +88,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         event["event_time"] = None
     settings = schemas.ENROLLMENT_SETTINGS.names
     return {
-        "master_assets": sided(
-            schemas.ASSETS, 130, ["ab-12 34", "AB1234 ", "AAAAAB", "QWERTY7", "ZXCVBN", "--", "SHORT"]
-        ),
-        "master_enrollment": sided(
-            schemas.ENROLLMENT, 50, ["AB1234", "AAAAAAB", "qwerty", "ZXCVBM", "!!", "SHORE", "AB1235"]
-        ),
+        "master_assets": sided(schemas.ASSETS, 130, _ONLY_REGISTERED),
+        "master_enrollment": sided(schemas.ENROLLMENT, 50, _ONLY_ENROLLED),
         "prior_enrollment": sided(schemas.PRIOR_ENROLLMENT, 50, ["GONE"]),
         "master_employees": with_copies([row(schemas.EMPLOYEES) for _ in range(36)]),
         "enrollment_feed": with_copies(events),
@@ -118,7 +118,7 @@ def _export_records(new_values, pick) -> list[dict]:
         texts += [(name, ",".join(schemas.DOWNLOAD.names)), (name, ""), (name, '"lone, field"')]
         for _ in range(30):
             values = new_values()
-            values[pick([11, 12, 14])] = pick(["1e3", "-.5", "+7.", "#N/A", " 5", "1,2", "12d", 3, 4])
+            values[pick([11, 12, 14])] = pick(_AMOUNT_TEXTS)
             texts.append((name, csv_record([*values, "", "x"][: pick([7, 17, 18, *[16] * 9])])))
     return [
         {"record_id": number, "file_name": name, "csv_text": text}

@@ -39,7 +39,8 @@ LABELS = Counter((case[0], case[5]) for case in CASES)
 @pytest.fixture
 def fleet(spark):
     names = ("serial_number", "device_category", "asset_status", "assigned_to_id")
-    assets = [dict(zip(names, case), purchase_price_usd=10.0) for case in CASES if case[1] != ABSENT]
+    registered = [case for case in CASES if case[1] != ABSENT]
+    assets = [dict(zip(names, case), purchase_price_usd=10.0) for case in registered]
     enrollment = [(case[0], case[4]) for case in CASES if case[4] != ABSENT]
     employees = [("NV-1", None, "IT"), ("NV-2", None, "HR"), ("NV-3", None, "IT")]
     return (

@@ -31,7 +31,8 @@ def tricky_rows(count):
 
 
 def download_record(tag, price="10", extra=()):
-    return csv_record([tag, "Laptop", *[""] * 7, "Room 1,\nrear", "NA", price, "", "", "", "OS", *extra])
+    fields = [tag, "Laptop", *[""] * 7, "Room 1,\nrear", "NA", price, "", "", "", "OS"]
+    return csv_record([*fields, *extra])
 
 
 @pytest.fixture
@@ -60,7 +61,7 @@ def test_an_export_replaces_the_last_and_reads_back_unchanged(spark, tmp_path, e
 def test_foreign_files_keep_their_line_breaks(spark, tmp_path, either_reader, line_end):
     rows, path = tricky_rows(300), tmp_path / "in.csv"
     texts = [csv_record(row) for row in rows]
-    path.write_bytes(line_end.join(["﻿a,b,c", *texts, "", ""]).encode())
+    path.write_bytes(line_end.join(["\ufeffa,b,c", *texts, "", ""]).encode())
     schema = StructType.fromDDL("a string, b string, c string")
     assert bag(read_csv(spark, str(path), schema)) == Counter(rows)
     found = csv_records.read_records(spark, str(path), header=True)
@@ -85,7 +86,8 @@ def test_a_quote_that_never_closes_fails_a_large_file(spark, tmp_path, in_blocks
 
 def test_columns_are_found_by_name_in_any_order_and_case(spark, tmp_path):
     (tmp_path / "in.csv").write_text("Flag,Unused,NAME\nTrue,x,007\nFALSE,x,N/A\n\nnull\n")
-    rows = read_csv(spark, str(tmp_path / "in.csv"), StructType.fromDDL("name string, flag boolean"))
+    schema = StructType.fromDDL("name string, flag boolean")
+    rows = read_csv(spark, str(tmp_path / "in.csv"), schema)
     assert bag(rows) == Counter([("007", True), (None, False), (None, None)])
 
 
@@ -105,8 +107,9 @@ def test_types_are_inferred_from_every_value(spark, tmp_path):
 )
 def test_an_unsound_master_file_is_an_error(spark, tmp_path, either_reader, content, complaint):
     (tmp_path / "in.csv").write_text(content)
+    schema = StructType.fromDDL("a double, b double")
     with pytest.raises((PySparkException, ValueError), match=complaint):
-        read_csv(spark, str(tmp_path / "in.csv"), StructType.fromDDL("a double, b double")).collect()
+        read_csv(spark, str(tmp_path / "in.csv"), schema).collect()
 
 
 def test_the_first_existing_candidate_is_read(spark, tmp_path):

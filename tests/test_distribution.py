@@ -112,6 +112,7 @@ def test_hot_keys_are_the_frequent_ones(spark, folder):
 
 def test_frequent_values_stand_out_from_more_keys_than_the_sketch_tracks(spark):
     key = F.when(F.col("id") % 50 == 0, -1).when(F.col("id") % 250 == 1, -2).otherwise(F.col("id"))
-    (row,) = records(sketches.frequent_values(spark.range(400_000).select(key.alias("k")), ["k"], 0.01))
+    rows = spark.range(400_000).select(key.alias("k"))
+    (row,) = records(sketches.frequent_values(rows, ["k"], 0.01))
     assert row["key_value"] == -1
     assert row["estimated_rows"] == pytest.approx(8_000, abs=400)

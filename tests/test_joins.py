@@ -70,7 +70,8 @@ def test_lookup_equals_a_nested_loop(spark, at_any_size, sides, how, null_safe):
         "semi": [row[:2] for row in pairs],
         "anti": [row[:2] for row in unpaired],
     }
-    joined = lookup(sides[0], table(spark, "k string, b int", unique), "k", how, null_safe=null_safe)
+    right = table(spark, "k string, b int", unique)
+    joined = lookup(sides[0], right, "k", how, null_safe=null_safe)
     assert bag(joined) == Counter(expected[how])
 
 

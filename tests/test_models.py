@@ -52,7 +52,8 @@ def test_a_tenfold_price_is_suspect_although_other_models_cost_more(spark):
         return {"asset_id": str(tag), "model_name": model, "purchase_price_usd": price}
 
     rows = [priced(n, *(("mouse", 20.0), ("server", 9_000.0))[n % 2]) for n in range(200)]
-    assets = table(spark, schemas.ASSETS, [*rows, priced("typo", "mouse", 200.0), priced("", "", 0)])
+    rows += [priced("typo", "mouse", 200.0), priced("unpriced", "mouse", 0)]
+    assets = table(spark, schemas.ASSETS, rows)
     suspects = pricing.suspect_prices(pricing.estimate_prices(assets, seed=1))
     assert bag(suspects.select("asset_id")) == {("typo",): 1}
 
@@ -68,7 +69,8 @@ def test_held_out_rows_teach_the_model_nothing(spark):
     rows = [{"model_name": f"model {n}", "device_category": f"kind {n}"} for n in range(40)]
     imputed = records(categories.impute_categories(table(spark, schemas.ASSETS, rows), seed=1))
     for row in imputed:
-        assert (row["predicted_category"] == row["device_category"]) == (row["split_name"] == "train")
+        is_right = row["predicted_category"] == row["device_category"]
+        assert is_right == (row["split_name"] == "train")
 
 
 def test_copies_share_a_split_in_any_layout(spark, awkward_dir):
@@ -87,7 +89,8 @@ def test_risk_ranks_mismatches_above_the_rest(spark):
 
 def test_every_asset_gets_a_price_and_a_category(spark, folder):
     assets = read_table(spark, folder, "master_assets")
-    prices, kinds = queries.price_estimate(spark, folder), queries.category_imputation(spark, folder)
+    prices = queries.price_estimate(spark, folder)
+    kinds = queries.category_imputation(spark, folder)
     for result in (prices, kinds):
         assert bag(result.select(result.columns[:-2])) == bag(assets.select(result.columns[:-2]))
     for row in records(prices):
@@ -136,13 +139,15 @@ def test_planted_misuse_ranks_first_with_its_reason(spark):
             at = START + timedelta(days=generator.randrange(30), hours=generator.choice(hours))
             events.append((len(events), at, at, "checkin", serial, generator.choice(users)))
 
+    mostly_owner = ("owner",) * 40 + ("help", None)
     for number in range(300):
-        check_in(f"normal {number}", generator.randint(10, 30), users=("owner",) * 40 + ("help", None))
+        check_in(f"normal {number}", generator.randint(10, 30), users=mostly_owner)
     check_in("night owl", 20, hours=range(0, 4))
     check_in("chatty", 2_000)
     check_in("passed on", 20, users=("thief",))
     check_in("0000000000", 500, users=tuple("abcdefgh"))
-    owned = [{"serial_number": serial, "assigned_to_id": "owner"} for serial in {e[4] for e in events}]
+    serials = {event[4] for event in events}
+    owned = [{"serial_number": serial, "assigned_to_id": "owner"} for serial in serials]
     ranked = behaviour.rank_anomalies(
         table(spark, schemas.ASSETS, owned), table(spark, schemas.FEED, events + events[:1] * 900)
     )

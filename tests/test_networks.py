@@ -6,14 +6,20 @@ from fleetledger.operators.fuzzy import one_edit_pairs
 from fleetledger.operators.graph import connected_components, hop_distances
 from fleetledger.queries import networks as queries
 from fleetledger.sources.tables import read_table
-from tests.support import bag, records, table
+from tests.support import bag, table
 
 MEMBERSHIP = "member string, group string"
 NO_DEVICE = (None, "0000000000")
 
 
 def load(spark, folder, name, *columns):
-    return {tuple(row.values()) for row in records(read_table(spark, folder, name).select(*columns))}
+    return set(bag(read_table(spark, folder, name).select(*columns)))
+
+
+def people_and_devices(spark, folder, name, column):
+    staff = load(spark, folder, "master_employees", "employee_id")
+    pairs = load(spark, folder, name, column, "serial_number")
+    return [pair for pair in pairs if pair[:1] in staff and pair[1] not in NO_DEVICE]
 
 
 def neighbours_through(memberships, others=None):
@@ -64,15 +70,8 @@ def test_hops_take_the_shorter_way_about_a_ring(spark, at_any_size):
 
 
 def test_swap_groups_equal_a_search_over_all_pairs(spark, folder):
-    staff = {person for (person,) in load(spark, folder, "master_employees", "employee_id")}
-    owners, users = (
-        [
-            (person, serial)
-            for person, serial in load(spark, folder, name, column, "serial_number")
-            if person in staff and serial not in NO_DEVICE
-        ]
-        for name, column in (("master_assets", "assigned_to_id"), ("master_enrollment", "primary_user"))
-    )
+    owners = people_and_devices(spark, folder, "master_assets", "assigned_to_id")
+    users = people_and_devices(spark, folder, "master_enrollment", "primary_user")
     links = neighbours_through(owners, users)
     assert bag(queries.swap_groups(spark, folder)) == components(links, links)
 
@@ -90,13 +89,8 @@ def test_identity_clusters_equal_a_search_over_all_pairs(spark, folder):
 
 
 def test_exposure_equals_a_search_over_all_pairs(spark, folder):
-    staff = {person for (person,) in load(spark, folder, "master_employees", "employee_id")}
     statuses = load(spark, folder, "master_assets", "serial_number", "asset_status")
-    uses = [
-        (person, serial)
-        for person, serial in load(spark, folder, "enrollment_feed", "primary_user", "serial_number")
-        if person in staff and serial not in NO_DEVICE
-    ]
+    uses = people_and_devices(spark, folder, "enrollment_feed", "primary_user")
     exposed = {person for person, serial in uses if (serial, "Lost") in statuses}
     expected = distances(neighbours_through(uses), exposed)
     assert bag(queries.lost_device_exposure(spark, folder)) == Counter(expected.items())

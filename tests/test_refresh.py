@@ -100,7 +100,7 @@ def test_the_quality_report_takes_all_inputs_from_one_place(masters, warehouse):
     refresh.load_files(str(masters), warehouse, [refresh.EMPLOYEE_FILE])
     refresh.publish_views(warehouse)
     published = quality_report(warehouse, str(masters))
-    assert (published.source, enrollment_rows(published)) == ("warehouse", 2)
+    assert (published.source, enrollment_rows(published)) == ("tables", 2)
 
 
 def test_every_row_is_passed_or_quarantined_with_its_rules(spark, warehouse, awkward_dir):
@@ -124,7 +124,7 @@ def test_the_command_line_goes_from_a_download_to_a_database(spark, tmp_path, ca
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
     with settings(spark, {f"{SETTINGS_PREFIX}url": url}):
         main(["export", warehouse, domain.AUDIT_VIEW])
-        exported = SqlDatabase.from_settings(spark).read_table(domain.AUDIT_VIEW)
+        exported = SqlDatabase.from_settings(spark).read(domain.AUDIT_VIEW)
     counts = dict(exported.groupBy("audit_status").count().collect())
     assert counts == {audit.MISSING: 6, audit.MISMATCH: 23, audit.HEALTHY: 171}
 
@@ -132,5 +132,6 @@ def test_the_command_line_goes_from_a_download_to_a_database(spark, tmp_path, ca
 def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
     main(["list"])
     assert "How many devices are in each audit state." in capsys.readouterr().out
-    main(["query", "top_priced_assets", f"--data={data_dir('sf0.001')}", f"--output={tmp_path}/top"])
+    paths = [f"--data={data_dir('sf0.001')}", f"--output={tmp_path}/top"]
+    main(["query", "top_priced_assets", *paths])
     assert pq.read_table(tmp_path / "top").num_rows == 5

@@ -105,13 +105,24 @@ def test_tables_are_found_again_after_the_catalog_is_lost(spark, warehouse, new)
 def test_a_database_table_is_refilled_and_read_in_parallel(database, old, new):
     database.replace("staged", old)
     database.replace("staged", new)
-    stored = database.read_table("staged")
+    stored = database.read("staged")
     # The first load's column order shows that the table was emptied rather than dropped.
     assert stored.columns == old.columns
     assert stored.rdd.getNumPartitions() == 3
     assert bag(stored) == Counter(NEW)
 
 
+def test_a_load_with_a_doubled_task_is_repeated(database, old, monkeypatch):
+    write, mishaps = SqlDatabase._write, [old.limit(1)]
+
+    def write_with_a_retried_task(self, name, rows, mode, sliced):
+        write(self, name, rows.union(mishaps.pop()) if mishaps else rows, mode, sliced)
+
+    monkeypatch.setattr(SqlDatabase, "_write", write_with_a_retried_task)
+    database.replace("staged", old)
+    assert bag(database.read("staged")) == Counter(OLD)
+
+
 def test_a_divided_query_loses_no_row(database, old, new):
     for rows in (old, new):
         database.append("plain", rows, sliced=False)

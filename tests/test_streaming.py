@@ -55,7 +55,8 @@ def run(spark, tmp_path):
 
         def catch_up(kind):
             job = kind(spark, str(tmp_path / "job"), *(static(spark, n) for n in static_names))
-            job.catch_up(*(parquet_stream(spark, f"{tmp_path}/{n}", schemas.TABLES[n]) for n in streamed))
+            inputs = ((str(tmp_path / name), schemas.TABLES[name]) for name in streamed)
+            job.catch_up(*(parquet_stream(spark, *source) for source in inputs))
             return job
 
         for number in range(3):
