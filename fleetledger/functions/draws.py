@@ -18,11 +18,16 @@ from fleetledger.functions.text import quote_name, quote_text
 _MANTISSA_BITS = 53
 
 
+def row_hash(salt: str, names: Iterable[str]) -> Column:
+    """A 64-bit hash of the values in the named columns."""
+    # The hash skips nulls, so without the flags (x, null) and (null, x) would hash alike.
+    values = "".join(f", {name}, {name} IS NULL" for name in map(quote_name, sorted(names)))
+    return F.expr(f"xxhash64({quote_text(salt)}{values})")
+
+
 def uniform(seed: int, purpose: str, names: Iterable[str]) -> Column:
     """A draw from [0, 1) that depends only on the values in the named columns."""
-    # The hash skips nulls, so without the flags (x, null) and (null, x) would draw alike.
-    values = "".join(f", {name}, {name} IS NULL" for name in map(quote_name, sorted(names)))
-    bits = F.expr(f"xxhash64({quote_text(f'{seed}:{purpose}')}{values})")
+    bits = row_hash(f"{seed}:{purpose}", names)
     return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
 
 

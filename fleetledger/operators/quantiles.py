@@ -1,61 +1,30 @@
-"""Exact quantiles of a column of any size, without sorting or shuffling it.
+"""Exact quantiles of a column of any size, without sorting or shuffling its values.
 
-Spark's ``percentile`` gathers every distinct value in one task. Here a sketch proposes a
-narrow bracket around each wanted rank and exact counts confirm it. One such step shrinks a
-bracket about a thousandfold, so a trillion values take three. A bracket that is counted to
-be small is then sorted outright. The sketch only affects speed, never the answer.
+Spark's ``percentile`` gathers every distinct value in one task. Here the range that holds a
+wanted rank is cut into bins, the bins are counted, and the search goes on in the one with
+that rank until it holds a single value. All ranks share their scans, and amounts of money
+take about three, however many rows there are.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.numbers import is_finite
 from fleetledger.functions.text import column
 
-SKETCH_ACCURACY = 10_000
-SORTABLE_VALUES = 2_000
+BINS = 4_096
 
 
-@dataclass(frozen=True)
-class _Bracket:
-    """The wanted value is number ``rank``, from 0, of the ``size`` values strictly inside."""
+class _Range(NamedTuple):
+    """The values from ``low`` to ``high``, which take the given ranks, counted from 0."""
 
-    rank: int
-    size: int
-    low: float = -math.inf
-    high: float = math.inf
-
-    def inside(self) -> Column:
-        value = F.col("value")
-        return F.when((value > self.low) & (value < self.high), value)
-
-    def pivots(self) -> Column:
-        """Two values that are expected to lie just below and just above the wanted one."""
-        share, margin = (self.rank + 0.5) / self.size, 4 / SKETCH_ACCURACY
-        shares = [max(share - margin, 0.0), min(share + margin, 1.0)]
-        return F.percentile_approx(self.inside(), shares, SKETCH_ACCURACY)
-
-    def counts(self, pivots: Sequence[float]) -> Column:
-        """For each pivot, how many values are below it and how many are at most it."""
-        value = self.inside()
-        return F.array(*(F.array(F.count_if(value < at), F.count_if(value <= at)) for at in pivots))
-
-    def narrow(
-        self, pivots: Sequence[float], counts: Sequence[Sequence[int]]
-    ) -> "_Bracket | float":
-        """The part that holds the wanted value, or the value itself if a pivot is it."""
-        low, passed = self.low, 0
-        for pivot, (below, at_most) in zip(pivots, counts):
-            if self.rank < below:
-                return _Bracket(self.rank - passed, below - passed, low, pivot)
-            if self.rank < at_most:
-                return pivot
-            low, passed = pivot, at_most
-        return _Bracket(self.rank - passed, self.size - passed, low, self.high)
+    low: float
+    high: float
+    ranks: range
 
 
 def finite_values(rows: DataFrame, name: str) -> DataFrame:
@@ -67,42 +36,43 @@ def finite_values(rows: DataFrame, name: str) -> DataFrame:
 def exact_quantiles(rows: DataFrame, name: str, shares: Sequence[float]) -> list[float] | None:
     """Quantiles of the column's finite values, interpolated linearly; None without values."""
     values = finite_values(rows, name)
-    size = values.count()
+    low, high, size = values.agg(F.min("value"), F.max("value"), F.count("*")).first()
     if size == 0:
         return None
     positions = [share * (size - 1) for share in shares]
     ranks = {bound(position) for position in positions for bound in (math.floor, math.ceil)}
-    at = _order_statistics(values, size, ranks)
-    return [
-        at[math.floor(spot)] + spot % 1 * (at[math.ceil(spot)] - at[math.floor(spot)])
-        for spot in positions
-    ]
-
-
-def _order_statistics(values: DataFrame, size: int, ranks: set[int]) -> dict[int, float]:
-    """The value at each rank. All searches share their scans."""
-    searches: dict[int, _Bracket | float] = {rank: _Bracket(rank, size) for rank in ranks}
-
-    def wider_than(limit: int) -> dict[int, _Bracket]:
-        return {
-            rank: search
-            for rank, search in searches.items()
-            if isinstance(search, _Bracket) and search.size > limit
-        }
-
-    def scan(aggregates: dict[int, Column]) -> dict:
-        return dict(zip(aggregates, values.agg(*aggregates.values()).first()))
-
-    while wide := wider_than(SORTABLE_VALUES):
-        pivots = scan({rank: bracket.pivots() for rank, bracket in wide.items()})
-        counts = scan({rank: bracket.counts(pivots[rank]) for rank, bracket in wide.items()})
-        for rank, bracket in wide.items():
-            searches[rank] = bracket.narrow(pivots[rank], counts[rank])
-    if small := wider_than(0):
-        searches |= scan(
-            {
-                rank: F.sort_array(F.collect_list(bracket.inside()))[bracket.rank]
-                for rank, bracket in small.items()
-            }
-        )
-    return searches
+    holders = dict.fromkeys(ranks, _Range(low, high, range(size)))
+    while unsettled := {holder for holder in holders.values() if holder.low < holder.high}:
+        for part in _narrow(values, list(unsettled), ranks):
+            holders |= {rank: part for rank in ranks if rank in part.ranks}
+
+    def interpolated(position: float) -> float:
+        below, above = holders[math.floor(position)].low, holders[math.ceil(position)].low
+        return below + position % 1 * (above - below)
+
+    return [interpolated(position) for position in positions]
+
+
+def _narrow(values: DataFrame, ranges: Sequence[_Range], ranks: Iterable[int]) -> list[_Range]:
+    """Cut the ranges, which don't overlap, into bins, and return those that hold a wanted rank."""
+    value = F.col("value")
+
+    def place(whole: _Range):
+        # Dividing by the magnitude first keeps the widest ranges from overflowing.
+        scale = max(abs(whole.low), abs(whole.high))
+        share = (value / scale - whole.low / scale) / (whole.high / scale - whole.low / scale)
+        fields = F.lit(whole.ranks.start).alias("offset"), F.floor(share * BINS).alias("bin")
+        return F.when(value.between(whole.low, whole.high), F.struct(*fields))
+
+    in_range = Window.partitionBy("offset").orderBy("bin")
+    start, stop = F.col("stop") - F.col("size"), F.col("stop")
+    wanted = (
+        values.select(value, F.coalesce(*map(place, ranges)).alias("place"))
+        .dropna(subset="place")
+        .groupBy("place.offset", "place.bin")
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size"))
+        .withColumn("stop", F.col("offset") + F.sum("size").over(in_range))
+        .where(F.exists(F.lit(sorted(ranks)), lambda rank: (start <= rank) & (rank < stop)))
+        .select("low", "high", start, stop)
+    )
+    return [_Range(low, high, range(*bounds)) for low, high, *bounds in wanted.collect()]

@@ -9,6 +9,7 @@ from fleetledger.functions.numbers import is_finite
 from fleetledger.functions.text import column
 from fleetledger.operators.distribution import QUARTILES
 from fleetledger.operators.profiling import measure_columns
+from fleetledger.session import shuffle_partitions
 
 # 2^14 registers give a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -19,7 +20,7 @@ MERGE_GROUPS = 128
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """For each column, its exact number of values and an estimate of the distinct ones."""
     measured = measure_columns(
-        rows,
+        _in_fewer_tasks(rows),
         non_null_count=F.count,
         distinct_estimate=lambda value: F.hll_sketch_estimate(_distinct_sketch(value)),
     )
@@ -32,7 +33,8 @@ def rolling_distinct(rows: DataFrame, day: Column, value: Column, days: int) ->
     The period is the ``days`` days that end with it. Each row is sketched once, and the
     periods are unions of the daily sketches.
     """
-    daily = rows.groupBy(day.alias("seen")).agg(_distinct_sketch(value).alias("sketch"))
+    by_day = _in_fewer_tasks(rows).groupBy(day.alias("seen"))
+    daily = by_day.agg(_distinct_sketch(value).alias("sketch"))
     own_estimate = F.when(F.col("seen") == F.col("day"), F.hll_sketch_estimate("sketch"))
     return (
         daily.withColumn("day", F.explode(F.sequence("seen", F.date_add("seen", days - 1))))
@@ -74,11 +76,11 @@ def frequent_values(rows: DataFrame, names: list[str], share: float) -> DataFram
     )
 
 
-def approx_quartiles(rows: DataFrame, name: str, group: str, accuracy: int = 10_000) -> DataFrame:
+def approx_quartiles(rows: DataFrame, name: str, group: str, accuracy: int = 5_000) -> DataFrame:
     """Quartiles of the finite values per group and overall, within ``1 / accuracy`` in rank."""
     value = column(name)
     sketched = (
-        rows.where(is_finite(value))
+        _in_fewer_tasks(rows.where(is_finite(value)))
         .rollup(group)
         .agg(
             (F.grouping(group) == 1).alias("is_total"),
@@ -90,6 +92,12 @@ def approx_quartiles(rows: DataFrame, name: str, group: str, accuracy: int = 10_
     return sketched.select("is_total", group, "value_count", *named)
 
 
+def _in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Bound the number of partial sketches by the cluster's size rather than the table's."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def _distinct_sketch(value: Column) -> Column:
     # Hashing first lets the sketch take any type, and count the empty text it would skip.
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)

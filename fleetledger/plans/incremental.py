@@ -10,10 +10,10 @@ from fleetledger import schemas
 from fleetledger.domain import is_usable_event
 from fleetledger.operators.copies import repeat_rows
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.skew import HeavyKeys, find_heavy_keys
+from fleetledger.operators.skew import HeavyKeys, heavy_keys
 from fleetledger.plans import audit
 from fleetledger.session import run_together
-from fleetledger.sources.batch_tables import OPENING_BATCH, CountedTable
+from fleetledger.sources.batch_tables import OPENING_BATCH, CountedTable, Filter
 from fleetledger.sources.scratch import materialize, scratch_folder, write_through
 from fleetledger.sources.upsert_table import UpsertTable
 
@@ -113,12 +113,11 @@ class IncrementalAudit:
             self.spark, lambda: write_through(serials.distinct(), folder), *merges
         )
 
-        def narrowed(heavy: HeavyKeys) -> Callable[[DataFrame], DataFrame]:
+        def narrowed(heavy: HeavyKeys) -> Filter:
             return lambda rows: lookup(rows, touched, _SERIAL, "semi", null_safe=True, heavy=heavy)
 
-        heavy_assets, heavy_enrolled = find_heavy_keys(
-            self.register.versions().select(_SERIAL), self.enrollment.versions().select(_SERIAL)
-        )
+        heavy_assets = heavy_keys(self.register.versions(), _SERIAL)
+        heavy_enrolled = heavy_keys(self.enrollment.versions(), _SERIAL)
         assets, enrollment = run_together(
             self.spark,
             lambda: materialize(self.register.read(narrowed(heavy_assets))),

@@ -1,8 +1,9 @@
 """The audit as a fact table with dimensions, for dashboards to query."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetledger.functions.draws import row_hash
 from fleetledger.plans.audit import asset_audit
 from fleetledger.sources.scratch import materialize
 from fleetledger.sources.warehouse import Warehouse
@@ -20,21 +21,18 @@ DIMENSIONS = {
 def store_star(warehouse: Warehouse, assets: DataFrame, enrollment: DataFrame) -> None:
     """Replace the dimensions and the fact table.
 
-    A key is a digest of its attributes. So facts get their keys without a join on the few,
+    A key is a hash of its attributes. So facts get their keys without a join on the few,
     very frequent dimension values, and a key means the same in every run.
     """
     attributes = ["manufacturer", "model_name", "campus"]
     rows = materialize(asset_audit(assets, enrollment, asset_columns=attributes))
-    keys = {key: _surrogate_key(names).alias(key) for key, names in DIMENSIONS.values()}
     described = [name for _, names in DIMENSIONS.values() for name in names]
     combinations = materialize(rows.select(described).distinct())
     warehouse.replace_all(
-        {
-            table: combinations.select(*names).distinct().select(keys[key], *names)
-            for table, (key, names) in DIMENSIONS.items()
-        }
+        {table: _dimension(combinations, *layout) for table, layout in DIMENSIONS.items()}
     )
-    facts = rows.select("serial_number", "asset_owner", "enrolled_user", *keys.values())
+    keys = (row_hash(key, names).alias(key) for key, names in DIMENSIONS.values())
+    facts = rows.select("serial_number", "asset_owner", "enrolled_user", *keys)
     warehouse.replace(FACT_TABLE, facts)
 
 
@@ -47,5 +45,9 @@ def count_facts(warehouse: Warehouse, *attributes: str) -> DataFrame:
     return counts.groupBy(*attributes).agg(F.sum("count").alias("row_count"))
 
 
-def _surrogate_key(names: tuple[str, ...]) -> Column:
-    return F.md5(F.to_json(F.array(*names)))
+def _dimension(combinations: DataFrame, key: str, names: tuple[str, ...]) -> DataFrame:
+    """The distinct values with their keys; fails in the unlikely case that two share a key."""
+    keyed = combinations.select(*names).distinct().withColumn(key, row_hash(key, names))
+    is_shared = F.count("*").over(Window.partitionBy(key)) > 1
+    checked = F.when(is_shared, F.raise_error(f"Two values share a {key}")).otherwise(F.col(key))
+    return keyed.select(checked.alias(key), *names)

@@ -18,15 +18,35 @@ from fleetledger.sources.tables import empty_table
 
 # The batch id of what a table holds before its first batch.
 OPENING_BATCH = -1
-COMPACT_EVERY = 16
+MERGE_WIDTH = 8
+
+Filter = Callable[[DataFrame], DataFrame]
+
+
+class _Part(NamedTuple):
+    """A folder of a folded table, holding the batches from ``first_batch`` to ``batch_id``."""
+
+    batch_id: int
+    first_batch: int
+    generation: int
+    path: str
+
+
+class _EventFolder(NamedTuple):
+    """One batch of an event log, with its latest arrival and event in epoch microseconds."""
+
+    batch_id: int
+    last_arrival: int
+    last_time: int
+    path: str
 
 
 class FoldedTable:
     """A table whose content is ``fold`` of all rows that were ever added.
 
     ``fold`` is an aggregation that can be applied again to its own output, such as a sum or
-    the latest row per key. Now and then a batch stores the fold of everything so far, so a
-    read never has to combine more than ``COMPACT_EVERY`` folders.
+    the latest row per key. Every ``MERGE_WIDTH`` folders of one generation are folded into one
+    of the next, so both the folders to read and the times a row is rewritten stay logarithmic.
     """
 
     def __init__(
@@ -40,7 +60,7 @@ class FoldedTable:
 
     def last_batch(self) -> int | None:
         """The id of the last batch that was stored completely."""
-        return max(self._parts(), default=None)
+        return next((part.batch_id for part in self._parts()), None)
 
     def has(self, batch_id: int) -> bool:
         """Whether the table has reached the given batch."""
@@ -50,34 +70,39 @@ class FoldedTable:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch unless it is stored already. A failed attempt stays invisible."""
         parts = self._parts()
-        if parts and max(parts) >= batch_id:
+        if parts and parts[0].batch_id >= batch_id:
             return
-        rows, kind = rows.select(self.schema.names), "delta"
-        if len(parts) >= COMPACT_EVERY:
-            rows, kind = rows.union(self._scan(parts)), "total"
-        self._fold(rows).to(self.schema).write.parquet(_new_folder(self.root, batch_id, kind))
+        merged, generation = [], 0
+        while len(peers := [p for p in parts if p.generation == generation]) >= MERGE_WIDTH - 1:
+            merged, generation = merged + peers, generation + 1
+        first = merged[-1].first_batch if merged else batch_id
+        folded = self._fold(rows.select(self.schema.names).union(self._scan(merged)))
+        folded.to(self.schema).write.parquet(_new_folder(self.root, batch_id, first, generation))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was just before a batch."""
+    def read(self, before: int | None = None, narrow: Filter | None = None) -> DataFrame:
+        """The table now, or as it was just before a batch.
+
+        ``narrow`` is applied ahead of the fold, and must keep or drop whole groups of it.
+        """
         parts = self._parts(before)
-        return self._fold(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+        rows = self._scan(parts) if narrow is None else narrow(self._scan(parts))
+        return self._fold(rows) if len(parts) > 1 else rows
 
     def unfolded(self, before: int | None = None) -> DataFrame:
         """The stored rows that a read would fold, for callers that can do without the shuffle."""
         return self._scan(self._parts(before))
 
-    def _parts(self, before: int | None = None) -> dict[int, str]:
-        """The folders that make up the table, back to its latest total, by batch id."""
-        parts = {}
-        for folder in _batch_folders(self.spark, self.root, before):
-            if files.is_finished(self.spark, folder.path):
-                parts[folder.batch_id] = folder.path
-                if folder.labels == ["total"]:
-                    break
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The folders that between them hold every batch once, newest first."""
+        parts = []
+        for part in _list_folders(self.spark, self.root, _Part, before):
+            is_covered = parts and part.batch_id >= parts[-1].first_batch
+            if not is_covered and files.is_finished(self.spark, part.path):
+                parts.append(part)
         return parts
 
-    def _scan(self, parts: dict[int, str]) -> DataFrame:
-        return _read_folders(self.spark, self.schema, parts.values())
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return _read_folders(self.spark, self.schema, [part.path for part in parts])
 
 
 class CountedTable(FoldedTable):
@@ -85,8 +110,8 @@ class CountedTable(FoldedTable):
 
     def __init__(self, spark: SparkSession, root: str, row_schema: StructType) -> None:
         def net(rows: DataFrame) -> DataFrame:
-            summed = rows.groupBy(row_schema.names).agg(F.sum("row_count").alias("row_count"))
-            return summed.where(F.col("row_count") != 0)
+            alike = rows.groupBy(rows.drop("row_count").columns)
+            return alike.agg(F.sum("row_count").alias("row_count")).where("row_count <> 0")
 
         schema = StructType([*row_schema, StructField("row_count", LongType())])
         super().__init__(spark, root, schema, net)
@@ -167,18 +192,18 @@ class EventLog:
 
     def read(self, since: int, before: int | None = None) -> DataFrame:
         """The events from epoch microsecond ``since`` on, now or as known just before a batch."""
-        folders = self._finished(lambda folder: int(folder.labels[1]) >= since, before)
+        folders = self._finished(lambda folder: folder.last_time >= since, before)
         return self._since(folders, self._time, since)
 
     def _unseen(self, events: DataFrame, first_arrival: int, batch_id: int) -> DataFrame:
-        overlapping = self._finished(lambda old: int(old.labels[0]) >= first_arrival, batch_id)
+        overlapping = self._finished(lambda old: old.last_arrival >= first_arrival, batch_id)
         known = self._since(overlapping, "received_at", first_arrival)
         return events.distinct().join(known, self._key, "anti")
 
     def _finished(
-        self, is_wanted: Callable[["_BatchFolder"], bool], before: int | None = None
+        self, is_wanted: Callable[[_EventFolder], bool], before: int | None = None
     ) -> list[str]:
-        wanted = filter(is_wanted, _batch_folders(self.spark, self.root, before))
+        wanted = filter(is_wanted, _list_folders(self.spark, self.root, _EventFolder, before))
         return [folder.path for folder in wanted if files.is_finished(self.spark, folder.path)]
 
     def _since(self, folders: list[str], clock: str, micros: int) -> DataFrame:
@@ -186,25 +211,18 @@ class EventLog:
         return events.where(F.col(clock) >= F.timestamp_micros(F.lit(micros)))
 
 
-class _BatchFolder(NamedTuple):
-    batch_id: int
-    labels: list[str]
-    path: str
-
-
-def _new_folder(root: str, batch_id: int, *labels: object) -> str:
+def _new_folder(root: str, *numbers: int) -> str:
     """Every attempt at a batch gets a folder of its own, so nothing is ever overwritten."""
-    return f"{root}/" + "_".join(map(str, (batch_id, *labels, uuid.uuid4().hex)))
+    return f"{root}/{'_'.join(map(str, numbers))}_{uuid.uuid4().hex}"
 
 
-def _batch_folders(spark: SparkSession, root: str, before: int | None) -> list[_BatchFolder]:
+def _list_folders[T: (_Part, _EventFolder)](
+    spark: SparkSession, root: str, kind: type[T], before: int | None
+) -> list[T]:
     """The folders of all attempts, finished or not, newest batch first."""
-    folders = []
-    for name in files.glob(spark, root, "[-0-9]*_*_*"):
-        batch_id, *labels, _ = name.split("_")
-        if before is None or int(batch_id) < before:
-            folders.append(_BatchFolder(int(batch_id), labels, f"{root}/{name}"))
-    return sorted(folders, reverse=True)
+    names = files.glob(spark, root, "[-0-9]*_*_*_*")
+    folders = (kind(*map(int, name.split("_")[:-1]), f"{root}/{name}") for name in names)
+    return sorted((f for f in folders if before is None or f.batch_id < before), reverse=True)
 
 
 def _read_folders(spark: SparkSession, schema: StructType, folders: Collection[str]) -> DataFrame:

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetledger.functions.text import quote_name
+from fleetledger.sources.scratch import materialize
 
-LARGE_FILE_BYTES = 1 << 30
+LARGE_FILE_BYTES = 1 << 29
 # A quote that stays open for this long was never meant to open a field.
 LONGEST_RECORD_BYTES = 1 << 29
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
 QUOTING = {"quote": '"', "escape": '"'}
 
+# The column in which Spark keeps the text of a record with too few or too many fields.
+MISFIT = "_misfit"
+
 
 def is_large_file() -> Column:
     """Whether the row's file is one to split. Spark applies this to the file list."""
@@ -51,10 +55,9 @@ def ordinary_records(
         .options(multiLine=True, lineSep="\n", columnNameOfCorruptRecord="csv_text", **QUOTING)
         .csv(paths, header=header)
     )
-    lone_field = F.to_csv(
-        F.struct(_without_line_end("first_field")),
-        {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", **QUOTING},
-    )
+    field = _without_line_end("first_field")
+    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    lone_field = F.when(_has_text(field), quoted)
     records = rows.where(~is_large_file()).select(
         "_metadata.file_path", F.coalesce("csv_text", lone_field).alias("csv_text")
     )
@@ -69,7 +72,8 @@ def large_file_records(
     A line with an odd number of quotes either opens or closes a record of several lines, and
     the two alternate. So a running count of such lines tells which record a line is part of.
     """
-    lines = (
+    # The checkpoint fixes the blocks, which a second scan might cut differently.
+    lines = materialize(
         spark.read.text(paths, lineSep="\n")
         .where(is_large_file())
         .select(
@@ -101,15 +105,19 @@ def large_file_records(
     return _without_blanks(whole.union(rejoined.select("file_path", text)))
 
 
-def split_fields(text: Column, names: Sequence[str]) -> Column:
-    """A record as a struct of text fields; a short record is padded with nulls."""
-    return F.from_csv(text, ", ".join(f"{quote_name(name)} string" for name in names), QUOTING)
+def split_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add a text column for each field, and ``MISFIT``. A short record is padded with nulls."""
+    schema = ", ".join(f"{quote_name(name)} string" for name in (*names, MISFIT))
+    fields = F.from_csv("csv_text", schema, {"columnNameOfCorruptRecord": MISFIT, **QUOTING})
+    # Expanding the struct with a generator keeps later filters from being pushed beneath
+    # it, where each of them would parse the record again.
+    return records.select("*", F.inline(F.array(fields)))
 
 
-def has_more_fields(text: Column, expected: int) -> Column:
-    """Whether the record has more than ``expected`` fields, empty ones included."""
-    unquoted = F.regexp_replace(text, r'"(?<![^,]")(?:[^"]++|"")*+"', "")
-    return text.isNotNull() & (_occurrences(unquoted, ",") >= expected)
+def has_more_fields(expected: int) -> Column:
+    """Whether a parsed record has more than ``expected`` fields, empty ones included."""
+    unquoted = F.regexp_replace(MISFIT, r'"(?<![^,]")(?:[^"]++|"")*+"', "")
+    return F.col(MISFIT).isNotNull() & (_occurrences(unquoted, ",") >= expected)
 
 
 def _odd_lines_before_blocks(lines: DataFrame) -> DataFrame:
@@ -123,7 +131,7 @@ def _odd_lines_before_blocks(lines: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_path")),
     ).otherwise(odd_before)
     blocks = lines.groupBy("file_path", "block").agg(F.sum("odd").alias("odd"))
-    return blocks.select("file_path", "block", checked.alias("odd_before"))
+    return materialize(blocks.select("file_path", "block", checked.alias("odd_before")))
 
 
 def _occurrences(text: Column, character: str) -> Column:
@@ -136,4 +144,8 @@ def _without_line_end(name: str) -> Column:
 
 
 def _without_blanks(records: DataFrame) -> DataFrame:
-    return records.where(F.col("csv_text").rlike(r"\S"))
+    return records.where(_has_text(F.col("csv_text")))
+
+
+def _has_text(text: Column) -> Column:
+    return text.rlike(r"\S")

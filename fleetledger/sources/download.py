@@ -37,17 +37,13 @@ class Download:
 
     def checked(self) -> DataFrame:
         """The data records with their fields as text, and a ``reason`` if they are rejected."""
-        names, text = schemas.DOWNLOAD.names, F.col("csv_text")
-        # Expanding the struct with a generator keeps later filters from being pushed
-        # beneath it, where each of them would parse the record again.
-        split = self.records.select(
-            "file_path", text, F.inline(F.array(csv_records.split_fields(text, names)))
-        )
+        names = schemas.DOWNLOAD.names
+        split = csv_records.split_fields(self.records, names)
         data = split.where(~F.col(names[0]).eqNullSafe(names[0])).withColumns(
             {name: missing_to_null(name) for name in names}
         )
         bad_amount = F.coalesce(*(F.when(~is_decimal_text(F.col(name)), name) for name in _AMOUNTS))
-        reason = F.when(csv_records.has_more_fields(text, len(names)), "too_many_fields").when(
+        reason = F.when(csv_records.has_more_fields(len(names)), "too_many_fields").when(
             bad_amount.isNotNull(), "bad_number"
         )
         # The parts of a folder that Spark wrote count as one file with the folder's name.

@@ -1,6 +1,5 @@
 """A stored table into which inserts, updates and deletes are merged in any order."""
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType, Ti
 
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.skew import HeavyKeys, heavy_keys
-from fleetledger.sources.batch_tables import OPENING_BATCH, FoldedTable
+from fleetledger.sources.batch_tables import OPENING_BATCH, Filter, FoldedTable
 
 _VERSION = (
     StructField("changed_at", TimestampType()),
@@ -56,11 +55,11 @@ class UpsertTable:
         version = {"changed_at": changed_at, "change_no": change_no, "is_delete": is_delete}
         self._changes.add(changes.withColumns(version), batch_id)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Filter | None = None) -> DataFrame:
         """The current rows. ``narrow`` is a filter, applied ahead of the join to keep it small."""
         return self.read_dated(narrow).drop("changed_at")
 
-    def read_dated(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read_dated(self, narrow: Filter | None = None) -> DataFrame:
         """The rows with the time of their last change, which is null for an opening row."""
         opening = self._opening.read()
         changed = self._changes.read().where("NOT is_delete").select(*self._names, "changed_at")

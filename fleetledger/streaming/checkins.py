@@ -1,7 +1,7 @@
 """Jobs that follow the check-ins of the device event stream."""
 
 from abc import abstractmethod
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from fleetledger import schemas
 from fleetledger.domain import is_checkin, is_inactive
 from fleetledger.functions.dates import micros
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.skew import find_heavy_keys, heavy_keys
+from fleetledger.operators.skew import HeavyKeys, heavy_keys
 from fleetledger.plans import activity
 from fleetledger.session import run_together
 from fleetledger.sources.batch_tables import (
@@ -32,8 +32,10 @@ def _checkin_log(spark: SparkSession, root: str, *details: str) -> EventLog:
     return EventLog(spark, f"{root}/checkins", schema, "event_id", "event_time")
 
 
-def _earliest_per_device(checkins: DataFrame) -> DataFrame:
-    return checkins.groupBy(_SERIAL).agg(F.min("event_time").alias("since"))
+def _of_devices_in(fresh: Admitted, rows: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
+    """The rows of the devices with new check-ins, and ``since``: the time of the earliest one."""
+    earliest = fresh.rows.groupBy(_SERIAL).agg(F.min("event_time").alias("since"))
+    return lookup(rows, earliest, _SERIAL, "inner", heavy=heavy)
 
 
 class CheckinJob(StreamJob):
@@ -129,20 +131,16 @@ class UserSwaps(CheckinJob):
         return super().prepare(feed).where(F.col("primary_user").isNotNull())
 
     def update(self, fresh: Admitted, batch_id: int) -> None:
-        earliest = _earliest_per_device(fresh.rows)
-        checkins = self._log.read(fresh.since).drop("received_at")
-        heavy_checkins, heavy_changes = find_heavy_keys(
-            checkins.select(_SERIAL), self._changes.unfolded().select(_SERIAL)
-        )
-        checkins = lookup(checkins, earliest, _SERIAL, "inner", heavy=heavy_checkins)
-        stored = self._changes.read(before=batch_id)
-        known = lookup(stored, earliest, _SERIAL, "inner", heavy=heavy_changes)
+        recent = self._log.read(fresh.since).drop("received_at")
+        heavy = heavy_keys(recent, _SERIAL)
+        checkins = _of_devices_in(fresh, recent, heavy)
+        known = self._changes.read(before=batch_id, narrow=partial(_of_devices_in, fresh))
         is_open = F.col("event_time") >= F.col("since")
         # The last settled change tells who had the device, however long ago that was.
         last = F.struct("event_time", "event_id", F.col("new_user").alias("primary_user"), "since")
         settled = known.where(~is_open).groupBy(_SERIAL).agg(F.max(last).alias("last"))
         timeline = checkins.where(is_open).unionByName(settled.select(_SERIAL, "last.*"))
-        current = activity.user_changes(timeline, heavy_checkins).where(is_open)
+        current = activity.user_changes(timeline, heavy).where(is_open)
         self._changes.add(self._changes.difference(known.where(is_open), current), batch_id)
 
     def result(self) -> DataFrame:
@@ -166,15 +164,12 @@ class DeviceSessions(CheckinJob):
         self._sessions = CountedTable(spark, f"{root}/sessions", schema)
 
     def update(self, fresh: Admitted, batch_id: int) -> None:
-        known = lookup(
-            self._sessions.read(before=batch_id),
-            _earliest_per_device(fresh.rows),
-            _SERIAL,
-            "inner",
-            heavy=heavy_keys(self._sessions.unfolded(), _SERIAL),
-        )
-        in_reach = F.col("session_end") + activity.SESSION_GAP >= F.col("since")
-        nearby = materialize(known.where(in_reach).drop("since"))
+        def in_reach(sessions: DataFrame) -> DataFrame:
+            end, gap = F.col("session_end"), activity.SESSION_GAP
+            recent = sessions.where(end >= F.timestamp_micros(F.lit(fresh.since)) - gap)
+            return _of_devices_in(fresh, recent).where(end >= F.col("since") - gap).drop("since")
+
+        nearby = materialize(self._sessions.read(before=batch_id, narrow=in_reach))
         pieces = activity.lone_sessions(fresh.rows).unionByName(nearby.drop("row_count"))
         difference = self._sessions.difference(nearby, activity.merge_sessions(pieces))
         self._sessions.add(difference, batch_id)

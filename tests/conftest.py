@@ -7,6 +7,12 @@ from fleetledger.session import build_session
 from tests.awkward import awkward_tables, write_tables
 from tests.support import data_dir, settings
 
+# Thousands of tiny jobs spend their time starting up, which these options shorten.
+_SHORT_JOB_JVM = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 "
+    "-XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +25,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _SHORT_JOB_JVM,
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -32,8 +40,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "HEAVY_KEY_ROWS", 6)
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 3)
     monkeypatch.setattr(copies, "COPIES_PER_RUN", 4)
-    monkeypatch.setattr(quantiles, "SORTABLE_VALUES", 3)
-    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 40)
+    monkeypatch.setattr(quantiles, "BINS", 16)
     unassisted = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

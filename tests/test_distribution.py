@@ -31,6 +31,11 @@ def test_quantiles_are_exact(spark, at_any_size, tied):
     assert found == pytest.approx(np.quantile(values, shares), rel=1e-12)
 
 
+def test_quantiles_tell_apart_neighbouring_and_extreme_numbers(spark):
+    values = [-1.7e308, 0.0, 5e-324, 1.0, math.nextafter(1.0, 2), 3.0, 3.0, 1e200, 1.7e308]
+    assert exact_quantiles(numbers(spark, values), "v", [n / 8 for n in range(9)]) == values
+
+
 def test_a_whisker_never_ends_inside_the_box(spark):
     rows = numbers(spark, [1, 2, 4, 100])
     assert bag(distribution.box_stats(rows, "v")) == Counter([(1.75, 3, 28, 1, 28)])

@@ -17,14 +17,14 @@ AUDIT_AFTER_CHANGES = f"SELECT * EXCLUDE (a, e) FROM ({audit_sql(f'({ASSET_UPSER
 
 
 def test_a_counted_table_survives_replays_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(batch_tables, "MERGE_WIDTH", 3)
     counts = CountedTable(spark, str(tmp_path), StructType.fromDDL("k string"))
-    for batch_id in (0, 1, 1, 2, 3, 0, 4, 5, 6, 7):
+    for batch_id in (0, 1, 1, 2, 3, 0, 4, 5, 6, 7, 8, 9):
         rows = [("kept", 1), (None, 1 if batch_id % 2 == 0 else -1)]
         counts.add(table(spark, counts.schema, rows), batch_id)
-    assert bag(counts.read()) == {("kept", 8): 1}
+    assert bag(counts.read()) == {("kept", 10): 1}
     assert bag(counts.read(before=5)) == {("kept", 5): 1, (None, 1): 1}
-    assert len({path.rsplit("/", 1)[0] for path in counts.read().inputFiles()}) <= 3
+    assert len({path.rsplit("/", 1)[0] for path in counts.read().inputFiles()}) == 2
 
 
 def test_a_replayed_append_replaces_the_first_attempt(spark, tmp_path):

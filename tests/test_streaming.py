@@ -16,7 +16,7 @@ from fleetledger.sources import csv_records
 from fleetledger.streaming import checkins, ingest, live_tables
 from fleetledger.streaming.job import parquet_stream
 from tests.awkward import START, awkward_tables
-from tests.support import arrow_table, bag, table
+from tests.support import arrow_table, bag, settings, table
 
 TABLES = awkward_tables(seed=11)
 FEED, CHANGES = "enrollment_feed", "asset_changes"
@@ -179,7 +179,9 @@ def test_landing_files_are_loaded_once_whatever_their_size(spark, tmp_path, monk
     for name, content in arrivals.items():
         (folder / name).write_text("asset_id,device_category\n" + content)
         job = ingest.DownloadIngest(spark, str(tmp_path / "job"))
-        job.catch_up(ingest.download_stream(spark, str(folder)))
+        # The tiny limit fails the job if it ever reads a file whole just to list it.
+        with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+            job.catch_up(ingest.download_stream(spark, str(folder)))
     assert bag(job.result()) == Counter([("small.csv", 2, 1), ("large [1].csv", 200, 2)])
 
 
