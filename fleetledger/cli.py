@@ -16,6 +16,7 @@ from fleetledger.queries.catalog import all_queries
 from fleetledger.session import build_session
 from fleetledger.sources.csv_files import read_csv
 from fleetledger.sources.jdbc import SqlDatabase
+from fleetledger.sources.scratch import materialize
 from fleetledger.sources.warehouse import Warehouse
 from fleetledger.streaming import checkins, ingest, live_tables
 from fleetledger.streaming.job import parquet_stream
@@ -56,7 +57,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, arguments)
     target = (arguments.masters, warehouse, arguments.seed)
     if arguments.download:
-        employees = _employees(spark, arguments)
+        employees = _stand_ins(spark, arguments) if arguments.employee_ids else None
         report = refresh.refresh_from_download(
             arguments.download, employees, default_profiles(spark), *target, strict=arguments.strict
         )
@@ -66,11 +67,10 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _show(report.audit_summary.orderBy("audit_status"))
 
 
-def _employees(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if arguments.employee_ids:
-        ids = read_csv(spark, arguments.employee_ids, schemas.EMPLOYEES[:1])
-        return stand_in_employees(ids, arguments.seed)
-    return refresh.EMPLOYEE_FILE.read(spark, arguments.masters)
+def _stand_ins(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    ids = read_csv(spark, arguments.employee_ids, schemas.pick(schemas.EMPLOYEES, "employee_id"))
+    # The ids may come from the very file that the stand-ins will replace.
+    return materialize(stand_in_employees(ids, arguments.seed))
 
 
 def _quality(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -5,7 +5,7 @@ Nulls and non-finite values are left out. Nothing is sampled or approximated.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,7 +106,7 @@ def iqr_outliers(rows: DataFrame, name: str, whisker: float = 1.5) -> DataFrame:
     return outliers.withColumn("side", F.when(value < q1, "low").otherwise("high"))
 
 
-def _grid_value(index, low: float, high: float, steps: int):
+def _grid_value(index: Column, low: float, high: float, steps: int) -> Column:
     return F.when(index == steps, high).otherwise(low + index * ((high - low) / steps))
 
 

@@ -16,6 +16,9 @@ from fleetledger.sources.files import escape_glob
 from fleetledger.sources.scratch import scratch_folder, write_through
 
 JOINS_PER_PLAN = 8
+# A node that has absorbed many others is early in the order. Keeping the order for a few
+# steps lets it absorb its new neighbours too, where a fresh one would take only half.
+STEPS_PER_ORDER = 3
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -34,8 +37,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     edges = store(_both_ways(_spokes(store(memberships.toDF("member", "group").distinct()))))
     steps = []
     while not steps or not edges.isEmpty():
+        order = len(steps) // STEPS_PER_ORDER
         # Only a node with many neighbours can lend its name to many nodes.
-        steps.append((_pick_labels(edges, len(steps)), heavy_keys(edges, "node")))
+        steps.append((_pick_labels(edges, order), heavy_keys(edges, "node")))
         edges = store(_contract(edges, *steps[-1]))
 
     # Going backwards joins the small, late renamings first and the full one only once.
@@ -107,11 +111,11 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(directions)).distinct()
 
 
-def _pick_labels(edges: DataFrame, step: int) -> DataFrame:
-    """Rename each node after the first of itself and its neighbours in a fresh random order."""
+def _pick_labels(edges: DataFrame, order: int) -> DataFrame:
+    """Rename each node after the first of itself and its neighbours in a random order."""
 
     def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), name).alias("draw"), F.col(name).alias("label"))
+        return F.struct(F.xxhash64(F.lit(order), name).alias("draw"), F.col(name).alias("label"))
 
     first = F.least(ranked("node"), ranked("neighbour"))
     return edges.groupBy("node").agg(F.min(first)["label"].alias("label"))

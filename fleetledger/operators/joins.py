@@ -9,7 +9,7 @@ and shuffle nothing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.skew import HeavyKeys, find_heavy_keys, heavy_keys, row_salt
@@ -72,7 +72,9 @@ def balanced_join(
     if (how != "full" and fits_broadcast(right)) or not (heavy_left or heavy_right):
         return join_using(left, right, keys, how, null_safe=null_safe)
 
-    def mark_copied(rows, other, other_heavy, flag, keeps_unmatched):
+    def mark_copied(
+        rows: DataFrame, other: DataFrame, other_heavy: HeavyKeys, flag: str, keeps_unmatched: bool
+    ) -> DataFrame:
         if not (keeps_unmatched and other_heavy):
             return rows.withColumn(flag, other_heavy.holds(keys))
         # A row without a partner must stay single, or it would come out once per copy.
@@ -82,7 +84,7 @@ def balanced_join(
         marked = join_using(rows, partners, keys, "left", null_safe=null_safe)
         return marked.withColumn(flag, F.col(flag).isNotNull())
 
-    def copies(flag, other_heavy):
+    def copies(flag: str, other_heavy: HeavyKeys) -> Column:
         return _every_slice(F.when(F.col(flag), other_heavy.slices(keys)).otherwise(1))
 
     left_cells = (
@@ -122,15 +124,17 @@ def join_using(
     return joined.drop(*twins.values())
 
 
-def _one_slice(slices):
+def _one_slice(slices: Column) -> Column:
     return F.when(slices > 1, F.pmod(row_salt(), slices).cast("int")).otherwise(0)
 
 
-def _every_slice(slices):
+def _every_slice(slices: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), slices - 1))
 
 
-def _key_names(left, right, on, how, allowed) -> list[str]:
+def _key_names(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str, allowed: Sequence[str]
+) -> list[str]:
     if how not in allowed:
         raise ValueError(f"Join type must be one of {allowed}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)

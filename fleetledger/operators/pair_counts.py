@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import join_using
@@ -38,7 +38,9 @@ def count_pairs(
     return light.unionByName(grouped)
 
 
-def _pair_rows(left, right, on, compare, null_safe) -> DataFrame:
+def _pair_rows(
+    left: DataFrame, right: DataFrame, on: str, compare: tuple[str, str], null_safe: bool
+) -> DataFrame:
     left_value, right_value = compare
     joined = join_using(
         left.withColumn("_in_left", F.lit(True)),
@@ -56,7 +58,9 @@ def _pair_rows(left, right, on, compare, null_safe) -> DataFrame:
     ).drop("_in_left", "_in_right", *compare)
 
 
-def _pair_groups(left, right, on, compare, null_safe) -> DataFrame:
+def _pair_groups(
+    left: DataFrame, right: DataFrame, on: str, compare: tuple[str, str], null_safe: bool
+) -> DataFrame:
     """Count all pairs and the agreeing pairs of each key; the rest disagree."""
 
     def sizes(rows: DataFrame, value: str, name: str) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +77,7 @@ def _pair_groups(left, right, on, compare, null_safe) -> DataFrame:
     agreed = F.when(F.col(on).isNotNull() | F.lit(null_safe), pairs).otherwise(0)
     kept = everything.drop("_left_rows", "_right_rows").columns
 
-    def term(rows, agree, count):
+    def term(rows: DataFrame, agree: bool, count: Column) -> DataFrame:
         return rows.select(*kept, F.lit(agree).alias("agree"), count.alias("row_count"))
 
     return (

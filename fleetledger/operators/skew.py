@@ -41,7 +41,24 @@ class HeavyKeys:
         return bool(self.slices_by_hash)
 
     def __or__(self, other: "HeavyKeys") -> "HeavyKeys":
-        return HeavyKeys(lambda: {**self.slices_by_hash, **other.slices_by_hash})
+        # Sorted, the larger of a key's two slice counts comes last and wins.
+        return HeavyKeys(
+            lambda: dict(sorted([*self.slices_by_hash.items(), *other.slices_by_hash.items()]))
+        )
+
+    def passed_on(self, rows: DataFrame, joined_on: str, key: str) -> "HeavyKeys":
+        """The values of ``key`` that turn heavy once ``rows`` are joined to this table.
+
+        One asset with a placeholder serial is enough to make its owner heavy in the result.
+        """
+
+        def find() -> dict[int, int]:
+            slices = F.least(F.sum(self.slices([joined_on])), F.lit(_most_slices(rows)))
+            inherited = rows.where(self.holds([joined_on])).groupBy(F.expr(_key_hash([key])))
+            largest = inherited.agg(slices.alias("slices")).orderBy(F.desc("slices"))
+            return dict(largest.take(MAX_HEAVY_KEYS))
+
+        return HeavyKeys(lambda: find() if self else {})
 
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether the row's key is a heavy one; never null."""
@@ -89,7 +106,7 @@ def _measure(key_tables: Sequence[DataFrame]) -> list[dict[int, int]]:
             .selectExpr(str(index), "key", "count")
         )
 
-    most_slices = SLICES_PER_PARTITION * shuffle_partitions(key_tables[0].sparkSession)
+    most_slices = _most_slices(key_tables[0])
     heaviest = reduce(DataFrame.union, (largest(*numbered) for numbered in enumerate(key_tables)))
     found = [{} for _ in key_tables]
     for index, key, sampled in heaviest.collect():
@@ -97,5 +114,9 @@ def _measure(key_tables: Sequence[DataFrame]) -> list[dict[int, int]]:
     return found
 
 
+def _most_slices(rows: DataFrame) -> int:
+    return SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quote_name, keys))})"

@@ -7,6 +7,8 @@ of the chunks before it. Ordinary keys use a plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from fleetledger.sources.scratch import materialize
 
 _CHUNK = "_chunk"
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -25,64 +29,75 @@ class Timeline:
     key: str
     order: tuple[str, ...]
     light: DataFrame
-    chunked: DataFrame | None = None
+    chunks: DataFrame | None = None
+    chunk_steps: tuple[_Step, ...] = ()
 
     @classmethod
     def of(
         cls, rows: DataFrame, key: str, order: Sequence[str], heavy: HeavyKeys | None = None
-    ) -> "Timeline":
+    ) -> Self:
         """Arrange the rows. Those that tie in ``order`` are scanned in any order."""
         if heavy is None:
             heavy = heavy_keys(rows, key)
         if not heavy:
             return cls(key, tuple(order), rows)
-        chunked = materialize(
+        # The checkpoint fixes the ranges, which Spark would sample anew for every use.
+        chunks = materialize(
             rows.where(heavy.holds([key]))
-            .withColumn(_CHUNK, row_salt())
-            .repartitionByRange(key, *order, _CHUNK)
+            .withColumn("_salt", row_salt())
+            .repartitionByRange(key, *order, "_salt")
             .withColumn(_CHUNK, F.spark_partition_id())
+            .drop("_salt")
         )
-        return cls(key, tuple(order), rows.where(~heavy.holds([key])), chunked)
+        return cls(key, tuple(order), rows.where(~heavy.holds([key])), chunks)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        if self.chunked is None:
+        if self.chunks is None:
             return self.light
-        return self.light.unionByName(self.chunked.drop(_CHUNK))
+        # Left to hashing, some tasks would get several chunks and others none.
+        placed = self.chunks.repartitionById(max(self.chunks.rdd.getNumPartitions(), 1), _CHUNK)
+        return self.light.unionByName(self._after_steps(placed).drop(_CHUNK))
 
-    def where(self, condition: Column) -> "Timeline":
+    def where(self, condition: Column) -> Self:
         """Keep the rows that meet the condition."""
-        return self._map(lambda rows: rows.where(condition))
+        return self._then(lambda rows: rows.where(condition))
 
-    def with_previous(self, name: str, value: Column) -> "Timeline":
+    def with_previous(self, name: str, value: Column) -> Self:
         """Add the last non-null ``value`` among the key's earlier rows."""
         scanned = self._scan(name, self._positioned(value), F.max, F.greatest)
-        return scanned._map(lambda rows: rows.withColumn(name, F.col(name)["value"]))
+        return scanned._then(lambda rows: rows.withColumn(name, F.col(name)["value"]))
 
-    def with_next(self, name: str, value: Column) -> "Timeline":
+    def with_next(self, name: str, value: Column) -> Self:
         """Add the first non-null ``value`` among the key's later rows."""
         scanned = self._scan(name, self._positioned(value), F.min, F.least, direction=F.desc)
-        return scanned._map(lambda rows: rows.withColumn(name, F.col(name)["value"]))
+        return scanned._then(lambda rows: rows.withColumn(name, F.col(name)["value"]))
 
-    def with_earlier_max(self, name: str, value: Column) -> "Timeline":
+    def with_earlier_max(self, name: str, value: Column) -> Self:
         """Add the largest ``value`` among the key's earlier rows."""
         return self._scan(name, value, F.max, F.greatest)
 
-    def with_max_so_far(self, name: str, value: Column) -> "Timeline":
-        """Add the largest ``value`` up to and including this row and those that tie with it."""
+    def with_max_so_far(self, name: str, value: Column) -> Self:
+        """Add the largest ``value`` up to and including this row.
+
+        That takes in every tied row which an earlier scan may have put ahead of this one.
+        """
         return self._scan(name, value, F.max, F.greatest, inclusive=True)
 
-    def with_row_number(self, name: str) -> "Timeline":
+    def with_row_number(self, name: str) -> Self:
         """Add the row's position within its key, from 1."""
         scanned = self._scan(name, F.lit(1), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
-        return scanned._map(lambda rows: rows.withColumn(name, F.zeroifnull(name) + 1))
+        return scanned._then(lambda rows: rows.withColumn(name, F.zeroifnull(name) + 1))
 
     def _positioned(self, value: Column) -> Column:
         return F.when(value.isNotNull(), F.struct(*self.order, value.alias("value")))
 
-    def _map(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
-        chunked = None if self.chunked is None else step(self.chunked)
-        return replace(self, light=step(self.light), chunked=chunked)
+    def _then(self, step: _Step, chunk_step: _Step | None = None) -> Self:
+        chunk_steps = (*self.chunk_steps, chunk_step or step)
+        return replace(self, light=step(self.light), chunk_steps=chunk_steps)
+
+    def _after_steps(self, chunks: DataFrame) -> DataFrame:
+        return reduce(lambda rows, step: step(rows), self.chunk_steps, chunks)
 
     def _scan(
         self,
@@ -92,33 +107,25 @@ class Timeline:
         combine: Callable[[Column, Column], Column],
         direction: Callable[[str], Column] = F.asc,
         inclusive: bool = False,
-    ) -> "Timeline":
+    ) -> Self:
         """Add ``aggregate(value)`` over the rows that come before, in the given direction."""
+        chunk = [self.key, _CHUNK]
 
-        def before(of, group, order, inclusive=False):
+        def running(of: Column, group: list[str], order: Sequence[str], inclusive: bool) -> Column:
             window = Window.partitionBy(*group).orderBy(*map(direction, order))
             earlier = window.rowsBetween(Window.unboundedPreceding, -1)
             return aggregate(of).over(window if inclusive else earlier)
 
-        light = self.light.withColumn(name, before(value, [self.key], self.order, inclusive))
-        if self.chunked is None:
-            return replace(self, light=light)
-        chunk = [self.key, _CHUNK]
-        # Chunks are ranges, so this has at most one row per partition plus one per heavy key.
-        carried = (
-            self.chunked.groupBy(chunk)
-            .agg(aggregate(value).alias("_total"))
-            .select(*chunk, before(F.col("_total"), [self.key], [_CHUNK]).alias("_carried"))
-        )
-        chunked = (
-            join_using(
-                self.chunked.withColumn(name, before(value, chunk, self.order, inclusive)),
-                F.broadcast(carried),
-                chunk,
-                "left",
-                null_safe=True,
-            )
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop("_carried")
-        )
-        return replace(self, light=light, chunked=chunked)
+        def scan_keys(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(name, running(value, [self.key], self.order, inclusive))
+
+        def scan_chunks(rows: DataFrame) -> DataFrame:
+            totals = self._after_steps(self.chunks).groupBy(chunk).agg(aggregate(value).alias(name))
+            carried = running(F.col(name), [self.key], [_CHUNK], inclusive=False).alias("_carried")
+            # Chunks are ranges, so this has at most one row per partition and one per heavy key.
+            carries = F.broadcast(totals.select(*chunk, carried))
+            local = rows.withColumn(name, running(value, chunk, self.order, inclusive))
+            joined = join_using(local, carries, chunk, "left", null_safe=True)
+            return joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried")
+
+        return self._then(scan_keys, scan_chunks)

@@ -96,7 +96,7 @@ def full_refresh(
 
 def refresh_from_download(
     download_folder: str,
-    employees: DataFrame,
+    employees: DataFrame | None,
     profiles: DataFrame,
     folder: str,
     warehouse: Warehouse,
@@ -104,15 +104,16 @@ def refresh_from_download(
     *,
     strict: bool = False,
 ) -> RefreshReport:
-    """Write the three master files into ``folder`` from an upstream download, then refresh."""
-    with _stage("read employees"):
-        # The list may have been read from the very file that it now replaces.
-        employees = materialize(employees)
-        roster = enrichment.employee_roster(employees)
+    """Write the three master files into ``folder`` from an upstream download, then refresh.
+
+    Without ``employees``, the employee file that is already in the folder is used as it is.
+    """
+    with _stage(f"prepare {EMPLOYEE_FILE.name}"):
+        if employees is not None:
+            write_csv(employees, EMPLOYEE_FILE.path(folder))
+        roster = enrichment.employee_roster(EMPLOYEE_FILE.read(warehouse.spark, folder))
     with _stage(f"write {ASSET_FILE.name}"):
         assets = extract_assets(download_folder, roster, folder, seed)
-    with _stage(f"write {EMPLOYEE_FILE.name}"):
-        write_csv(employees, EMPLOYEE_FILE.path(folder))
     with _stage(f"write {ENROLLMENT_FILE.name}"):
         extract_enrollment(assets, roster, profiles, folder, seed)
     return full_refresh(folder, warehouse, seed, strict=strict)

@@ -33,14 +33,14 @@ def typo_matches(assets: DataFrame, enrollment: DataFrame) -> DataFrame:
     ``edit_kind`` names the error as made in the register.
     """
     registered, enrolled = _unpaired_serials(assets, enrollment, MIN_TYPO_LENGTH)
-    sides = {
-        "asset_form": registered.toDF("asset_serial", "asset_form"),
-        "enrolled_form": enrolled.toDF("enrolled_serial", "enrolled_form"),
-    }
-    forms = [spellings.select(form) for form, spellings in sides.items()]
-    matches = one_edit_pairs(*(side.distinct() for side in forms))
-    for (form, spellings), heavy in zip(sides.items(), find_heavy_keys(*forms)):
-        matches = balanced_join(matches, spellings, form, heavy=(HeavyKeys(), heavy))
+    registered = registered.toDF("asset_serial", "asset_form")
+    enrolled = enrolled.toDF("enrolled_serial", "enrolled_form")
+    forms = registered.select("asset_form"), enrolled.select("enrolled_form")
+    close = one_edit_pairs(*(side.distinct() for side in forms))
+    heavy_registered, heavy_enrolled = find_heavy_keys(*forms)
+    multiplied = heavy_registered.passed_on(close, "asset_form", "enrolled_form")
+    spelt = balanced_join(close, registered, "asset_form", heavy=(HeavyKeys(), heavy_registered))
+    matches = balanced_join(spelt, enrolled, "enrolled_form", heavy=(multiplied, heavy_enrolled))
     surplus = F.length("asset_form") - F.length("enrolled_form")
     kind = F.when(surplus > 0, "inserted").when(surplus < 0, "deleted").otherwise("substituted")
     return matches.select("asset_serial", "enrolled_serial", kind.alias("edit_kind"))

@@ -18,6 +18,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Size estimates come from compressed files. When the real size turns out to be too large,
+# adaptive execution goes back to a shuffle.
+_ESTIMATE_MARGIN = 32
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,9 +43,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the rows are so far below Spark's broadcast threshold that it will not shuffle."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate * _ESTIMATE_MARGIN <= limit
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -32,8 +32,8 @@ class Download:
         names = files.glob(spark, folder, FILE_PATTERN)
         if not names:
             raise FileNotFoundError(f"There is no CSV file in {folder}")
-        pattern = files.escape_glob(names[0]) if first_only else FILE_PATTERN
-        return cls(csv_records.read_records(spark, f"{files.escape_glob(folder)}/{pattern}"))
+        paths = [files.escape_glob(f"{folder}/{name}") for name in names]
+        return cls(csv_records.read_records(spark, paths[:1] if first_only else paths))
 
     def checked(self) -> DataFrame:
         """The data records with their fields as text, and a ``reason`` if they are rejected."""

@@ -31,8 +31,9 @@ def parquet_stream(
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint below ``root``.
 
-    A new instance on the same root resumes where the last one stopped. The input streams can
-    come from any source that has the expected columns.
+    A new instance on the same root resumes where the last one stopped. Tables and checkpoint
+    share their batch ids, so start afresh with a new root, never by dropping only one of them.
+    The input streams can come from any source that has the expected columns.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:

@@ -8,7 +8,15 @@ from fleetledger.plans import audit, refresh, star_schema
 from fleetledger.plans.quality import QualityAnalysis, summary_text
 from fleetledger.sources.tables import read_tables
 from fleetledger.sources.warehouse import Warehouse
-from tests.support import bag, data_dir, executed_plan, records, settings, table
+from tests.support import (
+    bag,
+    data_dir,
+    executed_plan,
+    largest_task_share,
+    records,
+    settings,
+    table,
+)
 
 ABSENT = "absent"
 
@@ -89,6 +97,14 @@ def test_a_repeated_enrollment_counts_its_asset_twice(fleet):
     assert bag(spending) == Counter([("IT", 7, 80.0, 1), ("HR", 2, 20.0, 2)])
 
 
+@pytest.mark.parametrize("finding", ["wide", "mismatch_user"])
+def test_the_owner_of_a_much_enrolled_asset_does_not_overload_a_task(spark, fleet, finding):
+    assets, _, employees = fleet
+    crowd = spark.range(20_000).selectExpr("'S01' AS serial_number", "string(id) AS primary_user")
+    analysis = QualityAnalysis(assets, crowd, employees)
+    assert largest_task_share(spark, getattr(analysis, finding)) < 0.25
+
+
 def test_the_summary_reads_as_text(fleet):
     lines = summary_text(QualityAnalysis(*fleet).summary()).splitlines()
     assert [" ".join(line.split()) for line in lines[1:]] == [

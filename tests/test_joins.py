@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 from fleetledger.operators.joins import balanced_join, flag_members, lookup
 from fleetledger.operators.pair_counts import count_pairs
 from fleetledger.operators.skew import HeavyKeys, heavy_keys
-from tests.support import bag, records, settings, table
+from tests.support import bag, largest_task_share, records, table
 
 # Keys that are heavy on one side, on both, or on one and absent from the other.
 LEFT_KEYS = {"both": 9, "left": 12, "right": 1, "left only": 8, None: 7, "plain": 2, "l": 1}
 RIGHT_KEYS = {"both": 8, "left": 2, "right": 11, "right only": 9, None: 7, "plain": 2, "r": 1}
 
-SHUFFLED = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 def rows_of(keys):
     pick = random.Random(len(keys)).choice
@@ -102,10 +97,8 @@ def test_a_third_of_the_rows_on_one_key_does_not_end_up_in_one_task(spark, hot):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot)).otherwise(F.col("id").cast("string"))
     left = spark.range(90_000, numPartitions=32).select(key.alias("k"))
     right = left.distinct().withColumn("b", F.lit(1))
-    with settings(spark, SHUFFLED | {"spark.sql.shuffle.partitions": "16"}):
-        for joined in (balanced_join(left, right, "k", "full"), lookup(left, right, "k")):
-            sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
-            assert max(sizes) < 0.15 * sum(sizes)
+    assert largest_task_share(spark, lambda: balanced_join(left, right, "k", "full")) < 0.15
+    assert largest_task_share(spark, lambda: lookup(left, right, "k")) < 0.15
 
 
 def test_a_broadcast_lookup_never_looks_for_heavy_keys(sides):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fleetledger.operators.copies import number_copies, repeat_rows
 from fleetledger.operators.ranking import number_rows, slice_by_rank, top_k, zip_by_position
 from fleetledger.operators.timeline import Timeline
-from tests.support import bag, executed_plan, records, settings, table
+from tests.support import bag, executed_plan, largest_task_share, records, settings, table
 
 
 def test_rows_are_numbered_in_order_without_gaps(spark, at_any_size):
@@ -52,6 +52,15 @@ def test_rows_are_repeated_exactly(spark, at_any_size):
     assert bag(number_copies(repeated.select("t"))) == expected
 
 
+def test_one_key_with_all_the_rows_is_scanned_by_many_tasks(spark):
+    rows = spark.range(30_000).select(F.lit("hot").alias("k"), "id")
+
+    def scanned():
+        return Timeline.of(rows, "k", ["id"]).with_previous("last", F.col("id")).rows().dropna()
+
+    assert largest_task_share(spark, scanned) < 0.3
+
+
 def test_running_values_equal_a_sequential_scan(spark, at_any_size):
     pick = random.Random(2).choice
     keys = ["heavy"] * 20 + [None] * 6 + list("abcdefghijklmnopqrstuvwxyz")
