@@ -4,12 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger import domain, schemas
-from fleetledger.plans import refresh
+from fleetledger.plans import refresh, star_schema
+from fleetledger.plans.dashboards import store_dashboards
 from fleetledger.plans.enrichment import stand_in_employees
+from fleetledger.plans.exploration import explore
 from fleetledger.plans.profiles import default_profiles
 from fleetledger.plans.quality_report import quality_report
 from fleetledger.queries.catalog import all_queries
@@ -76,6 +79,18 @@ def _stand_ins(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _quality(spark: SparkSession, arguments: argparse.Namespace) -> None:
     report = quality_report(_published_warehouse(spark, arguments), arguments.masters)
     print(f"{report.text}\nRead from: {report.source}")
+    if arguments.details:
+        for name, rows in explore(report.analysis).items():
+            print(f"\n{name}")
+            _show(rows)
+
+
+def _dashboards(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = _published_warehouse(spark, arguments)
+    pages = store_dashboards(warehouse, arguments.as_of)
+    sides = map(warehouse.read, (domain.CLEAN_ASSETS, domain.STAGED_ENROLLMENT))
+    star_schema.store_star(warehouse, *sides)
+    print("Stored:", *pages, star_schema.FACT_TABLE, *star_schema.DIMENSIONS, sep="\n  ")
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -148,6 +163,10 @@ def _parser() -> argparse.ArgumentParser:
 
     added = command("quality", _quality, "print the data-quality summary", warehouse="required")
     added.add_argument("--masters", help="folder of CSV files to fall back on")
+    added.add_argument("--details", action="store_true", help="also print profiles and findings")
+
+    added = command("dashboards", _dashboards, "store the dashboard tables", warehouse="required")
+    added.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="day of ages")
 
     added = command("export", _export, "copy relations to a SQL database", warehouse="required")
     added.add_argument("relations", nargs="+", help="tables or views of the warehouse")

@@ -22,6 +22,7 @@ STAGED_ENROLLMENT = "stg_enrollment"
 CLEAN_ASSETS = "trf_assets"
 CLEAN_EMPLOYEES = "trf_employees"
 AUDIT_VIEW = "fct_assets_audit"
+REPORT_INPUTS = (CLEAN_ASSETS, STAGED_ENROLLMENT, CLEAN_EMPLOYEES)
 
 DEFAULT_SEED = 42
 DEFAULT_AS_OF = date(2025, 1, 1)

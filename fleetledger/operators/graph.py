@@ -61,7 +61,7 @@ def hop_distances(memberships: DataFrame, start_groups: DataFrame) -> DataFrame:
     """``member`` and ``hops`` for every member that can be reached from the start groups.
 
     Members of a start group are 1 hop away. The search is breadth-first and writes only the
-    newly reached members at each step.
+    frontier at each step.
     """
     spark = memberships.sparkSession
     folder = scratch_folder(spark, "hops")
@@ -83,7 +83,9 @@ def hop_distances(memberships: DataFrame, start_groups: DataFrame) -> DataFrame:
         level = write_through(reached, f"{folder}/levels/hops={hops}")
         if level.isEmpty():
             break
-        groups = lookup(shared, level, "member", "semi", heavy=heavy_members)
+        visited = lookup(shared, level, "member", "semi", heavy=heavy_members)
+        # Stored, a small frontier is known to be small and spares the links a shuffle.
+        groups = write_through(visited.select("group").distinct(), f"{folder}/groups-{hops}")
         neighbours = in_groups(shared, groups).select("member").distinct()
         # Links have no direction, so a known neighbour is in this level or the one before.
         reached = neighbours.join(level.union(previous), "member", "anti")

@@ -42,6 +42,11 @@ def null_profile(rows: DataFrame) -> DataFrame:
     return counts.where(F.col("null_count") > 0).select("column_name", "null_count")
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each table, its number of rows."""
+    return stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
+
+
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each table, its number of rows and of null values."""
     inventory = stack({name: column_inventory(rows) for name, rows in tables.items()})

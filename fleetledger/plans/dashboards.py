@@ -5,11 +5,26 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.domain import DEFAULT_AS_OF, is_active
+from fleetledger.domain import DEFAULT_AS_OF, REPORT_INPUTS, is_active
 from fleetledger.functions.dates import completed_years
 from fleetledger.functions.numbers import total
 from fleetledger.plans import audit
 from fleetledger.plans.finance import cost_totals
+from fleetledger.sources.warehouse import Warehouse
+
+
+def store_dashboards(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> list[str]:
+    """Store the five pages' tables from the published views, and return their names."""
+    assets, enrollment, employees = map(warehouse.read, REPORT_INPUTS)
+    pages = {
+        "rpt_executive_overview": executive_overview(assets, enrollment),
+        "rpt_audit_compliance": audit_compliance(assets, enrollment),
+        "rpt_inventory_lifecycle": inventory_lifecycle(assets, as_of),
+        "rpt_enrollment_compliance": enrollment_compliance(assets, enrollment),
+        "rpt_user_assignment": user_assignment(assets, employees),
+    }
+    warehouse.replace_all(pages)
+    return list(pages)
 
 
 def executive_overview(assets: DataFrame, enrollment: DataFrame) -> DataFrame:

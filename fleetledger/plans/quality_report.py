@@ -20,8 +20,9 @@ FILE_PREFIXES = ("extract", "master")
 
 
 class QualityReport(NamedTuple):
-    """The summary as a table and as text, and its ``source``: ``tables`` or ``csv``."""
+    """An analysis, its summary as a table and as text, and its source: ``tables`` or ``csv``."""
 
+    analysis: QualityAnalysis
     summary: DataFrame
     text: str
     source: str
@@ -29,8 +30,7 @@ class QualityReport(NamedTuple):
 
 def analysis_of_store(store: Store) -> QualityAnalysis:
     """The analysis of the published relations, with lower-case column names."""
-    names = (domain.CLEAN_ASSETS, domain.STAGED_ENROLLMENT, domain.CLEAN_EMPLOYEES)
-    relations = map(store.read, names)
+    relations = map(store.read, domain.REPORT_INPUTS)
     return QualityAnalysis(*(rows.toDF(*map(str.lower, rows.columns)) for rows in relations))
 
 
@@ -67,4 +67,4 @@ def _report(analysis: QualityAnalysis, source: str) -> QualityReport:
     summary = materialize(analysis.summary())
     text = summary_text(summary)
     logger.info("%s", text)
-    return QualityReport(summary, text, source)
+    return QualityReport(analysis, summary, text, source)

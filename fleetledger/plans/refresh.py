@@ -187,8 +187,7 @@ def publish_views(warehouse: Warehouse, *, strict: bool = False) -> None:
 
 def inventory_report(warehouse: Warehouse) -> DataFrame:
     """Schema, row count and null counts of the three relations that reports are built on."""
-    relations = (domain.CLEAN_ASSETS, domain.STAGED_ENROLLMENT, domain.CLEAN_EMPLOYEES)
-    return stack({name: column_inventory(warehouse.read(name)) for name in relations})
+    return stack({name: column_inventory(warehouse.read(name)) for name in domain.REPORT_INPUTS})
 
 
 @contextmanager

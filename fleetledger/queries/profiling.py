@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from fleetledger.domain import is_checkin
 from fleetledger.functions.dates import utc_date
 from fleetledger.operators import distribution, profiling, sketches
-from fleetledger.operators.ranking import top_k
-from fleetledger.sources.tables import read_table
+from fleetledger.plans import exploration
+from fleetledger.sources.tables import read_table, read_tables
 
 HOT_KEY_SHARE = 0.0015
 
-_PRICE = "purchase_price_usd"
+_PRICE = exploration.PRICE
 _MASTER_TABLES = ("master_assets", "master_employees", "master_enrollment")
 _PRICES = f"prices AS (SELECT {_PRICE} AS price FROM master_assets WHERE isfinite({_PRICE}))"
 _QUARTILES = f"""{_PRICES}, quartiles AS (
@@ -28,10 +28,8 @@ def _assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the three master tables."""
-    size = F.count("*").alias("row_count")
-    return profiling.stack(
-        {name: read_table(spark, data_dir, name).agg(size) for name in _MASTER_TABLES}
-    )
+    tables = read_tables(spark, data_dir, *_MASTER_TABLES)
+    return profiling.row_counts(dict(zip(_MASTER_TABLES, tables)))
 
 
 ROW_COUNTS_SQL = " UNION ALL ".join(
@@ -117,8 +115,7 @@ FROM quartiles
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets whose purchase price lies beyond the box-plot fences."""
-    shown = ("asset_id", "serial_number", "device_category", "asset_status", _PRICE)
-    return distribution.iqr_outliers(_assets(spark, data_dir).select(*shown), _PRICE)
+    return exploration.price_outliers(_assets(spark, data_dir))
 
 
 PRICE_OUTLIERS_SQL = f"""
@@ -132,10 +129,7 @@ FROM master_assets WHERE isfinite({_PRICE}) AND side IS NOT NULL
 
 def top_priced_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most expensive assets."""
-    priced = _assets(spark, data_dir).dropna(subset=_PRICE)
-    ties = map(F.asc_nulls_last, ("serial_number", "device_category", "asset_status"))
-    shown = priced.select("serial_number", "device_category", _PRICE, "asset_status")
-    return top_k(shown, [F.desc(_PRICE), *ties], 5)
+    return exploration.most_expensive(_assets(spark, data_dir))
 
 
 TOP_PRICED_ASSETS_SQL = f"""

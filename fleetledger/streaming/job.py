@@ -18,7 +18,9 @@ FILES_PER_BATCH = 10_000
 
 def file_reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A stream reader that works off a backlog in batches of bounded size."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    # Without the recursive lookup, one file with a bracket in its name makes Spark read
+    # the other files of that batch twice.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
 
 
 def parquet_stream(

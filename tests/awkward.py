@@ -114,7 +114,7 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 def _export_records(new_values, pick) -> list[dict]:
     texts = []
-    for name in ("b.csv", "a 1+1%.csv", "c[0].csv", "old.csv.bak", "UPPER.CSV"):
+    for name in ("b.csv", "a 1+1%.csv", "c[0].csv", "_é=1.csv", "old.csv.bak", "UPPER.CSV"):
         texts += [(name, ",".join(schemas.DOWNLOAD.names)), (name, ""), (name, '"lone, field"')]
         for _ in range(30):
             values = new_values()

@@ -1,12 +1,15 @@
 """Every query that has SQL beside it returns what that SQL returns in DuckDB."""
 
 import inspect
+import re
 
 import pytest
 
 from fleetledger.queries.catalog import all_queries
 from tests.support import assert_matches_sql
 
+SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
+
 CASES = [
     pytest.param(query, sql, id=name)
     for name, query in all_queries().items()
@@ -16,4 +19,6 @@ CASES = [
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_query_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), folder, sql)
+    result = query(spark, folder)
+    assert_matches_sql(result, folder, sql)
+    assert not SLOW_OPERATORS.search(result._jdf.queryExecution().executedPlan().toString())

@@ -129,6 +129,16 @@ def test_the_command_line_goes_from_a_download_to_a_database(spark, tmp_path, ca
     assert counts == {audit.MISSING: 6, audit.MISMATCH: 23, audit.HEALTHY: 171}
 
 
+def test_the_command_line_explores_a_warehouse_and_stores_dashboards(masters, warehouse, capsys):
+    refresh.load_files(str(masters), warehouse)
+    main(["quality", f"--warehouse={warehouse.root}", "--details"])
+    assert "findings_preview" in capsys.readouterr().out
+    main(["dashboards", f"--warehouse={warehouse.root}", "--as-of=2026-05-06"])
+    ages = warehouse.read("rpt_inventory_lifecycle")
+    assert bag(ages) == Counter([("Laptop", None, 2, 1), ("Laptop", None, None, 1)])
+    assert warehouse.read("fact_audit").count() == 3
+
+
 def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
     main(["list"])
     assert "How many devices are in each audit state." in capsys.readouterr().out

@@ -185,6 +185,15 @@ def test_landing_files_are_loaded_once_whatever_their_size(spark, tmp_path, monk
     assert bag(job.result()) == Counter([("small.csv", 2, 1), ("large [1].csv", 200, 2)])
 
 
+def test_a_bracket_in_one_file_name_does_not_double_the_others(spark, tmp_path):
+    (tmp_path / "download").mkdir()
+    for name in ("a.csv", "b[1].csv"):
+        (tmp_path / "download" / name).write_text("A,Laptop\n")
+    job = ingest.DownloadIngest(spark, str(tmp_path / "job"))
+    job.catch_up(ingest.download_stream(spark, str(tmp_path / "download")))
+    assert bag(job.result()) == Counter([("a.csv", 1, 0), ("b[1].csv", 1, 0)])
+
+
 def test_a_late_checkin_joins_two_sessions_from_the_command_line(spark, tmp_path):
     def checkin(minutes):
         at = START + timedelta(minutes=minutes)
