@@ -49,6 +49,8 @@ def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
             initSteps=passes,
             maxIter=60,
             tol=0.01,
+            # The block solver fails when there are fewer distinct points than segments.
+            solver="row",
             predictionCol="segment",
         ).fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)

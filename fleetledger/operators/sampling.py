@@ -15,6 +15,7 @@ from fleetledger.functions import draws
 from fleetledger.operators.copies import number_copies
 from fleetledger.operators.joins import join_using
 from fleetledger.operators.ranking import Numbered, Order, number_rows
+from fleetledger.sources.scratch import materialize
 
 # A sample's shortlist is longer than the sample by this many standard deviations.
 SHORTLIST_MARGIN = 8
@@ -57,7 +58,7 @@ def sample_exact(
     wanted = sample_size(size, fraction)
     drawn = _with_draws(rows, seed, "sample", key)
     cutoff = (wanted + SHORTLIST_MARGIN * (math.sqrt(wanted) + SHORTLIST_MARGIN)) / max(size, 1)
-    shortlist = _in_draw_order(drawn.where(F.col("_draw") < cutoff), "_position")
+    shortlist = _in_draw_order(materialize(drawn.where(F.col("_draw") < cutoff)), "_position")
     if shortlist.size < wanted:
         shortlist = _in_draw_order(drawn, "_position")
     return shortlist.rows.where(F.col("_position") <= wanted).drop("_position")

@@ -2,7 +2,7 @@
 
 A batch writes in proportion to its own size, not the table's, and is filed under its id.
 Replaying a batch after a crash therefore changes nothing, which is what makes the
-incremental and streaming jobs exactly-once.
+incremental and streaming jobs exactly-once. Ids must rise: a lower one counts as a replay.
 """
 
 import uuid
@@ -77,7 +77,8 @@ class FoldedTable:
             merged, generation = merged + peers, generation + 1
         first = merged[-1].first_batch if merged else batch_id
         folded = self._fold(rows.select(self.schema.names).union(self._scan(merged)))
-        folded.to(self.schema).write.parquet(_new_folder(self.root, batch_id, first, generation))
+        folder = _new_folder(self.root, batch_id, first, generation)
+        files.write_marked(folded.to(self.schema), folder)
 
     def read(self, before: int | None = None, narrow: Filter | None = None) -> DataFrame:
         """The table now, or as it was just before a batch.
@@ -182,7 +183,7 @@ class EventLog:
         if not stored:
             fresh = self._unseen(events.select(self.schema.names), first_arrival, batch_id)
             stored = [_new_folder(self.root, batch_id, last_arrival, last_time)]
-            fresh.write.parquet(*stored)
+            files.write_marked(fresh, stored[0])
         return Admitted(_read_folders(self.spark, self.schema, stored), first_time)
 
     def unseen(self, events: DataFrame, batch_id: int) -> DataFrame:

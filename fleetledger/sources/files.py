@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -42,8 +42,13 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-levels:]) for path in found if path)
 
 
+def write_marked(rows: DataFrame, folder: str) -> None:
+    """Write a new Parquet folder with a success marker, even where the cluster turns those off."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into the folder ran to its end."""
+    """Whether :func:`write_marked` into the folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 

@@ -64,10 +64,10 @@ class Warehouse:
         number = int(loads[-1].removeprefix("load-")) + 1 if loads else 1
         folder = f"{self.root}/{table}/load-{number:08d}"
         if self.exists(table):
-            self._conform(table, rows).write.parquet(folder)
+            files.write_marked(self._conform(table, rows), folder)
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {quote_text(folder)}")
         else:
-            rows.write.parquet(folder)
+            files.write_marked(rows, folder)
             self.spark.catalog.createTable(self.name(table), folder, "parquet", rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:

@@ -11,7 +11,7 @@ from fleetledger.queries.changes import ASSET_UPSERT_SQL
 from fleetledger.sources import batch_tables
 from fleetledger.sources.batch_tables import AppendLog, CountedTable, EventLog
 from fleetledger.sources.tables import read_tables
-from tests.support import assert_matches_sql, bag, table
+from tests.support import assert_matches_sql, bag, settings, table
 
 AUDIT_AFTER_CHANGES = f"SELECT * EXCLUDE (a, e) FROM ({audit_sql(f'({ASSET_UPSERT_SQL})')})"
 
@@ -27,6 +27,13 @@ def test_a_counted_table_survives_replays_and_compaction(spark, tmp_path, monkey
     assert len({path.rsplit("/", 1)[0] for path in counts.read().inputFiles()}) == 2
 
 
+def test_batches_are_found_where_success_markers_are_turned_off(spark, tmp_path):
+    counts = CountedTable(spark, str(tmp_path), StructType.fromDDL("k string"))
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        counts.add(table(spark, counts.schema, [("a", 1)]), batch_id=0)
+    assert bag(counts.read()) == {("a", 1): 1}
+
+
 def test_a_replayed_append_replaces_the_first_attempt(spark, tmp_path):
     log = AppendLog(spark, str(tmp_path / "log"), StructType.fromDDL("n int, day int"), ["day"])
     assert log.read().isEmpty()

@@ -118,13 +118,14 @@ def test_segments_are_compact(spark, scale):
     assert distances[rows.index, rows.segment].sum() <= 0.4 * (points**2).sum()
 
 
+@pytest.mark.parametrize("copies", [0, 300])
 @pytest.mark.parametrize("prices", [[], [5.0], [1, 1.001, 1.002, 1.003, 9_000]])
-def test_every_distinct_point_gets_a_segment_while_there_are_enough(spark, prices):
+def test_every_distinct_point_gets_a_segment_while_there_are_enough(spark, prices, copies):
     schema = (
         "purchase_price_usd double, maintenance_cost double, purchase_date date, "
         "asset_id string, serial_number string"
     )
-    rows = [(price, 3.0, date(2024, 1, 1)) for price in prices + prices[:1] * 300]
+    rows = [(price, 3.0, date(2024, 1, 1)) for price in prices + prices[:1] * copies]
     segmented = segments.segment_assets(table(spark, schema, [*rows, (None,), (-1.0,)]), seed=1)
     found = bag(segmented.select("purchase_price_usd", "segment"))
     assert found.total() == len(rows)
