@@ -26,7 +26,7 @@ def mismatch_risk(
     """Every active, enrolled laptop and desktop with its ``risk`` of having another user.
 
     Enrollment supplies only the outcome, ``is_mismatch``. The logistic regression sees
-    nothing but the register, so it can also be trusted where enrollment is out of date.
+    nothing but the register's own description of the device.
     """
     age = F.round(F.datediff(F.lit(as_of), iso_date("purchase_date")) / 365.25)
     devices = assets.where(is_managed() & is_active()).select(

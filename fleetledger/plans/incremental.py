@@ -120,8 +120,8 @@ class IncrementalAudit:
         heavy_enrolled = heavy_keys(self.enrollment.versions(), _SERIAL)
         assets, enrollment = run_together(
             self.spark,
-            lambda: materialize(self.register.read(narrowed(heavy_assets))),
-            lambda: materialize(self.enrollment.read(narrowed(heavy_enrolled))),
+            lambda: materialize(self.register.read_narrowed(narrowed(heavy_assets))),
+            lambda: materialize(self.enrollment.read_narrowed(narrowed(heavy_enrolled))),
         )
         outdated = self._stored.unfolded().transform(narrowed(heavy_assets | heavy_enrolled))
         current = self.audit_rows(assets, enrollment)

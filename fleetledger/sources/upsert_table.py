@@ -1,14 +1,12 @@
 """A stored table into which inserts, updates and deletes are merged in any order."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.skew import HeavyKeys, heavy_keys
 from fleetledger.sources.batch_tables import OPENING_BATCH, Filter, FoldedTable
+from fleetledger.sources.scratch import scratch_folder, write_through
 
 _VERSION = (
     StructField("changed_at", TimestampType()),
@@ -55,27 +53,37 @@ class UpsertTable:
         version = {"changed_at": changed_at, "change_no": change_no, "is_delete": is_delete}
         self._changes.add(changes.withColumns(version), batch_id)
 
-    def read(self, narrow: Filter | None = None) -> DataFrame:
-        """The current rows. ``narrow`` is a filter, applied ahead of the join to keep it small."""
-        return self.read_dated(narrow).drop("changed_at")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_dated().drop("changed_at")
 
-    def read_dated(self, narrow: Filter | None = None) -> DataFrame:
+    def read_dated(self) -> DataFrame:
         """The rows with the time of their last change, which is null for an opening row."""
-        opening = self._opening.read()
-        changed = self._changes.read().where("NOT is_delete").select(*self._names, "changed_at")
-        if narrow is not None:
-            opening, changed = narrow(opening), narrow(changed)
-        changed_keys = self._changes.unfolded().select(self._key).distinct()
-        unchanged = lookup(opening, changed_keys, self._key, "anti", heavy=self._heavy)
-        return unchanged.unionByName(changed, allowMissingColumns=True)
+        return self._overlay(self._opening.read(), self._changes.read())
+
+    def read_narrowed(self, narrow: Filter) -> DataFrame:
+        """The current rows that pass a selective filter, without shuffling the others.
+
+        Only the keys of which some version passes are brought up to date.
+        """
+        opening, changes = self._opening.read(), self._changes.unfolded()
+        stored = opening.unionByName(changes, allowMissingColumns=True)
+        passing = write_through(narrow(stored), scratch_folder(stored.sparkSession, "narrowed"))
+        keys = passing.select(self._key).distinct()
+        newest = self._changes.read(
+            narrow=lambda rows: lookup(rows, keys, self._key, "semi", null_safe=True)
+        )
+        current = self._overlay(passing.where("is_delete IS NULL").select(self._names), newest)
+        return narrow(current.drop("changed_at"))
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The rows, now or just before a batch, among superseded ones; this needs no shuffle."""
         return self._opening.read().union(self._changes.unfolded(before).select(self._names))
 
-    @cached_property
-    def _heavy(self) -> HeavyKeys:
-        return heavy_keys(self._opening.read(), self._key)
+    def _overlay(self, opening: DataFrame, newest: DataFrame) -> DataFrame:
+        unchanged = lookup(opening, newest.select(self._key), self._key, "anti")
+        changed = newest.where("NOT is_delete").select(*self._names, "changed_at")
+        return unchanged.unionByName(changed, allowMissingColumns=True)
 
     def _newest_per_key(self, changes: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct("*"), F.struct("changed_at", "change_no"))
