@@ -12,7 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.operators.skew import HeavyKeys, find_heavy_keys, heavy_keys, row_salt
+from fleetledger.operators.skew import (
+    HeavyKeys,
+    find_heavy_keys,
+    heavy_keys,
+    heavy_keys_sql,
+    row_salt,
+)
 from fleetledger.session import fits_broadcast
 
 _LEFT_SLICE, _RIGHT_SLICE = "_left_slice", "_right_slice"
@@ -106,6 +112,28 @@ def balanced_join(
     )
 
 
+def balanced_full_join_sql(left: str, right: str, key: str) -> str:
+    """The full :func:`balanced_join` of two relations as SQL, to be stored in a view."""
+
+    def cells(relation: str, own: str, other: str) -> str:
+        return f"""
+            SELECT /*+ BROADCAST(heavy) */ side.*, _is_paired IS TRUE AS _{own}_copied,
+                   int(pmod(xxhash64(side.*, spark_partition_id()), coalesce(_{own}_slices, 1)))
+                       AS _{own}_slice,
+                   explode(sequence(0, if(_is_paired, _{other}_slices - 1, 0))) AS _{other}_slice
+            FROM {relation} side LEFT JOIN heavy ON {key} <=> _key
+        """
+
+    return f"""
+        WITH heavy AS ({heavy_keys_sql(left, right, key)})
+        SELECT * EXCEPT (_left_slice, _right_slice, _left_copied, _right_copied)
+        FROM ({cells(left, "left", "right")}) FULL JOIN ({cells(right, "right", "left")})
+            USING ({key}, _left_slice, _right_slice)
+        WHERE (_left_copied IS NOT NULL AND _right_copied IS NOT NULL)
+           OR NOT coalesce(_left_copied, _right_copied)
+    """
+
+
 def join_using(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, null_safe: bool = False
 ) -> DataFrame:

@@ -21,6 +21,7 @@ HEAVY_KEY_ROWS = 2_000
 MAX_HEAVY_KEYS = 256
 MIN_SLICE_ROWS = 200
 SLICES_PER_PARTITION = 4
+MOST_SLICES_IN_A_VIEW = 65_536
 
 
 class HeavyKeys:
@@ -86,6 +87,27 @@ def heavy_keys(rows: DataFrame, *keys: str) -> HeavyKeys:
     return HeavyKeys(lambda: _measure([rows.select(*map(column, keys))])[0])
 
 
+def heavy_keys_sql(left: str, right: str, key: str) -> str:
+    """SQL for the heavy keys of two relations, for a view, which cannot look before it runs.
+
+    Each ``_key`` comes with ``_left_slices``, ``_right_slices`` and whether it ``_is_paired``.
+    The keys are counted rather than sampled, so every use of the query sees the same ones.
+    """
+
+    def slices(side: str) -> str:
+        wanted = f"ceil(count_if({side}) / {MIN_SLICE_ROWS})"
+        return f"int(least(greatest({wanted}, 1), {MOST_SLICES_IN_A_VIEW}))"
+
+    return f"""
+        SELECT _key, {slices("is_left")} AS _left_slices, {slices("NOT is_left")} AS _right_slices,
+               _key IS NOT NULL AND min(is_left) <> max(is_left) AS _is_paired
+        FROM (SELECT {key} AS _key, TRUE AS is_left FROM {left}
+              UNION ALL SELECT {key}, FALSE FROM {right})
+        GROUP BY _key HAVING count(*) >= {HEAVY_KEY_ROWS}
+        ORDER BY _left_slices + _right_slices DESC, _key LIMIT {MAX_HEAVY_KEYS}
+    """
+
+
 def row_salt() -> Column:
     """A number that scatters rows, and is the same when a lost task is run again.
 

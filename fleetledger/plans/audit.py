@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetledger import domain
 from fleetledger.functions.text import quote_text, sql_list
-from fleetledger.operators.joins import balanced_join
+from fleetledger.operators.joins import balanced_full_join_sql, balanced_join
 from fleetledger.operators.pair_counts import count_pairs
 from fleetledger.operators.skew import HeavyKeys
 
@@ -33,6 +33,18 @@ AUDIT_COLUMNS = (
     "audit_status",
 )
 
+# What each side brings to the join. The flags of an absent side come out null.
+_REGISTER_SIDE = (
+    "serial_number",
+    "asset_status",
+    "device_category",
+    "assigned_to_id AS asset_owner",
+    "assigned_to_id IS NOT NULL AS has_owner",
+    "TRUE AS has_asset",
+)
+_ENROLLMENT_SIDE = ("serial_number", "primary_user AS enrolled_user", "TRUE AS has_enrollment")
+
+_SAME_USER = "asset_owner <=> enrolled_user"
 _ACTIVE = f"(asset_status IN {sql_list(domain.ACTIVE_STATUSES)}) IS TRUE"
 _INACTIVE = f"asset_status IN {sql_list(domain.INACTIVE_STATUSES)}"
 _UNMANAGED = f"device_category NOT IN {sql_list(domain.MANAGED_CATEGORIES)}"
@@ -40,11 +52,11 @@ _UNMANAGED = f"device_category NOT IN {sql_list(domain.MANAGED_CATEGORIES)}"
 # The first rule that holds gives the label; a row that meets none is healthy. A null
 # category is not known to be unmanaged, so it stays in scope.
 _RULES = {
-    UNKNOWN: "NOT has_asset OR serial_number IS NULL",
+    UNKNOWN: "has_asset IS NULL OR serial_number IS NULL",
     GHOST: f"has_enrollment AND {_INACTIVE}",
     OUT_OF_SCOPE: f"asset_status = 'Retired' OR {_UNMANAGED}",
-    MISSING: f"NOT has_enrollment AND {_ACTIVE}",
-    IN_STORAGE: f"NOT has_enrollment OR (same_user AND NOT has_owner AND NOT ({_ACTIVE}))",
+    MISSING: f"has_enrollment IS NULL AND {_ACTIVE}",
+    IN_STORAGE: f"has_enrollment IS NULL OR (same_user AND NOT has_owner AND NOT ({_ACTIVE}))",
     MISMATCH: "NOT same_user",
 }
 _LABEL = "CASE {} ELSE {} END".format(
@@ -70,8 +82,8 @@ def asset_audit(
         "full",
         heavy=heavy,
     )
-    same_user = F.col("asset_owner").eqNullSafe(F.col("enrolled_user"))
-    return _label(pairs.withColumn("same_user", same_user)).select(*AUDIT_COLUMNS, *asset_columns)
+    labelled = _label(pairs.withColumn("same_user", F.expr(_SAME_USER)))
+    return labelled.select(*AUDIT_COLUMNS, *asset_columns)
 
 
 def weighted_audit(
@@ -97,7 +109,8 @@ def weighted_audit(
         null_safe=null_safe,
         heavy=heavy,
     )
-    return _label(pairs.withColumnRenamed("agree", "same_user"))
+    labelled = _label(pairs.withColumnRenamed("agree", "same_user"))
+    return labelled.fillna(False, ["has_asset", "has_enrollment", "has_owner"])
 
 
 def count_by(weighted: DataFrame, *groups: Column | str) -> DataFrame:
@@ -113,60 +126,25 @@ def audit_summary(
 
 
 def audit_view_sql(assets: str, enrollment: str) -> str:
-    """The audit as the text of a view over two catalog relations.
-
-    A view cannot look for heavy keys first, so it is written for adaptive execution: as an
-    inner join and two anti joins, whose skewed partitions Spark splits, rather than one full
-    join, which it cannot split. Filters on the view also reach the scans this way.
-    """
-
-    def serials(relation: str) -> str:
-        # Grouping by the length too gives the join a shuffle of its own above the
-        # aggregate. Spark splits a skewed join only if both sides are plain shuffles.
-        return f"SELECT serial_number FROM {relation} GROUP BY serial_number, length(serial_number)"
-
+    """:func:`asset_audit` as the text of a view over two catalog relations."""
+    pairs = balanced_full_join_sql(
+        f"(SELECT {', '.join(_REGISTER_SIDE)} FROM {assets})",
+        f"(SELECT {', '.join(_ENROLLMENT_SIDE)} FROM {enrollment})",
+        "serial_number",
+    )
     return f"""
-        WITH sides AS (
-            SELECT serial_number, asset_status, device_category,
-                   assigned_to_id AS asset_owner, primary_user AS enrolled_user,
-                   TRUE AS has_asset, TRUE AS has_enrollment
-            FROM {assets} JOIN {enrollment} USING (serial_number)
-            UNION ALL
-            SELECT serial_number, asset_status, device_category, assigned_to_id, NULL, TRUE, FALSE
-            FROM {assets} ANTI JOIN ({serials(enrollment)}) USING (serial_number)
-            UNION ALL
-            SELECT serial_number, NULL, NULL, NULL, primary_user, FALSE, TRUE
-            FROM {enrollment} ANTI JOIN ({serials(assets)}) USING (serial_number)
-        ), facts AS (
-            SELECT *, asset_owner IS NOT NULL AS has_owner,
-                   asset_owner <=> enrolled_user AS same_user
-            FROM sides
-        )
-        SELECT {", ".join(AUDIT_COLUMNS[:-1])}, {_LABEL} AS audit_status FROM facts
+        SELECT {", ".join(AUDIT_COLUMNS[:-1])}, {_LABEL} AS audit_status
+        FROM (SELECT *, {_SAME_USER} AS same_user FROM ({pairs}))
     """
 
 
 def _register_side(assets: DataFrame, extras: Extras) -> DataFrame:
-    return assets.select(
-        "serial_number",
-        "asset_status",
-        "device_category",
-        F.col("assigned_to_id").alias("asset_owner"),
-        F.col("assigned_to_id").isNotNull().alias("has_owner"),
-        F.lit(True).alias("has_asset"),
-        *extras,
-    )
+    return assets.select(*map(F.expr, _REGISTER_SIDE), *extras)
 
 
 def _enrollment_side(enrollment: DataFrame, extras: Extras) -> DataFrame:
-    return enrollment.select(
-        "serial_number",
-        F.col("primary_user").alias("enrolled_user"),
-        F.lit(True).alias("has_enrollment"),
-        *extras,
-    )
+    return enrollment.select(*map(F.expr, _ENROLLMENT_SIDE), *extras)
 
 
 def _label(pairs: DataFrame) -> DataFrame:
-    facts = pairs.fillna(False, ["has_asset", "has_enrollment", "has_owner"])
-    return facts.withColumn("audit_status", F.expr(_LABEL))
+    return pairs.withColumn("audit_status", F.expr(_LABEL))

@@ -143,9 +143,11 @@ def audit_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUDIT_TRANSITIONS_SQL = f"""
 SELECT earlier.audit_status AS prior_status, later.audit_status AS current_status,
-       count(DISTINCT serial_number) AS device_count
-FROM ({audit_sql(enrollment="prior_enrollment")}) earlier
-FULL JOIN ({audit_sql()}) later USING (serial_number)
+       count(*) AS device_count
+FROM (SELECT DISTINCT serial_number, audit_status
+      FROM ({audit_sql(enrollment="prior_enrollment")})) earlier
+FULL JOIN (SELECT DISTINCT serial_number, audit_status FROM ({audit_sql()})) later
+    USING (serial_number)
 WHERE serial_number IS NOT NULL
 GROUP BY ALL
 """

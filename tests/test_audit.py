@@ -8,15 +8,7 @@ from fleetledger.plans import audit, refresh, star_schema
 from fleetledger.plans.quality import QualityAnalysis, summary_text
 from fleetledger.sources.tables import read_tables
 from fleetledger.sources.warehouse import Warehouse
-from tests.support import (
-    bag,
-    data_dir,
-    executed_plan,
-    largest_task_share,
-    records,
-    settings,
-    table,
-)
+from tests.support import bag, data_dir, executed_plan, largest_task_share, records, table
 
 ABSENT = "absent"
 
@@ -136,20 +128,15 @@ def test_the_summary_reads_only_the_columns_it_needs(spark):
     assert plan.count("Exchange hashpartitioning") == 3
 
 
-def test_spark_can_split_every_skewed_join_of_the_view(spark, tmp_path):
-    serial = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    person = F.md5(F.col("id").cast("string"))
-    rows = spark.range(30_000, numPartitions=8).select(
-        serial.alias("serial_number"), person.alias("assigned_to_id"), person.alias("primary_user")
+@pytest.mark.parametrize("hot", ["7", "unpaired", None])
+@pytest.mark.parametrize("crowded_side", [0, 1])
+def test_a_heavy_serial_does_not_overload_a_task_of_the_view(spark, tmp_path, hot, crowded_side):
+    number = F.col("id").cast("string")
+    rows = spark.range(30_000).withColumns(
+        {"serial_number": number, "assigned_to_id": number, "primary_user": number}
     )
-    assets, enrollment = rows.to(schemas.ASSETS), rows.replace("hot", "7").to(schemas.ENROLLMENT)
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    with settings(spark, scaled_down):
-        plan = executed_plan(publish(spark, tmp_path, assets, enrollment))
-    assert plan.count("Join(skew=true)") == 3
+    sides = [rows, rows]
+    crowded = F.when(F.col("id") % 3 == 0, F.lit(hot)).otherwise(number)
+    sides[crowded_side] = rows.withColumn("serial_number", crowded)
+    view = publish(spark, tmp_path, sides[0].to(schemas.ASSETS), sides[1].to(schemas.ENROLLMENT))
+    assert largest_task_share(spark, lambda: view) < 0.15

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import balanced_join, flag_members, lookup
+from fleetledger.operators.joins import balanced_full_join_sql, balanced_join, flag_members, lookup
 from fleetledger.operators.pair_counts import count_pairs
 from fleetledger.operators.skew import HeavyKeys, heavy_keys
 from tests.support import bag, largest_task_share, records, table
@@ -47,6 +47,11 @@ def test_balanced_join_equals_a_nested_loop(at_any_size, sides, how, parts, null
     assert bag(balanced_join(*sides, "k", how, null_safe=null_safe)) == Counter(expected)
 
 
+def test_the_full_join_as_sql_equals_a_nested_loop(spark, at_any_size, sides):
+    joined = spark.sql(balanced_full_join_sql("{a}", "{b}", "k"), a=sides[0], b=sides[1])
+    assert bag(joined) == Counter(sum(nested_loop(LEFT, RIGHT, False), []))
+
+
 def test_wrongly_named_heavy_keys_do_not_change_the_result(as_if_large, sides):
     left, right = sides
     swapped = heavy_keys(right, "k"), heavy_keys(left, "k")
