@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -13,8 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetledger import schemas
-
 
 def data_dir(scale: str) -> str:
     """The folder with the sample tables of one scale."""
@@ -47,8 +46,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in schemas.TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 
