@@ -36,7 +36,7 @@ from fleetledger.llm.batches import (
 )
 from fleetledger.llm.documents import whole_text
 from fleetledger.llm.tally import Census, Sums, make_requests, read_answers
-from fleetledger.llm.workspace import store_result, workspace
+from fleetledger.llm.workspace import bucketed, store_result, workspace
 
 TOKENS_PER_SHARD = 1 << 19
 
@@ -80,8 +80,8 @@ def score_texts(
         in_training.eqNullSafe(True).alias("in_training"),
         whole_text().alias("text"),
     )
-    with workspace(docs.sparkSession, "language-model") as store:
-        blocks = store(texts.mapInArrow(lambda rows: _cut_blocks(rows, block_bytes), _BLOCKS))
+    cut = texts.mapInArrow(lambda rows: _cut_blocks(rows, block_bytes), _BLOCKS)
+    with bucketed(cut, "block") as blocks, workspace(docs.sparkSession, "ngram-sums") as store:
         totals = (F.zeroifnull(F.sum(name)) for name in ("n_tokens", "train_tokens"))
         n_tokens, train_tokens = blocks.agg(*totals).first()
         shards = max(math.ceil(n_tokens / TOKENS_PER_SHARD), 1)

@@ -3,7 +3,7 @@
 A block adds up its own counts first and sends every distinct key once, so a key that fills a
 third of the corpus weighs no more than one entry per block. The keys are 64-bit hashes, and a
 shard owns an equal range of them. All entries from one block to one shard travel as one row,
-and the answer lists the sums in the same order, without the keys.
+with the gaps between the keys in place of the keys, and the answer lists the sums in that order.
 """
 
 from typing import NamedTuple
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import pack_runs, unpack_runs
 
-REQUESTS = "block long, shard long, keys binary, small binary, large binary"
+REQUESTS = "block long, shard long, gaps binary, small binary, large binary"
 
 _ANSWERS = (
     "block long, shard long, small binary, large binary, "
@@ -23,6 +23,8 @@ _ANSWERS = (
 )
 # Nearly all counts fit into a byte. This value stands for one that is listed separately.
 _ESCAPE = 255
+# Nearly all gaps fit into six bytes. What is left of one travels with the counts.
+_GAP_BYTES = 6
 
 
 class Census(NamedTuple):
@@ -49,8 +51,13 @@ def make_requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int)
     shard_of = (((keys >> 32) * np.uint64(shards)) >> 32).astype(np.int64)
     starts = np.flatnonzero(np.diff(shard_of, prepend=-1))
     offsets = np.append(starts, len(keys))
+    gaps = keys - np.roll(keys, 1)
+    gaps[starts] = keys[starts]
+    low = gaps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_GAP_BYTES].ravel()
+    rows = np.column_stack([(gaps >> 8 * _GAP_BYTES).astype(np.int64), counts])
     address = {"block": np.full(len(starts), block), "shard": shard_of[starts]}
-    return pa.table({**address, "keys": pack_runs(keys, offsets), **_pack(counts, offsets)})
+    content = {"gaps": pack_runs(low, offsets * _GAP_BYTES), **_pack(rows, offsets)}
+    return pa.table(address | content)
 
 
 def answer(requests: DataFrame) -> DataFrame:
@@ -69,16 +76,28 @@ def read_answers(answers: pa.Table, n_keys: int) -> Sums:
     return Sums(rows[:, :-1], rows[:, -1] > 0)
 
 
+def _read_requests(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and the counts of some requests, and the offsets of each request's."""
+    low, offsets = unpack_runs(requests["gaps"], np.uint8)
+    offsets = offsets // _GAP_BYTES
+    rows = _unpack(requests, offsets[-1])
+    gaps = np.pad(low.reshape(-1, _GAP_BYTES), ((0, 0), (0, 8 - _GAP_BYTES))).view("<u8").ravel()
+    gaps = gaps + (rows[:, 0].astype(np.uint64) << 8 * _GAP_BYTES)
+    running = np.cumsum(gaps)
+    before = (running - gaps)[offsets[:-1]]
+    return running - np.repeat(before, np.diff(offsets)), rows[:, 1:], offsets
+
+
 def _answer_shard(requests: pa.Table) -> pa.Table:
     requests = requests.sort_by("block")
-    keys, offsets = unpack_runs(requests["keys"], np.uint64)
+    keys, counts, offsets = _read_requests(requests)
     order = np.argsort(keys)
     ordered = keys[order]
     is_new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
     starts = np.flatnonzero(is_new)
     key_no = np.empty(len(keys), np.int64)
     key_no[order] = np.cumsum(is_new) - 1
-    sums = [np.bincount(key_no, own).astype(np.int64) for own in _unpack(requests, len(keys)).T]
+    sums = [np.bincount(key_no, own).astype(np.int64) for own in counts.T]
 
     speaks_for = np.zeros(len(keys), np.int64)
     speaks_for[np.minimum.reduceat(order, starts)[sums[0] > 0]] = 1

@@ -5,12 +5,14 @@ is running. A stored table also reports its true size and enters a join through
 which is what adaptive execution needs in order to split a skewed key.
 """
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.session import shuffle_partitions
 from fleetledger.sources.files import escape_glob, locate
 from fleetledger.sources.scratch import scratch_folder
 
@@ -29,12 +31,24 @@ _PARQUET_OPTIONS = {
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function that stores tables in a new folder, which is removed when the block ends."""
-    folder, numbers = scratch_folder(spark, purpose), count()
-    try:
+    numbers = count()
+    with _own_folder(spark, purpose) as folder:
         yield lambda rows: _write(rows, f"{folder}/{next(numbers)}")
-    finally:
-        file_system, located = locate(spark, folder)
-        file_system.delete(located, True)
+
+
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The rows stored by ``key`` until the block ends, so grouping by it needs no shuffle."""
+    spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    buckets = shuffle_partitions(spark)
+    writer = rows.repartition(buckets, key).write.options(**_PARQUET_OPTIONS).bucketBy(buckets, key)
+    with _own_folder(spark, "buckets") as folder:
+        try:
+            with _freeing_shuffles(spark):
+                writer.saveAsTable(name, format="parquet", path=folder)
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def store_result(rows: DataFrame, purpose: str) -> DataFrame:
@@ -43,12 +57,27 @@ def store_result(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    """Write and reread a table. Nothing needs its shuffle files afterwards, so Spark frees them."""
-    spark = rows.sparkSession
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def _own_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, located = locate(spark, folder)
+        file_system.delete(located, True)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing needs a stored table's shuffle files again, so Spark may free them at once."""
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+        yield
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
