@@ -1,6 +1,7 @@
 """Working on texts inside a task, a bounded Arrow chunk at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import filterfalse
 from typing import NamedTuple
 
 import numpy as np
@@ -88,18 +89,21 @@ class Words(NamedTuple):
         return self.vocabulary.to_numpy(zero_copy_only=False)
 
 
-class Memo(dict):
-    """The results of a function by argument. It starts afresh when full, to bound its memory."""
+class Memo:
+    """A function from a list of arguments to their results, which skips those that it knows.
 
-    def __init__(self, function: Callable, capacity: int = 1 << 19) -> None:
-        super().__init__()
-        self._function, self._capacity = function, capacity
+    It starts afresh when full, to bound its memory.
+    """
+
+    def __init__(self, function: Callable[[list], Iterable], capacity: int = 1 << 19) -> None:
+        self._function, self._capacity, self._known = function, capacity, {}
 
-    def __missing__(self, argument):
-        if len(self) >= self._capacity:
-            self.clear()
-        result = self[argument] = self._function(argument)
-        return result
+    def __call__(self, arguments: Sequence) -> list:
+        if len(self._known) >= self._capacity:
+            self._known.clear()
+        missing = list(filterfalse(self._known.__contains__, arguments))
+        self._known.update(zip(missing, self._function(missing), strict=True))
+        return list(map(self._known.__getitem__, arguments))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

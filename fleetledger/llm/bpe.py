@@ -1,16 +1,14 @@
-"""Byte-pair encoding with a segment tree over the ranks of adjacent pairs, and decoding.
+"""Byte-pair encoding and decoding with a tokenizer file of the tokenizers library.
 
-The root of the tree names the leftmost pair of the lowest rank. A merge changes three leaves, so
-a word of ``n`` symbols takes ``O(n log n)`` steps however long it is. The tokenizer file is in the
-format of the tokenizers library, whose normaliser and word splitter are used as the file sets
-them up; merging and decoding happen here. A task merges each distinct word once.
+That library's normaliser and word splitter are used as the file sets them up. The merging is done
+by the segment trees of :mod:`~fleetledger.llm.pair_merges`, and the decoding here.
 """
 
 import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from itertools import batched
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -19,55 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetledger.llm.batches import Memo, Words, add_columns, pack_runs, unpack_runs
+from fleetledger.llm.batches import Memo, Words, add_columns, offsets_of, pack_runs, unpack_runs
 from fleetledger.llm.documents import whole_text
+from fleetledger.llm.pair_merges import MergeRules
 
-# A pair of ids, a rank with its position, and a rank with the merged id are each one number.
-_SHIFT = 32
-_LOW = (1 << _SHIFT) - 1
-_NO_MERGE = 1 << 62
+# A word of one symbol, which is then replaced by the id of a special token.
+_STAND_IN = "?"
 
 _UNSUPPORTED = "dropout continuing_subword_prefix fuse_unk byte_fallback ignore_merges".split()
 _UNSUPPORTED_IN_ADDED = "single_word lstrip rstrip normalized".split()
 
 
-def merge_symbols(symbols: list[int], merges: Mapping[int, int]) -> list[int]:
-    """Apply ``merges``, which maps ``left << 32 | right`` to ``rank << 32 | merged``."""
-    n = len(symbols)
-    if n < 2:
-        return symbols
-    symbols = [*symbols, -1]
-    following, preceding = list(range(1, n + 2)), list(range(-1, n))
-    # Leaf ``n + i`` holds the rank and the position of the pair that starts with symbol ``i``.
-    tree = [_NO_MERGE] * (2 * n)
-    for at in range(n - 1):
-        tree[n + at] = merges.get(symbols[at] << _SHIFT | symbols[at + 1], _NO_MERGE) & ~_LOW | at
-    for node in range(n - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    def update(at: int, pair: int) -> None:
-        node, least = n + at, merges.get(pair, _NO_MERGE) & ~_LOW | at
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    while tree[1] < _NO_MERGE:
-        at = tree[1] & _LOW
-        before, absorbed = preceding[at], following[at]
-        after = following[at] = following[absorbed]
-        preceding[after] = at
-        merged = symbols[at] = merges[symbols[at] << _SHIFT | symbols[absorbed]] & _LOW
-        symbols[absorbed] = -1
-        update(absorbed, -1)
-        update(at, merged << _SHIFT | symbols[after])
-        if before >= 0:
-            update(before, symbols[before] << _SHIFT | merged)
-    return [symbol for symbol in symbols if symbol >= 0]
-
-
 class BytePairCodec:
     """The encoder and decoder of one tokenizer file, which is read where the job is submitted.
 
@@ -82,16 +42,14 @@ class BytePairCodec:
         model = settings["model"]
         self._normaliser, self._splitter = library.normalizer, library.pre_tokenizer
         self._ids: dict[str, int] = model["vocab"]
-        self._unknown = self._ids.get(model.get("unk_token"))
+        self._unknown = self._ids.get(model.get("unk_token"), -1)
         self._word_end = model.get("end_of_word_suffix") or ""
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {
-            self._ids[left] << _SHIFT | self._ids[right]: rank << _SHIFT | self._ids[left + right]
-            for rank, (left, right) in enumerate(pairs)
-        }
+        ids = self._ids
+        self._rules = MergeRules({(ids[one], ids[other]): ids[one + other] for one, other in pairs})
         self._drops_spaces = self._words(" a \t\n\v\f\r a ") == 2 * self._words("a")
         self._is_byte_level = settings["decoder"] is not None
         self._spellings = _spellings(self._ids | self._special, self._is_byte_level)
@@ -134,28 +92,36 @@ class BytePairCodec:
 
     def _encoder(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function from texts to all their ids and the offsets of each text's."""
-        merged = Memo(self._encode_word)
-
-        def encode_text(text: str) -> bytes:
-            parts = self._special_pattern.split(text)
-            parts[1::2] = [pack("<I", self._special[token]) for token in parts[1::2]]
-            parts[::2] = [b"".join([merged[w] for w in self._words(part)]) for part in parts[::2]]
-            return b"".join(parts)
-
-        stretches = Memo(encode_text)
+        encode_stretches = Memo(self._encode_texts)
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             if not self._drops_spaces:
-                encoded = pa.array(map(encode_text, texts.to_pylist()), pa.large_binary())
+                encoded = pa.array(self._encode_texts(texts.to_pylist()), pa.large_binary())
                 return unpack_runs(encoded, "<u4")
-            # Where white space only separates, each stretch between it is encoded just once.
+            # Where white space only separates, a task encodes each stretch between it just once.
             words = Words.split(texts)
-            encoded = pa.array([stretches[word] for word in words.distinct()], pa.large_binary())
+            encoded = pa.array(encode_stretches(words.distinct()), pa.large_binary())
             ids, word_offsets = unpack_runs(encoded.take(words.codes), "<u4")
             return ids, word_offsets[words.offsets]
 
         return encode
 
+    def _encode_texts(self, texts: Sequence[str]) -> list[bytes]:
+        """The packed ids of each text. Splitting it gives plain parts and special ones in turn."""
+        words, word_offsets, specials = [], [0], {}
+        for text in texts:
+            first, *rest = self._special_pattern.split(text)
+            words += self._words(first)
+            for special, plain in batched(rest, 2):
+                specials[len(words)] = self._special[special]
+                words += [_STAND_IN, *self._words(plain)]
+            word_offsets.append(len(words))
+        symbols, offsets = self._symbols(words)
+        symbols[offsets[list(specials)]] = list(specials.values())
+        is_known = symbols >= 0
+        ids, offsets = self._rules.apply(symbols[is_known], offsets_of(is_known)[offsets])
+        return list(pack_runs(ids.astype("<u4"), offsets[word_offsets]).to_numpy(False))
+
     def _words(self, text: str) -> list[str]:
         if self._normaliser is not None:
             text = self._normaliser.normalize_str(text)
@@ -163,11 +129,16 @@ class BytePairCodec:
             return [text] if text else []
         return [word for word, _ in self._splitter.pre_tokenize_str(text)]
 
-    def _encode_word(self, word: str) -> bytes:
-        characters = [*word[:-1], word[-1] + self._word_end]
-        symbols = [self._ids.get(character, self._unknown) for character in characters]
-        ids = merge_symbols([symbol for symbol in symbols if symbol is not None], self._merges)
-        return pack(f"<{len(ids)}I", *ids)
+    def _symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The id of each character, or -1 if it has none, and the offsets of the words."""
+        offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
+        # The lowest bit marks the last character of a word.
+        marked = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32) << 1
+        marked[offsets[1:] - 1] |= 1
+        ids = np.bincount(marked)
+        for code in np.flatnonzero(ids).tolist():
+            ids[code] = self._ids.get(chr(code >> 1) + self._word_end * (code & 1), self._unknown)
+        return ids[marked], offsets
 
     def _decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         tokens = pa.ListArray.from_arrays(offsets, self._spellings.take(ids))

@@ -112,11 +112,11 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
         unknown = counts.count(None)
         return len(counts), sum(filter(None, counts)) + unknown, unknown
 
-    measured = Memo(measure)
+    measured = Memo(lambda stretches: map(measure, stretches))
 
     def count(texts: pa.Array) -> list[np.ndarray]:
         words = Words.split(texts)
-        figures = np.array([measured[word] for word in words.distinct()], np.int64).reshape(-1, 3)
+        figures = np.array(measured(words.distinct()), np.int64).reshape(-1, 3)
         return [run_sums(figure[words.codes], words.offsets) for figure in figures.T]
 
     return add_columns(docs, whole_text(), "n_words long, n_tokens long, n_unknown long", count)

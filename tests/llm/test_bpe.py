@@ -2,18 +2,22 @@ import random
 from itertools import pairwise
 from struct import pack
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
-from fleetledger.llm.bpe import BytePairCodec, merge_symbols
+from fleetledger.llm.batches import offsets_of
+from fleetledger.llm.bpe import BytePairCodec
+from fleetledger.llm.pair_merges import MergeRules
 from fleetledger.llm.queries import BPE_FILE, tokenizer_path
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import records, table
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 SYMBOLS = st.integers(0, 4)
+RULES = st.dictionaries(st.tuples(SYMBOLS, SYMBOLS), SYMBOLS)
 
 
 def rescanning_merge(symbols, rules):
@@ -24,11 +28,14 @@ def rescanning_merge(symbols, rules):
     return symbols
 
 
-@settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(SYMBOLS, max_size=40), st.dictionaries(st.tuples(SYMBOLS, SYMBOLS), SYMBOLS))
-def test_the_tree_takes_the_leftmost_merge_of_lowest_rank(symbols, rules):
-    merges = {a << 32 | b: rank << 32 | rules[a, b] for rank, (a, b) in enumerate(rules)}
-    assert merge_symbols(symbols, merges) == rescanning_merge(symbols, rules)
+@pytest.mark.parametrize("copies", [1, 40], ids=["alone", "in_step"])
+@settings(max_examples=300, deadline=None, database=None)
+@given(words=st.lists(st.lists(SYMBOLS, max_size=40), min_size=1, max_size=4), rules=RULES)
+def test_the_tree_takes_the_leftmost_merge_of_lowest_rank(copies, words, rules):
+    offsets = offsets_of([len(word) for word in words * copies])
+    symbols, offsets = MergeRules(rules).apply(np.array(sum(words * copies, [])), offsets)
+    merged = [word.tolist() for word in np.split(symbols, offsets[1:-1])]
+    assert merged == [rescanning_merge(word, rules) for word in words] * copies
 
 
 @pytest.fixture(scope="module")

@@ -17,9 +17,10 @@ def test_chunks_are_bounded_and_never_cut_a_text():
 
 
 def test_a_full_memo_starts_afresh():
-    doubled = Memo(lambda number: 2 * number, capacity=3)
-    assert [doubled[number] for number in range(10)] == list(range(0, 20, 2))
-    assert len(doubled) <= 3
+    asked = []
+    doubled = Memo(lambda numbers: asked.append(numbers) or [2 * n for n in numbers], capacity=3)
+    assert [doubled(numbers) for numbers in ([1, 2], [2, 3], [1])] == [[2, 4], [4, 6], [2]]
+    assert asked == [[1, 2], [3], [1]]
 
 
 def test_invalid_utf8_is_replaced_and_a_filter_does_not_repeat_the_work(spark):
