@@ -29,7 +29,8 @@ def spare_name(rows: DataFrame, wanted: str) -> str:
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated, the same on every scan."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
+    # The type is exactly that of a stored key. Any other would cost a join a second shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, hash: long>")
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
