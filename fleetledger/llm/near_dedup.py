@@ -188,8 +188,12 @@ def _link(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFram
 
 def _keepers(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """The first document of the component that each ``digest`` belongs to."""
-    memberships = links.select(F.explode(F.array("node", "first")), "first")
-    components = connected_components(memberships).selectExpr("member AS node", "component")
+    # Only the nodes that links point to enter the graph, which is far smaller than all links.
+    memberships = links.select("first", F.explode(F.array("node", "first")).alias("node"))
+    merged = store(connected_components(memberships).selectExpr("member AS first", "component"))
+    pointers = store(memberships.groupBy("node").agg(F.min("first").alias("first")))
+    pointing = pointers.join(merged, "first", "left")
+    components = pointing.select("node", F.coalesce("component", "first").alias("component"))
     labelled = store(
         nodes.join(components, "node", "left").select(
             "digest", "key", F.coalesce("component", "node").alias("component")
