@@ -1,40 +1,54 @@
 """The likely category of assets that have none, which the audit would treat as managed."""
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.models import features
+from fleetledger.operators.joins import balanced_join, lookup
+from fleetledger.sources.scratch import scratch_folder, write_through
 
-# The classes of the model. A free-text column can hold any number of stray spellings, and
-# predicting one that is rarer than these would be a worse guess than a common category.
-MAX_CLASSES = 64
+SMOOTHING = 0.01
 
+_LEVELS = ("manufacturer", "model_name", "operating_system")
 _AMOUNTS = ("purchase_price_usd", "replacement_cost", "maintenance_cost")
 
 
 def impute_categories(assets: DataFrame, seed: int) -> DataFrame:
     """Every asset with a ``predicted_category``; null only if there is none to learn from.
 
-    Naive Bayes learns from maker, model, operating system and cost classes in a single pass.
+    Naive Bayes learns from maker, model, operating system and cost classes. Its counts stay a
+    table, so there may be any number of categories, and each distinct input is scored once.
     """
     category = F.col("device_category")
     split = F.when(category.isNull(), "unlabelled").otherwise(features.split_name(seed))
-    levels = features.as_levels("manufacturer", "model_name", "operating_system")
-    encoded = features.with_features(
-        assets.withColumn("split_name", split),
-        levels | {name: features.size_class(name) for name in _AMOUNTS},
-    )
-    training = features.training_rows(encoded)
-    commonest = training.groupBy(category).count().orderBy(F.desc("count"), category)
-    classes = [row.device_category for row in commonest.take(MAX_CLASSES)]
-    if classes:
-        label = F.array_position(F.lit(classes), category) - 1
-        examples = training.select("features", label.alias("label")).where(F.col("label") >= 0)
-        scored = NaiveBayes(smoothing=0.01).fit(examples).transform(encoded)
-        predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
-    else:
-        scored, predicted = encoded, F.lit(None).cast("string")
-    return scored.select(
-        "asset_id", "serial_number", category, "split_name", predicted.alias("predicted_category")
-    )
+    inputs = features.as_levels(*_LEVELS) | {name: features.size_class(name) for name in _AMOUNTS}
+    clues = F.array(*(F.xxhash64(F.lit(name), value) for name, value in inputs.items()))
+    clues = clues.cast("array<long>").alias("clues")
+    rows = assets.select("asset_id", "serial_number", category, split.alias("split_name"), clues)
+    folder = scratch_folder(assets.sparkSession, "categories")
+    seen = write_through(rows.groupBy(category, "split_name", "clues").count(), f"{folder}/seen")
+    predictions = write_through(_predict(seen, len(inputs)), f"{folder}/predictions")
+    return lookup(rows, predictions, "clues").drop("clues")
+
+
+def _predict(seen: DataFrame, n_clues: int) -> DataFrame:
+    """The likeliest category for each distinct array of ``clues``.
+
+    A category scores a base, as if it had never met any of the clues, plus a gain for each clue
+    that it has met. Of the categories without any gain, only the one with the best base can win.
+    """
+    training, size = features.training_rows(seen), F.sum("count")
+    by_clue = training.withColumn("clue", F.explode("clues"))
+    gains = by_clue.groupBy("clue", "device_category").agg(F.log1p(size / SMOOTHING).alias("gain"))
+    vocabulary = by_clue.select("clue").distinct().count()
+    base = F.log(size) - n_clues * F.log(n_clues * size + SMOOTHING * vocabulary)
+    bases = training.groupBy("device_category").agg(base.alias("base"))
+    inputs = seen.select("clues").distinct()
+    matches = balanced_join(inputs.withColumn("clue", F.explode("clues")), gains, "clue")
+    (default,) = bases.agg(F.max(F.struct("base", "device_category"))["device_category"]).first()
+    unmatched = inputs.select("clues", F.lit(default).cast("string"), F.lit(0.0))
+    offers = matches.select("clues", "device_category", "gain").union(unmatched)
+    totals = offers.groupBy("clues", "device_category").agg(F.sum("gain").alias("gain"))
+    best = F.max(F.struct(F.col("base") + F.col("gain"), "device_category"))["device_category"]
+    scored = lookup(totals, bases, "device_category", "inner")
+    return scored.groupBy("clues").agg(best.alias("predicted_category"))

@@ -17,7 +17,7 @@ _INPUTS = (*_MAIN_INPUTS, "manufacturer", "year")
 
 
 def estimate_prices(assets: DataFrame, seed: int) -> DataFrame:
-    """Every asset with an ``estimated_price``; null only if there is no price to learn from.
+    """Every asset with an ``estimated_price``. Having no price to learn from is an error.
 
     The model is a ridge regression of the price's logarithm, so category, maker, model and
     purchase year each contribute a factor. It is fitted to the median of each combination.
@@ -32,6 +32,8 @@ def estimate_prices(assets: DataFrame, seed: int) -> DataFrame:
         .agg(F.percentile_approx(F.log(price), 0.5, 200).alias("label"), F.count("*").alias("rows"))
     )
     if medians.isEmpty():
+        if not assets.isEmpty():
+            raise ValueError("No asset outside the test split has a price to learn from")
         scored = rows.withColumn("prediction", F.lit(None).cast("double"))
     else:
         learner = LinearRegression(

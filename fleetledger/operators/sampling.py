@@ -74,17 +74,23 @@ def quotas(size: int, weights: Mapping[int, float]) -> dict[int, int]:
 
 
 def assign_quota(
-    rows: DataFrame, profiles: DataFrame, seed: int, *, key: str | None = None
+    rows: DataFrame,
+    profiles: DataFrame,
+    seed: int,
+    *,
+    key: str | None = None,
+    max_profiles: int = MAX_PROFILES,
 ) -> DataFrame:
     """Give each row the columns of one profile, so that every profile meets its quota.
 
     ``profiles`` has a unique ``profile_id``, a ``weight`` and any further columns. The rows
     are shuffled and fill the quotas in turn. Each leftover row draws a profile in proportion
-    to the quotas, or to the weights if the table is so small that all quotas are 0.
+    to the quotas, or to the weights if the table is so small that all quotas are 0. The
+    profiles are broadcast, so more than ``max_profiles`` of them are an error.
     """
-    weights = dict(profiles.select("profile_id", "weight").take(MAX_PROFILES + 1))
-    if len(weights) > MAX_PROFILES:
-        raise ValueError(f"A quota table can hold at most {MAX_PROFILES} profiles")
+    weights = dict(profiles.select("profile_id", "weight").take(max_profiles + 1))
+    if len(weights) > max_profiles:
+        raise ValueError(f"A quota table can hold at most {max_profiles} profiles")
     shuffled, size = shuffle_rows(rows, seed, "_place", key=key)
     places = quotas(size, weights)
     filled, draw = sum(places.values()), draws.uniform(seed, "leftover", ["_place"])

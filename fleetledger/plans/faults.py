@@ -69,15 +69,16 @@ def fault_recall(
 ) -> DataFrame:
     """For each kind of fault: how many were planted, found, and reported without cause.
 
-    The trial runs on the laptops and desktops with a serial of their own, where a label can
-    be traced to one planted fault. The audit sees only serials and users.
+    The trial runs on all assets with a serial of their own, where a label can be traced to one
+    planted fault. The audit sees only serials and users. An active asset without a category is
+    never enrolled but stays in the audit's scope, so it is a false alarm of the missing kind.
     """
     names = (*_DEVICE[1:], "device_category")
     devices = materialize(
         assets.where(F.col("serial_number").isNotNull())
         .groupBy("serial_number")
         .agg(F.count("*").alias("rows"), *(F.any_value(name).alias(name) for name in names))
-        .where((F.col("rows") == 1) & is_managed())
+        .where(F.col("rows") == 1)
     )
     planted = materialize(plant_faults(devices, roster, seed, rates))
     labelled = audit.asset_audit(
@@ -85,7 +86,7 @@ def fault_recall(
     )
     fault = F.col("fault")
     trials = {
-        "missing": (fault.isNull() & is_active(), audit.MISSING),
+        "missing": (fault.isNull() & is_active() & is_managed(), audit.MISSING),
         "ghost": (fault.isNotNull() & ~is_active(), audit.GHOST),
         "user": (fault.isNotNull() & (fault != injection.SOUND), audit.MISMATCH),
     }

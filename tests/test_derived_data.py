@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger import domain, schemas
-from fleetledger.plans import depreciation, enrichment, faults
+from fleetledger.plans import audit, depreciation, enrichment, faults
 from fleetledger.plans.profiles import default_profiles
 from fleetledger.queries import sampling, storage
 from fleetledger.sources.tables import read_table
@@ -118,7 +118,20 @@ def test_the_audit_finds_planted_faults_and_nothing_else(spark, folder):
     assert scores["ghost"].found <= scores["ghost"].planted == ghosts
     assert scores["user"].planted == round(Fraction(12, 100) * (kept + ghosts))
     assert 0 <= scores["user"].planted - scores["user"].found <= ghosts
-    assert [row.false_alarms for row in scores.values()] == [0, 0, 0]
+    uncategorised = sum(
+        row["asset_status"] in domain.ACTIVE_STATUSES
+        for row in assets
+        if uses[row["serial_number"]] == 1 and row["device_category"] is None
+    )
+    assert [row.false_alarms for row in scores.values()] == [uncategorised, 0, 0]
+
+
+def test_a_broken_scope_rule_raises_false_alarms(spark, monkeypatch):
+    servers = laptops(spark, 10, "In_Use").withColumn("device_category", F.lit("Server"))
+    roster = roster_of(spark, "NV-1", "NV-2")
+    assert ("missing", 0, 0, 0) in bag(faults.fault_recall(servers, roster, 1))
+    monkeypatch.setattr(audit, "_LABEL", audit._LABEL.replace(audit._UNMANAGED, "FALSE"))
+    assert ("missing", 0, 0, 10) in bag(faults.fault_recall(servers, roster, 1))
 
 
 def test_every_inactive_ghost_is_found(spark):

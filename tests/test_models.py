@@ -172,3 +172,18 @@ def test_every_device_that_checked_in_is_ranked_once(spark, folder):
     assert {row["serial_number"]: row["checkin_count"] for row in rows} == counts
     assert [row["rank_no"] for row in rows] == list(range(1, len(counts) + 1))
     assert scores == sorted(scores, reverse=True)
+
+
+def test_every_one_of_many_categories_can_be_predicted(spark):
+    rows = [
+        {"asset_id": str(n), "device_category": f"kind {n % 120}", "model_name": f"M{n % 120}"}
+        for n in range(3_600)
+    ]
+    imputed = records(categories.impute_categories(table(spark, schemas.ASSETS, rows), seed=1))
+    assert len(imputed) == len(rows)
+    assert all(row["predicted_category"] == row["device_category"] for row in imputed)
+
+
+def test_prices_cannot_be_estimated_without_any_example(spark):
+    with pytest.raises(ValueError, match="price to learn from"):
+        pricing.estimate_prices(table(spark, schemas.ASSETS, [{"asset_id": "A"}]), seed=1)
