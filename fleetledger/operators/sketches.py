@@ -2,14 +2,13 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.numbers import is_finite
 from fleetledger.functions.text import column
 from fleetledger.operators.distribution import QUARTILES
 from fleetledger.operators.profiling import measure_columns
-from fleetledger.session import shuffle_partitions
 
 # 2^14 registers give a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -19,10 +18,16 @@ MERGE_GROUPS = 128
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """For each column, its exact number of values and an estimate of the distinct ones."""
+    partial = _in_merge_groups(rows).groupBy("_group").agg(
+        *(
+            F.struct(F.count(value).alias("size"), _distinct_sketch(value).alias("sketch"))
+            for value in map(column, rows.columns)
+        )
+    )
     measured = measure_columns(
-        _in_fewer_tasks(rows),
-        non_null_count=F.count,
-        distinct_estimate=lambda value: F.hll_sketch_estimate(_distinct_sketch(value)),
+        partial.drop("_group").toDF(*rows.columns),
+        non_null_count=lambda part: F.zeroifnull(F.sum(part["size"])),
+        distinct_estimate=lambda part: F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])),
     )
     return measured.select("column_name", "non_null_count", "distinct_estimate")
 
@@ -33,8 +38,9 @@ def rolling_distinct(rows: DataFrame, day: Column, value: Column, days: int) ->
     The period is the ``days`` days that end with it. Each row is sketched once, and the
     periods are unions of the daily sketches.
     """
-    by_day = _in_fewer_tasks(rows).groupBy(day.alias("seen"))
-    daily = by_day.agg(_distinct_sketch(value).alias("sketch"))
+    partial = _in_merge_groups(rows).groupBy(day.alias("seen"), "_group")
+    by_day = partial.agg(_distinct_sketch(value).alias("sketch")).groupBy("seen")
+    daily = by_day.agg(F.hll_union_agg("sketch").alias("sketch"))
     own_estimate = F.when(F.col("seen") == F.col("day"), F.hll_sketch_estimate("sketch"))
     return (
         daily.withColumn("day", F.explode(F.sequence("seen", F.date_add("seen", days - 1))))
@@ -57,8 +63,8 @@ def frequent_values(rows: DataFrame, names: list[str], share: float) -> DataFram
     tracked, reported = math.ceil(35 / share), math.ceil(2 / share)
     values = rows.unpivot([], list(map(column, names)), "column_name", "key_value").dropna()
     partial = (
-        values.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("column_name", "group")
+        _in_merge_groups(values)
+        .groupBy("column_name", "_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(key_value, {tracked})").alias("sketch"),
             F.count("*").alias("size"),
@@ -77,25 +83,33 @@ def frequent_values(rows: DataFrame, names: list[str], share: float) -> DataFram
 
 
 def approx_quartiles(rows: DataFrame, name: str, group: str, accuracy: int = 5_000) -> DataFrame:
-    """Quartiles of the finite values per group and overall, within ``1 / accuracy`` in rank."""
-    value = column(name)
-    sketched = (
-        _in_fewer_tasks(rows.where(is_finite(value)))
-        .rollup(group)
-        .agg(
-            (F.grouping(group) == 1).alias("is_total"),
-            F.count("*").alias("value_count"),
-            F.percentile_approx(value, QUARTILES, accuracy).alias("quartiles"),
-        )
+    """Quartiles of the finite values per group and overall, within ``3 / accuracy`` in rank.
+
+    Each merge group is reduced to evenly spaced quantiles, which stand for its rows from there on.
+    """
+    value, points = column(name), math.ceil(accuracy / 4)
+    ranks = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
+    summaries = (
+        _in_merge_groups(rows.where(is_finite(value)))
+        .groupBy(group, "_group")
+        .agg(F.count("*").alias("_size"), F.percentile_approx(value, ranks, accuracy).alias(name))
+        .withColumn(name, F.explode(value))
+        .withColumn("is_total", F.explode(F.lit([False, True])))
+        .withColumn(group, F.when(~F.col("is_total"), column(group)))
+    )
+    weighted = summaries.groupBy("is_total", group, name).agg(F.sum("_size").alias("_size"))
+    whole = Window.partitionBy("is_total", group)
+    share = F.sum("_size").over(whole.orderBy(value)) / F.sum("_size").over(whole)
+    quartiles = (
+        F.min(F.when(F.col("_share") >= rank, value)).alias(label)
+        for rank, label in zip(QUARTILES, ("q1", "median", "q3"))
     )
-    named = (F.col("quartiles")[i].alias(label) for i, label in enumerate(("q1", "median", "q3")))
-    return sketched.select("is_total", group, "value_count", *named)
+    size = F.expr(f"sum(_size) div {points}").alias("value_count")
+    return weighted.withColumn("_share", share).groupBy("is_total", group).agg(size, *quartiles)
 
 
-def _in_fewer_tasks(rows: DataFrame) -> DataFrame:
-    """Bound the number of partial sketches by the cluster's size rather than the table's."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
 
 
 def _distinct_sketch(value: Column) -> Column:
