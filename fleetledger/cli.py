@@ -25,6 +25,7 @@ from fleetledger.streaming import checkins, ingest, live_tables
 from fleetledger.streaming.job import parquet_stream
 
 SHOWN_ROWS = 50
+HIDDEN_FILE_POLL_SECONDS = 60
 
 # Each streaming job, the options that name its input folders, and the tables it starts from.
 _STREAM_JOBS = {
@@ -59,17 +60,27 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, arguments)
     target = (arguments.masters, warehouse, arguments.seed)
+    dates = {"strict": arguments.strict, "date_formats": arguments.date_format}
     if arguments.download:
         employees = _stand_ins(spark, arguments) if arguments.employee_ids else None
+        profiles = default_profiles(spark)
+        if arguments.profiles:
+            profiles = read_csv(spark, arguments.profiles, profiles.schema)
         report = refresh.refresh_from_download(
-            arguments.download, employees, default_profiles(spark), *target, strict=arguments.strict
+            arguments.download, employees, profiles, *target, **dates
         )
     else:
-        report = refresh.full_refresh(*target, strict=arguments.strict)
+        report = refresh.full_refresh(*target, **dates)
     _show(report.inventory)
     _show(report.audit_summary.orderBy("audit_status"))
 
 
+def _refresh_database(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    target = (arguments.masters, SqlDatabase.from_settings(spark), arguments.seed)
+    dates = {"strict": arguments.strict, "date_formats": arguments.date_format}
+    _show(refresh.database_refresh(*target, **dates))
+
+
 def _stand_ins(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     ids = read_csv(spark, arguments.employee_ids, schemas.pick(schemas.EMPLOYEES, "employee_id"))
     # The ids may come from the very file that the stand-ins will replace.
@@ -77,7 +88,11 @@ def _stand_ins(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _quality(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    report = quality_report(_published_warehouse(spark, arguments), arguments.masters)
+    if arguments.warehouse:
+        store = _published_warehouse(spark, arguments)
+    else:
+        store = SqlDatabase.from_settings(spark)
+    report = quality_report(store, arguments.masters)
     print(f"{report.text}\nRead from: {report.source}")
     if arguments.details:
         for name, rows in explore(report.analysis).items():
@@ -112,15 +127,19 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     for option in (*inputs, *(["warehouse"] if tables else [])):
         if getattr(arguments, option) is None:
             raise SystemExit(f"The job {arguments.job} needs --{option}")
+    copies = f"{arguments.state}/copies"
     readers = {
-        "download": lambda folder: ingest.download_stream(spark, folder),
+        "download": lambda folder: ingest.download_stream(spark, folder, copies),
         "changes": lambda folder: parquet_stream(spark, folder, schemas.CHANGES),
         "feed": lambda folder: parquet_stream(spark, folder, schemas.FEED),
     }
     opening = (_warehouse(spark, arguments).read(table) for table in tables)
     job = job_type(spark, arguments.state, *opening)
     streams = (readers[option](getattr(arguments, option)) for option in inputs)
-    job.start(*streams, interval=arguments.interval).awaitTermination()
+    running = job.start(*streams, interval=arguments.interval)
+    while not running.awaitTermination(HIDDEN_FILE_POLL_SECONDS):
+        if "download" in inputs:
+            ingest.copy_hidden_files(spark, arguments.download, copies)
     _show(job.result())
 
 
@@ -154,14 +173,22 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--database", help="catalog database that holds tables and views")
         return added
 
+    def refresh_options(added):
+        added.add_argument("--masters", required=True, help="folder of the three master CSV files")
+        added.add_argument("--seed", type=int, default=domain.DEFAULT_SEED)
+        added.add_argument("--strict", action="store_true", help="fail on a malformed date")
+        added.add_argument("--date-format", action="append", default=[], help="e.g. dd/MM/yyyy")
+
     added = command("refresh", _refresh, "stage, publish and report", warehouse="required")
-    added.add_argument("--masters", required=True, help="folder of the three master CSV files")
+    refresh_options(added)
     added.add_argument("--download", help="first derive the master files from this download")
     added.add_argument("--employee-ids", help="with --download: CSV of ids for stand-in employees")
-    added.add_argument("--seed", type=int, default=domain.DEFAULT_SEED)
-    added.add_argument("--strict", action="store_true", help="fail on a malformed date")
+    added.add_argument("--profiles", help="with --download: CSV of weighted enrollment profiles")
+
+    refresh_options(command("refresh-database", _refresh_database, "refresh a SQL database"))
 
-    added = command("quality", _quality, "print the data-quality summary", warehouse="required")
+    description = "print the data-quality summary of a warehouse, or else of the SQL database"
+    added = command("quality", _quality, description, warehouse="optional")
     added.add_argument("--masters", help="folder of CSV files to fall back on")
     added.add_argument("--details", action="store_true", help="also print profiles and findings")
 

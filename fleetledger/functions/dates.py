@@ -1,5 +1,7 @@
 """Date and time expressions. None depends on the session's time zone or ANSI mode."""
 
+import re
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +12,18 @@ from fleetledger.functions.text import column, is_null_or_empty, quote_name, quo
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+# What each field of a date format matches.
+_FIELDS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MMM": "[A-Za-z]{3}",
+    "MM": "[0-9]{2}",
+    "dd": "[0-9]{2}",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+
 
 def iso_date_sql(name: str, *, strict: bool = False) -> str:
     """SQL that reads a text column as a real day written exactly ``yyyy-MM-dd``.
@@ -20,10 +34,21 @@ def iso_date_sql(name: str, *, strict: bool = False) -> str:
     text = quote_name(name)
     shaped = f"length({text}) = 10 AND {text} RLIKE '^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'"
     parsed = f"CASE WHEN {shaped} THEN try_cast({text} AS DATE) END"
-    if not strict:
-        return parsed
-    complaint = f"concat({quote_text(f'Malformed date in {name}: ')}, {text})"
-    return f"coalesce({parsed}, CASE WHEN {text} <> '' THEN raise_error({complaint}) END)"
+    return _or_complaint(parsed, name) if strict else parsed
+
+
+def date_sql(name: str, formats: Sequence[str] = (), *, strict: bool = False) -> str:
+    """SQL that reads a text column by the first of the formats that it fits.
+
+    A format is made of ``yyyy``, ``MM``, ``MMM``, ``dd``, ``HH``, ``mm``, ``ss`` and literal
+    characters. The text, less outer spaces, must match in full and name a real day; a time is
+    checked and dropped. Without formats this is :func:`iso_date_sql`.
+    """
+    if not formats:
+        return iso_date_sql(name, strict=strict)
+    readings = (_formatted_date_sql(f"trim({quote_name(name)})", layout) for layout in formats)
+    parsed = f"coalesce({', '.join(readings)})"
+    return _or_complaint(parsed, name) if strict else parsed
 
 
 def iso_date(name: str) -> Column:
@@ -77,3 +102,23 @@ def date_range(spark: SparkSession, first: date, last: date, name: str) -> DataF
     """One row for every day from ``first`` to ``last``, both included."""
     days = spark.range(0, (last - first).days + 1, numPartitions=1)
     return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
+
+
+def _formatted_date_sql(text: str, layout: str) -> str:
+    """Every field is as wide as its letters, so it is cut out by its place in the format."""
+    fields = list(re.finditer("|".join([*_FIELDS, "."]), layout))
+    cut = {field[0]: f"substr({text}, {field.start() + 1}, {len(field[0])})" for field in fields}
+    if "MMM" in cut:
+        cut["MM"] = f"string(find_in_set(lower({cut['MMM']}), {quote_text(_MONTHS)}))"
+    if not cut.keys() >= {"yyyy", "MM", "dd"}:
+        raise ValueError(f"The date format {layout!r} needs a year, a month and a day")
+    shape = "".join(_FIELDS.get(field[0], re.escape(field[0])) for field in fields)
+    day = f"try_cast(concat_ws('-', {cut['yyyy']}, {cut['MM']}, {cut['dd']}) AS DATE)"
+    whole = quote_text(rf"\A{shape}\z")
+    return f"CASE WHEN {text} RLIKE {whole} THEN {day} END"
+
+
+def _or_complaint(parsed: str, name: str) -> str:
+    text = quote_name(name)
+    complaint = f"concat({quote_text(f'Malformed date in {name}: ')}, {text})"
+    return f"coalesce({parsed}, CASE WHEN {text} <> '' THEN raise_error({complaint}) END)"

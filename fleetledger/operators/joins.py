@@ -12,13 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.operators.skew import (
-    HeavyKeys,
-    find_heavy_keys,
-    heavy_keys,
-    heavy_keys_sql,
-    row_salt,
-)
+from fleetledger.operators.skew import HeavyKeys, find_heavy_keys, heavy_keys, row_salt
 from fleetledger.session import fits_broadcast
 
 _LEFT_SLICE, _RIGHT_SLICE = "_left_slice", "_right_slice"
@@ -112,20 +106,31 @@ def balanced_join(
     )
 
 
-def balanced_full_join_sql(left: str, right: str, key: str) -> str:
-    """The full :func:`balanced_join` of two relations as SQL, to be stored in a view."""
+def balanced_full_join_sql(left: str, right: str, key: str, heavy: Sequence[HeavyKeys]) -> str:
+    """The full :func:`balanced_join` of two relations as SQL, to be stored in a view.
+
+    Both sides' ``heavy`` keys are written into the text. Whether such a key has partners is
+    looked up on every read, so a list that has gone stale costs balance but changes no result.
+    """
+    if not any(heavy):
+        return f"SELECT * FROM {left} FULL JOIN {right} USING ({key})"
+    slices = {side: own.slices_sql([key]) for side, own in zip(("left", "right"), heavy)}
 
     def cells(relation: str, own: str, other: str) -> str:
         return f"""
-            SELECT /*+ BROADCAST(heavy) */ side.*, _is_paired IS TRUE AS _{own}_copied,
-                   int(pmod(xxhash64(side.*, spark_partition_id()), coalesce(_{own}_slices, 1)))
-                       AS _{own}_slice,
-                   explode(sequence(0, if(_is_paired, _{other}_slices - 1, 0))) AS _{other}_slice
-            FROM {relation} side LEFT JOIN heavy ON {key} <=> _key
+            SELECT /*+ BROADCAST(paired) */ side.*, _key IS NOT NULL AS _{own}_copied,
+                   int(pmod(xxhash64(side.*, spark_partition_id()), {slices[own]})) AS _{own}_slice,
+                   explode(sequence(0, nvl2(_key, {slices[other]} - 1, 0))) AS _{other}_slice
+            FROM {relation} side LEFT JOIN paired ON {key} = _key
         """
 
     return f"""
-        WITH heavy AS ({heavy_keys_sql(left, right, key)})
+        WITH paired AS (
+            SELECT _key FROM (SELECT {key} AS _key, TRUE AS is_left FROM {left}
+                              UNION ALL SELECT {key}, FALSE FROM {right})
+            WHERE {(heavy[0] | heavy[1]).holds_sql(["_key"])}
+            GROUP BY _key HAVING min(is_left) <> max(is_left)
+        )
         SELECT * EXCEPT (_left_slice, _right_slice, _left_copied, _right_copied)
         FROM ({cells(left, "left", "right")}) FULL JOIN ({cells(right, "right", "left")})
             USING ({key}, _left_slice, _right_slice)

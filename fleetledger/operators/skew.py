@@ -21,7 +21,6 @@ HEAVY_KEY_ROWS = 2_000
 MAX_HEAVY_KEYS = 256
 MIN_SLICE_ROWS = 200
 SLICES_PER_PARTITION = 4
-MOST_SLICES_IN_A_VIEW = 65_536
 
 
 class HeavyKeys:
@@ -63,17 +62,21 @@ class HeavyKeys:
 
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether the row's key is a heavy one; never null."""
-        if not self:
-            return F.lit(False)
+        return F.expr(self.holds_sql(keys))
+
+    def holds_sql(self, keys: Sequence[str]) -> str:
+        """:meth:`holds` as SQL."""
         hashes = ", ".join(f"{key}L" for key in self.slices_by_hash)
-        return F.expr(f"{_key_hash(keys)} IN ({hashes})")
+        return f"{_key_hash(keys)} IN ({hashes})" if self else "FALSE"
 
     def slices(self, keys: Sequence[str]) -> Column:
         """Into how many slices the row's key is cut; 1 for an ordinary key."""
-        if not self:
-            return F.lit(1)
+        return F.expr(self.slices_sql(keys))
+
+    def slices_sql(self, keys: Sequence[str]) -> str:
+        """:meth:`slices` as SQL."""
         entries = ", ".join(f"{key}L, {slices}" for key, slices in self.slices_by_hash.items())
-        return F.when(self.holds(keys), F.expr(f"map({entries})[{_key_hash(keys)}]")).otherwise(1)
+        return f"if({self.holds_sql(keys)}, map({entries})[{_key_hash(keys)}], 1)" if self else "1"
 
 
 def find_heavy_keys(*key_tables: DataFrame) -> list[HeavyKeys]:
@@ -87,27 +90,6 @@ def heavy_keys(rows: DataFrame, *keys: str) -> HeavyKeys:
     return HeavyKeys(lambda: _measure([rows.select(*map(column, keys))])[0])
 
 
-def heavy_keys_sql(left: str, right: str, key: str) -> str:
-    """SQL for the heavy keys of two relations, for a view, which cannot look before it runs.
-
-    Each ``_key`` comes with ``_left_slices``, ``_right_slices`` and whether it ``_is_paired``.
-    The keys are counted rather than sampled, so every use of the query sees the same ones.
-    """
-
-    def slices(side: str) -> str:
-        wanted = f"ceil(count_if({side}) / {MIN_SLICE_ROWS})"
-        return f"int(least(greatest({wanted}, 1), {MOST_SLICES_IN_A_VIEW}))"
-
-    return f"""
-        SELECT _key, {slices("is_left")} AS _left_slices, {slices("NOT is_left")} AS _right_slices,
-               _key IS NOT NULL AND min(is_left) <> max(is_left) AS _is_paired
-        FROM (SELECT {key} AS _key, TRUE AS is_left FROM {left}
-              UNION ALL SELECT {key}, FALSE FROM {right})
-        GROUP BY _key HAVING count(*) >= {HEAVY_KEY_ROWS}
-        ORDER BY _left_slices + _right_slices DESC, _key LIMIT {MAX_HEAVY_KEYS}
-    """
-
-
 def row_salt() -> Column:
     """A number that scatters rows, and is the same when a lost task is run again.
 

@@ -125,12 +125,13 @@ def audit_summary(
     return count_by(weighted_audit(assets, enrollment, heavy=heavy), "audit_status")
 
 
-def audit_view_sql(assets: str, enrollment: str) -> str:
+def audit_view_sql(assets: str, enrollment: str, heavy: Sequence[HeavyKeys]) -> str:
     """:func:`asset_audit` as the text of a view over two catalog relations."""
     pairs = balanced_full_join_sql(
         f"(SELECT {', '.join(_REGISTER_SIDE)} FROM {assets})",
         f"(SELECT {', '.join(_ENROLLMENT_SIDE)} FROM {enrollment})",
         "serial_number",
+        heavy,
     )
     return f"""
         SELECT {", ".join(AUDIT_COLUMNS[:-1])}, {_LABEL} AS audit_status

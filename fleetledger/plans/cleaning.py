@@ -2,34 +2,39 @@
 
 Each is defined once, as SQL expressions, and used both on DataFrames and in the published
 views. Cleaning never drops or merges rows. A malformed date becomes null, or fails the job
-in strict mode.
+in strict mode. Dates are ``yyyy-MM-dd`` unless ``date_formats`` lists the ways to read them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fleetledger import schemas
-from fleetledger.functions.dates import iso_date_sql
+from fleetledger.functions.dates import date_sql
 
 
-def asset_expressions(*, strict: bool = False) -> list[str]:
+def asset_expressions(*, strict: bool = False, date_formats: Sequence[str] = ()) -> list[str]:
     """The register's 18 columns with its four dates typed; all else passes unchanged."""
-    return [
-        f"{iso_date_sql(name, strict=strict)} AS {name}" if name in schemas.ASSET_DATES else name
-        for name in schemas.ASSETS.names
-    ]
+    dates = {name: date_sql(name, date_formats, strict=strict) for name in schemas.ASSET_DATES}
+    return [f"{dates[name]} AS {name}" if name in dates else name for name in schemas.ASSETS.names]
 
 
-def employee_expressions(*, strict: bool = False) -> list[str]:
+def employee_expressions(*, strict: bool = False, date_formats: Sequence[str] = ()) -> list[str]:
     """The employee columns with outer spaces trimmed and the joining date typed."""
-    special = {"employee_id": "employee_id", "join_date": iso_date_sql("join_date", strict=strict)}
+    joined = date_sql("join_date", date_formats, strict=strict)
+    special = {"employee_id": "employee_id", "join_date": joined}
     return [f"{special.get(name, f'trim({name})')} AS {name}" for name in schemas.EMPLOYEES.names]
 
 
-def clean_assets(assets: DataFrame, *, strict: bool = False) -> DataFrame:
+def clean_assets(
+    assets: DataFrame, *, strict: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The cleaned register."""
-    return assets.selectExpr(*asset_expressions(strict=strict))
+    return assets.selectExpr(*asset_expressions(strict=strict, date_formats=date_formats))
 
 
-def clean_employees(employees: DataFrame, *, strict: bool = False) -> DataFrame:
+def clean_employees(
+    employees: DataFrame, *, strict: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The cleaned employee list."""
-    return employees.selectExpr(*employee_expressions(strict=strict))
+    return employees.selectExpr(*employee_expressions(strict=strict, date_formats=date_formats))

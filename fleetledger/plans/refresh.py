@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetledger import domain, schemas
-from fleetledger.operators.profiling import column_inventory, stack, table_totals
+from fleetledger.operators.profiling import column_inventory, row_counts, stack, table_totals
 from fleetledger.operators.ranking import Numbered
+from fleetledger.operators.skew import find_heavy_keys
 from fleetledger.plans import audit, cleaning, enrichment, faults
-from fleetledger.plans.depreciation import seed_rates
+from fleetledger.plans.depreciation import RATE_BANDS, Bands, seed_rates
+from fleetledger.plans.quality import QualityAnalysis
 from fleetledger.session import run_together
 from fleetledger.sources.csv_files import read_csv, write_csv
 from fleetledger.sources.download import Download
@@ -46,8 +48,8 @@ class MasterFile:
         return f"{folder}/{self.name}"
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The rows to stage."""
-        rows = read_csv(spark, self.path(folder), self.schema)
+        """The rows to stage, with the file's undeclared columns too."""
+        rows = read_csv(spark, self.path(folder), self.schema, keep_all=True)
         return self.prepare(rows) if self.prepare else rows
 
 
@@ -73,17 +75,22 @@ class StageFailed(RuntimeError):
 
 
 def full_refresh(
-    folder: str, warehouse: Warehouse, seed: int = domain.DEFAULT_SEED, *, strict: bool = False
+    folder: str,
+    warehouse: Warehouse,
+    seed: int = domain.DEFAULT_SEED,
+    *,
+    strict: bool = False,
+    date_formats: Sequence[str] = (),
+    bands: Bands = RATE_BANDS,
 ) -> RefreshReport:
     """Stage the master files of ``folder`` with new depreciation rates, publish and report.
 
     The rates are drawn while the register is loaded, so it is written only once. With
     ``strict``, reading a malformed date from the views is an error instead of a null.
     """
-    seeded_assets = replace(ASSET_FILE, prepare=partial(seed_rates, seed=seed))
-    load_files(folder, warehouse, (seeded_assets, EMPLOYEE_FILE, ENROLLMENT_FILE))
+    _load_masters(folder, warehouse, seed, bands)
     with _stage("publish views"):
-        publish_views(warehouse, strict=strict)
+        publish_views(warehouse, strict=strict, date_formats=date_formats)
     with _stage("report"):
         sides = [warehouse.read(name) for name in (domain.CLEAN_ASSETS, domain.STAGED_ENROLLMENT)]
         inventory, summary = run_together(
@@ -94,6 +101,42 @@ def full_refresh(
         return RefreshReport(inventory, summary)
 
 
+def database_refresh(
+    folder: str,
+    database: Store,
+    seed: int = domain.DEFAULT_SEED,
+    *,
+    strict: bool = False,
+    date_formats: Sequence[str] = (),
+    bands: Bands = RATE_BANDS,
+) -> DataFrame:
+    """The refresh with a SQL database as its target, and a report of what that then holds.
+
+    Spark computes the cleaned relations and the audit and stores them there as tables, so the
+    database's own rules for text and dates play no part. The report has a ``row_count`` for each
+    ``item`` of the sections ``staged``, ``audit`` and ``quality``.
+    """
+    _load_masters(folder, database, seed, bands)
+    with _stage("publish relations"):
+        for staged, clean, relation in (
+            (domain.STAGED_ASSETS, cleaning.clean_assets, domain.CLEAN_ASSETS),
+            (domain.STAGED_EMPLOYEES, cleaning.clean_employees, domain.CLEAN_EMPLOYEES),
+        ):
+            rows = clean(database.read(staged), strict=strict, date_formats=date_formats)
+            database.replace(relation, rows)
+        # Each relation is fetched once, however many scans the analysis makes of it.
+        inputs = [materialize(database.read(name)) for name in domain.REPORT_INPUTS]
+        database.replace(domain.AUDIT_VIEW, audit.asset_audit(*inputs[:2]))
+    with _stage("report"):
+        sections = {
+            "staged": row_counts({file.table: database.read(file.table) for file in MASTER_FILES}),
+            "audit": database.read(domain.AUDIT_VIEW).groupBy("audit_status").count(),
+            "quality": QualityAnalysis(*inputs).summary().select("metric", "row_count"),
+        }
+        items = {name: rows.toDF("item", "row_count") for name, rows in sections.items()}
+        return materialize(stack(items, "section"))
+
+
 def refresh_from_download(
     download_folder: str,
     employees: DataFrame | None,
@@ -103,6 +146,8 @@ def refresh_from_download(
     seed: int = domain.DEFAULT_SEED,
     *,
     strict: bool = False,
+    date_formats: Sequence[str] = (),
+    bands: Bands = RATE_BANDS,
 ) -> RefreshReport:
     """Write the three master files into ``folder`` from an upstream download, then refresh.
 
@@ -116,7 +161,9 @@ def refresh_from_download(
         assets = extract_assets(download_folder, roster, folder, seed)
     with _stage(f"write {ENROLLMENT_FILE.name}"):
         extract_enrollment(assets, roster, profiles, folder, seed)
-    return full_refresh(folder, warehouse, seed, strict=strict)
+    return full_refresh(
+        folder, warehouse, seed, strict=strict, date_formats=date_formats, bands=bands
+    )
 
 
 def extract_assets(download_folder: str, roster: Numbered, folder: str, seed: int) -> DataFrame:
@@ -165,24 +212,28 @@ def load_staging(
 
 def load_download(download_folder: str, warehouse: Warehouse) -> DataFrame:
     """Stage the download's sound records, quarantine the others, and return those."""
-    download = Download.read(warehouse.spark, download_folder)
+    download = Download.read(warehouse.spark, download_folder).parsed_once()
     warehouse.replace_all(
         {STAGED_DOWNLOAD: download.accepted(), DOWNLOAD_QUARANTINE: download.rejected()}
     )
     return warehouse.read(DOWNLOAD_QUARANTINE)
 
 
-def publish_views(warehouse: Warehouse, *, strict: bool = False) -> None:
+def publish_views(
+    warehouse: Warehouse, *, strict: bool = False, date_formats: Sequence[str] = ()
+) -> None:
     """Publish the cleaned views and the audit, each if the tables beneath it are staged."""
     if warehouse.exists(domain.STAGED_EMPLOYEES):
-        expressions = cleaning.employee_expressions(strict=strict)
+        expressions = cleaning.employee_expressions(strict=strict, date_formats=date_formats)
         warehouse.publish_projection(domain.CLEAN_EMPLOYEES, domain.STAGED_EMPLOYEES, expressions)
     if warehouse.exists(domain.STAGED_ASSETS):
-        expressions = cleaning.asset_expressions(strict=strict)
+        expressions = cleaning.asset_expressions(strict=strict, date_formats=date_formats)
         warehouse.publish_projection(domain.CLEAN_ASSETS, domain.STAGED_ASSETS, expressions)
     sides = (domain.CLEAN_ASSETS, domain.STAGED_ENROLLMENT)
     if all(map(warehouse.exists, sides)):
-        warehouse.publish(domain.AUDIT_VIEW, audit.audit_view_sql(*map(warehouse.name, sides)))
+        heavy = find_heavy_keys(*(warehouse.read(side).select("serial_number") for side in sides))
+        query = audit.audit_view_sql(*map(warehouse.name, sides), heavy)
+        warehouse.publish(domain.AUDIT_VIEW, query)
 
 
 def inventory_report(warehouse: Warehouse) -> DataFrame:
@@ -190,6 +241,11 @@ def inventory_report(warehouse: Warehouse) -> DataFrame:
     return stack({name: column_inventory(warehouse.read(name)) for name in domain.REPORT_INPUTS})
 
 
+def _load_masters(folder: str, store: Store, seed: int, bands: Bands) -> None:
+    seeded_assets = replace(ASSET_FILE, prepare=partial(seed_rates, seed=seed, bands=bands))
+    load_files(folder, store, (seeded_assets, EMPLOYEE_FILE, ENROLLMENT_FILE))
+
+
 @contextmanager
 def _stage(name: str) -> Iterator[None]:
     logger.info("Stage: %s", name)

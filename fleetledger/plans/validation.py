@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger import schemas
 from fleetledger.domain import is_active, is_inactive
-from fleetledger.functions.dates import is_malformed_date
+from fleetledger.functions.dates import date_sql, is_malformed_date
 from fleetledger.functions.text import is_null_or_empty
 from fleetledger.operators.profiling import stack
 from fleetledger.sources.warehouse import Warehouse
@@ -26,6 +26,20 @@ def malformed_dates(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return counts.where(F.when(is_malformed_date("bad_value"), F.col("row_count")) > 0)
 
 
+def date_readings(rows: DataFrame, names: Sequence[str], formats: Sequence[str]) -> DataFrame:
+    """Each text in the named columns with the first format that it fits, its day and its count."""
+    texts = rows.unpivot([], list(names), "column_name", "date_text").where("date_text <> ''")
+    counts = texts.groupBy("column_name", "date_text").agg(F.count("*").alias("row_count"))
+    fits = (F.when(F.expr(date_sql("date_text", [each])).isNotNull(), each) for each in formats)
+    return counts.select(
+        "column_name",
+        "date_text",
+        F.coalesce(*fits).alias("matched_format"),
+        F.expr(date_sql("date_text", formats)).alias("parsed_date"),
+        "row_count",
+    )
+
+
 def asset_rules() -> dict[str, Column]:
     """For each rule of the register, whether a row breaks it."""
     price = F.col("purchase_price_usd")

@@ -2,14 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger import schemas
+from fleetledger import domain, schemas
 from fleetledger.operators.profiling import stack
-from fleetledger.plans import serials, validation
-from fleetledger.queries.audit import date_sql
+from fleetledger.plans import refresh, serials, validation
+from fleetledger.queries.audit import date_sql, published
 from fleetledger.sources.tables import read_table, read_tables
 from fleetledger.sources.warehouse import Warehouse
 
 _DATES = {"master_assets": schemas.ASSET_DATES, "master_employees": ("join_date",)}
+# The date formats that are met in registers, most trusted first, and the same for strptime.
+DATE_FORMATS = {
+    "yyyy-MM-dd": "%Y-%m-%d",
+    "yyyy-MM-dd HH:mm:ss": "%Y-%m-%d %H:%M:%S",
+    "yyyy/MM/dd": "%Y/%m/%d",
+    "yyyyMMdd": "%Y%m%d",
+    "MM/dd/yyyy": "%m/%d/%Y",
+    "dd/MM/yyyy": "%d/%m/%Y",
+    "dd-MMM-yyyy": "%d-%b-%Y",
+}
 _KEYS = {
     "master_assets": ("asset_id", "serial_number"),
     "master_enrollment": ("serial_number",),
@@ -42,6 +52,36 @@ DATE_VALIDATION_SQL = " UNION ALL ".join(
 )
 
 
+def mixed_format_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned views with dates in several formats, and tell how each text was read."""
+    warehouse, formats = published(spark, data_dir, *_DATES), list(DATE_FORMATS)
+    refresh.publish_views(warehouse, date_formats=formats)
+    staged = zip(_DATES, map(warehouse.read, (domain.STAGED_ASSETS, domain.STAGED_EMPLOYEES)))
+    return stack(
+        {table: validation.date_readings(rows, _DATES[table], formats) for table, rows in staged}
+    )
+
+
+MIXED_FORMAT_DATES_SQL = """
+    SELECT table_name, column_name, date_text, (coalesce({0})).format AS matched_format,
+           (coalesce({0})).day::DATE AS parsed_date, row_count
+    FROM (SELECT *, lower(trim(date_text, ' ')) AS bare, count(*) AS row_count FROM ({1})
+          WHERE date_text <> '' GROUP BY ALL)
+""".format(
+    ", ".join(
+        f"""CASE WHEN lower(strftime(try_strptime(bare, '{codes}'), '{codes}')) = bare
+                  AND year(try_strptime(bare, '{codes}')) BETWEEN 1 AND 9999
+            THEN struct_pack(format := '{layout}', day := try_strptime(bare, '{codes}')) END"""
+        for layout, codes in DATE_FORMATS.items()
+    ),
+    " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name, {name} AS date_text FROM {table}"
+        for table, names in _DATES.items()
+        for name in names
+    ),
+)
+
+
 def asset_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the register into passed and quarantined rows, and count each kind of fault."""
     assets = read_table(spark, data_dir, "master_assets")

@@ -7,7 +7,7 @@ tasks, and the few records that span lines are put together again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -24,6 +24,10 @@ QUOTING = {"quote": '"', "escape": '"'}
 # The column in which Spark keeps the text of a record with too few or too many fields.
 MISFIT = "_misfit"
 
+# A quote opens a field only at the field's start. Anywhere else, as in 15", it is text.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
 
 def is_large_file() -> Column:
     """Whether the row's file is one to split. Spark applies this to the file list."""
@@ -69,9 +73,12 @@ def large_file_records(
 ) -> DataFrame:
     """The records of the large files, each file being read in blocks by many tasks.
 
-    A line with an odd number of quotes either opens or closes a record of several lines, and
-    the two alternate. So a running count of such lines tells which record a line is part of.
+    A line ends inside quotes or not, and that may depend on how it began. So it either settles
+    the state, flips it or keeps it. These effects add up, first within each block and then over
+    the blocks of a file, which tells every line where its record starts.
     """
+    opens = F.col("value").rlike(_ENDS_IN_QUOTES)
+    stays_open = F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES)
     # The checkpoint fixes the blocks, which a second scan might cut differently.
     lines = materialize(
         spark.read.text(paths, lineSep="\n")
@@ -81,28 +88,25 @@ def large_file_records(
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line_id"),
             F.col("value").alias("line"),
-            (_occurrences(F.col("value"), '"') % 2).alias("odd"),
+            F.when(opens == stays_open, opens.cast("int")).alias("settles"),
+            (opens & ~stays_open).cast("int").alias("flips"),
         )
     )
     in_block = Window.partitionBy("file_path", "block").orderBy("line_id")
-    counted = lines.join(_odd_lines_before_blocks(lines), ["file_path", "block"]).withColumns(
-        {
-            "odd_so_far": F.col("odd_before") + F.sum("odd").over(in_block),
-            "is_first": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
-        }
+    tracked = (
+        lines.join(_states_before_blocks(lines), ["file_path", "block"])
+        .withColumn("ends_open", _state(in_block, F.col("open_before")))
+        .withColumn("continues", F.coalesce(F.lag("ends_open").over(in_block), "open_before"))
+        .withColumn("is_first", (F.col("block") == 0) & (F.row_number().over(in_block) == 1))
     )
+    own_start = F.when(F.col("continues") == 0, F.struct("block", "line_id"))
+    tracked = tracked.withColumn("start", F.max(own_start).over(in_block))
     if header:
-        counted = counted.where(~F.col("is_first"))
-    is_whole = (F.col("odd") == 0) & (F.col("odd_so_far") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))["line"]
-    rejoined = (
-        counted.where(~is_whole)
-        .groupBy("file_path", F.ceil(F.col("odd_so_far") / 2))
-        .agg(F.array_join(in_order, "\n").alias("line"))
-    )
-    text = _without_line_end("line").alias("csv_text")
-    whole = counted.where(is_whole).select("file_path", text)
-    return _without_blanks(whole.union(rejoined.select("file_path", text)))
+        tracked = tracked.where(~F.col("is_first"))
+    is_whole = F.col("continues") + F.col("ends_open") == 0
+    records = tracked.where(is_whole).select("file_path", "line")
+    records = records.union(_rejoin(tracked.where(~is_whole)))
+    return _without_blanks(records.select("file_path", _without_line_end("line").alias("csv_text")))
 
 
 def split_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -120,18 +124,49 @@ def has_more_fields(expected: int) -> Column:
     return F.col(MISFIT).isNotNull() & (_occurrences(unquoted, ",") >= expected)
 
 
-def _odd_lines_before_blocks(lines: DataFrame) -> DataFrame:
+def _state(so_far: WindowSpec, initial: Column) -> Column:
+    """1 if the rows of the window end inside quotes: the last settled state, and flips since."""
+    flips = F.zeroifnull(F.sum("flips").over(so_far))
+    settled = F.last(F.col("settles") + flips, ignorenulls=True).over(so_far)
+    return (F.coalesce(settled, initial) + flips) % 2
+
+
+def _states_before_blocks(lines: DataFrame) -> DataFrame:
+    """``open_before`` for each block: 1 if its first line begins inside quotes."""
+    last_settling = F.max(F.when(F.col("settles").isNotNull(), F.struct("line_id", "settles")))
+    flipping = F.collect_list(F.when(F.col("flips") == 1, F.col("line_id")))
+    later_flips = F.expr("size(filter(flipping, id -> id > coalesce(settling.line_id, -1)))")
+    effects = (
+        lines.groupBy("file_path", "block")
+        .agg(last_settling.alias("settling"), flipping.alias("flipping"))
+        .withColumns({"settles": F.col("settling.settles") + later_flips, "flips": later_flips})
+    )
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    has_effect = F.col("settles").isNotNull() | (F.col("flips") > 0)
+    unchanged_for = F.col("block") - F.max(F.when(has_effect, F.col("block"))).over(in_file)
+    open_before = F.when(
+        (F.col("ends_open") == 1) & (unchanged_for > LONGEST_RECORD_BYTES),
+        F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_path")),
+    ).otherwise(F.lag("ends_open", 1, 0).over(in_file))
+    states = effects.withColumn("ends_open", _state(in_file, F.lit(0)))
+    return materialize(states.select("file_path", "block", open_before.alias("open_before")))
+
+
+def _rejoin(pieces: DataFrame) -> DataFrame:
+    """Put together the records that span lines. One may have started in an earlier block."""
     earlier = (
         Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
-    odd_before = F.zeroifnull(F.sum("odd").over(earlier))
-    open_for = F.col("block") - F.max(F.when(F.col("odd") > 0, F.col("block"))).over(earlier)
-    checked = F.when(
-        (odd_before % 2 == 1) & (open_for > LONGEST_RECORD_BYTES),
-        F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_path")),
-    ).otherwise(odd_before)
-    blocks = lines.groupBy("file_path", "block").agg(F.sum("odd").alias("odd"))
-    return materialize(blocks.select("file_path", "block", checked.alias("odd_before")))
+    starts = pieces.groupBy("file_path", "block").agg(F.max("start").alias("start"))
+    carried = starts.select("file_path", "block", F.max("start").over(earlier).alias("carried"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))["line"]
+    return (
+        pieces.join(carried, ["file_path", "block"])
+        # As one key, so that Spark cannot settle for the file's own partition.
+        .groupBy(F.struct("file_path", F.coalesce("start", "carried")).alias("record"))
+        .agg(F.array_join(in_order, "\n").alias("line"))
+        .select("record.file_path", "line")
+    )
 
 
 def _occurrences(text: Column, character: str) -> Column:

@@ -1,8 +1,7 @@
 """The upstream asset download: a folder of CSV files in which some records are unusable.
 
 Unlike a master file, the download is loaded in spite of its faults. A record is either
-accepted or rejected with a reason, and a rejected one keeps its exact text for repair. As
-everywhere in Spark, a file whose name starts with a dot or an underscore is hidden.
+accepted or rejected with a reason, and a rejected one keeps its exact text for repair.
 """
 
 from dataclasses import dataclass
@@ -14,6 +13,7 @@ from pyspark.sql.types import DoubleType
 from fleetledger import schemas
 from fleetledger.functions.text import is_decimal_text, missing_to_null
 from fleetledger.sources import csv_records, files
+from fleetledger.sources.scratch import materialize, scratch_folder
 
 FILE_PATTERN = "*.csv"
 
@@ -22,9 +22,9 @@ _AMOUNTS = [field.name for field in schemas.DOWNLOAD if field.dataType == Double
 
 @dataclass(frozen=True)
 class Download:
-    """Records of the download, as ``file_path`` and ``csv_text``."""
+    """The data records with their fields as text, and a ``reason`` if they are rejected."""
 
-    records: DataFrame
+    checked: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, *, first_only: bool = False) -> "Download":
@@ -32,13 +32,17 @@ class Download:
         names = files.glob(spark, folder, FILE_PATTERN)
         if not names:
             raise FileNotFoundError(f"There is no CSV file in {folder}")
-        paths = [files.escape_glob(f"{folder}/{name}") for name in names]
-        return cls(csv_records.read_records(spark, paths[:1] if first_only else paths))
+        if unreadable := [name for name in names if ":" in name]:
+            raise ValueError(f"Hadoop cannot read a file with a colon in its name: {unreadable[0]}")
+        chosen, copies = names[:1] if first_only else names, scratch_folder(spark, "download")
+        paths = (files.visible_path(spark, f"{folder}/{name}", copies) for name in chosen)
+        return cls.of_records(csv_records.read_records(spark, list(map(files.escape_glob, paths))))
 
-    def checked(self) -> DataFrame:
-        """The data records with their fields as text, and a ``reason`` if they are rejected."""
+    @classmethod
+    def of_records(cls, records: DataFrame) -> "Download":
+        """Split and check records that are given as ``file_path`` and ``csv_text``."""
         names = schemas.DOWNLOAD.names
-        split = csv_records.split_fields(self.records, names)
+        split = csv_records.split_fields(records, names)
         data = split.where(~F.col(names[0]).eqNullSafe(names[0])).withColumns(
             {name: missing_to_null(name) for name in names}
         )
@@ -48,18 +52,23 @@ class Download:
         )
         # The parts of a folder that Spark wrote count as one file with the folder's name.
         encoded_name = F.regexp_extract("file_path", r"/([^/]*\.csv)(/part-[^/]*)?$", 1)
-        return data.withColumn("reason", reason).select(
+        checked = data.withColumn("reason", reason).select(
             F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
             "reason",
             F.when(F.col("reason") == "bad_number", bad_amount).alias("column_name"),
-            "csv_text",
+            F.when(F.col("reason").isNotNull(), F.col("csv_text")).alias("csv_text"),
             *names,
         )
+        return cls(checked)
+
+    def parsed_once(self) -> "Download":
+        """The same download, stored so that several outputs need not each parse the files."""
+        return Download(materialize(self.checked))
 
     def accepted(self) -> DataFrame:
         """``file_name`` and the typed columns of every sound record."""
         typed = [F.col(field.name).cast(field.dataType) for field in schemas.DOWNLOAD]
-        return self.checked().where(F.col("reason").isNull()).select("file_name", *typed)
+        return self.checked.where(F.col("reason").isNull()).select("file_name", *typed)
 
     def assets(self) -> DataFrame:
         """The typed columns of every sound record."""
@@ -67,9 +76,9 @@ class Download:
 
     def rejected(self) -> DataFrame:
         """The records with too many fields, or with an amount that is no number."""
-        return self.checked().where(F.col("reason").isNotNull()).drop(*schemas.DOWNLOAD.names)
+        return self.checked.where(F.col("reason").isNotNull()).drop(*schemas.DOWNLOAD.names)
 
     def untyped(self) -> DataFrame:
         """The text fields of every record that fits the columns, bad amounts included."""
-        fitting = self.checked().where(~F.col("reason").eqNullSafe("too_many_fields"))
+        fitting = self.checked.where(~F.col("reason").eqNullSafe("too_many_fields"))
         return fitting.select(schemas.DOWNLOAD.names)

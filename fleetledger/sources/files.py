@@ -1,7 +1,9 @@
 """File listing through Hadoop, so that HDFS and object stores work like local paths."""
 
 import re
+import uuid
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -37,11 +39,38 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     file_system, located = locate(spark, f"{escape_glob(folder)}/{pattern}")
     lister = _java_class(spark, "org.apache.spark.deploy.SparkHadoopUtil").get()
     # One string crosses from the JVM, rather than several calls for each path.
-    found = lister.globPath(file_system, located).mkString("\0").split("\0")
+    try:
+        found = lister.globPath(file_system, located).mkString("\0").split("\0")
+    except IllegalArgumentException as error:
+        if "URISyntaxException" not in str(error):
+            raise
+        raise ValueError(f"Hadoop cannot list {folder}: a file name has a colon") from error
     levels = pattern.count("/") + 1
     return sorted("/".join(path.split("/")[-levels:]) for path in found if path)
 
 
+def visible_path(spark: SparkSession, path: str, copies: str) -> str:
+    """A path under which Spark reads a file, although it skips those that start with _ or a dot.
+
+    Such a file is copied, once, into a folder of its own name below ``copies``.
+    """
+    name = path.rsplit("/", 1)[-1]
+    if not name.startswith(("_", ".")):
+        return path
+    source_system, source = locate(spark, path)
+    if source_system.getFileStatus(source).isDirectory():
+        return path
+    file_system, copy = locate(spark, f"{copies}/{name}/part-0.csv")
+    if not file_system.exists(copy):
+        _, unfinished = locate(spark, f"{copies}/{name}/_{uuid.uuid4().hex}")
+        _java_class(spark, "org.apache.hadoop.fs.FileUtil").copy(
+            source_system, source, file_system, unfinished, False, file_system.getConf()
+        )
+        if not file_system.rename(unfinished, copy):
+            raise OSError(f"Could not copy {path} to {copies}")
+    return f"{copies}/{name}"
+
+
 def write_marked(rows: DataFrame, folder: str) -> None:
     """Write a new Parquet folder with a success marker, even where the cluster turns those off."""
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)

@@ -1,13 +1,18 @@
 """Staging tables in an external SQL database."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.text import column
 from fleetledger.operators.skew import row_salt
+from fleetledger.sources.scratch import materialize
+from fleetledger.sources.store import conform
 
 SETTINGS_PREFIX = "spark.fleetledger.jdbc."
 
@@ -16,6 +21,9 @@ SLICE_COLUMN = "load_slice"
 SLICES = 4_096
 LOAD_ATTEMPTS = 3
 
+# How databases say that there is no such table.
+_MISSING_TABLE = re.compile(r"does(n't| not) exist|not found|no such table|invalid object name")
+
 
 @dataclass(frozen=True)
 class SqlDatabase:
@@ -43,19 +51,22 @@ class SqlDatabase:
         return cls(spark, options, connections)
 
     def append(self, table: str, rows: DataFrame, *, sliced: bool = True) -> None:
-        """Add rows by column name, creating the table if it is absent.
+        """Add rows by column name, or create the table, with a ``load_slice`` if ``sliced``.
 
-        Unlike :meth:`replace`, this cannot undo a task that ran twice. Turn ``sliced`` off for
-        an existing table that has no ``load_slice`` column.
+        Unlike :meth:`replace`, this cannot undo a task that ran twice.
         """
+        rows, sliced = self._fit(table, rows, sliced, may_lack=False)
         self._write(table, rows, "append", sliced)
 
     def replace(self, table: str, rows: DataFrame, *, sliced: bool = True) -> None:
-        """Empty and refill the table without dropping it, so its views and grants stay.
+        """Empty and refill the table without dropping it, so its columns, views and grants stay.
 
+        The rows are matched to the columns and computed in full before any old row is removed.
         A task that is lost just after its commit is run again and doubles its rows. So the
         rows are counted afterwards, and the load is repeated if the count is off.
         """
+        rows, sliced = self._fit(table, rows, sliced, may_lack=True)
+        rows = materialize(rows)
         expected = rows.count()
         for _ in range(LOAD_ATTEMPTS):
             self._write(table, rows, "overwrite", sliced)
@@ -70,9 +81,7 @@ class SqlDatabase:
         The read is divided by ``split_by``, a number or date column, or else by
         ``load_slice``. Only a relation with neither is read over a single connection.
         """
-        reader = self.spark.read.format("jdbc").options(
-            **{"fetchsize": "10000", **self.options, "dbtable": table}
-        )
+        reader = self._reader(table)
         rows = reader.load()
         if split_by is not None:
             low, high = rows.agg(F.min(column(split_by)), F.max(column(split_by))).first()
@@ -93,6 +102,24 @@ class SqlDatabase:
         """Read the result of a query written in the database's own dialect."""
         return self.read(f"({query}) query_result", split_by)
 
+    def _reader(self, table: str) -> DataFrameReader:
+        # Spark filters the rows itself, as a database may ignore case or trailing spaces.
+        defaults = {"fetchsize": "10000", "pushDownPredicate": "false"}
+        return self.spark.read.format("jdbc").options(**{**defaults, **self.options}, dbtable=table)
+
+    def _fit(
+        self, table: str, rows: DataFrame, sliced: bool, *, may_lack: bool
+    ) -> tuple[DataFrame, bool]:
+        """The rows as an existing table takes them, and whether they need a ``load_slice``."""
+        try:
+            stored = self._reader(table).load()
+        except (Py4JJavaError, PySparkException) as error:
+            if not _MISSING_TABLE.search(str(error).lower()):
+                raise
+            return rows, sliced
+        schema = stored.drop(SLICE_COLUMN).schema
+        return conform(rows, table, schema, may_lack=may_lack), len(schema) < len(stored.columns)
+
     def _write(self, table: str, rows: DataFrame, mode: str, sliced: bool) -> None:
         if sliced:
             rows = rows.withColumn(SLICE_COLUMN, F.pmod(row_salt(), SLICES).cast("int"))

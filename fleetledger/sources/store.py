@@ -3,6 +3,9 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from fleetledger.functions.text import column
 
 
 class Store(Protocol):
@@ -15,3 +18,16 @@ class Store(Protocol):
 
     def replace(self, table: str, rows: DataFrame, /) -> None:
         """Replace all rows of a table, or create it."""
+
+
+def conform(rows: DataFrame, table: str, schema: StructType, *, may_lack: bool) -> DataFrame:
+    """The rows with a table's columns, matched by name in any case.
+
+    A column that the table does not have is an error. One that the rows lack is an error too, or
+    with ``may_lack`` is filled with nulls.
+    """
+    given, wanted = ({name.lower() for name in names} for names in (rows.columns, schema.names))
+    if unshared := given - wanted if may_lack else given ^ wanted:
+        raise ValueError(f"The rows and {table} differ in {', '.join(sorted(unshared))}")
+    shared = [column(name).alias(name) for name in schema.names if name.lower() in given]
+    return rows.select(shared).to(schema)

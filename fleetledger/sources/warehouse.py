@@ -12,10 +12,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from fleetledger.functions.text import column, quote_name, quote_text
+from fleetledger.functions.text import quote_name, quote_text
 from fleetledger.session import run_together
 from fleetledger.sources import files
 from fleetledger.sources.scratch import scratch_folder
+from fleetledger.sources.store import conform
 
 _LOAD_PATTERN = "load-*"
 
@@ -59,12 +60,12 @@ class Warehouse:
         return self.spark.table(self.name(relation))
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace all rows, matching columns by name, or create the table if it is absent."""
+        """Replace all rows, or create the table. A column that the rows lack stays, all null."""
         loads = self._loads(table)
         number = int(loads[-1].removeprefix("load-")) + 1 if loads else 1
         folder = f"{self.root}/{table}/load-{number:08d}"
         if self.exists(table):
-            files.write_marked(self._conform(table, rows), folder)
+            files.write_marked(conform(rows, table, self.read(table).schema, may_lack=True), folder)
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {quote_text(folder)}")
         else:
             files.write_marked(rows, folder)
@@ -77,7 +78,8 @@ class Warehouse:
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name, or create the table if it is absent."""
         if self.exists(table):
-            self._conform(table, rows).write.insertInto(self.name(table))
+            matched = conform(rows, table, self.read(table).schema, may_lack=False)
+            matched.write.insertInto(self.name(table))
         else:
             self.replace(table, rows)
 
@@ -117,10 +119,3 @@ class Warehouse:
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name(view)} TBLPROPERTIES ({listed}) AS {query}"
         )
-
-    def _conform(self, table: str, rows: DataFrame) -> DataFrame:
-        schema = self.read(table).schema
-        unshared = {name.lower() for name in rows.columns} ^ {name.lower() for name in schema.names}
-        if unshared:
-            raise ValueError(f"The rows and {table} differ in {', '.join(sorted(unshared))}")
-        return rows.select([column(name).alias(name) for name in schema.names]).to(schema)

@@ -12,18 +12,31 @@ from fleetledger.session import run_together
 from fleetledger.sources import csv_records
 from fleetledger.sources.batch_tables import AppendLog, EventLog
 from fleetledger.sources.download import FILE_PATTERN, Download
-from fleetledger.sources.files import escape_glob
+from fleetledger.sources.files import escape_glob, glob, visible_path
 from fleetledger.sources.scratch import materialize
 from fleetledger.streaming.job import StreamJob, file_reader
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def download_stream(spark: SparkSession, folder: str) -> DataFrame:
+def download_stream(spark: SparkSession, folder: str, copies: str) -> DataFrame:
     """The records of the CSV files that land in a folder, as a stream.
 
-    A file too large for one task arrives as a single row that names it in ``large_file``.
+    A file too large for one task arrives as a single row that names it in ``large_file``. Files
+    that Spark would skip for their name are read from ``copies``, a folder that must stay the
+    same on a restart. While the stream runs, :func:`copy_hidden_files` brings in further ones.
     """
+    copy_hidden_files(spark, folder, copies)
+    return _records_landing(spark, folder).union(_records_landing(spark, copies))
+
+
+def copy_hidden_files(spark: SparkSession, folder: str, copies: str) -> None:
+    """Make the CSV files whose names start with an underscore or a dot readable in ``copies``."""
+    for name in glob(spark, folder, FILE_PATTERN):
+        visible_path(spark, f"{folder}/{name}", copies)
+
+
+def _records_landing(spark: SparkSession, folder: str) -> DataFrame:
     pattern = f"{escape_glob(folder)}/{FILE_PATTERN}"
     listing = file_reader(spark).format("binaryFile").schema(_FILE_LISTING).load(pattern)
     large = listing.where(csv_records.is_large_file()).select(F.col("path").alias("large_file"))
@@ -49,7 +62,7 @@ class DownloadIngest(StreamJob):
         large = [escape_glob(path) for (path,) in batch.select("large_file").dropna().collect()]
         if large:
             records = records.unionByName(csv_records.large_file_records(self.spark, large))
-        download = Download(records)
+        download = Download.of_records(records).parsed_once()
         run_together(
             self.spark,
             lambda: self.staging.add(download.accepted(), batch_id),

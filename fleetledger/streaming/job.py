@@ -14,13 +14,17 @@ from pyspark.sql.types import StructType
 from fleetledger.sources.files import escape_glob
 
 FILES_PER_BATCH = 10_000
+# By default Spark skips a file that is a week older than the newest, as a backfill often is.
+_ANY_FILE_AGE = "365000d"
 
 
 def file_reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A stream reader that works off a backlog in batches of bounded size."""
     # Without the recursive lookup, one file with a bracket in its name makes Spark read
     # the other files of that batch twice.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE, recursiveFileLookup=True
+    )
 
 
 def parquet_stream(

@@ -140,3 +140,10 @@ def test_a_heavy_serial_does_not_overload_a_task_of_the_view(spark, tmp_path, ho
     sides[crowded_side] = rows.withColumn("serial_number", crowded)
     view = publish(spark, tmp_path, sides[0].to(schemas.ASSETS), sides[1].to(schemas.ENROLLMENT))
     assert largest_task_share(spark, lambda: view) < 0.15
+
+
+def test_reading_the_view_shuffles_each_side_once(spark, tmp_path):
+    sides = read_tables(spark, data_dir("sf0.001"), "master_assets", "master_enrollment")
+    plan = executed_plan(publish(spark, tmp_path, *sides))
+    assert plan.count("Exchange") == 2
+    assert "Aggregate" not in plan

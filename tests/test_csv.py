@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,6 +69,34 @@ def test_foreign_files_keep_their_line_breaks(spark, tmp_path, either_reader, li
     assert bag(found.select("csv_text")) == Counter(zip(texts))
 
 
+@pytest.mark.parametrize("block_bytes", [None, 61, 700, 1 << 20])
+def test_inch_marks_are_text_at_every_block_size(spark, tmp_path, monkeypatch, block_bytes):
+    fields = {
+        'Slab 15"': 'Slab 15"',
+        '"two\nlines"': "two\nlines",
+        '"\n""\n,\n"': '\n"\n,\n',
+        '"' + "long\n" * 40 + '"': "long\n" * 40,
+        "plain": "plain",
+    }
+    generator = random.Random(5)
+    written = [(str(number), *generator.choices(list(fields), k=2)) for number in range(100)]
+    (tmp_path / "in.csv").write_text("a,b,c\n" + "\n".join(map(",".join, written)))
+    if block_bytes:
+        monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 0)
+    schema = StructType.fromDDL("a string, b string, c string")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes or 1 << 20}):
+        rows = bag(read_csv(spark, str(tmp_path / "in.csv"), schema))
+    assert rows == Counter((number, fields[b], fields[c]) for number, b, c in written)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_parts_with_different_headers_are_an_error(spark, tmp_path, either_reader, line_end):
+    for name, header in (("part-0.csv", "a,b"), ("part-1.csv", "b,a")):
+        (tmp_path / name).write_bytes(f"{header}{line_end}1,2{line_end}".encode())
+    with pytest.raises((Py4JJavaError, PySparkException, ValueError), match="header"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, in_blocks):
     (tmp_path / "big.csv").write_text("\n".join(map(csv_record, tricky_rows(600))))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -150,3 +179,18 @@ def test_a_download_without_csv_files_is_an_error(spark, tmp_path):
     (tmp_path / "notes.txt").write_text(HEADER)
     with pytest.raises(FileNotFoundError):
         Download.read(spark, str(tmp_path))
+
+
+def test_files_whose_names_spark_hides_are_read(spark, tmp_path):
+    names = (".c.csv", "_a.csv", "b.csv")
+    for name in names:
+        (tmp_path / name).write_text(f"{HEADER}\n{download_record(name)}\n")
+    for first_only, expected in ((False, names), (True, names[:1])):
+        rows = Download.read(spark, str(tmp_path), first_only=first_only).accepted()
+        assert bag(rows.select("file_name", "asset_id")) == Counter(zip(expected, expected))
+
+
+def test_a_colon_in_a_file_name_is_explained(spark, tmp_path):
+    (tmp_path / "export 10:30.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="colon"):
+        Download.read(spark, str(tmp_path))

@@ -47,8 +47,10 @@ def test_balanced_join_equals_a_nested_loop(at_any_size, sides, how, parts, null
     assert bag(balanced_join(*sides, "k", how, null_safe=null_safe)) == Counter(expected)
 
 
-def test_the_full_join_as_sql_equals_a_nested_loop(spark, at_any_size, sides):
-    joined = spark.sql(balanced_full_join_sql("{a}", "{b}", "k"), a=sides[0], b=sides[1])
+@pytest.mark.parametrize("stale", [False, True])
+def test_the_full_join_as_sql_equals_a_nested_loop(spark, at_any_size, sides, stale):
+    heavy = [heavy_keys(side, "k") for side in (sides[::-1] if stale else sides)]
+    joined = spark.sql(balanced_full_join_sql("{a}", "{b}", "k", heavy), a=sides[0], b=sides[1])
     assert bag(joined) == Counter(sum(nested_loop(LEFT, RIGHT, False), []))
 
 

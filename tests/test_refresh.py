@@ -1,8 +1,10 @@
 from collections import Counter
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetledger import domain, schemas
 from fleetledger.cli import main
@@ -145,3 +147,42 @@ def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
     paths = [f"--data={data_dir('sf0.001')}", f"--output={tmp_path}/top"]
     main(["query", "top_priced_assets", *paths])
     assert pq.read_table(tmp_path / "top").num_rows == 5
+
+
+def test_staging_keeps_undeclared_columns_through_reloads(masters, warehouse):
+    def load(*extra):
+        schema = StructType([*(StructField(name, StringType()) for name in extra), *schemas.ASSETS])
+        write_file(masters / "master_assets.csv", schema, [laptop("A") | dict.fromkeys(extra, "7")])
+        refresh.full_refresh(str(masters), warehouse)
+
+    load("floor", "rack")
+    load("rack")
+    with pytest.raises(refresh.StageFailed):
+        load("floor", "shelf")
+    staged = warehouse.read(domain.STAGED_ASSETS)
+    assert staged.columns == ["floor", "rack", *schemas.ASSETS.names]
+    assert bag(staged.select("floor", "rack")) == {(None, 7): 1}
+    assert warehouse.read(domain.CLEAN_ASSETS).columns == schemas.ASSETS.names
+
+
+def test_a_refresh_takes_date_formats_and_rate_bands(masters, warehouse):
+    write_file(masters / "master_assets.csv", schemas.ASSETS, [laptop("A", "06.05.2024")])
+    options = {"date_formats": ["dd.MM.yyyy"], "bands": {"Laptop": (0.5, 0.6)}}
+    refresh.full_refresh(str(masters), warehouse, **options)
+    (asset,) = warehouse.read(domain.CLEAN_ASSETS).collect()
+    assert asset.purchase_date == date(2024, 5, 6)
+    assert 0.5 <= asset.depreciation_rate < 0.6
+
+
+def test_the_command_line_refreshes_and_analyses_a_sql_database(spark, masters, capsys):
+    url = "jdbc:derby:memory:refreshed;create=true"
+    with settings(spark, {f"{SETTINGS_PREFIX}url": url}):
+        main(["refresh-database", f"--masters={masters}"])
+        main(["quality"])
+        again = refresh.database_refresh(str(masters), SqlDatabase.from_settings(spark))
+    assert "Read from: tables" in capsys.readouterr().out
+    assert bag(again.where("section <> 'quality'").drop("section")) == Counter(
+        [("stg_assets", 2), ("dim_employees", 1), ("stg_enrollment", 2)]
+        + [(audit.HEALTHY, 1), (audit.MISSING, 1), (audit.UNKNOWN, 1)]
+    )
+    assert ("quality", "Missing Enrollment", 1) in bag(again)

@@ -112,6 +112,18 @@ def test_a_database_table_is_refilled_and_read_in_parallel(database, old, new):
     assert bag(stored) == Counter(NEW)
 
 
+def test_an_existing_table_keeps_its_columns_and_survives_bad_loads(spark, database, old, new):
+    old.write.format("jdbc").options(**database.options).save(dbtable="theirs")
+    database.replace("theirs", new)
+    with pytest.raises(ValueError, match="differ in extra"):
+        database.replace("theirs", old.withColumn("extra", F.lit(1)))
+    with pytest.raises(PySparkException, match="stop"):
+        database.replace("theirs", old.withColumn("t", F.coalesce("t", F.raise_error("stop"))))
+    stored = spark.read.format("jdbc").options(**database.options).load(dbtable="theirs")
+    assert stored.columns == old.columns
+    assert bag(stored) == Counter(NEW)
+
+
 def test_a_load_with_a_doubled_task_is_repeated(database, old, monkeypatch):
     write, mishaps = SqlDatabase._write, [old.limit(1)]
 

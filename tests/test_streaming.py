@@ -1,7 +1,9 @@
 """Each job gets awkward events in a scrambled order, with redeliveries across batches, a
 restart before every batch and a crash after one. It must still equal a sequential scan."""
 
+import os
 import random
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
@@ -181,7 +183,7 @@ def test_landing_files_are_loaded_once_whatever_their_size(spark, tmp_path, monk
         job = ingest.DownloadIngest(spark, str(tmp_path / "job"))
         # The tiny limit fails the job if it ever reads a file whole just to list it.
         with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
-            job.catch_up(ingest.download_stream(spark, str(folder)))
+            job.catch_up(ingest.download_stream(spark, str(folder), f"{job.root}/copies"))
     assert bag(job.result()) == Counter([("small.csv", 2, 1), ("large [1].csv", 200, 2)])
 
 
@@ -190,10 +192,42 @@ def test_a_bracket_in_one_file_name_does_not_double_the_others(spark, tmp_path):
     for name in ("a.csv", "b[1].csv"):
         (tmp_path / "download" / name).write_text("A,Laptop\n")
     job = ingest.DownloadIngest(spark, str(tmp_path / "job"))
-    job.catch_up(ingest.download_stream(spark, str(tmp_path / "download")))
+    job.catch_up(ingest.download_stream(spark, str(tmp_path / "download"), f"{job.root}/copies"))
     assert bag(job.result()) == Counter([("a.csv", 1, 0), ("b[1].csv", 1, 0)])
 
 
+def backdate(path):
+    a_month_ago = time.time() - timedelta(days=30).total_seconds()
+    os.utime(path, (a_month_ago, a_month_ago))
+
+
+def test_old_and_hidden_csv_files_are_each_loaded_once(spark, tmp_path):
+    folder = tmp_path / "download"
+    folder.mkdir()
+    for arrival in (["new.csv", "_first.csv"], ["old.csv", ".old.csv"], []):
+        for name in arrival:
+            (folder / name).write_text("A,Laptop\n")
+            if "old" in name:
+                backdate(folder / name)
+        job = ingest.DownloadIngest(spark, str(tmp_path / "job"))
+        job.catch_up(ingest.download_stream(spark, str(folder), f"{job.root}/copies"))
+    assert bag(job.result()) == Counter((name, 1, 0) for name in os.listdir(folder))
+
+
+def test_a_backfilled_event_file_is_loaded_once(spark, tmp_path):
+    folder = tmp_path / FEED
+    folder.mkdir()
+    for event_id in (1, 2, None):
+        if event_id:
+            event = arrow_table(schemas.FEED, [(event_id, START, START, "checkin", "S")])
+            pq.write_table(event, folder / f"{event_id}.parquet")
+        if event_id == 2:
+            backdate(folder / "2.parquet")
+        job = ingest.FeedIngest(spark, str(tmp_path / "job"))
+        job.catch_up(parquet_stream(spark, str(folder), schemas.FEED))
+    assert bag(job.events.read().select("event_id")) == {(1,): 1, (2,): 1}
+
+
 def test_a_late_checkin_joins_two_sessions_from_the_command_line(spark, tmp_path):
     def checkin(minutes):
         at = START + timedelta(minutes=minutes)
