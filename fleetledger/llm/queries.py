@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables of a data folder, with their reference SQL."""
+"""The corpus operators applied to the tables of a data folder, and SQL that tests them."""
 
 import os
 
