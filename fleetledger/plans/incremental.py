@@ -14,6 +14,7 @@ from fleetledger.operators.skew import HeavyKeys, heavy_keys
 from fleetledger.plans import audit
 from fleetledger.session import run_together
 from fleetledger.sources.batch_tables import OPENING_BATCH, CountedTable, Filter
+from fleetledger.sources.clustering import Near
 from fleetledger.sources.scratch import materialize, scratch_folder, write_through
 from fleetledger.sources.upsert_table import UpsertTable
 
@@ -27,8 +28,10 @@ _AUDITED_ENROLLMENT = schemas.pick(schemas.ENROLLMENT, _SERIAL, "primary_user")
 class Register(UpsertTable):
     """The asset register, merged with edits by asset tag."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType = schemas.ASSETS) -> None:
-        super().__init__(spark, root, schema, "asset_id")
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType = schemas.ASSETS, *also_by: str
+    ) -> None:
+        super().__init__(spark, root, schema, "asset_id", *also_by)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Merge inserts, updates and deletes, in whatever order they arrived."""
@@ -43,8 +46,8 @@ class Register(UpsertTable):
     def serials_touched(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The serials that the changed assets had before the batch or are given by it."""
         tags = changes.select("asset_id").distinct()
-        versions = self.versions(before=batch_id).select("asset_id", _SERIAL)
-        earlier = lookup(versions, tags, "asset_id", "semi")
+        versions = self.versions(Near.values_of(changes, "asset_id"), before=batch_id)
+        earlier = lookup(versions.select("asset_id", _SERIAL), tags, "asset_id", "semi")
         return earlier.select(_SERIAL).union(changes.select(_SERIAL))
 
 
@@ -79,10 +82,10 @@ class IncrementalAudit:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.register = Register(spark, f"{root}/register", _AUDITED_ASSETS)
+        self.register = Register(spark, f"{root}/register", _AUDITED_ASSETS, _SERIAL)
         self.enrollment = Enrollment(spark, f"{root}/enrollment", _AUDITED_ENROLLMENT)
         schema = StructType([StructField(name, StringType()) for name in self.columns])
-        self._stored = CountedTable(spark, f"{root}/audit", schema)
+        self._stored = CountedTable(spark, f"{root}/audit", schema, _SERIAL)
 
     def create(self, assets: DataFrame, enrollment: DataFrame) -> None:
         """Store the two tables and their first audit, unless that was done before."""
@@ -116,14 +119,15 @@ class IncrementalAudit:
         def narrowed(heavy: HeavyKeys) -> Filter:
             return lambda rows: lookup(rows, touched, _SERIAL, "semi", null_safe=True, heavy=heavy)
 
-        heavy_assets = heavy_keys(self.register.versions(), _SERIAL)
-        heavy_enrolled = heavy_keys(self.enrollment.versions(), _SERIAL)
+        near = Near.values_of(touched, _SERIAL)
+        heavy_assets = heavy_keys(self.register.versions(near), _SERIAL)
+        heavy_enrolled = heavy_keys(self.enrollment.versions(near), _SERIAL)
         assets, enrollment = run_together(
             self.spark,
-            lambda: materialize(self.register.read_narrowed(narrowed(heavy_assets))),
-            lambda: materialize(self.enrollment.read_narrowed(narrowed(heavy_enrolled))),
+            lambda: materialize(self.register.read_narrowed(narrowed(heavy_assets), near)),
+            lambda: materialize(self.enrollment.read_narrowed(narrowed(heavy_enrolled), near)),
         )
-        outdated = self._stored.unfolded().transform(narrowed(heavy_assets | heavy_enrolled))
+        outdated = narrowed(heavy_assets | heavy_enrolled)(self._stored.unfolded(near=near))
         current = self.audit_rows(assets, enrollment)
         self._store(self._stored.difference(outdated, current), batch_id)
 

@@ -11,9 +11,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from fleetledger.sources import files
+from fleetledger.sources.clustering import BUCKET, WRITE_OPTIONS, Near, cluster, one_copy
 from fleetledger.sources.tables import empty_table
 
 # The batch id of what a table holds before its first batch.
@@ -47,6 +48,7 @@ class FoldedTable:
     ``fold`` is an aggregation that can be applied again to its own output, such as a sum or
     the latest row per key. Every ``MERGE_WIDTH`` folders of one generation are folded into one
     of the next, so both the folders to read and the times a row is rewritten stay logarithmic.
+    A read can be kept ``near`` some values of one of the ``clustered_by`` columns.
     """
 
     def __init__(
@@ -55,8 +57,10 @@ class FoldedTable:
         root: str,
         schema: StructType,
         fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        clustered_by: Sequence[str] = (),
     ) -> None:
         self.spark, self.root, self.schema, self._fold = spark, root, schema, fold
+        self._clustered_by = clustered_by
 
     def last_batch(self) -> int | None:
         """The id of the last batch that was stored completely."""
@@ -78,20 +82,22 @@ class FoldedTable:
         first = merged[-1].first_batch if merged else batch_id
         folded = self._fold(rows.select(self.schema.names).union(self._scan(merged)))
         folder = _new_folder(self.root, batch_id, first, generation)
-        files.write_marked(folded.to(self.schema), folder)
+        _write_folder(folded.to(self.schema), folder, self._clustered_by)
 
-    def read(self, before: int | None = None, narrow: Filter | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, narrow: Filter | None = None, near: Near | None = None
+    ) -> DataFrame:
         """The table now, or as it was just before a batch.
 
-        ``narrow`` is applied ahead of the fold, and must keep or drop whole groups of it.
+        ``narrow`` and ``near`` apply ahead of the fold, and must keep or drop whole groups of it.
         """
         parts = self._parts(before)
-        rows = self._scan(parts) if narrow is None else narrow(self._scan(parts))
+        rows = self._scan(parts, near) if narrow is None else narrow(self._scan(parts, near))
         return self._fold(rows) if len(parts) > 1 else rows
 
-    def unfolded(self, before: int | None = None) -> DataFrame:
+    def unfolded(self, before: int | None = None, near: Near | None = None) -> DataFrame:
         """The stored rows that a read would fold, for callers that can do without the shuffle."""
-        return self._scan(self._parts(before))
+        return self._scan(self._parts(before), near)
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The folders that between them hold every batch once, newest first."""
@@ -102,20 +108,23 @@ class FoldedTable:
                 parts.append(part)
         return parts
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        return _read_folders(self.spark, self.schema, [part.path for part in parts])
+    def _scan(self, parts: list[_Part], near: Near | None = None) -> DataFrame:
+        folders = [part.path for part in parts]
+        return _read_folders(self.spark, self.schema, folders, self._clustered_by, near)
 
 
 class CountedTable(FoldedTable):
     """Distinct rows, each with a ``row_count``, from which a later batch can take rows back."""
 
-    def __init__(self, spark: SparkSession, root: str, row_schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, row_schema: StructType, *clustered_by: str
+    ) -> None:
         def net(rows: DataFrame) -> DataFrame:
             alike = rows.groupBy(rows.drop("row_count").columns)
             return alike.agg(F.sum("row_count").alias("row_count")).where("row_count <> 0")
 
         schema = StructType([*row_schema, StructField("row_count", LongType())])
-        super().__init__(spark, root, schema, net)
+        super().__init__(spark, root, schema, net, clustered_by)
 
     def difference(self, outdated: DataFrame, current: DataFrame) -> DataFrame:
         """What to add so that ``outdated`` rows of the table give way to ``current`` ones.
@@ -167,8 +176,15 @@ class EventLog:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, key: str, time: str
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        key: str,
+        time: str,
+        clustered_by: Sequence[str] = (),
     ) -> None:
+        self._clustered_by = clustered_by
         self.spark, self.root, self.schema, self._key, self._time = spark, root, schema, key, time
 
     def admit(self, events: DataFrame, batch_id: int) -> Admitted | None:
@@ -183,22 +199,23 @@ class EventLog:
         if not stored:
             fresh = self._unseen(events.select(self.schema.names), first_arrival, batch_id)
             stored = [_new_folder(self.root, batch_id, last_arrival, last_time)]
-            files.write_marked(fresh, stored[0])
-        return Admitted(_read_folders(self.spark, self.schema, stored), first_time)
+            _write_folder(fresh, stored[0], self._clustered_by)
+        rows = _read_folders(self.spark, self.schema, stored, self._clustered_by)
+        return Admitted(rows, first_time)
 
     def unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The events that no earlier batch brought, with all their columns; stores nothing."""
         (first_arrival,) = events.agg(F.min(F.unix_micros("received_at"))).first()
         return events if first_arrival is None else self._unseen(events, first_arrival, batch_id)
 
-    def read(self, since: int, before: int | None = None) -> DataFrame:
+    def read(self, since: int, before: int | None = None, near: Near | None = None) -> DataFrame:
         """The events from epoch microsecond ``since`` on, now or as known just before a batch."""
         folders = self._finished(lambda folder: folder.last_time >= since, before)
-        return self._since(folders, self._time, since)
+        return self._since(folders, self._time, since, near)
 
     def _unseen(self, events: DataFrame, first_arrival: int, batch_id: int) -> DataFrame:
         overlapping = self._finished(lambda old: old.last_arrival >= first_arrival, batch_id)
-        known = self._since(overlapping, "received_at", first_arrival)
+        known = self._since(overlapping, "received_at", first_arrival, None)
         return events.distinct().join(known, self._key, "anti")
 
     def _finished(
@@ -207,8 +224,8 @@ class EventLog:
         wanted = filter(is_wanted, _list_folders(self.spark, self.root, _EventFolder, before))
         return [folder.path for folder in wanted if files.is_finished(self.spark, folder.path)]
 
-    def _since(self, folders: list[str], clock: str, micros: int) -> DataFrame:
-        events = _read_folders(self.spark, self.schema, folders)
+    def _since(self, folders: list[str], clock: str, micros: int, near: Near | None) -> DataFrame:
+        events = _read_folders(self.spark, self.schema, folders, self._clustered_by, near)
         return events.where(F.col(clock) >= F.timestamp_micros(F.lit(micros)))
 
 
@@ -226,7 +243,19 @@ def _list_folders[T: (_Part, _EventFolder)](
     return sorted((f for f in folders if before is None or f.batch_id < before), reverse=True)
 
 
-def _read_folders(spark: SparkSession, schema: StructType, folders: Collection[str]) -> DataFrame:
+def _write_folder(rows: DataFrame, folder: str, clustered_by: Sequence[str]) -> None:
+    options = WRITE_OPTIONS if clustered_by else {}
+    files.write_marked(cluster(rows, clustered_by), folder, **options)
+
+
+def _read_folders(
+    spark: SparkSession,
+    schema: StructType,
+    folders: Collection[str],
+    clustered_by: Sequence[str] = (),
+    near: Near | None = None,
+) -> DataFrame:
     if not folders:
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(*map(files.escape_glob, folders))
+    reader = spark.read.schema(StructType([*schema, StructField(BUCKET, IntegerType())]))
+    return one_copy(reader.parquet(*map(files.escape_glob, folders)), clustered_by, near)

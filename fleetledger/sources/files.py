@@ -71,9 +71,10 @@ def visible_path(spark: SparkSession, path: str, copies: str) -> str:
     return f"{copies}/{name}"
 
 
-def write_marked(rows: DataFrame, folder: str) -> None:
+def write_marked(rows: DataFrame, folder: str, **options: str) -> None:
     """Write a new Parquet folder with a success marker, even where the cluster turns those off."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.options(**options).parquet(folder)
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

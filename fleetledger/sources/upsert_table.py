@@ -6,6 +6,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType, Ti
 
 from fleetledger.operators.joins import lookup
 from fleetledger.sources.batch_tables import OPENING_BATCH, Filter, FoldedTable
+from fleetledger.sources.clustering import Near
 from fleetledger.sources.scratch import scratch_folder, write_through
 
 _VERSION = (
@@ -19,15 +20,17 @@ class UpsertTable:
     """Opening rows, overlaid with the newest change of every key.
 
     A merge writes only its own changes and never the opening rows. Deletes are remembered,
-    so an older change that arrives late cannot bring a row back.
+    so an older change that arrives late cannot bring a row back. Rows can be read ``near`` some
+    values of the key, or of a column in ``also_by``, at the price of a further copy each.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, key: str, *also_by: str
+    ) -> None:
         self._names, self._key = schema.names, key
-        self._opening = FoldedTable(spark, f"{root}/opening", schema)
-        self._changes = FoldedTable(
-            spark, f"{root}/changes", StructType([*schema, *_VERSION]), self._newest_per_key
-        )
+        keys, versioned = (key, *also_by), StructType([*schema, *_VERSION])
+        self._opening = FoldedTable(spark, f"{root}/opening", schema, clustered_by=keys)
+        self._changes = FoldedTable(spark, f"{root}/changes", versioned, self._newest_per_key, keys)
 
     def create(self, rows: DataFrame) -> None:
         """Store the opening rows, unless that was done before. Keys may be null or repeated."""
@@ -61,24 +64,27 @@ class UpsertTable:
         """The rows with the time of their last change, which is null for an opening row."""
         return self._overlay(self._opening.read(), self._changes.read())
 
-    def read_narrowed(self, narrow: Filter) -> DataFrame:
+    def read_narrowed(self, narrow: Filter, near: Near) -> DataFrame:
         """The current rows that pass a selective filter, without shuffling the others.
 
-        Only the keys of which some version passes are brought up to date.
+        Only the keys of which some version passes are brought up to date. The filter must not
+        pass any row outside ``near``.
         """
-        opening, changes = self._opening.read(), self._changes.unfolded()
+        opening, changes = self._opening.read(near=near), self._changes.unfolded(near=near)
         stored = opening.unionByName(changes, allowMissingColumns=True)
         passing = write_through(narrow(stored), scratch_folder(stored.sparkSession, "narrowed"))
         keys = passing.select(self._key).distinct()
         newest = self._changes.read(
-            narrow=lambda rows: lookup(rows, keys, self._key, "semi", null_safe=True)
+            narrow=lambda rows: lookup(rows, keys, self._key, "semi", null_safe=True),
+            near=near if near.key == self._key else Near.values_of(passing, self._key),
         )
         current = self._overlay(passing.where("is_delete IS NULL").select(self._names), newest)
         return narrow(current.drop("changed_at"))
 
-    def versions(self, before: int | None = None) -> DataFrame:
+    def versions(self, near: Near, before: int | None = None) -> DataFrame:
         """The rows, now or just before a batch, among superseded ones; this needs no shuffle."""
-        return self._opening.read().union(self._changes.unfolded(before).select(self._names))
+        changes = self._changes.unfolded(before, near).select(self._names)
+        return self._opening.read(near=near).union(changes)
 
     def _overlay(self, opening: DataFrame, newest: DataFrame) -> DataFrame:
         unchanged = lookup(opening, newest.select(self._key), self._key, "anti")

@@ -21,6 +21,7 @@ from fleetledger.sources.batch_tables import (
     EventLog,
     FoldedTable,
 )
+from fleetledger.sources.clustering import Near
 from fleetledger.sources.scratch import materialize
 from fleetledger.streaming.job import StreamJob
 
@@ -29,7 +30,7 @@ _SERIAL = "serial_number"
 
 def _checkin_log(spark: SparkSession, root: str, *details: str) -> EventLog:
     schema = schemas.pick(schemas.FEED, "event_id", _SERIAL, "event_time", "received_at", *details)
-    return EventLog(spark, f"{root}/checkins", schema, "event_id", "event_time")
+    return EventLog(spark, f"{root}/checkins", schema, "event_id", "event_time", [_SERIAL])
 
 
 def _of_devices_in(fresh: Admitted, rows: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
@@ -125,16 +126,17 @@ class UserSwaps(CheckinJob):
             "event_id bigint, serial_number string, event_time timestamp, "
             "previous_user string, new_user string"
         )
-        self._changes = CountedTable(spark, f"{root}/user_changes", schema)
+        self._changes = CountedTable(spark, f"{root}/user_changes", schema, _SERIAL)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return super().prepare(feed).where(F.col("primary_user").isNotNull())
 
     def update(self, fresh: Admitted, batch_id: int) -> None:
-        recent = self._log.read(fresh.since).drop("received_at")
+        near = Near.values_of(fresh.rows, _SERIAL)
+        recent = self._log.read(fresh.since, near=near).drop("received_at")
         heavy = heavy_keys(recent, _SERIAL)
         checkins = _of_devices_in(fresh, recent, heavy)
-        known = self._changes.read(before=batch_id, narrow=partial(_of_devices_in, fresh))
+        known = self._changes.read(batch_id, partial(_of_devices_in, fresh), near)
         is_open = F.col("event_time") >= F.col("since")
         # The last settled change tells who had the device, however long ago that was.
         last = F.struct("event_time", "event_id", F.col("new_user").alias("primary_user"), "since")
@@ -161,7 +163,7 @@ class DeviceSessions(CheckinJob):
             "serial_number string, session_start timestamp, session_end timestamp, "
             "checkin_count bigint"
         )
-        self._sessions = CountedTable(spark, f"{root}/sessions", schema)
+        self._sessions = CountedTable(spark, f"{root}/sessions", schema, _SERIAL)
 
     def update(self, fresh: Admitted, batch_id: int) -> None:
         def in_reach(sessions: DataFrame) -> DataFrame:
@@ -169,7 +171,8 @@ class DeviceSessions(CheckinJob):
             recent = sessions.where(end >= F.timestamp_micros(F.lit(fresh.since)) - gap)
             return _of_devices_in(fresh, recent).where(end >= F.col("since") - gap).drop("since")
 
-        nearby = materialize(self._sessions.read(before=batch_id, narrow=in_reach))
+        near = Near.values_of(fresh.rows, _SERIAL)
+        nearby = materialize(self._sessions.read(batch_id, in_reach, near))
         pieces = activity.lone_sessions(fresh.rows).unionByName(nearby.drop("row_count"))
         difference = self._sessions.difference(nearby, activity.merge_sessions(pieces))
         self._sessions.add(difference, batch_id)

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 from fleetledger.plans.incremental import IncrementalAudit, Register
 from fleetledger.queries.audit import audit_sql
 from fleetledger.queries.changes import ASSET_UPSERT_SQL
-from fleetledger.sources import batch_tables
+from fleetledger.sources import batch_tables, clustering
 from fleetledger.sources.batch_tables import AppendLog, CountedTable, EventLog
+from fleetledger.sources.clustering import Near
 from fleetledger.sources.tables import read_tables
 from tests.support import assert_matches_sql, bag, settings, table
 
@@ -27,6 +28,30 @@ def test_a_counted_table_survives_replays_and_compaction(spark, tmp_path, monkey
     assert len({path.rsplit("/", 1)[0] for path in counts.read().inputFiles()}) == 2
 
 
+def test_a_lookup_by_either_key_reads_under_a_tenth_of_the_rows(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 50_000, numPartitions=2).selectExpr("id AS tag", "-id AS serial")
+    schema = rows.schema.toNullable()
+    stored = batch_tables.FoldedTable(spark, str(tmp_path), schema, clustered_by=rows.columns)
+    stored.add(rows, batch_id=0)
+    for key in rows.columns:
+        found = stored.read(near=Near.values_of(rows.where("tag = 7"), key))
+        assert (7, -7) in found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 5_000
+    monkeypatch.setattr(clustering, "MOST_BUCKETS_LISTED", 3)
+    for near in (None, Near.values_of(rows, "serial")):
+        assert stored.read(near=near).count() == 50_000
+
+
+def test_folders_without_buckets_are_still_read(spark, tmp_path):
+    schema = StructType.fromDDL("k string")
+    plain, clustered = (CountedTable(spark, str(tmp_path), schema, *keys) for keys in ([], ["k"]))
+    row = table(spark, plain.schema, [(None, 1)])
+    plain.add(row, batch_id=0)
+    clustered.add(row, batch_id=1)
+    assert bag(clustered.read(near=Near.values_of(row, "k"))) == {(None, 2): 1}
+
+
 def test_batches_are_found_where_success_markers_are_turned_off(spark, tmp_path):
     counts = CountedTable(spark, str(tmp_path), StructType.fromDDL("k string"))
     with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
