@@ -1,14 +1,20 @@
 """The register's edits: merged, laid out as history, and set against the check-ins."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger import schemas
 from fleetledger.plans import history
+from fleetledger.plans.backfill import FINDINGS, AuditHistory
 from fleetledger.plans.incremental import Register
+from fleetledger.queries.audit import audit_sql
 from fleetledger.sources.scratch import scratch_folder
 from fleetledger.sources.tables import read_table, read_tables
 from fleetledger.sources.warehouse import Warehouse
 
+FIRST_DAY, LAST_DAY = date(2025, 1, 1), date(2025, 2, 28)
+
 CHECKINS_SQL = """
 SELECT DISTINCT * FROM enrollment_feed
 WHERE event_type = 'checkin' AND serial_number IS NOT NULL AND event_time IS NOT NULL
@@ -85,3 +91,61 @@ QUALIFY row_number() OVER (
     ORDER BY changed_at DESC, change_id DESC, asset_id, asset_status, assigned_to_id
 ) = 1
 """
+
+
+def _replayed(spark: SparkSession, data_dir: str) -> AuditHistory:
+    names = ("master_assets", "master_enrollment", "asset_changes", "enrollment_feed")
+    return AuditHistory.replay(*read_tables(spark, data_dir, *names), FIRST_DAY, LAST_DAY)
+
+
+def _audit_of_day_sql(day: date) -> str:
+    def updated(table: str, edits: str, key: str, time: str, number: str, stays: str) -> str:
+        known = f"(FROM {edits} WHERE {time} < DATE '{day}' + 1)"
+        return f"""(
+            FROM {table} ANTI JOIN {known} USING ({key})
+            UNION ALL
+            SELECT {", ".join(schemas.TABLES[table].names)} FROM {known}
+            QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {time} DESC, {number} DESC) = 1
+                AND {stays}
+        )"""
+
+    register = ("master_assets", "asset_changes", "asset_id", "changed_at", "change_id")
+    events = "(FROM enrollment_feed WHERE serial_number IS NOT NULL)"
+    enrollment = ("master_enrollment", events, "serial_number", "event_time", "event_id")
+    rows = audit_sql(
+        updated(*register, "change_type <> 'delete'"),
+        updated(*enrollment, "event_type <> 'unenroll'"),
+    )
+    return f"SELECT DATE '{day}' AS audit_date, serial_number, audit_status FROM ({rows})"
+
+
+DAILY_AUDITS_SQL = " UNION ALL ".join(
+    _audit_of_day_sql(date.fromordinal(day))
+    for day in range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)
+)
+
+
+def audit_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the audit counts as they stood on each day of January and February 2025."""
+    return _replayed(spark, data_dir).store_counts(Warehouse.in_scratch(spark))
+
+
+AUDIT_BACKFILL_SQL = f"""
+SELECT audit_date, audit_status, count(*) AS row_count FROM ({DAILY_AUDITS_SQL}) GROUP BY ALL
+"""
+
+
+def finding_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each device's findings opened and closed in January and February 2025."""
+    return _replayed(spark, data_dir).finding_lifetimes()
+
+
+FINDING_LIFETIMES_SQL = f"""
+SELECT serial_number, audit_status, min(audit_date) AS opened_on,
+       nullif(max(audit_date), DATE '{LAST_DAY}') + 1 AS closed_on, count(*)::INT AS days_open
+FROM (SELECT *, audit_date - (row_number() OVER (
+                 PARTITION BY serial_number, audit_status ORDER BY audit_date))::INT AS run
+      FROM (SELECT DISTINCT * FROM ({DAILY_AUDITS_SQL})
+            WHERE serial_number IS NOT NULL AND audit_status IN {FINDINGS}))
+GROUP BY serial_number, audit_status, run
+"""

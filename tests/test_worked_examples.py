@@ -6,10 +6,13 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.errors import PySparkException
 
+from fleetledger import schemas
 from fleetledger.functions.dates import date_sql
 from fleetledger.operators import sketches
 from fleetledger.plans.audit import HEALTHY, MISMATCH, MISSING, UNKNOWN
+from fleetledger.plans.backfill import TREND_TABLE, AuditHistory
 from fleetledger.queries import audit, changes, finance, hygiene, validation
+from fleetledger.sources.warehouse import Warehouse
 from tests.awkward import write_tables
 from tests.support import bag, executed_plan, table
 
@@ -70,6 +73,33 @@ def test_a_checkin_is_judged_by_the_record_of_its_own_instant(run):
     )
 
 
+def test_a_finding_that_comes_back_has_two_lifetimes(run):
+    users = {at(1, 3): "NV-2", at(1, 5): "NV-1", at(1, 9): "NV-2", at(1, 9, 23): "NV-1"}
+    users |= {at(2, 27): None, at(3, 1): "NV-1"}
+    lifetimes = run(
+        changes.finding_lifetimes,
+        master_assets=[asset("A")],
+        enrollment_feed=[checkin(n, "A", *sighting) for n, sighting in enumerate(users.items())],
+    )
+    assert bag(lifetimes.drop("serial_number")) == {
+        (MISSING, date(2025, 1, 1), date(2025, 1, 3), 2): 1,
+        (MISMATCH, date(2025, 1, 3), date(2025, 1, 5), 2): 1,
+        (MISMATCH, date(2025, 2, 27), None, 2): 1,
+    }
+
+
+def test_a_backfill_replaces_only_its_own_days(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    others = [table(spark, own, []) for own in (schemas.ENROLLMENT, schemas.CHANGES, schemas.FEED)]
+    for serials, first, last in (("A", 1, 4), ("AB", 2, 2), ("", 3, 3)):
+        assets = table(spark, schemas.ASSETS, map(asset, serials))
+        days = date(2025, 1, first), date(2025, 1, last)
+        AuditHistory.replay(assets, *others, *days).store_counts(warehouse)
+    assert bag(warehouse.read(TREND_TABLE)) == Counter(
+        (date(2025, 1, day), MISSING, count) for day, count in ((1, 1), (2, 2), (4, 1))
+    )
+
+
 EXTRACTS = {
     "master_assets": [asset("A"), asset("B"), asset("C")],
     "prior_enrollment": [{"serial_number": serial, "primary_user": "NV-1"} for serial in "ABC"],
