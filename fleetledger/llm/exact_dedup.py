@@ -116,7 +116,8 @@ def _name(pieces: DataFrame, sample: DataFrame, level: int) -> DataFrame:
         .select(F.posexplode("contents").alias("listed", "content"))
     )
     is_listed = F.col("listed").isNotNull()
-    scatter = F.when(is_listed, F.xxhash64("key", "position")).otherwise(F.xxhash64("content"))
+    anywhere = F.xxhash64("key", "position", F.spark_partition_id())
+    scatter = F.when(is_listed, anywhere).otherwise(F.xxhash64("content"))
     dealt = (
         pieces.join(F.broadcast(frequent), "content", "left")
         .withColumn("bucket", F.pmod(scatter, F.lit(_BUCKETS)))
