@@ -186,3 +186,12 @@ def test_the_command_line_refreshes_and_analyses_a_sql_database(spark, masters,
         + [(audit.HEALTHY, 1), (audit.MISSING, 1), (audit.UNKNOWN, 1)]
     )
     assert ("quality", "Missing Enrollment", 1) in bag(again)
+
+
+def test_a_refresh_from_a_download_takes_a_profile_table(spark, tmp_path, masters, warehouse):
+    write_file(tmp_path / "download" / "a.csv", schemas.DOWNLOAD, map(laptop, "ABCDE"))
+    profile = {"profile_id": "1", "weight": "1", "os": "Linux"}
+    write_file(tmp_path / "profiles.csv", schemas.TABLES["enrollment_profiles"], [profile])
+    inputs = [f"--download={tmp_path}/download", f"--profiles={tmp_path}/profiles.csv"]
+    main(["refresh", f"--masters={masters}", f"--warehouse={warehouse.root}", *inputs])
+    assert bag(warehouse.read(domain.STAGED_ENROLLMENT).select("os")) == {("Linux",): 5}
