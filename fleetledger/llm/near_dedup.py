@@ -9,7 +9,8 @@ The pairs are never listed, though, because one bucket may hold a third of the c
    However many near copies of one text there are, this settles them in linear time.
 2. What remains are buckets that span several homes, and the strays of a home of several cells
    that did not get connected with its central node. Those are compared cell by cell, without a
-   cap, which takes time in proportion to the strays times the size of their home.
+   cap. Where many would meet many, :mod:`~fleetledger.llm.overlap_bounds` first sends away the
+   nodes that provably have no partner, such as texts that only share a template.
 3. The links, at most one for each node and cell, are merged into connected components.
 """
 
@@ -23,10 +24,13 @@ from pyspark.sql import functions as F
 from fleetledger.llm.batches import add_columns, pack_runs, unpack_runs
 from fleetledger.llm.documents import attach, document_key, one_row_each, whole_text
 from fleetledger.llm.minmax_hashing import ShingleSets, Similarity
+from fleetledger.llm.overlap_bounds import narrow_meetings
 from fleetledger.llm.workspace import Store, store_result, workspace
 from fleetledger.operators.graph import connected_components
 
 _CHUNK_BYTES = 1 << 20
+# With more slices than this on both sides, bounding a meeting costs less than holding it.
+_CROWDED_SLICES = 4
 
 
 class SliceSize(NamedTuple):
@@ -86,7 +90,9 @@ def _groups(docs: DataFrame, similarity: Similarity, slice_size: SliceSize) -> D
         sliced = store(_slice(sets.select("node", "home", "weight"), "home", store))
         home_links = store(_link(_home_cells(sliced), sets, similarity))
         parties = store(_slice(_parties(sliced, home_links), "party", store))
-        other_links = store(_link(_remaining_cells(parties, members, store), sets, similarity))
+        meetings = store(_meetings(parties, members, store))
+        remaining = _remaining_cells(meetings, sets, similarity, store)
+        other_links = store(_link(remaining, sets, similarity))
 
         keepers = store(_keepers(nodes, home_links.union(other_links), store))
         documents = sketches.select("key", "digest", "n_shingles").distinct()
@@ -151,25 +157,54 @@ def _parties(sliced: DataFrame, home_links: DataFrame) -> DataFrame:
     return joined.select("node", "weight", F.struct("home", settled).alias("party"))
 
 
-def _remaining_cells(parties: DataFrame, members: DataFrame, store: Store) -> DataFrame:
-    """Cells in which all unsettled pairs meet: the smaller party visits the larger one."""
+def _meetings(parties: DataFrame, members: DataFrame, store: Store) -> DataFrame:
+    """The nodes of each ``meeting``, whose guests must all be compared with all its hosts.
+
+    Of two parties in one bucket the smaller visits the larger, and strays visit each other.
+    """
     present = store(members.join(parties, "node").select("bucket", "party", "slices").distinct())
     hosts, guests = present.toDF("bucket", "host", "slices"), present.toDF("bucket", "party", "own")
     is_smaller = F.struct("own", "party") < F.struct("slices", "host")
     is_open = (F.col("party") == F.col("host")) & ~F.col("party.settled")
     visits = hosts.join(guests, "bucket").where(is_smaller | is_open)
-    visits = store(visits.select("host", "slices", "party").distinct())
+    sides = F.stack(F.lit(2), "host", F.lit(True), "party", F.lit(False)).alias("party", "is_host")
+    invited = store(visits.select(F.xxhash64("host").alias("meeting"), sides).distinct())
+    return parties.join(invited, "party").select("meeting", "node", "weight", "is_host")
+
+
+def _remaining_cells(
+    meetings: DataFrame, sets: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """Cells in which every host and guest that could be linked come together."""
+    sizes = store(_meeting_sizes(meetings))
+    is_crowded = F.least("host_slices", "guest_slices") > _CROWDED_SLICES
+    cells = _meeting_cells(meetings, sizes.where(~is_crowded))
+    if sizes.where(is_crowded).isEmpty():
+        return cells
+    crowded = meetings.join(sizes.where(is_crowded), "meeting", "semi")
+    narrowed = store(narrow_meetings(crowded, sets, similarity.percent, store))
+    return cells.union(_meeting_cells(narrowed, store(_meeting_sizes(narrowed))))
+
+
+def _meeting_sizes(meetings: DataFrame) -> DataFrame:
+    sides = {"host_slices": F.col("is_host"), "guest_slices": ~F.col("is_host")}
+    return meetings.groupBy("meeting").agg(
+        *(F.ceil(F.sum(F.when(side, F.col("weight")))).alias(name) for name, side in sides.items())
+    )
+
 
-    visitors = parties.select("node", "weight", "party").join(visits, "party")
-    shifts = store(visitors.groupBy("host").agg(F.ceil(F.sum("weight")).alias("shifts")))
-    visiting = visitors.join(shifts, "host").select(
-        "node", "host", _each_of("slices").alias("slice"), _one_of("shifts").alias("shift")
+def _meeting_cells(meetings: DataFrame, sizes: DataFrame) -> DataFrame:
+    """A cell for each slice of a meeting's hosts with each slice of its guests."""
+    sized = meetings.join(sizes.dropna(), "meeting")
+    hosting = sized.where("is_host").select(
+        "node", "meeting", _one_of("host_slices"), _each_of("guest_slices")
     )
-    hosting = parties.join(shifts.toDF("party", "shifts"), "party").select(
-        "node", "party", "slice", _each_of("shifts")
+    visiting = sized.where("NOT is_host").select(
+        "node", "meeting", _each_of("host_slices"), _one_of("guest_slices")
     )
-    cell = F.xxhash64("host", "slice", "shift").alias("cell")
-    return visiting.union(hosting).select(cell, "node", F.lit(False).alias("leads"))
+    placed = hosting.union(visiting).toDF("node", "meeting", "host_slice", "guest_slice")
+    cell = F.xxhash64("meeting", "host_slice", "guest_slice").alias("cell")
+    return placed.select(cell, "node", F.lit(False).alias("leads"))
 
 
 def _link(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

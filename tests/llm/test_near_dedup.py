@@ -1,17 +1,20 @@
 import random
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fleetledger.llm import minmax_hashing, near_dedup
+from fleetledger.llm.batches import pack_runs
 from fleetledger.llm.minmax_hashing import ShingleSets, Similarity
 from fleetledger.llm.near_dedup import SliceSize, drop_near_duplicates, find_near_duplicates
+from fleetledger.llm.overlap_bounds import count_shared, narrow_meetings
 from fleetledger.llm.queries import near_duplicates, read_corpus
+from fleetledger.llm.workspace import workspace
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns, words
-from tests.support import bag, data_dir, records
+from tests.support import bag, data_dir, records, table
 
 THREE_WORDS = Similarity(shingle_words=3, percent=85)
 
@@ -68,14 +71,20 @@ def test_the_sample_corpus_matches_brute_force(spark):
     assert decisions(near_duplicates(spark, data_dir("sf0.01"))) == brute_force(rows, THREE_WORDS)
 
 
-def test_many_near_copies_are_compared_in_small_cells_and_linear_time(spark, monkeypatch):
-    cell_sizes, link = [], near_dedup._link
+@pytest.fixture
+def cell_sizes(monkeypatch):
+    """The number of sets in each cell that gets compared."""
+    sizes, link = [], near_dedup._link
 
     def watched(cells, *others):
-        cell_sizes.extend(size for _, size in cells.groupBy("cell").count().collect())
+        sizes.extend(size for _, size in cells.groupBy("cell").count().collect())
         return link(cells, *others)
 
     monkeypatch.setattr(near_dedup, "_link", watched)
+    return sizes
+
+
+def test_many_near_copies_are_compared_in_small_cells_and_linear_time(spark, cell_sizes):
     draw = random.Random(2)
     original = prose(draw, 300)
     docs = documents(spark, [(number, edited(draw, original, 1)) for number in range(2_000)])
@@ -84,6 +93,52 @@ def test_many_near_copies_are_compared_in_small_cells_and_linear_time(spark, mon
     assert max(cell_sizes) < 100 and sum(cell_sizes) < 2_100
 
 
+def test_texts_that_only_share_a_template_are_not_compared_in_pairs(spark, cell_sizes):
+    draw = random.Random(3)
+    template = " ".join(f"fixed{number}" for number in range(100))
+    fillings = (" ".join(f"own{n}x{k}" for k in range(draw.randint(10, 16))) for n in range(1_000))
+    texts = [f"{template} {filling}" for filling in fillings]
+    rows = list(enumerate([*texts, *(edited(draw, text, 1) for text in texts[:20])]))
+    found = find_near_duplicates(documents(spark, rows), THREE_WORDS, SliceSize(sets=16))
+    expected = brute_force(rows, THREE_WORDS)
+    assert decisions(found) == expected and sum(kept for *_, kept in expected) == len(texts)
+    # All slices with all slices would come to some 130,000.
+    assert sum(cell_sizes) < 5 * len(rows)
+
+
+def test_shared_shingles_are_counted_across_blocks(spark):
+    texts = [prose(random.Random(seed), 60) for seed in range(30)]
+    packed = pack_runs(*ShingleSets.of(pa.array(texts), 2)).to_pylist()
+    sets = table(spark, "node long, shingles binary", enumerate(packed))
+    with workspace(spark, "shared-shingles") as store:
+        counted = bag(count_shared(sets, store, block_bytes=2_000))
+    plain = [shingles(text, 2) for text in texts]
+    holders = Counter(shingle for own in plain for shingle in own)
+    assert counted == Counter(
+        (node, len(own), sum(holders[shingle] > 1 for shingle in own))
+        for node, own in enumerate(plain)
+    )
+
+
+def test_narrowing_a_meeting_keeps_every_pair_that_reaches_the_threshold(spark):
+    texts = [
+        " ".join([*(f"fixed{k}" for k in range(n)), *(f"own{n}x{own}x{k}" for k in range(own))])
+        for n in range(1, 41)
+        for own in range(7)
+    ]
+    packed = pack_runs(*ShingleSets.of(pa.array(texts), 1)).to_pylist()
+    sets = table(spark, "node long, shingles binary", enumerate(packed))
+    everyone = [(0, node, 1.0, side) for node in range(len(texts)) for side in (False, True)]
+    meeting = table(spark, "meeting long, node long, weight double, is_host boolean", everyone)
+    attended = defaultdict(set)
+    with workspace(spark, "meetings") as store:
+        for part, node, _, is_host in bag(narrow_meetings(meeting, sets, 80, store)):
+            attended[node, is_host].add(part)
+    for (host, a), (guest, b) in permutations(enumerate(shingles(text, 1) for text in texts), 2):
+        if 100 * len(a & b) >= 80 * len(a | b):
+            assert attended[host, True] & attended[guest, False]
+
+
 def test_dropping_keeps_one_unchanged_row_of_each_group(spark):
     rows = [(None, "a b"), (3, "A  b"), (3, "A  b"), (4, "a b"), (4, "c"), (None, "d")]
     docs = with_clashing_columns(documents(spark, [*rows, (5, None), (6, None), (7, "")]))
