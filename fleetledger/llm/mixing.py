@@ -14,11 +14,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.functions.text import column
 from fleetledger.llm.documents import spare_name
+from fleetledger.operators.copies import repeat_rows
+from fleetledger.operators.skew import heavy_keys
 from fleetledger.session import shuffle_partitions
 
 MAX_CYCLE_SLOTS = 20_000
@@ -150,22 +152,48 @@ def _number_in_lanes(rows: DataFrame, lane: str, number: str, seed: int) -> Data
     """Number each lane's rows from 0 in the order of a hash of their content.
 
     A lane is cut into ranges of that hash, which are numbered side by side and shifted by the
-    sizes of the ranges before them. So no task sorts a whole source.
+    sizes of the ranges before them. So no task sorts a whole source. The copies of a very
+    frequent row would all fall into one range, so they pass through it as one row with a count.
     """
     content = [
         F.to_json(column(field.name)) if "map<" in field.simpleString() else column(field.name)
         for field in rows.schema
         if field.name != lane
     ]
-    draw, part, before = (spare_name(rows, name) for name in ("draw", "part", "before"))
-    bits = (_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
-    drawn = rows.withColumn(draw, F.xxhash64(F.lit(seed), *content))
-    drawn = drawn.withColumn(part, F.shiftright(draw, 64 - bits))
-    running = F.sum("count").over(Window.partitionBy(lane).orderBy(part)) - F.col("count")
-    shifts = drawn.groupBy(lane, part).count().select(lane, part, running.alias(before))
-    within = F.row_number().over(Window.partitionBy(lane, part).orderBy(draw)) - 1
-    numbered = drawn.join(shifts, [lane, part]).withColumn(number, F.col(before) + within)
-    return numbered.drop(draw, part, before)
+    drawn = rows.select(
+        F.col(lane).alias("lane"),
+        F.xxhash64(F.lit(seed), *content).alias("draw"),
+        F.struct(*content).alias("content"),
+        F.struct(*map(column, rows.columns)).alias("row"),
+        F.lit(1).alias("copies"),
+    )
+    frequent = heavy_keys(drawn, "draw")
+    if not frequent:
+        return _first_numbers(drawn).select("row.*", F.col("first").alias(number))
+    is_frequent = frequent.holds(["draw"])
+    bundles = (
+        drawn.where(is_frequent)
+        .groupBy("lane", "draw", "content")
+        .agg(F.any_value("row").alias("row"), F.count("*").alias("copies"))
+    )
+    numbered = repeat_rows(_first_numbers(drawn.where(~is_frequent).union(bundles)), "copies")
+    return numbered.select("row.*", F.expr("first + copy_no - 1").alias(number))
+
+
+def _first_numbers(drawn: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``copies``, and as ``first`` how many its lane has before them."""
+    bits = (_RANGES_PER_PARTITION * shuffle_partitions(drawn.sparkSession)).bit_length()
+    parted = drawn.withColumn("part", F.shiftright("draw", 64 - bits))
+
+    def copies_before(order: WindowSpec) -> Column:
+        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("copies").over(so_far) - F.col("copies")
+
+    sizes = parted.groupBy("lane", "part").agg(F.sum("copies").alias("copies"))
+    before = copies_before(Window.partitionBy("lane").orderBy("part")).alias("before")
+    within = copies_before(Window.partitionBy("lane", "part").orderBy("draw"))
+    shifted = parted.join(sizes.select("lane", "part", before), ["lane", "part"])
+    return shifted.select("row", "copies", (F.col("before") + within).alias("first"))
 
 
 def _release(block: Column, share: Column, length: int) -> Column:

@@ -3,8 +3,10 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetledger.llm.mixing import Mixture, mix_sources, schedule_sources
+from fleetledger.operators import copies, skew
 from tests.llm.texts import documents, with_clashing_columns
 from tests.support import bag, largest_task_share, records, settings
 
@@ -86,6 +88,18 @@ def test_one_large_source_is_spread_over_tasks(spark):
     assert largest_task_share(spark, lambda: schedule_sources(docs, Mixture({"a": 1}))) < 0.2
 
 
+def test_copies_of_one_row_are_spread_over_tasks_and_keep_their_places(spark, monkeypatch):
+    monkeypatch.setattr(copies, "COPIES_PER_RUN", 500)
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, id, NULL) AS doc_id", "'a' AS source")
+    docs, mixture = with_clashing_columns(rows).withColumn("copies", F.lit(7)), Mixture({"a": 1})
+    assert largest_task_share(spark, lambda: schedule_sources(docs, mixture)) < 0.2
+
+    bundled = bag(schedule_sources(docs, mixture).select("doc_id", "copies", "position"))
+    assert sorted(position for *_, position in bundled.elements()) == list(range(20_000))
+    monkeypatch.setattr(skew, "HEAVY_KEY_ROWS", 10**9)
+    assert bag(schedule_sources(docs, mixture).select("doc_id", "copies", "position")) == bundled
+
+
 @pytest.mark.parametrize("shares", [{"a": -1}, {"a": 0.5}, {"a": 1, "b": 10**6}])
 def test_unusable_shares_are_refused(shares):
     with pytest.raises(ValueError, match="(?i)shares"):
