@@ -2,7 +2,8 @@
 
 A quoted field can hold line breaks, and Spark reads such a file in a single task. That
 suits ordinary files. A file above ``LARGE_FILE_BYTES`` is instead read as lines by many
-tasks, and the few records that span lines are put together again.
+tasks, each of which puts the records of its own block together. Only a record that crosses
+the edge of a block is stored and shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetledger.functions.text import quote_name
+from fleetledger.sources.csv_lines import join_lines
 from fleetledger.sources.scratch import materialize
 
 LARGE_FILE_BYTES = 1 << 29
@@ -74,39 +76,23 @@ def large_file_records(
     """The records of the large files, each file being read in blocks by many tasks.
 
     A line ends inside quotes or not, and that may depend on how it began. So it either settles
-    the state, flips it or keeps it. These effects add up, first within each block and then over
-    the blocks of a file, which tells every line where its record starts.
+    the state, flips it or keeps it. A first pass adds these effects up over the blocks of a file,
+    which tells each block whether it begins inside quotes. A second pass makes the records.
     """
-    opens = F.col("value").rlike(_ENDS_IN_QUOTES)
-    stays_open = F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES)
-    # The checkpoint fixes the blocks, which a second scan might cut differently.
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n")
-        .where(is_large_file())
-        .select(
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line"),
-            F.when(opens == stays_open, opens.cast("int")).alias("settles"),
-            (opens & ~stays_open).cast("int").alias("flips"),
-        )
-    )
-    in_block = Window.partitionBy("file_path", "block").orderBy("line_id")
-    tracked = (
-        lines.join(_states_before_blocks(lines), ["file_path", "block"])
-        .withColumn("ends_open", _state(in_block, F.col("open_before")))
-        .withColumn("continues", F.coalesce(F.lag("ends_open").over(in_block), "open_before"))
-        .withColumn("is_first", (F.col("block") == 0) & (F.row_number().over(in_block) == 1))
-    )
-    own_start = F.when(F.col("continues") == 0, F.struct("block", "line_id"))
-    tracked = tracked.withColumn("start", F.max(own_start).over(in_block))
+    text = spark.read.text(paths, lineSep="\n").where(is_large_file())
+    located = text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value")
+    lines = _with_fixed_blocks(located).withColumnRenamed("value", "line")
+    states = _states_before_blocks(_with_quoting(lines))
+    crosses_edge = F.col("continues") | F.col("is_open")
+    whole = _pieces(lines, states).where(~crosses_edge)
+    records = whole.select("file_path", "is_first", "text")
+    open_edged = states.where("open_before OR open_after")
+    if not open_edged.isEmpty():
+        fragments = materialize(_pieces(lines, open_edged).where(crosses_edge))
+        records = records.union(_rejoin(fragments))
     if header:
-        tracked = tracked.where(~F.col("is_first"))
-    is_whole = F.col("continues") + F.col("ends_open") == 0
-    records = tracked.where(is_whole).select("file_path", "line")
-    records = records.union(_rejoin(tracked.where(~is_whole)))
-    return _without_blanks(records.select("file_path", _without_line_end("line").alias("csv_text")))
+        records = records.where(~F.col("is_first"))
+    return _without_blanks(records.select("file_path", _without_line_end("text").alias("csv_text")))
 
 
 def split_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -124,6 +110,33 @@ def has_more_fields(expected: int) -> Column:
     return F.col(MISFIT).isNotNull() & (_occurrences(unquoted, ",") >= expected)
 
 
+def _with_fixed_blocks(rows: DataFrame) -> DataFrame:
+    """The same scan, planned once. Planned anew, it might cut its files at other places."""
+    spark, scan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
+
+
+def _with_quoting(lines: DataFrame) -> DataFrame:
+    """Add whether a line ends inside quotes: ``opens`` if it began outside, else ``stays_open``."""
+    beginnings = {"opens": F.col("line"), "stays_open": F.concat(F.lit('"'), "line")}
+    return lines.withColumns({name: own.rlike(_ENDS_IN_QUOTES) for name, own in beginnings.items()})
+
+
+def _pieces(lines: DataFrame, states: DataFrame) -> DataFrame:
+    """The records of the blocks in ``states``, and the parts of records at their edges."""
+    # One row for each block, which is less than the list of tasks that Spark holds for the scan.
+    blocks = F.broadcast(states)
+    joined = join_lines(_with_quoting(lines.join(blocks, ["file_path", "block"])))
+    return joined.join(blocks, "block_no").selectExpr(
+        "file_path",
+        "block",
+        "piece_no = 0 AND block = 0 AS is_first",
+        "piece_no = 0 AND open_before AS continues",
+        "is_open",
+        "text",
+    )
+
+
 def _state(so_far: WindowSpec, initial: Column) -> Column:
     """1 if the rows of the window end inside quotes: the last settled state, and flips since."""
     flips = F.zeroifnull(F.sum("flips").over(so_far))
@@ -132,9 +145,15 @@ def _state(so_far: WindowSpec, initial: Column) -> Column:
 
 
 def _states_before_blocks(lines: DataFrame) -> DataFrame:
-    """``open_before`` for each block: 1 if its first line begins inside quotes."""
+    """A ``block_no`` for each block, and whether quotes are ``open_before`` and ``open_after``."""
+    lines = lines.withColumns(
+        {
+            "line_id": F.monotonically_increasing_id(),
+            "settles": F.expr("CASE WHEN opens = stays_open THEN int(opens) END"),
+        }
+    )
     last_settling = F.max(F.when(F.col("settles").isNotNull(), F.struct("line_id", "settles")))
-    flipping = F.collect_list(F.when(F.col("flips") == 1, F.col("line_id")))
+    flipping = F.collect_list(F.when(F.col("opens") & ~F.col("stays_open"), F.col("line_id")))
     later_flips = F.expr("size(filter(flipping, id -> id > coalesce(settling.line_id, -1)))")
     effects = (
         lines.groupBy("file_path", "block")
@@ -149,23 +168,31 @@ def _states_before_blocks(lines: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_path")),
     ).otherwise(F.lag("ends_open", 1, 0).over(in_file))
     states = effects.withColumn("ends_open", _state(in_file, F.lit(0)))
-    return materialize(states.select("file_path", "block", open_before.alias("open_before")))
+    numbered = states.select(
+        F.monotonically_increasing_id().alias("block_no"),
+        "file_path",
+        "block",
+        (open_before == 1).alias("open_before"),
+        (F.col("ends_open") == 1).alias("open_after"),
+    )
+    return materialize(numbered)
 
 
-def _rejoin(pieces: DataFrame) -> DataFrame:
-    """Put together the records that span lines. One may have started in an earlier block."""
+def _rejoin(fragments: DataFrame) -> DataFrame:
+    """Put together the records that span blocks. At most one of them starts in each block."""
     earlier = (
         Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
-    starts = pieces.groupBy("file_path", "block").agg(F.max("start").alias("start"))
+    own_start = F.when(~F.col("continues"), F.col("block"))
+    starts = fragments.groupBy("file_path", "block").agg(F.max(own_start).alias("start"))
     carried = starts.select("file_path", "block", F.max("start").over(earlier).alias("carried"))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))["line"]
+    in_order = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
     return (
-        pieces.join(carried, ["file_path", "block"])
+        fragments.join(carried, ["file_path", "block"])
         # As one key, so that Spark cannot settle for the file's own partition.
-        .groupBy(F.struct("file_path", F.coalesce("start", "carried")).alias("record"))
-        .agg(F.array_join(in_order, "\n").alias("line"))
-        .select("record.file_path", "line")
+        .groupBy(F.struct("file_path", F.coalesce(own_start, "carried")).alias("record"))
+        .agg(F.bool_or("is_first").alias("is_first"), F.array_join(in_order, "\n").alias("text"))
+        .select("record.file_path", "is_first", "text")
     )
 
 

@@ -16,7 +16,7 @@ from fleetledger.sources.csv_files import read_csv, read_first_existing, write_c
 from fleetledger.sources.download import Download
 from fleetledger.sources.warehouse import Warehouse
 from tests.awkward import csv_record
-from tests.support import bag, settings, table
+from tests.support import bag, executed_plan, settings, table
 
 HEADER = ",".join(schemas.DOWNLOAD.names)
 
@@ -106,6 +106,25 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, in_blocks):
     assert max(sizes) < 150
 
 
+def test_records_within_a_block_are_not_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 0)
+    texts = [csv_record(row) for row in tricky_rows(300)]
+    (tmp_path / "big.csv").write_bytes("\n".join(texts).encode())
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        found = csv_records.large_file_records(spark, str(tmp_path / "big.csv")).select("csv_text")
+        assert "ShuffleQueryStage" not in executed_plan(found)
+        assert bag(found) == Counter(zip(texts))
+
+
+def test_both_passes_cut_a_large_file_at_the_same_places(spark, tmp_path, in_blocks):
+    texts = [csv_record(row) for row in tricky_rows(300)]
+    (tmp_path / "big.csv").write_bytes("\n".join(texts).encode())
+    found = csv_records.read_records(spark, str(tmp_path / "big.csv"))
+    # Spark also chooses another block size when executors come or go.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7k"}):
+        assert bag(found.select("csv_text")) == Counter(zip(texts))
+
+
 def test_a_quote_that_never_closes_fails_a_large_file(spark, tmp_path, in_blocks, monkeypatch):
     monkeypatch.setattr(csv_records, "LONGEST_RECORD_BYTES", 10_000)
     (tmp_path / "big.csv").write_text('1,"open\n' + "2,plain\n" * 5_000)
