@@ -6,7 +6,8 @@ The pairs are never listed, though, because one bucket may hold a third of the c
 
 1. Each candidate goes to the *home* of the most central node in any of its buckets. A home is cut
    into cells of bounded size, each with a copy of that node, and a task links the sets of a cell.
-   However many near copies of one text there are, this settles them in linear time.
+   However many near copies of one text there are, this settles them in linear time. If a
+   second large family shows among those that stay unconnected, they move to a home of its own.
 2. What remains are buckets that span several homes, and the strays of a home of several cells
    that did not get connected with its central node. Those are compared cell by cell, without a
    cap. Where many would meet many, :mod:`~fleetledger.llm.overlap_bounds` first sends away the
@@ -14,6 +15,7 @@ The pairs are never listed, though, because one bucket may hold a third of the c
 3. The links, at most one for each node and cell, are merged into connected components.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,10 @@ from fleetledger.operators.graph import connected_components
 _CHUNK_BYTES = 1 << 20
 # With more slices than this on both sides, bounding a meeting costs less than holding it.
 _CROWDED_SLICES = 4
+# Strays move on if a family among them fills this share of a cell. After the last move they are
+# compared like any other strays.
+_FAMILY_WEIGHT = 1 / 8
+_MOVES = 8
 
 
 class SliceSize(NamedTuple):
@@ -87,9 +93,7 @@ def _groups(docs: DataFrame, similarity: Similarity, slice_size: SliceSize) -> D
         homes = _homes(members, store).join(nodes.select("node", "key"), "node")
         sets = store(_with_shingles(one_row_each(texts, homes), similarity, slice_size))
 
-        sliced = store(_slice(sets.select("node", "home", "weight"), "home", store))
-        home_links = store(_link(_home_cells(sliced), sets, similarity))
-        parties = store(_slice(_parties(sliced, home_links), "party", store))
+        parties, home_links = _settle(sets, similarity, store)
         meetings = store(_meetings(parties, members, store))
         remaining = _remaining_cells(meetings, sets, similarity, store)
         other_links = store(_link(remaining, sets, similarity))
@@ -142,6 +146,23 @@ def _slice(nodes: DataFrame, group: str, store: Store) -> DataFrame:
     return nodes.join(sizes, group).withColumn("slice", _one_of("slices"))
 
 
+def _settle(sets: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Compare the nodes within their homes. Returns each node's party, and the links found."""
+    housed, parties, links = sets.select("node", "home", "weight"), [], []
+    for move in range(_MOVES + 1):
+        sliced = store(_slice(housed, "home", store))
+        links.append(store(_link(_home_cells(sliced), sets, similarity)))
+        split = _parties(sliced, links[-1], move)
+        new_homes = store(_new_homes(split, links[-1]))
+        if move == _MOVES or new_homes.isEmpty():
+            break
+        parties.append(split.join(new_homes, "party", "anti").select(split.columns))
+        moving = store(split).join(new_homes, "party")
+        housed = store(moving.select("node", "home", "weight"))
+    everyone = reduce(DataFrame.union, parties, split).drop("slices")
+    return store(_slice(everyone, "party", store)), reduce(DataFrame.union, links)
+
+
 def _home_cells(sliced: DataFrame) -> DataFrame:
     centres = sliced.select(F.col("home").alias("node"), "home", "slice")
     placed = sliced.select("node", "home", "slice").union(centres).distinct()
@@ -149,12 +170,21 @@ def _home_cells(sliced: DataFrame) -> DataFrame:
     return placed.select(F.xxhash64("home", "slice").alias("cell"), "node", leads)
 
 
-def _parties(sliced: DataFrame, home_links: DataFrame) -> DataFrame:
+def _parties(sliced: DataFrame, home_links: DataFrame, move: int) -> DataFrame:
     """Split each home into its strays and the nodes among which nothing is left to compare."""
     linked = home_links.toDF("node", "home").withColumn("linked", F.lit(True))
     settled = F.expr("slices = 1 OR node = home OR linked IS TRUE").alias("settled")
     joined = sliced.join(linked, ["node", "home"], "left")
-    return joined.select("node", "weight", F.struct("home", settled).alias("party"))
+    party = F.struct("home", F.lit(move).alias("move"), settled).alias("party")
+    return joined.select("node", "weight", "slices", party)
+
+
+def _new_homes(parties: DataFrame, home_links: DataFrame) -> DataFrame:
+    """For the strays of a crowded home, the node that most others of a cell are connected with."""
+    strays = parties.where(~F.col("party.settled") & (F.col("slices") > _CROWDED_SLICES))
+    followed = strays.join(home_links, "node").groupBy("party", "first")
+    families = followed.agg(F.sum("weight").alias("weight")).where(f"weight >= {_FAMILY_WEIGHT}")
+    return families.groupBy("party").agg(F.max(F.struct("weight", "first"))["first"].alias("home"))
 
 
 def _meetings(parties: DataFrame, members: DataFrame, store: Store) -> DataFrame:
@@ -176,14 +206,16 @@ def _remaining_cells(
     meetings: DataFrame, sets: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     """Cells in which every host and guest that could be linked come together."""
-    sizes = store(_meeting_sizes(meetings))
     is_crowded = F.least("host_slices", "guest_slices") > _CROWDED_SLICES
-    cells = _meeting_cells(meetings, sizes.where(~is_crowded))
-    if sizes.where(is_crowded).isEmpty():
-        return cells
-    crowded = meetings.join(sizes.where(is_crowded), "meeting", "semi")
-    narrowed = store(narrow_meetings(crowded, sets, similarity.percent, store))
-    return cells.union(_meeting_cells(narrowed, store(_meeting_sizes(narrowed))))
+    sizes, cells = store(_meeting_sizes(meetings)), []
+    for pooled in (True, False):
+        if sizes.where(is_crowded).isEmpty():
+            break
+        cells.append(_meeting_cells(meetings, sizes.where(~is_crowded)))
+        crowded = meetings.join(sizes.where(is_crowded), "meeting", "semi")
+        meetings = store(narrow_meetings(crowded, sets, similarity.percent, store, pooled=pooled))
+        sizes = store(_meeting_sizes(meetings))
+    return reduce(DataFrame.union, cells, _meeting_cells(meetings, sizes))
 
 
 def _meeting_sizes(meetings: DataFrame) -> DataFrame:

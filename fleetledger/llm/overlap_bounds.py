@@ -2,9 +2,9 @@
 
 Texts filled in from one template share buckets, yet their own words keep them below the
 threshold. Sets of sizes ``a`` and ``b`` reach a similarity ``t`` only if they overlap in
-``t / (1 + t) * (a + b)`` shingles, and a shingle that only one set has is in no overlap. So the
-number of a set's shared shingles gives its *reach*, the size of its largest possible partner.
-Counting them takes linear time.
+``t / (1 + t) * (a + b)`` shingles, and a shingle that nobody on the other side of a meeting has
+is in no overlap. So the number of a set's shared shingles gives its *reach*, the size of its
+largest possible partner. Counting them takes linear time.
 """
 
 import math
@@ -15,24 +15,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm import tally
-from fleetledger.llm.batches import CHUNK_SIZE, run_sums, unpack_runs
+from fleetledger.llm.batches import CHUNK_SIZE, run_sums, scramble, unpack_runs
 from fleetledger.llm.workspace import Store
 
 # The sizes within one size class differ by less than this factor.
 _CLASS_GROWTH = 1.03
 
+_COUNTED = ("scope", "node", "size", "with_hosts", "with_guests")
 
-def narrow_meetings(meetings: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
+
+def narrow_meetings(
+    meetings: DataFrame, sets: DataFrame, percent: int, store: Store, *, pooled: bool
+) -> DataFrame:
     """Smaller meetings, in which every host and guest that can be linked still meet.
 
     ``meetings`` has ``meeting``, ``node``, ``weight`` and ``is_host``, and ``sets`` has the
     ``shingles`` of each ``node``. A meeting is split by the size class of its hosts, and each
     part keeps only the nodes that are within reach of its other side.
+
+    With ``pooled``, shingles are counted as if all meetings were one. That reads each set only
+    once, but gives a looser bound.
     """
-    attending = sets.select("node", "shingles").join(meetings.select("node"), "node", "semi")
-    reach = F.expr(f"shared * {100 + percent} DIV {percent} - size").alias("reach")
-    bounds = store(count_shared(store(attending), store).select("node", "size", reach))
-    bounded = meetings.join(bounds, "node").where(f"100 * reach >= {percent} * size")
+    scoped = meetings.withColumn("scope", F.lit(0).cast("long") if pooled else F.col("meeting"))
+    roles = scoped.groupBy("scope", "node").agg(
+        F.bool_or("is_host").alias("hosts"), F.bool_or(~F.col("is_host")).alias("visits")
+    )
+    counted = store(count_shared(store(roles.join(sets.select("node", "shingles"), "node")), store))
+    bounded = (
+        scoped.join(counted, ["scope", "node"])
+        .withColumn("shared", F.expr("if(is_host, with_guests, with_hosts)"))
+        .withColumn("reach", F.expr(f"shared * {100 + percent} DIV {percent} - size"))
+        .where(f"100 * reach >= {percent} * size")
+    )
 
     smallest_partner = F.expr(f"(size * {percent} + 99) DIV 100")
     classes = F.sequence(_size_class(smallest_partner), _size_class(F.col("reach")))
@@ -45,24 +59,40 @@ def narrow_meetings(meetings: DataFrame, sets: DataFrame, percent: int, store: S
 
 
 def count_shared(sets: DataFrame, store: Store, block_bytes: int = CHUNK_SIZE) -> DataFrame:
-    """Each ``node`` with its ``size``, and how many of its shingles are ``shared`` with another."""
+    """Each set's ``size``, and how many shingles it shares ``with_hosts`` and ``with_guests``.
+
+    ``sets`` has the ``shingles`` for each ``scope`` and ``node``, and whether the node ``hosts``
+    and ``visits`` there. Only other nodes of the same scope count.
+    """
     (total,) = sets.agg(F.zeroifnull(F.sum(F.octet_length("shingles")))).first()
     parts = max(math.ceil(total / block_bytes), 1)
 
     def ask(block: pa.Table) -> pa.Table:
-        keys, counts = np.unique(unpack_runs(block["shingles"], np.uint64)[0], return_counts=True)
-        return tally.make_requests(block["block"][0].as_py(), keys, counts[:, None], parts)
+        keys, places, roles, _ = _entries(block)
+        counts = np.column_stack([np.bincount(places[has], minlength=len(keys)) for has in roles])
+        return tally.make_requests(block["block"][0].as_py(), keys, counts, parts)
 
     def count(block: pa.Table, answers: pa.Table) -> pa.Table:
-        hashes, offsets = unpack_runs(block["shingles"], np.uint64)
-        keys, places = np.unique(hashes, return_inverse=True)
-        is_shared = tally.read_answers(answers, len(keys)).values[:, 0] > 1
-        shared = run_sums(is_shared[places], offsets)
-        return pa.table({"node": block["node"], "size": np.diff(offsets), "shared": shared})
+        keys, places, roles, offsets = _entries(block)
+        holders = tally.read_answers(answers, len(keys)).values[places].T
+        shared = [run_sums(others, offsets) for others in holders > roles]
+        return pa.table([block["scope"], block["node"], np.diff(offsets), *shared], _COUNTED)
 
-    blocks = sets.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(parts))).groupBy("block")
+    dealt = sets.withColumn("block", F.pmod(F.xxhash64("scope", "node"), F.lit(parts)))
+    blocks = dealt.groupBy("block")
     answers = store(tally.answer(blocks.applyInArrow(ask, tally.REQUESTS))).groupBy("block")
-    return blocks.cogroup(answers).applyInArrow(count, "node long, size long, shared long")
+    return blocks.cogroup(answers).applyInArrow(count, ", ".join(f"{n} long" for n in _COUNTED))
+
+
+def _entries(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys; for each shingle its key's place and its set's roles; the offsets."""
+    hashes, offsets = unpack_runs(block["shingles"], np.uint64)
+    scopes, *roles = (
+        np.repeat(block[name].to_numpy(), np.diff(offsets)) for name in ("scope", "hosts", "visits")
+    )
+    # Keys that collide make a shingle look shared, which only loosens the bound.
+    keys, places = np.unique(scramble(hashes) + scopes.view(np.uint64), return_inverse=True)
+    return keys, places, np.array(roles), offsets
 
 
 def _within_reach(nodes: DataFrame, others: DataFrame, store: Store) -> DataFrame:

@@ -106,21 +106,38 @@ def test_texts_that_only_share_a_template_are_not_compared_in_pairs(spark, cell_
     assert sum(cell_sizes) < 5 * len(rows)
 
 
+def test_large_families_just_apart_from_each_other_settle_in_linear_time(spark, cell_sizes):
+    draw = random.Random(4)
+    common = " ".join(f"fixed{number}" for number in range(200))
+    originals = [common + "".join(f" own{n}x{k}" for k in range(24)) for n in range(2)]
+    rows = [(number, edited(draw, originals[number % 2], 1)) for number in range(1_200)]
+    found = find_near_duplicates(documents(spark, rows), THREE_WORDS, SliceSize(sets=16))
+    expected = Counter((number, number % 2) for number, _ in rows)
+    assert bag(found.select("doc_id", "component_id")) == expected
+    assert sum(cell_sizes) < 3 * len(rows)
+
+
 def test_shared_shingles_are_counted_across_blocks(spark):
     texts = [prose(random.Random(seed), 60) for seed in range(30)]
     packed = pack_runs(*ShingleSets.of(pa.array(texts), 2)).to_pylist()
-    sets = table(spark, "node long, shingles binary", enumerate(packed))
+    rows = [(n % 2, n, n % 3 > 0, n % 3 < 2, packed[n]) for n in range(len(texts))]
+    schema = "scope long, node long, hosts boolean, visits boolean, shingles binary"
     with workspace(spark, "shared-shingles") as store:
-        counted = bag(count_shared(sets, store, block_bytes=2_000))
+        counted = bag(count_shared(table(spark, schema, rows), store, block_bytes=2_000))
     plain = [shingles(text, 2) for text in texts]
-    holders = Counter(shingle for own in plain for shingle in own)
+
+    def shared(scope, node, role):
+        others = [plain[row[1]] for row in rows if row[0] == scope and row[1] != node and row[role]]
+        return len(plain[node] & set().union(*others))
+
     assert counted == Counter(
-        (node, len(own), sum(holders[shingle] > 1 for shingle in own))
-        for node, own in enumerate(plain)
+        (scope, node, len(plain[node]), shared(scope, node, 2), shared(scope, node, 3))
+        for scope, node, *_ in rows
     )
 
 
-def test_narrowing_a_meeting_keeps_every_pair_that_reaches_the_threshold(spark):
+@pytest.mark.parametrize("pooled", [True, False])
+def test_narrowing_a_meeting_keeps_every_pair_that_reaches_the_threshold(spark, pooled):
     texts = [
         " ".join([*(f"fixed{k}" for k in range(n)), *(f"own{n}x{own}x{k}" for k in range(own))])
         for n in range(1, 41)
@@ -128,15 +145,19 @@ def test_narrowing_a_meeting_keeps_every_pair_that_reaches_the_threshold(spark):
     ]
     packed = pack_runs(*ShingleSets.of(pa.array(texts), 1)).to_pylist()
     sets = table(spark, "node long, shingles binary", enumerate(packed))
-    everyone = [(0, node, 1.0, side) for node in range(len(texts)) for side in (False, True)]
-    meeting = table(spark, "meeting long, node long, weight double, is_host boolean", everyone)
-    attended = defaultdict(set)
+    everyone = [(node % 2, node, 1.0, side) for node in range(len(texts)) for side in (False, True)]
+    invited = random.Random(5).sample(everyone, len(everyone) * 3 // 4)
+    meetings = table(spark, "meeting long, node long, weight double, is_host boolean", invited)
+    attended, plain = defaultdict(set), [shingles(text, 1) for text in texts]
     with workspace(spark, "meetings") as store:
-        for part, node, _, is_host in bag(narrow_meetings(meeting, sets, 80, store)):
-            attended[node, is_host].add(part)
-    for (host, a), (guest, b) in permutations(enumerate(shingles(text, 1) for text in texts), 2):
-        if 100 * len(a & b) >= 80 * len(a | b):
-            assert attended[host, True] & attended[guest, False]
+        narrowed = bag(narrow_meetings(meetings, sets, 80, store, pooled=pooled))
+    for part, node, _, is_host in narrowed:
+        attended[node, is_host].add(part)
+    for (here, host, _, hosts), (there, guest, _, also_hosts) in permutations(invited, 2):
+        a, b = plain[host], plain[guest]
+        if here == there and hosts and not also_hosts and host != guest:
+            is_link = 100 * len(a & b) >= 80 * len(a | b)
+            assert not is_link or attended[host, True] & attended[guest, False]
 
 
 def test_dropping_keeps_one_unchanged_row_of_each_group(spark):
