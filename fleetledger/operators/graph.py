@@ -5,6 +5,7 @@ A group is never expanded into the pairs of its members, so it may be of any siz
 is written to scratch space, which keeps plans short and makes a lost executor cheap.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.skew import HeavyKeys, heavy_keys
+from fleetledger.session import fits_broadcast
 from fleetledger.sources.files import escape_glob
 from fleetledger.sources.scratch import scratch_folder, write_through
 
@@ -61,7 +63,8 @@ def hop_distances(memberships: DataFrame, start_groups: DataFrame) -> DataFrame:
     """``member`` and ``hops`` for every member that can be reached from the start groups.
 
     Members of a start group are 1 hop away. The search is breadth-first and writes only the
-    frontier at each step.
+    frontier at each step. Whenever half of the members are done with, their links are dropped,
+    so later steps scan less and all the rewriting costs about one more pass.
     """
     spark = memberships.sparkSession
     folder = scratch_folder(spark, "hops")
@@ -78,11 +81,21 @@ def hop_distances(memberships: DataFrame, start_groups: DataFrame) -> DataFrame:
 
     reached = in_groups(links, start_groups.toDF("group")).select("member").distinct()
     schema = reached.withColumn("hops", F.lit(1)).schema
-    previous = reached.where(F.lit(False))
+
+    def levels() -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{escape_glob(folder)}/levels")
+
+    previous, until_pruning = reached.where(F.lit(False)), _members_before_pruning(shared)
     for hops in count(1):
         level = write_through(reached, f"{folder}/levels/hops={hops}")
-        if level.isEmpty():
+        if not (size := level.count()):
             break
+        if until_pruning <= 0:
+            done = levels().where(F.col("hops") < hops).select("member")
+            left = lookup(shared, done, "member", "anti", heavy=heavy_members)
+            shared = write_through(left, f"{folder}/shared-{hops}")
+            until_pruning = _members_before_pruning(shared)
+        until_pruning -= size
         visited = lookup(shared, level, "member", "semi", heavy=heavy_members)
         # Stored, a small frontier is known to be small and spares the links a shuffle.
         groups = write_through(visited.select("group").distinct(), f"{folder}/groups-{hops}")
@@ -90,7 +103,14 @@ def hop_distances(memberships: DataFrame, start_groups: DataFrame) -> DataFrame:
         # Links have no direction, so a known neighbour is in this level or the one before.
         reached = neighbours.join(level.union(previous), "member", "anti")
         previous = level
-    return spark.read.schema(schema).parquet(f"{escape_glob(folder)}/levels")
+    return levels()
+
+
+def _members_before_pruning(links: DataFrame) -> float:
+    """About half of the members. Links that fit a broadcast are not worth rewriting at all."""
+    if fits_broadcast(links):
+        return math.inf
+    return links.agg(F.approx_count_distinct("member")).first()[0] / 2
 
 
 def _spokes(links: DataFrame) -> DataFrame:

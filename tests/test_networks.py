@@ -2,6 +2,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+from fleetledger.operators import graph
 from fleetledger.operators.fuzzy import one_edit_pairs
 from fleetledger.operators.graph import connected_components, hop_distances
 from fleetledger.queries import networks as queries
@@ -69,6 +70,22 @@ def test_hops_take_the_shorter_way_about_a_ring(spark, at_any_size):
     assert bag(found) == Counter(zip("0123456", [1, 2, 3, 4, 3, 2, 1]))
 
 
+def test_later_hops_scan_fewer_links(spark, as_if_large, monkeypatch):
+    sizes, estimate = [], graph._members_before_pruning
+
+    def watched(links):
+        sizes.append(links.count())
+        return estimate(links)
+
+    monkeypatch.setattr(graph, "_members_before_pruning", watched)
+    crowd = [(f"c{n}", "start") for n in range(100)]
+    chain = [("c0", "0"), *((str(n), str(n + side)) for n in range(3) for side in (0, 1))]
+    start = table(spark, "group string", [("start",)])
+    found = hop_distances(table(spark, MEMBERSHIP, crowd + chain), start)
+    assert bag(found.select("hops")) == {(1,): 100, (2,): 1, (3,): 1, (4,): 1}
+    assert sizes[:2] == [106, 5]
+
+
 def test_swap_groups_equal_a_search_over_all_pairs(spark, folder):
     owners = people_and_devices(spark, folder, "master_assets", "assigned_to_id")
     users = people_and_devices(spark, folder, "master_enrollment", "primary_user")
