@@ -40,13 +40,15 @@ _ENDS = {
 
 # Words in classes, ids and roles that name furniture, and those that name the main text.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion foot "
-    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply search share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adslot advert adverts advertisement advertising alert banner breadcrumb breadcrumbs "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
+    "dialog discussion foot footer gdpr header login masthead menu menubar modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "respond search share sharing side sidebar sidenav signup social sponsor sponsored subnav "
+    "subscribe toolbar topbar topnav widget".split()
 )
-_MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
+_MAIN_WORDS = _ARTICLE_WORDS | {"content", "main"}
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*+>?"
@@ -55,9 +57,14 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# A name such as "has-sidebar" describes the layout, not the element.
-_NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*|([a-z]+)")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A name such as "has-sidebar" or "comments-open" describes the page, not the element.
+_NAME_WORD = re.compile(
+    r"\b(?:has|no|with|tag|category)[-_]\S*"
+    r"|\b[a-z]++[-_](?:closed|disabled|enabled|free|open)\b"
+    r"|([a-z]+)"
+)
+_INNER_CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _ENDLESS_NUMBER = re.compile(r"&#\d{20,}")
 
 
@@ -95,11 +102,19 @@ def _tags(html: str) -> Iterator[tuple[str, bool, str, str]]:
         tag = name.lower()
         yield html[position : found.start()], bool(slash), tag, attributes
         position = found.end()
-        if tag in _RAW_TEXT and not slash and not attributes.endswith("/"):
+        if tag in _RAW_TEXT and not slash and not _closes_itself(attributes):
             position = _RAW_TEXT_ENDS[tag].search(html, position).start()
     yield html[position:], False, "", ""
 
 
+def _closes_itself(attribute_text: str) -> bool:
+    """Whether a tag ends in a slash that is no part of an unquoted value, as in ``href=/a/``."""
+    if not attribute_text.endswith("/"):
+        return False
+    last = attribute_text.rsplit(maxsplit=1)[-1]
+    return "=" not in last or last[-2] in "\"'"
+
+
 class _Open(NamedTuple):
     """An open element, the node that its text belongs to, and what it passes on to that text."""
 
@@ -129,10 +144,10 @@ class _TreeBuilder:
             self.end_block()
         if tag == "br":
             self.add_text(" ")
-        if tag in _VOID or attribute_text.endswith("/"):
+        if tag in _VOID or _closes_itself(attribute_text):
             return
         outer = self._open[-1]
-        attributes = dict(_ATTRIBUTE.findall(attribute_text.lower()))
+        attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
         hint = _hint(tag, attributes, outer.in_article)
         if is_block:
             self.nodes.append(Node(outer.node, tag, hint))
@@ -145,11 +160,14 @@ class _TreeBuilder:
                 outer.is_hidden or is_hidden or tag in _UNREAD,
                 outer.is_link or (tag == "a" and "href" in attributes),
                 not is_block and (outer.is_furniture or hint == FURNITURE),
-                outer.in_article or hint == ARTICLE,
+                outer.in_article or hint in (ARTICLE, MAIN),
             )
         )
 
     def end(self, tag: str) -> None:
+        # Browsers read these two as whole elements even where none is open.
+        if tag in ("br", "p") and not self._open_tags[tag]:
+            self.start(tag, "")
         while self._open_tags[tag]:
             if self._open[-1].tag in _BLOCKS:
                 self.end_block()
@@ -170,14 +188,14 @@ class _TreeBuilder:
 
 
 def _hint(tag: str, attributes: dict[str, str], in_article: bool) -> int:
+    if tag == "main" or "main" in attributes.get("role", "").lower():
+        return MAIN
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = set(_NAME_WORD.findall(names))
+    words = set(_NAME_WORD.findall(_INNER_CAPITAL.sub("-", names).lower()))
     furniture = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
     # An article's own header holds its title.
-    if furniture and not (in_article and furniture == {"header"}):
+    if furniture and not (furniture == {"header"} and (in_article or words & _ARTICLE_WORDS)):
         return FURNITURE
     if tag == "article":
         return ARTICLE
-    if tag == "main" or "main" in attributes.get("role", ""):
-        return MAIN
     return LIKELY_MAIN if words & _MAIN_WORDS else NO_HINT

@@ -41,7 +41,7 @@ _STEPS, _STEP_SIZE = 120, 0.3
 # How strongly the weights are drawn to their prior, per training page.
 _PRIOR_STRENGTH = 0.02
 _PARAGRAPHS = frozenset("blockquote p pre".split())
-_WRAPPERS = frozenset("article div form".split())
+_WRAPPERS = frozenset("article div form section".split())
 
 
 class Features(NamedTuple):

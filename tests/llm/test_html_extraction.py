@@ -30,6 +30,15 @@ LAYOUTS = {
     ),
     "anonymous": "<div>{menu}</div><div>{0}</div><div>{main}</div><div>&copy; {1}</div>",
     "table": "<table><tr><td>{menu}<td>{main}<tr><td>&copy; {0}</table>",
+    "named after its sidebar": "<nav>{menu}</nav><main class=sidebar-left>{main}</main><aside>{0}",
+    "in a section": "<section class=sidebar-right><article>{main}</article><aside>{0}</section>",
+    "with a state": (
+        "<article class='post comments-open'>{main}</article><div id=comments>{comments}</div>"
+    ),
+    "joined names": (
+        "<article>{main}<div class=adSlot><p>{0}.</div><div id=cookieBanner><p>{1}.</div>"
+        "<div class=commentlist>{comments}</div></article>"
+    ),
 }
 
 
@@ -62,6 +71,28 @@ def test_pages_that_label_themselves_teach_other_layouts_too(model, layout):
     assert model.main_texts(pages) == list(wanted)
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<article><header><h1>Title</h1></header>",
+        "<main><header><h1>Title</h1></header>",
+        "<div class=post><div class=post-header><h1>Title</h1></div>",
+    ],
+)
+def test_the_header_of_the_article_stays_and_that_of_the_site_goes(model, opening):
+    body = prose(random.Random(0), 40) + "."
+    page = f"<div class=main-header><h1>Site</h1></div>{opening}<p>{body}"
+    assert model.main_texts([page]) == [f"Title\n\n{body}"]
+
+
+@pytest.mark.parametrize(
+    ("html", "link_chars"),
+    [("<a href=/news/>news</a>", 4), ("<a href='x'/>news", 0), ("<a href=x />news", 0)],
+)
+def test_the_last_slash_of_an_unquoted_address_does_not_close_its_tag(html, link_chars):
+    assert parse_page(html)[-1].link_chars == link_chars
+
+
 def test_given_labels_overrule_the_prior(spark):
     def without_title(seed):
         html, wanted = make_page(random.Random(seed), "plain")
@@ -99,6 +130,8 @@ def test_message_passing_equals_summing_over_all_labellings():
         ('<a title="a > b">link</a></div></p>', ["link"]),
         ("<p hidden>a</p><div style='display: none'><p>b</div><svg><text>c</text></svg>d", ["d"]),
         ("<ul><li>a<li>b<ul><li>c</ul><li>d</ul>", ["a", "b", "c", "d"]),
+        ("<div>a</p>b</br>c</div>", ["a", "b c"]),
+        ("<script src=/code/>hidden()</script>a", ["a"]),
         ("<![odd]>a<?pi?><!-- never closed <p>b", ["a"]),
         pytest.param("a &#" + "9" * 5_000, ["a �"], id="endless-number"),
     ],
