@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions import draws
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.ranking import Numbered, number_rows
-from fleetledger.operators.sampling import sample_size
+from fleetledger.operators.sampling import exact_choice, sample_size
 
 SWAPPED, ORPHAN, SOUND = "swapped", "orphan", "none"
 
@@ -33,18 +33,18 @@ def assign_foreign_key(
     return joined.withColumn(name, F.when(where, F.col("_key"))).drop("_key", "_key_no")
 
 
-def split_fault_pool(place: Column, size: int, fraction: float, swapped: Fraction) -> Column:
-    """The fault of the row at ``place`` among ``size`` shuffled rows.
+def split_fault_pool(
+    rows: DataFrame, size: int, fraction: float, swapped: Fraction, seed: int
+) -> Column:
+    """The fault of each of ``size`` distinct rows.
 
     Exactly ``fraction`` of them get one: the share ``swapped`` of those, rounded down, is
     swapped, and the rest are orphaned.
     """
     pool = sample_size(size, fraction)
-    return (
-        F.when(place <= math.floor(pool * swapped), SWAPPED)
-        .when(place <= pool, ORPHAN)
-        .otherwise(SOUND)
-    )
+    is_swapped = exact_choice(rows, size, math.floor(pool * swapped), seed, "fault")
+    in_pool = exact_choice(rows, size, pool, seed, "fault")
+    return F.when(is_swapped, SWAPPED).when(in_pool, ORPHAN).otherwise(SOUND)
 
 
 def swap_keys(

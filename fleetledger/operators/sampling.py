@@ -8,18 +8,22 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions import draws
 from fleetledger.operators.copies import number_copies
 from fleetledger.operators.joins import join_using
-from fleetledger.operators.ranking import Numbered, Order, number_rows
+from fleetledger.operators.ranking import Numbered, number_rows
 from fleetledger.sources.scratch import materialize
 
 # A sample's shortlist is longer than the sample by this many standard deviations.
 SHORTLIST_MARGIN = 8
 MAX_PROFILES = 1_000
+# Histograms close in on a cut-off until at most this many rows are left to sort.
+BOUNDARY_ROWS = 10_000
+CUT_OFF_BINS = 4_096
+_FINEST_SCALE = 1 << 48
 
 
 def sample_size(size: int, fraction: float) -> int:
@@ -30,19 +34,13 @@ def sample_size(size: int, fraction: float) -> int:
 
 
 def shuffle_rows(
-    rows: DataFrame,
-    seed: int,
-    name: str = "shuffle_no",
-    *,
-    within: Order = (),
-    key: str | None = None,
+    rows: DataFrame, seed: int, name: str = "shuffle_no", *, key: str | None = None
 ) -> Numbered:
     """Number the rows from 1 to n in a random order; another ``name`` gives another order.
 
-    With ``within``, the rows are sorted by it and shuffled only among equals. Naming a unique
-    ``key`` saves the pass that tells identical rows apart.
+    Naming a unique ``key`` saves the pass that tells identical rows apart.
     """
-    return _in_draw_order(_with_draws(rows, seed, name, key), name, within)
+    return _in_draw_order(_with_draws(rows, seed, name, key), name)
 
 
 def sample_exact(
@@ -64,6 +62,34 @@ def sample_exact(
     return shortlist.rows.where(F.col("_position") <= wanted).drop("_position")
 
 
+def exact_choice(rows: DataFrame, size: int, wanted: int, seed: int, purpose: str) -> Column:
+    """A condition that exactly ``wanted`` of the ``size`` rows meet, chosen uniformly.
+
+    The rows must be distinct; see :func:`~fleetledger.operators.copies.number_copies`. With the
+    same seed and purpose, a smaller choice lies within a larger one.
+
+    No row is shuffled. Histograms of the draws find the bin in which the cut-off falls, which
+    takes two passes for a hundred billion rows, and only that bin is sorted.
+    """
+    if not 0 < wanted < size:
+        return F.lit(wanted > 0)
+    draw, tie = (draws.uniform(seed, name, rows.columns) for name in (purpose, f"{purpose}_tie"))
+    boundary, scale = rows.select(draw.alias("draw"), tie.alias("tie")), 1
+    while size > BOUNDARY_ROWS:
+        if scale >= _FINEST_SCALE:
+            raise ValueError("An exact choice needs distinct rows")
+        scale *= CUT_OFF_BINS
+        own_bin = F.floor(F.col("draw") * scale)
+        for number, size in sorted(boundary.groupBy(own_bin).count().collect()):
+            if wanted <= size:
+                boundary = boundary.where(own_bin == number)
+                break
+            wanted -= size
+    lowest = boundary.orderBy("draw", "tie").limit(wanted)
+    (last,) = lowest.agg(F.max(F.struct("draw", "tie"))).first()
+    return (draw < last.draw) | ((draw == last.draw) & (tie <= last.tie))
+
+
 def quotas(size: int, weights: Mapping[int, float]) -> dict[int, int]:
     """``floor(size * weight)`` places per profile, cut from the last if they exceed ``size``."""
     places, free = {}, size
@@ -110,6 +136,6 @@ def _with_draws(rows: DataFrame, seed: int, purpose: str, key: str | None = None
     return unique.withColumn("_draw", draws.uniform(seed, purpose, unique.columns)).drop("_copy")
 
 
-def _in_draw_order(drawn: DataFrame, name: str, within: Order = ()) -> Numbered:
-    numbered, size = number_rows(drawn, [*within, "_draw"], name)
+def _in_draw_order(drawn: DataFrame, name: str) -> Numbered:
+    numbered, size = number_rows(drawn, ["_draw"], name)
     return Numbered(numbered.drop("_draw"), size)

@@ -10,8 +10,9 @@ from fleetledger import schemas
 from fleetledger.domain import is_active, is_managed
 from fleetledger.functions import draws
 from fleetledger.operators import injection
+from fleetledger.operators.copies import number_copies
 from fleetledger.operators.ranking import Numbered
-from fleetledger.operators.sampling import assign_quota, sample_size, shuffle_rows
+from fleetledger.operators.sampling import assign_quota, exact_choice, sample_size
 from fleetledger.operators.skew import HeavyKeys
 from fleetledger.plans import audit
 from fleetledger.sources.scratch import materialize
@@ -39,15 +40,20 @@ def plant_faults(
 
     Active devices that are left out are the missing ones, and the others that are taken in
     are the ghosts. ``fault`` is ``swapped`` where the user is another employee than the
-    owner, ``orphan`` where the user is no employee, and otherwise ``none``. ``place``
-    numbers the rows.
+    owner, ``orphan`` where the user is no employee, and otherwise ``none``. ``ticket`` is a
+    random number that tells repeated rows apart in later draws.
     """
-    enrolled, size = shuffle_rows(_choose_enrolled(assets, seed, rates), seed, "place", key="pick")
-    fault = injection.split_fault_pool(
-        F.col("place"), size, rates.wrong_users_of_enrolled, rates.swapped_of_wrong_users
+    enrolled, size = _choose_enrolled(assets, seed, rates)
+    planted = injection.split_fault_pool(
+        enrolled, size, rates.wrong_users_of_enrolled, rates.swapped_of_wrong_users, seed
+    )
+    user, fault, draw = "primary_user", F.col("fault"), draws.uniform(seed, "swap", ["ticket"])
+    rows = enrolled.select(
+        *_DEVICE,
+        draws.uniform(seed, "ticket", enrolled.columns).alias("ticket"),
+        F.col("assigned_to_id").alias(user),
+        planted.alias("fault"),
     )
-    user, draw = "primary_user", draws.uniform(seed, "swap", ["place"])
-    rows = enrolled.drop("pick").withColumns({user: F.col("assigned_to_id"), "fault": fault})
     rows = injection.orphan_keys(rows, user, roster, ORPHAN_USER, fault == injection.ORPHAN)
     return injection.swap_keys(rows, user, roster, draw, fault == injection.SWAPPED)
 
@@ -60,7 +66,7 @@ def derive_enrollment(
     rates: FaultRates = FaultRates(),
 ) -> DataFrame:
     """An enrollment extract, followed by each row's asset status, owner and planted fault."""
-    dealt = assign_quota(plant_faults(assets, roster, seed, rates), profiles, seed, key="place")
+    dealt = assign_quota(plant_faults(assets, roster, seed, rates), profiles, seed, key="ticket")
     return dealt.select(*schemas.ENROLLMENT.names, "asset_status", "assigned_to_id", "fault")
 
 
@@ -103,11 +109,12 @@ def fault_recall(
     return compared.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
-def _choose_enrolled(assets: DataFrame, seed: int, rates: FaultRates) -> DataFrame:
-    """Shuffle the active devices ahead of the others, and take an exact number from each end."""
-    devices = assets.where(is_managed()).select(*_DEVICE)
-    shuffled, size = shuffle_rows(devices, seed, "pick", within=[is_active().desc()])
-    active = devices.where(is_active()).count()
+def _choose_enrolled(assets: DataFrame, seed: int, rates: FaultRates) -> tuple[DataFrame, int]:
+    """Exact shares of the active devices and of the others, as distinct rows, and their number."""
+    devices = materialize(number_copies(assets.where(is_managed()).select(*_DEVICE), "copy_no"))
+    active, others = devices.agg(F.count_if(is_active()), F.count_if(~is_active())).first()
     kept = sample_size(active, rates.enrolled_of_active)
-    ghosts = sample_size(size - active, rates.ghosts_of_inactive)
-    return shuffled.where((F.col("pick") <= kept) | (F.col("pick") > size - ghosts))
+    ghosts = sample_size(others, rates.ghosts_of_inactive)
+    is_kept = exact_choice(devices.where(is_active()), active, kept, seed, "pick")
+    is_ghost = exact_choice(devices.where(~is_active()), others, ghosts, seed, "pick")
+    return devices.where(F.when(is_active(), is_kept).otherwise(is_ghost)), kept + ghosts

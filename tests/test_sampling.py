@@ -5,11 +5,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from fleetledger.functions import draws
 from fleetledger.operators import sampling
 from fleetledger.plans.profiles import default_profiles
 from fleetledger.queries import sampling as queries
 from fleetledger.sources.tables import read_table
-from tests.support import bag, records, table
+from tests.support import bag, executed_plan, records, table
 
 
 @pytest.mark.parametrize(
@@ -27,6 +28,24 @@ def test_stocktake_is_an_exact_part_of_the_register(spark, folder):
     assert drawn <= register
 
 
+@pytest.mark.parametrize("boundary_rows", [3, 10_000])
+def test_exact_choices_have_their_size_and_lie_within_each_other(spark, monkeypatch, boundary_rows):
+    monkeypatch.setattr(sampling, "BOUNDARY_ROWS", boundary_rows)
+    monkeypatch.setattr(sampling, "CUT_OFF_BINS", 16)
+    rows = spark.range(500, numPartitions=3)
+    in_order = [row.id for row in rows.orderBy(draws.uniform(5, "trial", ["id"])).collect()]
+    for wanted in (0, 1, 137, 499, 500):
+        chosen = rows.where(sampling.exact_choice(rows, 500, wanted, 5, "trial"))
+        assert {row.id for row in chosen.collect()} == set(in_order[:wanted])
+        assert "Exchange" not in executed_plan(chosen)
+
+
+def test_an_exact_choice_refuses_a_crowd_of_copies(spark):
+    copies = spark.range(20_000).select(F.lit(1).alias("id"))
+    with pytest.raises(ValueError, match="distinct"):
+        sampling.exact_choice(copies, 20_000, 7, 5, "trial")
+
+
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark, at_any_size):
     rows = spark.range(400).select((F.col("id") % 150).alias("n"))
     first = bag(sampling.sample_exact(rows, 0.25, seed=1))
