@@ -58,6 +58,14 @@ def test_an_export_replaces_the_last_and_reads_back_unchanged(spark, tmp_path, e
     assert bag(read_csv(spark, path, rows.schema)) == bag(rows)
 
 
+@pytest.mark.parametrize("name", ["master_assets.csv", "part-0.parquet", ".settings"])
+def test_an_export_leaves_a_folder_of_other_data_alone(spark, tmp_path, name):
+    (tmp_path / name).write_text("kept")
+    with pytest.raises(FileExistsError, match=name):
+        write_csv(spark.range(5), str(tmp_path))
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["kept"]
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_foreign_files_keep_their_line_breaks(spark, tmp_path, either_reader, line_end):
     rows, path = tricky_rows(300), tmp_path / "in.csv"
