@@ -1,5 +1,6 @@
 """The vocabulary of the asset register and of device management."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 # Asset statuses. A null or unlisted status is neither active nor inactive.
 ACTIVE_STATUSES = ("In_Use", "Under_Maintenance")
 INACTIVE_STATUSES = ("In_Storage", "Retired", "Lost")
+RETIRED_STATUSES = ("Retired",)
 
 # The device categories that must be enrolled in device management.
 MANAGED_CATEGORIES = ("Laptop", "Desktop")
@@ -28,14 +30,40 @@ DEFAULT_SEED = 42
 DEFAULT_AS_OF = date(2025, 1, 1)
 
 
-def is_active() -> Column:
+@dataclass(frozen=True)
+class AuditPolicy:
+    """What the statuses of a register mean, and which of its categories must be enrolled.
+
+    An ``active`` asset must be enrolled and an ``inactive`` one must not be. The ``retired``
+    statuses are those inactive ones that take an unenrolled asset out of the audit's scope.
+    """
+
+    active: tuple[str, ...] = ACTIVE_STATUSES
+    inactive: tuple[str, ...] = INACTIVE_STATUSES
+    retired: tuple[str, ...] = RETIRED_STATUSES
+    managed_categories: tuple[str, ...] = MANAGED_CATEGORIES
+
+    def __post_init__(self) -> None:
+        for name, values in vars(self).items():
+            if isinstance(values, str) or not values:
+                raise ValueError(f"{name} must be a list of at least one value")
+        if both := set(self.active) & set(self.inactive):
+            raise ValueError(f"{min(both)} cannot be both active and inactive")
+        if stray := set(self.retired) - set(self.inactive):
+            raise ValueError(f"{min(stray)} is retired, so it must be inactive too")
+
+
+DEFAULT_POLICY = AuditPolicy()
+
+
+def is_active(policy: AuditPolicy = DEFAULT_POLICY) -> Column:
     """Whether the asset is in service; false for a null status."""
-    return _is_one_of("asset_status", ACTIVE_STATUSES)
+    return _is_one_of("asset_status", policy.active)
 
 
-def is_inactive() -> Column:
+def is_inactive(policy: AuditPolicy = DEFAULT_POLICY) -> Column:
     """Whether the asset is recorded as stored, retired or lost; false for a null status."""
-    return _is_one_of("asset_status", INACTIVE_STATUSES)
+    return _is_one_of("asset_status", policy.inactive)
 
 
 def is_managed() -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger import domain
+from fleetledger.domain import DEFAULT_POLICY, AuditPolicy
 from fleetledger.functions.text import quote_text, sql_list
 from fleetledger.operators.joins import balanced_full_join_sql, balanced_join
 from fleetledger.operators.pair_counts import count_pairs
@@ -45,24 +45,6 @@ _REGISTER_SIDE = (
 _ENROLLMENT_SIDE = ("serial_number", "primary_user AS enrolled_user", "TRUE AS has_enrollment")
 
 _SAME_USER = "asset_owner <=> enrolled_user"
-_ACTIVE = f"(asset_status IN {sql_list(domain.ACTIVE_STATUSES)}) IS TRUE"
-_INACTIVE = f"asset_status IN {sql_list(domain.INACTIVE_STATUSES)}"
-_UNMANAGED = f"device_category NOT IN {sql_list(domain.MANAGED_CATEGORIES)}"
-
-# The first rule that holds gives the label; a row that meets none is healthy. A null
-# category is not known to be unmanaged, so it stays in scope.
-_RULES = {
-    UNKNOWN: "has_asset IS NULL OR serial_number IS NULL",
-    GHOST: f"has_enrollment AND {_INACTIVE}",
-    OUT_OF_SCOPE: f"asset_status = 'Retired' OR {_UNMANAGED}",
-    MISSING: f"has_enrollment IS NULL AND {_ACTIVE}",
-    IN_STORAGE: f"has_enrollment IS NULL OR (same_user AND NOT has_owner AND NOT ({_ACTIVE}))",
-    MISMATCH: "NOT same_user",
-}
-_LABEL = "CASE {} ELSE {} END".format(
-    " ".join(f"WHEN {rule} THEN {quote_text(label)}" for label, rule in _RULES.items()),
-    quote_text(HEALTHY),
-)
 
 Extras = Sequence[Column | str]
 
@@ -73,6 +55,7 @@ def asset_audit(
     *,
     asset_columns: Sequence[str] = (),
     heavy: Sequence[HeavyKeys] | None = None,
+    policy: AuditPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The audit rows, followed by any further ``asset_columns`` of the register."""
     pairs = balanced_join(
@@ -82,7 +65,7 @@ def asset_audit(
         "full",
         heavy=heavy,
     )
-    labelled = _label(pairs.withColumn("same_user", F.expr(_SAME_USER)))
+    labelled = _label(pairs.withColumn("same_user", F.expr(_SAME_USER)), policy)
     return labelled.select(*AUDIT_COLUMNS, *asset_columns)
 
 
@@ -94,6 +77,7 @@ def weighted_audit(
     enrollment_columns: Extras = (),
     null_safe: bool = False,
     heavy: Sequence[HeavyKeys] | None = None,
+    policy: AuditPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The audit for reports that only count: each row stands for ``row_count`` audit rows.
 
@@ -109,7 +93,7 @@ def weighted_audit(
         null_safe=null_safe,
         heavy=heavy,
     )
-    labelled = _label(pairs.withColumnRenamed("agree", "same_user"))
+    labelled = _label(pairs.withColumnRenamed("agree", "same_user"), policy)
     return labelled.fillna(False, ["has_asset", "has_enrollment", "has_owner"])
 
 
@@ -119,13 +103,19 @@ def count_by(weighted: DataFrame, *groups: Column | str) -> DataFrame:
 
 
 def audit_summary(
-    assets: DataFrame, enrollment: DataFrame, *, heavy: Sequence[HeavyKeys] | None = None
+    assets: DataFrame,
+    enrollment: DataFrame,
+    *,
+    heavy: Sequence[HeavyKeys] | None = None,
+    policy: AuditPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The number of audit rows for each label that occurs."""
-    return count_by(weighted_audit(assets, enrollment, heavy=heavy), "audit_status")
+    return count_by(weighted_audit(assets, enrollment, heavy=heavy, policy=policy), "audit_status")
 
 
-def audit_view_sql(assets: str, enrollment: str, heavy: Sequence[HeavyKeys]) -> str:
+def audit_view_sql(
+    assets: str, enrollment: str, heavy: Sequence[HeavyKeys], policy: AuditPolicy = DEFAULT_POLICY
+) -> str:
     """:func:`asset_audit` as the text of a view over two catalog relations."""
     pairs = balanced_full_join_sql(
         f"(SELECT {', '.join(_REGISTER_SIDE)} FROM {assets})",
@@ -134,7 +124,7 @@ def audit_view_sql(assets: str, enrollment: str, heavy: Sequence[HeavyKeys]) ->
         heavy,
     )
     return f"""
-        SELECT {", ".join(AUDIT_COLUMNS[:-1])}, {_LABEL} AS audit_status
+        SELECT {", ".join(AUDIT_COLUMNS[:-1])}, {_label_sql(policy)} AS audit_status
         FROM (SELECT *, {_SAME_USER} AS same_user FROM ({pairs}))
     """
 
@@ -147,5 +137,22 @@ def _enrollment_side(enrollment: DataFrame, extras: Extras) -> DataFrame:
     return enrollment.select(*map(F.expr, _ENROLLMENT_SIDE), *extras)
 
 
-def _label(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("audit_status", F.expr(_LABEL))
+def _label(pairs: DataFrame, policy: AuditPolicy) -> DataFrame:
+    return pairs.withColumn("audit_status", F.expr(_label_sql(policy)))
+
+
+def _label_sql(policy: AuditPolicy) -> str:
+    """The first rule that holds gives the label, and a row that meets none is healthy."""
+    active = f"(asset_status IN {sql_list(policy.active)}) IS TRUE"
+    # A null category is not known to be unmanaged, so it stays in scope.
+    unmanaged = f"device_category NOT IN {sql_list(policy.managed_categories)}"
+    rules = {
+        UNKNOWN: "has_asset IS NULL OR serial_number IS NULL",
+        GHOST: f"has_enrollment AND asset_status IN {sql_list(policy.inactive)}",
+        OUT_OF_SCOPE: f"asset_status IN {sql_list(policy.retired)} OR {unmanaged}",
+        MISSING: f"has_enrollment IS NULL AND {active}",
+        IN_STORAGE: f"has_enrollment IS NULL OR (same_user AND NOT has_owner AND NOT ({active}))",
+        MISMATCH: "NOT same_user",
+    }
+    cases = " ".join(f"WHEN {rule} THEN {quote_text(label)}" for label, rule in rules.items())
+    return f"CASE {cases} ELSE {quote_text(HEALTHY)} END"

@@ -82,6 +82,7 @@ def full_refresh(
     strict: bool = False,
     date_formats: Sequence[str] = (),
     bands: Bands = RATE_BANDS,
+    policy: domain.AuditPolicy = domain.DEFAULT_POLICY,
 ) -> RefreshReport:
     """Stage the master files of ``folder`` with new depreciation rates, publish and report.
 
@@ -90,13 +91,13 @@ def full_refresh(
     """
     _load_masters(folder, warehouse, seed, bands)
     with _stage("publish views"):
-        publish_views(warehouse, strict=strict, date_formats=date_formats)
+        publish_views(warehouse, strict=strict, date_formats=date_formats, policy=policy)
     with _stage("report"):
         sides = [warehouse.read(name) for name in (domain.CLEAN_ASSETS, domain.STAGED_ENROLLMENT)]
         inventory, summary = run_together(
             warehouse.spark,
             lambda: materialize(inventory_report(warehouse)),
-            lambda: materialize(audit.audit_summary(*sides)),
+            lambda: materialize(audit.audit_summary(*sides, policy=policy)),
         )
         return RefreshReport(inventory, summary)
 
@@ -109,6 +110,7 @@ def database_refresh(
     strict: bool = False,
     date_formats: Sequence[str] = (),
     bands: Bands = RATE_BANDS,
+    policy: domain.AuditPolicy = domain.DEFAULT_POLICY,
 ) -> DataFrame:
     """The refresh with a SQL database as its target, and a report of what that then holds.
 
@@ -126,12 +128,12 @@ def database_refresh(
             database.replace(relation, rows)
         # Each relation is fetched once, however many scans the analysis makes of it.
         inputs = [materialize(database.read(name)) for name in domain.REPORT_INPUTS]
-        database.replace(domain.AUDIT_VIEW, audit.asset_audit(*inputs[:2]))
+        database.replace(domain.AUDIT_VIEW, audit.asset_audit(*inputs[:2], policy=policy))
     with _stage("report"):
         sections = {
             "staged": row_counts({file.table: database.read(file.table) for file in MASTER_FILES}),
             "audit": database.read(domain.AUDIT_VIEW).groupBy("audit_status").count(),
-            "quality": QualityAnalysis(*inputs).summary().select("metric", "row_count"),
+            "quality": QualityAnalysis(*inputs, policy).summary().select("metric", "row_count"),
         }
         items = {name: rows.toDF("item", "row_count") for name, rows in sections.items()}
         return materialize(stack(items, "section"))
@@ -220,7 +222,11 @@ def load_download(download_folder: str, warehouse: Warehouse) -> DataFrame:
 
 
 def publish_views(
-    warehouse: Warehouse, *, strict: bool = False, date_formats: Sequence[str] = ()
+    warehouse: Warehouse,
+    *,
+    strict: bool = False,
+    date_formats: Sequence[str] = (),
+    policy: domain.AuditPolicy = domain.DEFAULT_POLICY,
 ) -> None:
     """Publish the cleaned views and the audit, each if the tables beneath it are staged."""
     if warehouse.exists(domain.STAGED_EMPLOYEES):
@@ -232,7 +238,7 @@ def publish_views(
     sides = (domain.CLEAN_ASSETS, domain.STAGED_ENROLLMENT)
     if all(map(warehouse.exists, sides)):
         heavy = find_heavy_keys(*(warehouse.read(side).select("serial_number") for side in sides))
-        query = audit.audit_view_sql(*map(warehouse.name, sides), heavy)
+        query = audit.audit_view_sql(*map(warehouse.name, sides), heavy, policy)
         warehouse.publish(domain.AUDIT_VIEW, query)
 
 

@@ -50,11 +50,11 @@ def fleet(spark):
     )
 
 
-def publish(spark, folder, assets, enrollment):
+def publish(spark, folder, assets, enrollment, policy=domain.DEFAULT_POLICY):
     warehouse = Warehouse(spark, str(folder))
     warehouse.replace(domain.STAGED_ASSETS, assets)
     warehouse.replace(domain.STAGED_ENROLLMENT, enrollment)
-    refresh.publish_views(warehouse)
+    refresh.publish_views(warehouse, policy=policy)
     return warehouse.read(domain.AUDIT_VIEW)
 
 
@@ -147,3 +147,29 @@ def test_reading_the_view_shuffles_each_side_once(spark, tmp_path):
     plan = executed_plan(publish(spark, tmp_path, *sides))
     assert plan.count("Exchange") == 2
     assert "Aggregate" not in plan
+
+
+def test_a_register_with_its_own_vocabulary_gets_the_same_findings(spark, tmp_path, fleet):
+    assets, enrollment, employees = fleet
+    own = assets.withColumns(
+        {name: F.concat(F.lit("it's "), name) for name in ("asset_status", "device_category")}
+    )
+    lists = vars(domain.DEFAULT_POLICY).values()
+    policy = domain.AuditPolicy(*(tuple(f"it's {word}" for word in words) for words in lists))
+
+    view = publish(spark, tmp_path, own, enrollment, policy)
+    for rows in (view, audit.asset_audit(own, enrollment, policy=policy)):
+        assert bag(rows.select("serial_number", "audit_status")) == LABELS
+    counted = audit.audit_summary(own, enrollment, policy=policy)
+    assert dict(counted.collect()) == Counter(case[5] for case in CASES)
+    analysis, usual = QualityAnalysis(own, enrollment, employees, policy), QualityAnalysis(*fleet)
+    assert bag(analysis.summary()) == bag(usual.summary())
+    assert (analysis.missing_enrollment().count(), analysis.ghost_devices().count()) == (4, 2)
+
+
+@pytest.mark.parametrize(
+    "lists", [{"active": ()}, {"active": "In_Use"}, {"active": ("Lost",)}, {"retired": ("Sold",)}]
+)
+def test_a_policy_that_contradicts_itself_is_refused(lists):
+    with pytest.raises(ValueError):
+        domain.AuditPolicy(**lists)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger import domain, schemas
+from fleetledger.functions.text import sql_list
 from fleetledger.plans import audit, depreciation, enrichment, faults
 from fleetledger.plans.profiles import default_profiles
 from fleetledger.queries import sampling, storage
@@ -130,7 +131,9 @@ def test_a_broken_scope_rule_raises_false_alarms(spark, monkeypatch):
     servers = laptops(spark, 10, "In_Use").withColumn("device_category", F.lit("Server"))
     roster = roster_of(spark, "NV-1", "NV-2")
     assert ("missing", 0, 0, 0) in bag(faults.fault_recall(servers, roster, 1))
-    monkeypatch.setattr(audit, "_LABEL", audit._LABEL.replace(audit._UNMANAGED, "FALSE"))
+    unmanaged = f"device_category NOT IN {sql_list(domain.MANAGED_CATEGORIES)}"
+    broken = audit._label_sql(domain.DEFAULT_POLICY).replace(unmanaged, "FALSE")
+    monkeypatch.setattr(audit, "_label_sql", lambda policy: broken)
     assert ("missing", 0, 0, 10) in bag(faults.fault_recall(servers, roster, 1))
 
 

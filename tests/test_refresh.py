@@ -174,6 +174,14 @@ def test_a_refresh_takes_date_formats_and_rate_bands(masters, warehouse):
     assert 0.5 <= asset.depreciation_rate < 0.6
 
 
+def test_a_refresh_publishes_and_reports_by_its_policy(masters, warehouse):
+    policy = domain.AuditPolicy(managed_categories=("Server",))
+    report = refresh.full_refresh(str(masters), warehouse, policy=policy)
+    published = warehouse.read(domain.AUDIT_VIEW).groupBy("audit_status").count()
+    for counts in (report.audit_summary, published):
+        assert dict(counts.collect()) == {audit.OUT_OF_SCOPE: 2, audit.UNKNOWN: 1}
+
+
 def test_the_command_line_refreshes_and_analyses_a_sql_database(spark, masters, capsys):
     url = "jdbc:derby:memory:refreshed;create=true"
     with settings(spark, {f"{SETTINGS_PREFIX}url": url}):
