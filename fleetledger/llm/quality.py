@@ -69,10 +69,7 @@ class QualityClassifier:
         )
         counts = dict(labelled.groupBy("label").count().collect())
         totals = np.array([counts.get(label, 0) for label in _LABELS])
-        # The ids are drawn first, at most ``sample.rows`` per label, so the corpus stays in place.
-        chosen = F.broadcast(draw_examples(labelled, "doc_id", sample.rows, len(_LABELS)))
-        texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
-        examples = within_bytes(texts.select("label", "text").distinct(), "text", sample.text_bytes)
+        examples = training_examples(docs, labelled, sample)
 
         def fit(rows: pa.Table) -> pa.Table:
             fitted = _fit(rows.sort_by("label").sort_by("text"), totals, training)
@@ -108,6 +105,20 @@ class QualityClassifier:
         return cls(embeddings, weights.astype(np.float32), np.zeros(len(_LABELS), np.float32))
 
 
+def training_examples(docs: DataFrame, labelled: DataFrame, sample: SampleSize) -> DataFrame:
+    """At most ``sample`` distinct texts for each ``label`` that ``labelled`` gives to an id."""
+    # The ids are drawn first, at most ``sample.rows`` per label, so the corpus stays in place.
+    chosen = F.broadcast(draw_examples(labelled, "doc_id", sample.rows, len(_LABELS)))
+    joined = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
+    texts = joined.select("label", "text")
+    # One id may stand for any number of texts. Counting them reads only the ids.
+    if texts.groupBy("label").count().where(F.col("count") > sample.rows).isEmpty():
+        bounded = texts.distinct()
+    else:
+        bounded = draw_examples(texts, "text", sample.rows, len(_LABELS))
+    return within_bytes(bounded, "text", sample.text_bytes)
+
+
 class _Features(NamedTuple):
     """The buckets of some texts: of each distinct word, of its n-grams, and of each word pair."""
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from fleetledger.llm.examples import SampleSize
-from fleetledger.llm.quality import QualityClassifier, _Features
+from fleetledger.llm.quality import QualityClassifier, _Features, training_examples
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import bag, records, table
 
@@ -57,3 +57,12 @@ def test_without_labels_every_text_is_a_tie(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     scored = QualityClassifier.train(docs, table(spark, LABELS, [])).score(docs)
     assert bag(scored.select("score", "predicted")) == {(0.5, 1): 2}
+
+
+def test_an_id_that_many_texts_share_does_not_break_the_bound_of_the_sample(spark):
+    crowd = [(1, f"text number {number}") for number in range(3_000)]
+    docs = documents(spark, [*crowd, (2, "junk"), (2, "junk"), (3, "more junk")])
+    labelled = table(spark, "doc_id long, label int", [(1, 1), (2, 0), (3, 0)])
+    examples = training_examples(docs, labelled, SampleSize(rows=50, text_bytes=1 << 20))
+    sizes = dict(examples.groupBy("label").count().collect())
+    assert sizes[0] == 2 and 40 <= sizes[1] <= 50
