@@ -31,7 +31,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, weighted by the roots of their sizes, until one runs out."""
+    """Interleave the sources, weighted by the roots of their sizes, until all have run out."""
     return mix_sources(docs, Mixture.tempered(docs))
 
 

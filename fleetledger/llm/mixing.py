@@ -1,32 +1,53 @@
 """Interleaving sources at target weights by Pfair scheduling, in DataFrame operations alone.
 
-Each source is shuffled and cut into blocks of documents. At weight ``w``, its block ``j`` (from
-0) is released at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``, and every slot
-goes to the released block with the earliest deadline. After any number ``t`` of slots, a source
-has then had less than one block more or fewer than ``w * t`` (Baruah, Cohen, Plaxton and Varvel,
-1996).
-
-With weights in whole shares the order repeats after as many slots as there are shares. Only that
-one cycle is worked out step by step, and every block finds its own slot from it by arithmetic.
+Each source is shuffled and cut into blocks of documents, and :mod:`fleetledger.llm.pfair` gives
+every block a slot. After ``t`` slots, a source of weight ``w`` has had less than one block more or
+fewer than ``w * t``. When a source runs out, the others divide its weight in proportion to their
+own and keep that bound against the raised weights, so the stream goes on to the last document.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.functions.text import column
 from fleetledger.llm.documents import spare_name
+from fleetledger.llm.pfair import assign_slots
+from fleetledger.llm.workspace import store_result
 from fleetledger.operators.copies import repeat_rows
+from fleetledger.operators.ranking import number_rows
 from fleetledger.operators.skew import heavy_keys
 from fleetledger.session import shuffle_partitions
 
-MAX_CYCLE_SLOTS = 20_000
+MAX_LISTED_SHARES = 20_000
 ADDED = ("target_weight", "block_no", "release", "deadline", "slot", "position", "selected")
 
 _RANGES_PER_PARTITION = 4
+_SHARE_BITS = 56
+
+
+@dataclass(frozen=True)
+class ShareTable:
+    """Target weights as a table with one whole ``share`` for each ``source``, however many.
+
+    The sources that are not ``named`` are mixed as one, under null.
+    """
+
+    shares: DataFrame
+    named: list[str]
+
+    def lane_name(self) -> Column:
+        """The name under which a document is mixed."""
+        source = F.col("source").cast("string")
+        return F.when(source.isin(self.named), source)
+
+    def with_shares(self, lanes: DataFrame) -> DataFrame:
+        """Add the ``share`` that goes with each ``name``."""
+        shares = self.shares.select(self.lane_name().alias("source"), "share")
+        return lanes.join(shares, F.col("name").eqNullSafe(F.col("source"))).drop("source")
 
 
 @dataclass(frozen=True)
@@ -43,111 +64,87 @@ class Mixture:
         shares = [*self.shares.values(), self.rest]
         if not all(isinstance(share, int) and share >= 0 for share in shares):
             raise ValueError("Shares must be whole numbers and not negative")
-        if sum(shares) > MAX_CYCLE_SLOTS * max(math.gcd(*shares), 1):
-            raise ValueError(f"Round the shares so that they add up to {MAX_CYCLE_SLOTS} or less")
+        if sum(shares) > MAX_LISTED_SHARES * max(math.gcd(*shares), 1):
+            raise ValueError(f"Give shares that add up to over {MAX_LISTED_SHARES} as a ShareTable")
 
-    @classmethod
-    def tempered(
-        cls, docs: DataFrame, temperature: float = 2.0, total: int = 1_000, max_named: int = 250
-    ) -> "Mixture":
-        """About ``total`` shares, in proportion to ``documents ** (1 / temperature)``.
+    @staticmethod
+    def tempered(docs: DataFrame, temperature: float = 2.0, max_named: int = 250) -> ShareTable:
+        """Shares in proportion to ``documents ** (1 / temperature)``.
 
         This damps large sources. Those beyond the ``max_named`` largest are mixed as one.
         """
         sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-        named = dict(sizes.dropna().orderBy(F.desc("count"), "source").take(max_named))
-        counts = [*named.values(), docs.count() - sum(named.values())]
-        damped = [count ** (1 / temperature) for count in counts]
-        *shares, rest = (part and max(round(total * part / sum(damped)), 1) for part in damped)
-        return cls(dict(zip(named, shares)), int(rest))
+        named = list(dict(sizes.dropna().orderBy(F.desc("count"), "source").take(max_named)))
+        pooled = F.when(F.col("source").isin(named), F.col("source")).alias("source")
+        sizes = sizes.groupBy(pooled).agg(F.sum("count").alias("count"))
+        damped = F.pow("count", 1 / temperature)
+        (largest,) = sizes.agg(F.max(damped)).first()
+        # Scaling by a power of two makes whole numbers that are as fine as the largest double.
+        scale = 2.0 ** (_SHARE_BITS - math.frexp(largest or 1)[1])
+        return ShareTable(sizes.select("source", F.ceil(damped * scale).alias("share")), named)
+
+    def lane_name(self) -> Column:
+        """The name under which a document is mixed; null for the rest."""
+        source = F.col("source").cast("string")
+        return F.when(source.isin(list(self.shares)), source)
+
+    def with_shares(self, lanes: DataFrame) -> DataFrame:
+        """Add the ``share`` that goes with each ``name``."""
+        names = F.lit(list(self.shares)).cast("array<string>")
+        shares = F.map_from_arrays(names, F.lit(list(self.shares.values())).cast("array<long>"))
+        return lanes.withColumn("share", F.coalesce(shares[F.col("name")], F.lit(self.rest)))
 
 
 def schedule_sources(
-    docs: DataFrame, mixture: Mixture, block_rows: int = 8, seed: int = 0
+    docs: DataFrame, mixture: Mixture | ShareTable, block_rows: int = 8, seed: int = 0
 ) -> DataFrame:
     """Add to every document its place in the mixed stream, going by its ``source``.
 
-    The columns are ``target_weight``, the ``block_no`` within the source, that block's
-    ``release``, ``deadline`` and ``slot``, the document's ``position`` in the stream, and whether
-    it is ``selected``. The selection ends at the first slot for which a source has no block left,
-    because the weights cannot hold beyond it. A source's last block may be short.
+    The columns are the ``target_weight`` while all sources last, the ``block_no`` within the
+    source, that block's ``release``, ``deadline`` and ``slot``, the document's ``position`` in the
+    stream, and whether it is ``selected``, as every document with a share is. A source's last
+    block may be short.
 
     Sources without documents are left out of the weights. Documents without a share have nulls
-    and are not selected. Equal deadlines go to the source whose name sorts first, and repeated
-    rows get a position each.
+    and are not selected. Equal deadlines go to the source whose name sorts first, along with all
+    that have its share and number of blocks. Repeated rows get a position each.
     """
     if block_rows < 1:
         raise ValueError("A block must have at least one row")
-    names = sorted(mixture.shares)
-    shares = [*(mixture.shares[name] for name in names), mixture.rest]
-    place = F.array_position(F.lit(names).cast("array<string>"), F.col("source").cast("string"))
-    lane_of = F.when(place > 0, place - 1).otherwise(len(names)).cast("int")
-    sizes = dict(docs.groupBy(lane_of).count().collect())
-    lanes = [lane for lane, share in enumerate(shares) if share and lane in sizes]
-    divisor = math.gcd(*(shares[lane] for lane in lanes))
-    turns = [shares[lane] // divisor for lane in lanes]
-    cycle = _one_cycle(docs.sparkSession, lanes, turns)
-
-    def slot_of(block: Column, turn: Column) -> Column:
-        slots = turn["slots"]
-        return _floor_div(block, F.size(slots)) * sum(turns) + F.get(slots, block % F.size(slots))
-
-    blocks = F.lit([math.ceil(sizes.get(lane, 0) / block_rows) for lane in range(len(shares))])
-    (end,) = cycle.agg(F.min(slot_of(blocks[F.col("lane")], F.col("turn")))).first()
-
-    lane, number, turn = (spare_name(docs, name) for name in ("lane", "number", "turn"))
-    numbered = _number_in_lanes(docs.drop(*ADDED).withColumn(lane, lane_of), lane, number, seed)
-    block = F.when(F.col(turn).isNotNull(), _floor_div(F.col(number), F.lit(block_rows)))
-    share, slot = F.array_size(F.col(turn)["slots"]), slot_of(block, F.col(turn))
+    blocks = F.expr(f"(count(*) + {block_rows - 1}) div {block_rows} AS blocks")
+    sizes = docs.groupBy(mixture.lane_name().alias("name")).agg(blocks)
+    weighted = mixture.with_shares(sizes).where("share > 0")
+    lanes = store_result(number_rows(weighted, ["share", "blocks", "name"], "lane").rows, "lanes")
+    slots = store_result(assign_slots(lanes), "slots")
+
+    working = [spare_name(docs, name) for name in ("name", "lane", "number", "block", "turn")]
+    name, lane, number, block, turn = working
+    names = lanes.select("name", "lane").toDF(name, lane)
+    laned = docs.join(names, mixture.lane_name().eqNullSafe(F.col(name)), "left")
+    # Lanes count from 1, which leaves 0 for the documents without a share.
+    laned = laned.drop(name, *ADDED).withColumn(lane, F.zeroifnull(lane))
+    numbered = _number_in_lanes(laned, lane, number, seed)
+    in_blocks = numbered.withColumn(block, F.expr(f"{number} div {block_rows}"))
+    turns = slots.select("lane", "block_no", F.struct("*")).toDF(lane, block, turn)
+    slot = F.col(turn)["slot"]
     values = (
-        share / sum(turns or [1]),
-        block,
-        _release(block, share, sum(turns)),
-        _deadline(block, share, sum(turns)),
-        slot,
+        *(F.col(turn)[field] for field in ADDED[:-2]),
         slot * block_rows + F.col(number) % block_rows,
-        (slot < (end or 0)).eqNullSafe(True),
+        slot.isNotNull(),
     )
-    # The cycle has a row for each source and at most MAX_CYCLE_SLOTS numbers in all.
-    scheduled = numbered.join(F.broadcast(cycle.toDF(lane, turn)), lane, "left")
-    return scheduled.withColumns(dict(zip(ADDED, values))).drop(lane, number, turn)
+    scheduled = in_blocks.join(turns, [lane, block], "left")
+    return scheduled.withColumns(dict(zip(ADDED, values))).drop(*working)
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture, block_rows: int = 8, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, mixture: Mixture | ShareTable, block_rows: int = 8, seed: int = 0
+) -> DataFrame:
     """The documents that :func:`schedule_sources` selects, unchanged and in stream order."""
     wrapped = docs.select("source", F.struct(*map(column, docs.columns)).alias("document"))
     scheduled = schedule_sources(wrapped, mixture, block_rows, seed)
     return scheduled.where("selected").orderBy("position").select("document.*")
 
 
-def _one_cycle(spark: SparkSession, lanes: Sequence[int], turns: Sequence[int]) -> DataFrame:
-    """For each ``lane``, the slots that earliest-deadline-first gives it in one cycle."""
-    length, shares = sum(turns), F.lit(list(turns)).cast("array<long>")
-
-    def state(served: Column, order: Column) -> Column:
-        return F.struct(served.alias("served"), order.alias("order"))
-
-    def fill_slot(so_far: Column, slot: Column) -> Column:
-        def bid(block: Column, index: Column) -> Column:
-            due = F.struct(_deadline(block, shares[index], length), index.alias("index"))
-            return F.when(_release(block, shares[index], length) <= slot, due)
-
-        def serve(winner: Column) -> Column:
-            served = F.transform(so_far["served"], lambda n, i: n + (i == winner).cast("long"))
-            return state(served, F.array_append(so_far["order"], winner))
-
-        # Passing the winner through an array of one computes it once, not once for each source.
-        earliest = F.array_min(F.transform(so_far["served"], bid))["index"]
-        return F.transform(F.array(earliest), serve)[0]
-
-    nothing_yet = state(F.lit([0] * len(turns)).cast("array<long>"), F.array().cast("array<int>"))
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(length - 1)), nothing_yet, fill_slot)["order"]
-    slots = spark.range(min(length, 1), numPartitions=1).select(F.posexplode(order))
-    lane = F.get(F.lit(list(lanes)).cast("array<int>"), F.col("col")).alias("lane")
-    turn = F.struct(F.sort_array(F.collect_list("pos")).alias("slots"))
-    return slots.groupBy(lane).agg(turn.alias("turn"))
-
-
 def _number_in_lanes(rows: DataFrame, lane: str, number: str, seed: int) -> DataFrame:
     """Number each lane's rows from 0 in the order of a hash of their content.
 
@@ -194,15 +191,3 @@ def _first_numbers(drawn: DataFrame) -> DataFrame:
     within = copies_before(Window.partitionBy("lane", "part").orderBy("draw"))
     shifted = parted.join(sizes.select("lane", "part", before), ["lane", "part"])
     return shifted.select("row", "copies", (F.col("before") + within).alias("first"))
-
-
-def _release(block: Column, share: Column, length: int) -> Column:
-    return _floor_div(block * length, share)
-
-
-def _deadline(block: Column, share: Column, length: int) -> Column:
-    return _floor_div((block + 1) * length + share - 1, share)
-
-
-def _floor_div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)

@@ -1,10 +1,13 @@
 import math
+import random
+from bisect import bisect_left
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetledger.llm import pfair
 from fleetledger.llm.mixing import Mixture, mix_sources, schedule_sources
 from fleetledger.operators import copies, skew
 from tests.llm.texts import documents, with_clashing_columns
@@ -16,16 +19,33 @@ def corpus(spark, sizes):
     return documents(spark, [(n, f"text {n}", None, source) for n, source in enumerate(sources)])
 
 
+def ideal_stream(weights, blocks):
+    """The blocks that each source has had after each slot, if slots could be divided."""
+    had = dict.fromkeys(weights, Fraction(0))
+    for _ in range(sum(blocks.values())):
+        left = Fraction(1)
+        while left:
+            active = {s: weight for s, weight in weights.items() if had[s] < blocks[s]}
+            total = sum(active.values())
+            step = min(left / total, *((blocks[s] - had[s]) / w for s, w in active.items()))
+            had = had | {s: had[s] + step * weight for s, weight in active.items()}
+            left -= step * total
+        yield had
+
+
 def earliest_deadline_first(weights, blocks):
-    """The source of each slot, worked out one slot at a time until a source runs dry."""
-    served, order = Counter(), []
-    while True:
-        released = [s for s, w in weights.items() if math.floor(served[s] / w) <= len(order)]
-        source = min(released, key=lambda s: (math.ceil((served[s] + 1) / weights[s]), s))
-        if served[source] == blocks[source]:
-            return order
+    """The source of each slot, worked out one slot at a time until all sources have run dry."""
+    ideal, served, order = list(ideal_stream(weights, blocks)), Counter(), []
+
+    def urgency(s):
+        alike = [o for o in weights if (weights[o], blocks[o]) == (weights[s], blocks[s])]
+        return bisect_left(ideal, served[s] + 1, key=lambda had: had[s]), min(alike), s
+
+    for had in ideal:
+        source = min((s for s in weights if served[s] < had[s]), key=urgency)
         served[source] += 1
         order.append(source)
+    return order
 
 
 @pytest.mark.parametrize(
@@ -44,9 +64,33 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark, shares, block_ro
     slots = sorted({(row["slot"], row["source"]) for row in rows if row["selected"]})
     assert slots == list(enumerate(earliest_deadline_first(weights, blocks)))
     served = Counter()
-    for slot, source in slots:
+    for (slot, source), had in zip(slots, ideal_stream(weights, blocks), strict=True):
         served[source] += 1
-        assert all(abs(served[s] - weight * (slot + 1)) < 1 for s, weight in weights.items())
+        assert all(abs(served[s] - had[s]) < 1 for s in weights)
+        if all(weight * (slot + 1) <= blocks[s] for s, weight in weights.items()):
+            assert all(abs(served[s] - weight * (slot + 1)) < 1 for s, weight in weights.items())
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_short_spans_are_filled_as_by_one_pass(spark, monkeypatch, seed):
+    monkeypatch.setattr(pfair, "MIN_SPAN_SLOTS", 1)
+    draw = random.Random(seed)
+    kinds = [(draw.choice([1, 2, 3, 7, 40]), draw.randint(1, 25)) for _ in range(7)]
+    lanes = {"large": (150, 300)} | {f"s{n}": draw.choice(kinds) for n in range(20)}
+    shares, sizes = ({s: lane[part] for s, lane in lanes.items()} for part in range(2))
+
+    rows = schedule_sources(corpus(spark, sizes), Mixture(shares), block_rows=1)
+
+    expected = enumerate(earliest_deadline_first(shares, sizes))
+    assert bag(rows.select("slot", "source")) == Counter(expected)
+
+
+def test_a_tiny_source_neither_ends_the_stream_nor_is_rounded_up(spark):
+    docs = spark.range(40_001).selectExpr("id AS doc_id", "if(id > 0, id % 100, NULL) AS source")
+    mixture = Mixture.tempered(docs)
+    assert bag(mix_sources(docs, mixture)) == bag(docs)
+    (tiny,) = records(schedule_sources(docs, Mixture.tempered(docs, 1.0)).where("source IS NULL"))
+    assert tiny["target_weight"] == pytest.approx(1 / 40_001)
 
 
 def test_the_order_does_not_depend_on_partitioning(spark):
@@ -73,14 +117,17 @@ def test_mixing_returns_whole_rows_in_stream_order(spark):
     mixed = mix_sources(docs, Mixture({"a": 2, "b": 1}), block_rows=1)
     assert mixed.dtypes == docs.dtypes
     assert [(row["source"], row["slot"]) for row in records(mixed)] == [
-        (source, "mine") for source in "aabaabaa"
+        (source, "mine") for source in "aabaabaaaaa"
     ]
     assert len(records(schedule_sources(docs, Mixture({"a": 1})).select("lane", "tags"))) == 11
 
 
 def test_tempered_weights_follow_the_root_of_the_size(spark):
     docs = corpus(spark, {"a": 100, "b": 49, "c": 5, None: 4})
-    assert Mixture.tempered(docs, total=20, max_named=2) == Mixture({"a": 10, "b": 7}, rest=3)
+    roots = {"a": 10, "b": 7, "c": math.sqrt(5), None: 2}
+    rows = schedule_sources(docs, Mixture.tempered(docs)).select("source", "target_weight")
+    weights = {source: root / sum(roots.values()) for source, root in roots.items()}
+    assert dict(rows.collect()) == pytest.approx(weights, rel=1e-12)
 
 
 def test_one_large_source_is_spread_over_tasks(spark):

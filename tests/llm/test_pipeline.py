@@ -30,11 +30,19 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert kept["exact_dedup"] == Counter(row[0] for row in clean + near_copy)
     assert kept["near_dedup"] == Counter(row[0] for row in clean)
     sources = Counter(row["source"] for row in tokenized)
-    assert sources["books"] == 64 and 2 * 64 <= sources["web"] <= 2 * 64 + 3 * 8
+    assert sources == {"books": 64, "web": 257}
+    assert kept["mix_sources"] == kept["near_dedup"]
     assert Counter(row["doc_id"] for row in tokenized) == kept["mix_sources"]
     assert all(0 < 4 * row["n_tokens"] == len(row["packed_ids"]) for row in tokenized)
 
 
+def test_mixing_holds_the_weights_until_a_source_runs_out_and_keeps_the_rest(spark, tmp_path):
+    docs = spark.range(320).selectExpr("id AS doc_id", "if(id < 64, 'books', 'web') AS source")
+    mixed = records(corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path)))
+    blocks = ["web", "books", "web"] * 8 + ["web"] * 16
+    assert [row["source"] for row in mixed] == [source for source in blocks for _ in range(8)]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
