@@ -33,16 +33,14 @@ _SHARE_BITS = 56
 class ShareTable:
     """Target weights as a table with one whole ``share`` for each ``source``, however many.
 
-    The sources that are not ``named`` are mixed as one, under null.
+    Null is a source like any other.
     """
 
     shares: DataFrame
-    named: list[str]
 
     def lane_name(self) -> Column:
         """The name under which a document is mixed."""
-        source = F.col("source").cast("string")
-        return F.when(source.isin(self.named), source)
+        return F.col("source").cast("string")
 
     def with_shares(self, lanes: DataFrame) -> DataFrame:
         """Add the ``share`` that goes with each ``name``."""
@@ -68,20 +66,17 @@ class Mixture:
             raise ValueError(f"Give shares that add up to over {MAX_LISTED_SHARES} as a ShareTable")
 
     @staticmethod
-    def tempered(docs: DataFrame, temperature: float = 2.0, max_named: int = 250) -> ShareTable:
-        """Shares in proportion to ``documents ** (1 / temperature)``.
+    def tempered(docs: DataFrame, temperature: float = 2.0) -> ShareTable:
+        """A share for every source, in proportion to ``documents ** (1 / temperature)``.
 
-        This damps large sources. Those beyond the ``max_named`` largest are mixed as one.
+        This damps large sources. The documents without a source count as one more source.
         """
         sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-        named = list(dict(sizes.dropna().orderBy(F.desc("count"), "source").take(max_named)))
-        pooled = F.when(F.col("source").isin(named), F.col("source")).alias("source")
-        sizes = sizes.groupBy(pooled).agg(F.sum("count").alias("count"))
         damped = F.pow("count", 1 / temperature)
         (largest,) = sizes.agg(F.max(damped)).first()
         # Scaling by a power of two makes whole numbers that are as fine as the largest double.
         scale = 2.0 ** (_SHARE_BITS - math.frexp(largest or 1)[1])
-        return ShareTable(sizes.select("source", F.ceil(damped * scale).alias("share")), named)
+        return ShareTable(sizes.select("source", F.ceil(damped * scale).alias("share")))
 
     def lane_name(self) -> Column:
         """The name under which a document is mixed; null for the rest."""

@@ -130,6 +130,16 @@ def test_tempered_weights_follow_the_root_of_the_size(spark):
     assert dict(rows.collect()) == pytest.approx(weights, rel=1e-12)
 
 
+def test_each_of_very_many_sources_has_its_own_weight_and_turns(spark):
+    docs = spark.range(16_000).selectExpr("id AS doc_id", "id % 1000 AS source")
+    rows = records(schedule_sources(docs, Mixture.tempered(docs)))
+    assert sorted(row["position"] for row in rows if row["selected"]) == list(range(16_000))
+    assert all(math.isclose(row["target_weight"], 1 / 1_000) for row in rows)
+    windows = Counter((row["source"], row["release"], row["deadline"]) for row in rows)
+    assert windows == {(s, start, start + 1_000): 8 for s in range(1_000) for start in (0, 1_000)}
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+
+
 def test_one_large_source_is_spread_over_tasks(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 10 > 0, 'a', 'b') AS source")
     assert largest_task_share(spark, lambda: schedule_sources(docs, Mixture({"a": 1}))) < 0.2
