@@ -9,13 +9,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fleetledger import schemas
 from fleetledger.domain import is_usable_event
 from fleetledger.operators.copies import repeat_rows
-from fleetledger.operators.joins import lookup
-from fleetledger.operators.skew import HeavyKeys, heavy_keys
 from fleetledger.plans import audit
 from fleetledger.session import run_together
-from fleetledger.sources.batch_tables import OPENING_BATCH, CountedTable, Filter
-from fleetledger.sources.clustering import Near
-from fleetledger.sources.scratch import materialize, scratch_folder, write_through
+from fleetledger.sources.batch_tables import OPENING_BATCH, CountedTable
+from fleetledger.sources.scratch import materialize
+from fleetledger.sources.sieve import Sieve
 from fleetledger.sources.upsert_table import UpsertTable
 
 _SERIAL = "serial_number"
@@ -44,10 +42,9 @@ class Register(UpsertTable):
         )
 
     def serials_touched(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """The serials that the changed assets had before the batch or are given by it."""
-        tags = changes.select("asset_id").distinct()
-        versions = self.versions(Near.values_of(changes, "asset_id"), before=batch_id)
-        earlier = lookup(versions.select("asset_id", _SERIAL), tags, "asset_id", "semi")
+        """All serials that the changed assets had or are given by the batch, and a few others."""
+        tags = Sieve.values_of(changes, "asset_id")
+        earlier = tags(self.versions(tags.near, before=batch_id))
         return earlier.select(_SERIAL).union(changes.select(_SERIAL))
 
 
@@ -71,7 +68,10 @@ class Enrollment(UpsertTable):
 
 
 class IncrementalAudit:
-    """A stored audit in which a batch re-audits only the serials that it touches.
+    """A stored audit in which a batch re-audits the serials that it touches, and few others.
+
+    One sieve picks those serials from the register, the enrollment and the stored audit. A
+    further serial that it lets through gets the rows that it had, which cancel out.
 
     Each table that a batch writes skips a batch it already has, and the audit is written
     last. So after a stop, feeding the same batches again resumes at the first unfinished one.
@@ -111,23 +111,13 @@ class IncrementalAudit:
         if events is not None:
             serials = serials.union(events.select(_SERIAL))
             merges.append(lambda: self.enrollment.merge(events, batch_id))
-        folder = scratch_folder(self.spark, "touched")
-        touched, *_ = run_together(
-            self.spark, lambda: write_through(serials.distinct(), folder), *merges
-        )
-
-        def narrowed(heavy: HeavyKeys) -> Filter:
-            return lambda rows: lookup(rows, touched, _SERIAL, "semi", null_safe=True, heavy=heavy)
-
-        near = Near.values_of(touched, _SERIAL)
-        heavy_assets = heavy_keys(self.register.versions(near), _SERIAL)
-        heavy_enrolled = heavy_keys(self.enrollment.versions(near), _SERIAL)
+        touched, *_ = run_together(self.spark, lambda: Sieve.values_of(serials, _SERIAL), *merges)
         assets, enrollment = run_together(
             self.spark,
-            lambda: materialize(self.register.read_narrowed(narrowed(heavy_assets), near)),
-            lambda: materialize(self.enrollment.read_narrowed(narrowed(heavy_enrolled), near)),
+            lambda: materialize(self.register.read_narrowed(touched, touched.near)),
+            lambda: materialize(self.enrollment.read_narrowed(touched, touched.near)),
         )
-        outdated = narrowed(heavy_assets | heavy_enrolled)(self._stored.unfolded(near=near))
+        outdated = touched(self._stored.unfolded(near=touched.near))
         current = self.audit_rows(assets, enrollment)
         self._store(self._stored.difference(outdated, current), batch_id)
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType, Ti
 from fleetledger.operators.joins import lookup
 from fleetledger.sources.batch_tables import OPENING_BATCH, Filter, FoldedTable
 from fleetledger.sources.clustering import Near
-from fleetledger.sources.scratch import scratch_folder, write_through
+from fleetledger.sources.sieve import Sieve
 
 _VERSION = (
     StructField("changed_at", TimestampType()),
@@ -67,19 +67,16 @@ class UpsertTable:
     def read_narrowed(self, narrow: Filter, near: Near) -> DataFrame:
         """The current rows that pass a selective filter, without shuffling the others.
 
-        Only the keys of which some version passes are brought up to date. The filter must not
-        pass any row outside ``near``.
+        The changes are sieved for the keys of which some version passes, and only those are
+        brought up to date. The filter must not pass any row outside ``near``.
         """
-        opening, changes = self._opening.read(near=near), self._changes.unfolded(near=near)
-        stored = opening.unionByName(changes, allowMissingColumns=True)
-        passing = write_through(narrow(stored), scratch_folder(stored.sparkSession, "narrowed"))
-        keys = passing.select(self._key).distinct()
-        newest = self._changes.read(
-            narrow=lambda rows: lookup(rows, keys, self._key, "semi", null_safe=True),
-            near=near if near.key == self._key else Near.values_of(passing, self._key),
-        )
-        current = self._overlay(passing.where("is_delete IS NULL").select(self._names), newest)
-        return narrow(current.drop("changed_at"))
+        opening = narrow(self._opening.read(near=near))
+        if isinstance(narrow, Sieve) and narrow.near.key == self._key:
+            keys = narrow
+        else:
+            keys = Sieve.values_of(narrow(self.versions(near)), self._key)
+        newest = self._changes.read(narrow=keys, near=keys.near)
+        return narrow(self._overlay(opening, newest).drop("changed_at"))
 
     def versions(self, near: Near, before: int | None = None) -> DataFrame:
         """The rows, now or just before a batch, among superseded ones; this needs no shuffle."""

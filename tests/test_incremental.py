@@ -1,14 +1,17 @@
 from collections import Counter
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetledger.plans import audit
 from fleetledger.plans.incremental import IncrementalAudit, Register
 from fleetledger.queries.audit import audit_sql
 from fleetledger.queries.changes import ASSET_UPSERT_SQL
-from fleetledger.sources import batch_tables, clustering
+from fleetledger.sources import batch_tables, clustering, sieve
 from fleetledger.sources.batch_tables import AppendLog, CountedTable, EventLog
 from fleetledger.sources.clustering import Near
 from fleetledger.sources.tables import read_tables
@@ -118,3 +121,66 @@ def test_the_stored_audit_resumes_in_the_middle_of_a_batch(
     for batch_id, batch in enumerate(batches):
         resumed.apply(batch_id, batch)
     assert_matches_sql(resumed.read(), awkward_dir, AUDIT_AFTER_CHANGES)
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_no_stored_table(spark, tmp_path, monkeypatch):
+    def devices(count, user):
+        return spark.range(0, count, numPartitions=2).selectExpr(
+            "string(id) AS asset_id",
+            "md5(string(id)) AS serial_number",
+            "'In_Use' AS asset_status",
+            "'Laptop' AS device_category",
+            f"'{user}' AS assigned_to_id",
+            f"'{user}' AS primary_user",
+        )
+
+    def shuffle_files():
+        disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        return {file for root in disk.localDirsString() for file in Path(root).glob("*/*.data")}
+
+    at, number = F.timestamp_seconds(F.lit(1)), F.col("asset_id").cast("bigint")
+    changes = devices(50, "NV-2").withColumns(
+        {"changed_at": at, "change_id": number, "change_type": F.lit("update")}
+    )
+    events = devices(20, "NV-2").withColumns(
+        {"event_time": at, "event_id": number, "event_type": F.lit("checkin")}
+    )
+    stored = IncrementalAudit(spark, str(tmp_path))
+    stored.create(devices(20_000, "NV-1"), devices(20_000, "NV-1"))
+    monkeypatch.setattr(clustering, "MOST_BUCKETS_LISTED", 3)
+    earlier, shuffled = shuffle_files(), 0
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stored.apply(0, changes, events)
+    for file in shuffle_files() - earlier:
+        with suppress(FileNotFoundError):
+            shuffled += file.stat().st_size
+    # The serials of one stored table alone take 640,000 bytes.
+    assert shuffled < 200_000
+    labels = stored.read().groupBy("audit_status").count()
+    assert dict(labels.collect()) == {audit.HEALTHY: 19_970, audit.MISMATCH: 30}
+
+
+def test_a_sieve_keeps_its_size_and_loses_no_key(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", clustering.BUCKETS)
+    rows = spark.range(400_000).selectExpr("id", "string(nullif(id, 0)) AS k")
+    held = sieve.Sieve.values_of(rows.where("id < 200000"), "k")
+    assert held.words.count() <= sieve.WORDS
+    passed = dict(held(rows).groupBy(F.col("id") < 200_000).count().collect())
+    assert passed[True] == 200_000
+    assert passed[False] < 2_000
+
+
+def test_serials_that_slip_through_the_sieve_keep_their_audit(
+    spark, tmp_path, awkward_dir, monkeypatch
+):
+    for module, name in ((clustering, "BUCKETS"), (sieve, "BUCKETS"), (sieve, "WORDS")):
+        monkeypatch.setattr(module, name, 1)
+    monkeypatch.setattr(sieve, "_BIT_FIELDS", (59,))
+    assets, enrollment, changes = read_tables(
+        spark, awkward_dir, "master_assets", "master_enrollment", "asset_changes"
+    )
+    stored, is_late = IncrementalAudit(spark, str(tmp_path)), F.col("change_id") % 16 == 0
+    stored.create(assets, enrollment)
+    for batch_id, batch in enumerate((changes.where(~is_late), changes.where(is_late))):
+        stored.apply(batch_id, batch)
+    assert_matches_sql(stored.read(), awkward_dir, AUDIT_AFTER_CHANGES)
