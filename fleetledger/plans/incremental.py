stream_audit_summary: read a batch only to merge it

Symptom: Every batch was read five times with all its columns, the stored register four times, and each key filter once more just to list its buckets.
Evidence: On the tenfold tables the query read 40,489,190 rows in 166 stages, 88 of which scanned files, and shuffled 262 MB; 13.7 million of those rows were passes over the batches.
Fix: Merge first, on the audited columns only, and take the touched keys from what the merges stored; narrow the register once per batch, size enrollment keys without the filter, and note a filter's buckets while writing it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2141 -> 2155 s, shuffle 2.59 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 5.04 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 8038 -> 7187 s, shuffle 16.38 -> 16.15 GB, spill 6.05 -> 6.05 GB, read 49.34 -> 27.97 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2376 -> 2225 s, shuffle 2.54 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 4.98 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,6 +1,7 @@
 """The register, the enrollment and the audit as stored tables that follow their changes."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ _AUDITED_ASSETS = schemas.pick(
 )
 _AUDITED_ENROLLMENT = schemas.pick(schemas.ENROLLMENT, _SERIAL, "primary_user")
 
+# All that an incremental audit needs of a register change and of a device event.
+CHANGE_COLUMNS = ("change_id", "changed_at", "change_type", *_AUDITED_ASSETS.names)
+EVENT_COLUMNS = ("event_id", "event_time", "event_type", *_AUDITED_ENROLLMENT.names)
+
 
 class Register(UpsertTable):
     """The asset register, merged with edits by asset tag."""
@@ -106,12 +111,19 @@ class IncrementalAudit:
         """Take in one batch of register changes and, optionally, of device events."""
         if self._stored.has(batch_id):
             return
-        serials = self.register.serials_touched(changes, batch_id)
-        merges = [lambda: self.register.merge(changes, batch_id)]
-        if events is not None:
-            serials = serials.union(events.select(_SERIAL))
-            merges.append(lambda: self.enrollment.merge(events, batch_id))
-        touched, *_ = run_together(self.spark, lambda: Sieve.values_of(serials, _SERIAL), *merges)
+
+        def merge_changes() -> DataFrame:
+            self.register.merge(changes, batch_id)
+            merged = self.register.as_merged(changes, batch_id)
+            return self.register.serials_touched(merged, batch_id)
+
+        def merge_events() -> DataFrame:
+            self.enrollment.merge(events, batch_id)
+            return self.enrollment.as_merged(events, batch_id).select(_SERIAL)
+
+        merges = [merge_changes] if events is None else [merge_changes, merge_events]
+        serials = reduce(DataFrame.union, run_together(self.spark, *merges))
+        touched = Sieve.values_of(serials, _SERIAL)
         assets, enrollment = run_together(
             self.spark,
             lambda: materialize(self.register.read_narrowed(touched, touched.near)),

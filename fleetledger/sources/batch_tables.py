@@ -99,6 +99,11 @@ class FoldedTable:
         """The stored rows that a read would fold, for callers that can do without the shuffle."""
         return self._scan(self._parts(before), near)
 
+    def added_by(self, batch_id: int) -> DataFrame | None:
+        """The folded rows of one batch; None unless it has a folder to itself."""
+        own = [part for part in self._parts() if part.first_batch == part.batch_id == batch_id]
+        return self._scan(own) if own else None
+
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The folders that between them hold every batch once, newest first."""
         parts = []

@@ -27,13 +27,13 @@ class Near(NamedTuple):
     @classmethod
     def values_of(cls, rows: DataFrame, key: str) -> "Near":
         """Where to look for the keys that occur in the rows."""
-        return cls.among(rows.select(_bucket(key)), key)
+        found = rows.select(_bucket(key)).distinct().take(MOST_BUCKETS_LISTED + 1)
+        return cls.among([row[0] for row in found], key)
 
     @classmethod
-    def among(cls, buckets: DataFrame, key: str) -> "Near":
-        """Where to look, given a table whose one column holds buckets of ``key``."""
-        found = buckets.distinct().take(MOST_BUCKETS_LISTED + 1)
-        return cls(key, [row[0] for row in found] if len(found) <= MOST_BUCKETS_LISTED else None)
+    def among(cls, buckets: list[int], key: str) -> "Near":
+        """Where to look, given distinct buckets of ``key``."""
+        return cls(key, buckets if len(buckets) <= MOST_BUCKETS_LISTED else None)
 
 
 def cluster(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ bits in one of ``WORDS`` words instead, as in a Bloom filter, so the broadcast h
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetledger.functions.text import quote_name
@@ -33,8 +33,11 @@ class Sieve(NamedTuple):
     def values_of(cls, rows: DataFrame, key: str) -> "Sieve":
         """A sieve for the keys that occur in the rows."""
         words = rows.groupBy(_word(key).alias("_word")).agg(F.bit_or(_bits(key)).alias("_bits"))
+        # The write itself notes the buckets: one number for each of at most WORDS rows.
+        written = Observation()
+        words = words.observe(written, F.collect_set(F.col("_word") % BUCKETS).alias("buckets"))
         words = write_through(words, scratch_folder(rows.sparkSession, "sieve"))
-        return cls(words, Near.among(words.select(F.col("_word") % BUCKETS), key))
+        return cls(words, Near.among(written.get["buckets"], key))
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         word, bits = _word(self.near.key), _bits(self.near.key)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
 from fleetledger.operators.joins import lookup
+from fleetledger.operators.skew import HeavyKeys, heavy_keys
 from fleetledger.sources.batch_tables import OPENING_BATCH, Filter, FoldedTable
 from fleetledger.sources.clustering import Near
+from fleetledger.sources.scratch import materialize
 from fleetledger.sources.sieve import Sieve
 
 _VERSION = (
@@ -56,6 +58,14 @@ class UpsertTable:
         version = {"changed_at": changed_at, "change_no": change_no, "is_delete": is_delete}
         self._changes.add(changes.withColumns(version), batch_id)
 
+    def as_merged(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """What a merge kept of its ``changes``: one row per key, which is less to read again.
+
+        The ``changes`` themselves stand in where the batch was folded together with others.
+        """
+        stored = self._changes.added_by(batch_id)
+        return (changes if stored is None else stored).select(self._names)
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self.read_dated().drop("changed_at")
@@ -70,21 +80,28 @@ class UpsertTable:
         The changes are sieved for the keys of which some version passes, and only those are
         brought up to date. The filter must not pass any row outside ``near``.
         """
-        opening = narrow(self._opening.read(near=near))
+        nearby = self._opening.read(near=near)
         if isinstance(narrow, Sieve) and narrow.near.key == self._key:
-            keys = narrow
+            # A key passes whole or not at all, so its size can be told without the sieve.
+            opening, keys, heavy = narrow(nearby), narrow, heavy_keys(nearby, self._key)
         else:
-            keys = Sieve.values_of(narrow(self.versions(near)), self._key)
+            # One scan serves the search for keys, the search for heavy ones and the overlay.
+            opening = materialize(narrow(nearby))
+            changed = narrow(self._changes.unfolded(near=near)).select(self._names)
+            keys = Sieve.values_of(opening.union(changed), self._key)
+            heavy = heavy_keys(opening, self._key)
         newest = self._changes.read(narrow=keys, near=keys.near)
-        return narrow(self._overlay(opening, newest).drop("changed_at"))
+        return narrow(self._overlay(opening, newest, heavy).drop("changed_at"))
 
     def versions(self, near: Near, before: int | None = None) -> DataFrame:
         """The rows, now or just before a batch, among superseded ones; this needs no shuffle."""
         changes = self._changes.unfolded(before, near).select(self._names)
         return self._opening.read(near=near).union(changes)
 
-    def _overlay(self, opening: DataFrame, newest: DataFrame) -> DataFrame:
-        unchanged = lookup(opening, newest.select(self._key), self._key, "anti")
+    def _overlay(
+        self, opening: DataFrame, newest: DataFrame, heavy: HeavyKeys | None = None
+    ) -> DataFrame:
+        unchanged = lookup(opening, newest.select(self._key), self._key, "anti", heavy=heavy)
         changed = newest.where("NOT is_delete").select(*self._names, "changed_at")
         return unchanged.unionByName(changed, allowMissingColumns=True)
 

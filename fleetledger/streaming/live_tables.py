@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetledger import schemas
 from fleetledger.plans import audit
-from fleetledger.plans.incremental import Enrollment, IncrementalAudit
+from fleetledger.plans.incremental import (
+    CHANGE_COLUMNS,
+    EVENT_COLUMNS,
+    Enrollment,
+    IncrementalAudit,
+)
 from fleetledger.sources.batch_tables import CountedTable
 from fleetledger.sources.scratch import materialize
 from fleetledger.streaming.job import StreamJob
@@ -45,13 +49,14 @@ class LiveAuditSummary(StreamJob):
         self._labels.create(assets, enrollment)
 
     def prepare(self, changes: DataFrame, feed: DataFrame) -> DataFrame:
-        return changes.select(schemas.CHANGES.names).unionByName(
-            feed.select(schemas.FEED.names), allowMissingColumns=True
+        # Spark cannot prune the columns of a batch once it has been handed to process().
+        return changes.select(*CHANGE_COLUMNS).unionByName(
+            feed.select(*EVENT_COLUMNS), allowMissingColumns=True
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changes = batch.dropna(subset="change_id").select(schemas.CHANGES.names)
-        events = batch.dropna(subset="event_id").select(schemas.FEED.names)
+        changes = batch.dropna(subset="change_id").select(*CHANGE_COLUMNS)
+        events = batch.dropna(subset="event_id").select(*EVENT_COLUMNS)
         self._labels.apply(batch_id, changes, events)
 
     def result(self) -> DataFrame:

@@ -184,3 +184,28 @@ def test_serials_that_slip_through_the_sieve_keep_their_audit(
     for batch_id, batch in enumerate((changes.where(~is_late), changes.where(is_late))):
         stored.apply(batch_id, batch)
     assert_matches_sql(stored.read(), awkward_dir, AUDIT_AFTER_CHANGES)
+
+
+@pytest.mark.parametrize("count", [0, 5, 5_000])
+def test_a_sieve_knows_the_buckets_of_its_keys(spark, count):
+    rows = spark.range(count).selectExpr("string(nullif(id, 0)) AS k")
+    found, expected = sieve.Sieve.values_of(rows, "k").near, Near.values_of(rows, "k")
+    if count > clustering.MOST_BUCKETS_LISTED:
+        assert found.buckets is expected.buckets is None
+    else:
+        assert sorted(found.buckets) == sorted(expected.buckets)
+
+
+def test_the_stored_audit_follows_compacted_empty_and_repeated_batches(
+    spark, tmp_path, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(batch_tables, "MERGE_WIDTH", 2)
+    assets, enrollment, changes = read_tables(
+        spark, awkward_dir, "master_assets", "master_enrollment", "asset_changes"
+    )
+    even, odd, none = (changes.where(F.col("change_id") % 2 == rest) for rest in range(3))
+    stored = IncrementalAudit(spark, str(tmp_path))
+    stored.create(assets, enrollment)
+    for batch_id, batch in enumerate((even, odd.union(even), none)):
+        stored.apply(batch_id, batch)
+    assert_matches_sql(stored.read(), awkward_dir, AUDIT_AFTER_CHANGES)

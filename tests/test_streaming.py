@@ -75,6 +75,17 @@ def run(spark, tmp_path):
     return run_job
 
 
+def passes_over_a_batch(spark, folder, job, streamed):
+    """How often the job reads its input; Spark's progress report counts every pass."""
+    for name in streamed:
+        land(folder, name, 0, TABLES[name])
+    streams = [parquet_stream(spark, str(folder / name), schemas.TABLES[name]) for name in streamed]
+    query = job.start(*streams)
+    query.awaitTermination()
+    rows_read = sum(progress.numInputRows for progress in query.recentProgress)
+    return rows_read / sum(len(TABLES[name]) for name in streamed)
+
+
 def upserted(opening, ordered_changes, key, is_delete):
     latest = {change[key]: change for change in ordered_changes}
     kept = [row for row in opening if row[key] not in latest]
@@ -166,6 +177,14 @@ def test_live_audit_summary(spark, run):
     assert found == bag(expected)
 
 
+def test_the_live_audit_reads_a_batch_only_to_merge_it(spark, tmp_path):
+    opening = static(spark, "master_assets"), static(spark, "master_enrollment")
+    job = live_tables.LiveAuditSummary(spark, str(tmp_path / "job"), *opening)
+    assert passes_over_a_batch(spark, tmp_path, job, [CHANGES, FEED]) == 2
+    prepared = job.prepare(static(spark, CHANGES), static(spark, FEED))
+    assert not {"model_name", "os", "received_at"} & set(prepared.columns)
+
+
 def test_landing_files_are_loaded_once_whatever_their_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 1_000)
     folder = tmp_path / "down load"
