stream_user_swaps: work out a batch's devices and their past once

Symptom: Each batch rebuilt its list of devices and their stored swaps for every use, and joined the new check-ins back to that list although all of them always count.
Evidence: On the tenfold tables the query read 33,127,752 rows for a feed of 2,436,000, in 98 stages, and shuffled 438 MB.
Fix: Store the devices and their past once per batch, take the batch's heavy devices from the counts in that list, send new check-ins straight to their timeline, and read only the heavy devices' pages when cutting their timelines into ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1843 -> 1654 s, shuffle 4.61 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 4.89 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6116 -> 5261 s, shuffle 28.89 -> 23.26 GB, spill 6.05 -> 6.05 GB, read 44.28 -> 28.94 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2221 -> 1846 s, shuffle 6.43 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 5.47 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -90,6 +90,17 @@ def heavy_keys(rows: DataFrame, *keys: str) -> HeavyKeys:
     return HeavyKeys(lambda: _measure([rows.select(*map(column, keys))])[0])
 
 
+def heavy_by_count(sizes: DataFrame, key: str, count: str) -> HeavyKeys:
+    """The heavy keys of a table whose rows have been counted per key already."""
+
+    def find() -> dict[int, int]:
+        slices = F.least(F.ceil(F.col(count) / MIN_SLICE_ROWS), F.lit(_most_slices(sizes)))
+        largest = sizes.where(F.col(count) >= HEAVY_KEY_ROWS).orderBy(F.desc(count))
+        return dict(largest.select(F.expr(_key_hash([key])), slices).take(MAX_HEAVY_KEYS))
+
+    return HeavyKeys(find)
+
+
 def row_salt() -> Column:
     """A number that scatters rows, and is the same when a lost task is run again.
 

@@ -208,6 +208,11 @@ class EventLog:
         rows = _read_folders(self.spark, self.schema, stored, self._clustered_by)
         return Admitted(rows, first_time)
 
+    def added_by(self, batch_id: int, near: Near | None = None) -> DataFrame:
+        """The events that one batch was the first to bring."""
+        stored = self._finished(lambda folder: folder.batch_id == batch_id)
+        return _read_folders(self.spark, self.schema, stored, self._clustered_by, near)
+
     def unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The events that no earlier batch brought, with all their columns; stores nothing."""
         (first_arrival,) = events.agg(F.min(F.unix_micros("received_at"))).first()

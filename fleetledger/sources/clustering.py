@@ -5,7 +5,7 @@ buckets of its keys lets Parquet skip all other pages. The filter only narrows a
 that it lets through still have to be matched by key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,11 @@ class Near(NamedTuple):
         found = rows.select(_bucket(key)).distinct().take(MOST_BUCKETS_LISTED + 1)
         return cls.among([row[0] for row in found], key)
 
+    @classmethod
+    def hashes_of(cls, hashes: Iterable[int], key: str) -> "Near":
+        """Where to look for the keys whose ``xxhash64`` is given."""
+        return cls.among(sorted({value % BUCKETS for value in hashes}), key)
+
     @classmethod
     def among(cls, buckets: list[int], key: str) -> "Near":
         """Where to look, given distinct buckets of ``key``."""

@@ -11,7 +11,7 @@ from fleetledger import schemas
 from fleetledger.domain import is_checkin, is_inactive
 from fleetledger.functions.dates import micros
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.skew import HeavyKeys, heavy_keys
+from fleetledger.operators.skew import HeavyKeys, heavy_by_count, heavy_keys
 from fleetledger.plans import activity
 from fleetledger.session import run_together
 from fleetledger.sources.batch_tables import (
@@ -22,7 +22,7 @@ from fleetledger.sources.batch_tables import (
     FoldedTable,
 )
 from fleetledger.sources.clustering import Near
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import materialize, scratch_folder, write_through
 from fleetledger.streaming.job import StreamJob
 
 _SERIAL = "serial_number"
@@ -33,10 +33,18 @@ def _checkin_log(spark: SparkSession, root: str, *details: str) -> EventLog:
     return EventLog(spark, f"{root}/checkins", schema, "event_id", "event_time", [_SERIAL])
 
 
-def _of_devices_in(fresh: Admitted, rows: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
-    """The rows of the devices with new check-ins, and ``since``: the time of the earliest one."""
-    earliest = fresh.rows.groupBy(_SERIAL).agg(F.min("event_time").alias("since"))
-    return lookup(rows, earliest, _SERIAL, "inner", heavy=heavy)
+def _devices(fresh: Admitted) -> DataFrame:
+    """Each device's number of new check-ins, and ``since``: the time of the earliest one."""
+    return fresh.rows.groupBy(_SERIAL).agg(
+        F.count("*").alias("checkin_count"), F.min("event_time").alias("since")
+    )
+
+
+def _of_devices_in(
+    devices: DataFrame, rows: DataFrame, heavy: HeavyKeys | None = None
+) -> DataFrame:
+    """The rows of the given :func:`_devices`, each with its device's ``since``."""
+    return lookup(rows, devices.select(_SERIAL, "since"), _SERIAL, "inner", heavy=heavy)
 
 
 class CheckinJob(StreamJob):
@@ -132,23 +140,45 @@ class UserSwaps(CheckinJob):
         return super().prepare(feed).where(F.col("primary_user").isNotNull())
 
     def update(self, fresh: Admitted, batch_id: int) -> None:
-        near = Near.values_of(fresh.rows, _SERIAL)
-        recent = self._log.read(fresh.since, near=near).drop("received_at")
-        heavy = heavy_keys(recent, _SERIAL)
-        checkins = _of_devices_in(fresh, recent, heavy)
-        known = self._changes.read(batch_id, partial(_of_devices_in, fresh), near)
+        devices = write_through(_devices(fresh), scratch_folder(self.spark, "devices"))
+        near = Near.values_of(devices, _SERIAL)
+        known = materialize(self._changes.read(batch_id, partial(_of_devices_in, devices), near))
+        earlier = self._log.read(fresh.since, batch_id, near)
+        heavy = heavy_keys(earlier, _SERIAL)
         is_open = F.col("event_time") >= F.col("since")
+        reopened = self._as_open(_of_devices_in(devices, earlier, heavy).where(is_open))
         # The last settled change tells who had the device, however long ago that was.
-        last = F.struct("event_time", "event_id", F.col("new_user").alias("primary_user"), "since")
+        last = F.struct("event_time", "event_id", F.col("new_user").alias("primary_user"))
         settled = known.where(~is_open).groupBy(_SERIAL).agg(F.max(last).alias("last"))
-        timeline = checkins.where(is_open).unionByName(settled.select(_SERIAL, "last.*"))
-        current = activity.user_changes(timeline, heavy).where(is_open)
+        settled = settled.select(_SERIAL, "last.*", F.lit(False).alias("is_open"))
+        past = materialize(reopened.unionByName(settled))
+        heavy |= heavy_by_count(devices, _SERIAL, "checkin_count")
+        current = self._user_changes(past, heavy, batch_id).where("is_open")
         self._changes.add(self._changes.difference(known.where(is_open), current), batch_id)
 
     def result(self) -> DataFrame:
         """The swaps. A device's first user is stored as a change too, but is no swap."""
         return self._changes.read().where(F.col("previous_user").isNotNull()).drop("row_count")
 
+    def _user_changes(self, past: DataFrame, heavy: HeavyKeys, batch_id: int) -> DataFrame:
+        """The changes of user along the ``past`` check-ins and the new ones of a batch."""
+
+        def timeline(near: Near | None = None) -> DataFrame:
+            return self._as_open(self._log.added_by(batch_id, near)).unionByName(past)
+
+        is_heavy = heavy.holds([_SERIAL])
+        changes = activity.user_changes(timeline().where(~is_heavy), HeavyKeys())
+        if not heavy:
+            return changes
+        # Cutting a timeline into ranges takes several passes, so those read only its own pages.
+        crowded = timeline(Near.hashes_of(heavy.slices_by_hash, _SERIAL)).where(is_heavy)
+        return changes.unionByName(activity.user_changes(crowded, heavy))
+
+    @staticmethod
+    def _as_open(checkins: DataFrame) -> DataFrame:
+        is_open = F.lit(True).alias("is_open")
+        return checkins.select("event_id", _SERIAL, "event_time", "primary_user", is_open)
+
 
 class DeviceSessions(CheckinJob):
     """Groups each device's check-ins into periods online.
@@ -169,7 +199,8 @@ class DeviceSessions(CheckinJob):
         def in_reach(sessions: DataFrame) -> DataFrame:
             end, gap = F.col("session_end"), activity.SESSION_GAP
             recent = sessions.where(end >= F.timestamp_micros(F.lit(fresh.since)) - gap)
-            return _of_devices_in(fresh, recent).where(end >= F.col("since") - gap).drop("since")
+            own = _of_devices_in(_devices(fresh), recent)
+            return own.where(end >= F.col("since") - gap).drop("since")
 
         near = Near.values_of(fresh.rows, _SERIAL)
         nearby = materialize(self._sessions.read(batch_id, in_reach, near))

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetledger.operators import skew
 from fleetledger.plans import audit
 from fleetledger.plans.incremental import IncrementalAudit, Register
 from fleetledger.queries.audit import audit_sql
@@ -209,3 +210,13 @@ def test_the_stored_audit_follows_compacted_empty_and_repeated_batches(
     for batch_id, batch in enumerate((even, odd.union(even), none)):
         stored.apply(batch_id, batch)
     assert_matches_sql(stored.read(), awkward_dir, AUDIT_AFTER_CHANGES)
+
+
+def test_counted_heavy_keys_lead_to_their_buckets(spark):
+    heavy_rows = [(key, skew.HEAVY_KEY_ROWS) for key in (None, "", "a", "b", "c")]
+    sizes = table(spark, "k string, n bigint", [*heavy_rows, ("d", skew.HEAVY_KEY_ROWS - 1)])
+    heavy = skew.heavy_by_count(sizes, "k", "n")
+    found = sizes.where(heavy.holds(["k"]))
+    assert bag(found) == Counter(heavy_rows)
+    expected = sorted(Near.values_of(found, "k").buckets)
+    assert Near.hashes_of(heavy.slices_by_hash, "k").buckets == expected

@@ -14,7 +14,7 @@ import pytest
 from fleetledger import domain, schemas
 from fleetledger.cli import main
 from fleetledger.plans.audit import audit_summary
-from fleetledger.sources import csv_records
+from fleetledger.sources import csv_records, files
 from fleetledger.streaming import checkins, ingest, live_tables
 from fleetledger.streaming.job import parquet_stream
 from tests.awkward import START, awkward_tables
@@ -133,6 +133,41 @@ def test_user_swaps(run, at_any_size):
     )
 
 
+def swaps_after(spark, folder, *arrivals):
+    """The swaps after some arrivals of (event id, minute, serial, user)."""
+    for number, arrival in enumerate(arrivals):
+        rows = [
+            {"event_id": event_id, "event_type": "checkin", "received_at": START}
+            | {"event_time": START + timedelta(minutes=minute)}
+            | {"serial_number": serial, "primary_user": user}
+            for event_id, minute, serial, user in arrival
+        ]
+        land(folder, FEED, number, rows)
+        job = checkins.UserSwaps(spark, str(folder / "job"))
+        job.catch_up(parquet_stream(spark, str(folder / FEED), schemas.FEED))
+    return bag(job.result().select("event_id", "previous_user", "new_user"))
+
+
+def test_swaps_survive_nulls_ties_and_batches_with_nothing_new(spark, tmp_path):
+    first = [(1, 0, "", "A"), (5, 9, "", "B"), (6, 5, "", None), (7, 0, None, "A")]
+    late = [(4, 9, "", "B"), (4, 9, "", "B"), (8, 1, None, "B"), (9, 20, "", "")]
+    found = swaps_after(spark, tmp_path, first, [], first, late)
+    assert found == Counter([(4, "A", "B"), (9, "B", "")])
+
+
+def test_new_checkins_reach_their_timeline_by_one_scan_and_no_join(spark, tmp_path, monkeypatch):
+    plans, write = [], files.write_marked
+
+    def write_noting_plan(rows, *args, **options):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        write(rows, *args, **options)
+
+    monkeypatch.setattr(files, "write_marked", write_noting_plan)
+    assert swaps_after(spark, tmp_path, [(1, 0, "S", "A"), (2, 1, "S", "B")]) == {(2, "A", "B"): 1}
+    assert plans[-1].count("FileScan") == 1
+    assert "Window" in plans[-1] and "Join" not in plans[-1]
+
+
 def test_device_sessions(run, at_any_size):
     expected = Counter()
     for serial, own in by_serial(CHECKINS):
