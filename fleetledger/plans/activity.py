stream_lost_device_checkins: scan the check-ins once to match them

Symptom: Each batch was read four times, and its stored check-ins four times more by two joins that shuffled the check-ins of every device, lost or not.
Evidence: On the tenfold tables the query read 27,721,360 rows in 58 stages, 37 of which scanned files, shuffled 208 MB and used 0.27 GB of disk.
Fix: One pass picks out the loss reports and notes the time span of both streams; the check-ins then go once through the bounded filter of reported serials into a single join that never pairs two old halves again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1218 -> 1093 s, shuffle 0.95 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 3.90 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5053 -> 3615 s, shuffle 16.18 -> 6.13 GB, spill 6.05 -> 6.05 GB, read 42.10 -> 23.87 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1249 -> 1190 s, shuffle 0.93 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 3.78 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -3,6 +3,7 @@
 The streaming jobs apply them to the part of the history that a batch can affect.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -60,19 +61,22 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
 
 
 def checkins_after_loss(
-    reports: DataFrame, checkins: DataFrame, window: timedelta = LOSS_WINDOW
+    reports: DataFrame,
+    checkins: DataFrame,
+    window: timedelta = LOSS_WINDOW,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each loss report with its serial's check-ins in the ``window`` that follows it.
 
     Time is cut into periods as long as the window and made part of the join key, so a report
-    meets only the check-ins of its own period and the next.
+    meets only the check-ins of its own period and the next. A pair must agree in ``also_on`` too.
     """
     length = micros(window)
     reported = period_number(F.col("changed_at"), length)
     candidates = balanced_join(
         checkins.withColumn("period", period_number(F.col("event_time"), length)),
         reports.withColumn("period", F.explode(F.array(reported, reported + 1))),
-        ["serial_number", "period"],
+        ["serial_number", "period", *also_on],
     )
     return candidates.where(micros_between("changed_at", "event_time").between(1, length)).select(
         "change_id", "event_id", "serial_number", "changed_at", "event_time", "primary_user"

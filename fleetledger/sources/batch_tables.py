@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -192,12 +192,21 @@ class EventLog:
         self._clustered_by = clustered_by
         self.spark, self.root, self.schema, self._key, self._time = spark, root, schema, key, time
 
-    def admit(self, events: DataFrame, batch_id: int) -> Admitted | None:
-        """Store and return the events that no earlier batch brought; None for an empty batch."""
-        arrival, time = F.unix_micros("received_at"), F.unix_micros(self._time)
-        first_arrival, last_arrival, first_time, last_time = events.agg(
-            F.min(arrival), F.max(arrival), F.min(time), F.max(time)
-        ).first()
+    def extent(self, is_event: Column) -> Column:
+        """An aggregate: the first and last arrival and time of the rows that ``is_event`` marks."""
+        arrival, time = (F.when(is_event, F.unix_micros(at)) for at in ("received_at", self._time))
+        return F.array(F.min(arrival), F.max(arrival), F.min(time), F.max(time))
+
+    def admit(
+        self, events: DataFrame, batch_id: int, extent: Sequence[int | None] | None = None
+    ) -> Admitted | None:
+        """Store and return the events that no earlier batch brought; None for an empty batch.
+
+        Giving the value of their :meth:`extent` saves a pass over the events.
+        """
+        if extent is None:
+            (extent,) = events.agg(self.extent(F.lit(True))).first()
+        first_arrival, last_arrival, first_time, last_time = extent
         if first_arrival is None:
             return None
         stored = self._finished(lambda folder: folder.batch_id == batch_id)

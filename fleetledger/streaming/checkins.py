@@ -1,9 +1,9 @@
 """Jobs that follow the check-ins of the device event stream."""
 
 from abc import abstractmethod
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,7 @@ from fleetledger import schemas
 from fleetledger.domain import is_checkin, is_inactive
 from fleetledger.functions.dates import micros
 from fleetledger.operators.joins import lookup
+from fleetledger.operators.profiling import stack
 from fleetledger.operators.skew import HeavyKeys, heavy_by_count, heavy_keys
 from fleetledger.plans import activity
 from fleetledger.session import run_together
@@ -23,6 +24,7 @@ from fleetledger.sources.batch_tables import (
 )
 from fleetledger.sources.clustering import Near
 from fleetledger.sources.scratch import materialize, scratch_folder, write_through
+from fleetledger.sources.sieve import Sieve
 from fleetledger.streaming.job import StreamJob
 
 _SERIAL = "serial_number"
@@ -238,21 +240,41 @@ class LostDeviceCheckins(StreamJob):
         return reports.unionByName(checkins, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reports, checkins = run_together(
-            self.spark,
-            lambda: self._reports.admit(batch.dropna(subset="change_id"), batch_id),
-            lambda: self._checkins.admit(batch.dropna(subset="event_id"), batch_id),
-        )
-        matches = []
-        if reports is not None:
-            following = self._checkins.read(reports.since)
-            matches.append(activity.checkins_after_loss(reports.rows, following))
-        if checkins is not None:
-            earlier = self._reports.read(checkins.since - micros(activity.LOSS_WINDOW), batch_id)
-            matches.append(activity.checkins_after_loss(earlier, checkins.rows))
-        if matches:
-            self._matches.add(reduce(DataFrame.union, matches), batch_id)
+        new_reports, new_checkins = self._admit(batch, batch_id)
+        # Stored check-ins meet the new reports, and new check-ins meet all reports in reach.
+        reports, checkins = {}, {}
+        if new_reports is not None:
+            reports["stored"] = new_reports.rows
+            checkins["stored"] = self._checkins.read(new_reports.since, batch_id)
+        if new_checkins is not None:
+            reach = new_checkins.since - micros(activity.LOSS_WINDOW)
+            reports["new"] = self._reports.read(reach, batch_id + 1)
+            checkins["new"] = new_checkins.rows
+        if reports:
+            sought = stack(reports, "checkin_age")
+            of_lost_devices = Sieve.values_of(sought, _SERIAL)
+            candidates = materialize(of_lost_devices(stack(checkins, "checkin_age")))
+            matches = activity.checkins_after_loss(sought, candidates, also_on=["checkin_age"])
+            self._matches.add(matches, batch_id)
 
     def result(self) -> DataFrame:
         """One row for each loss report and check-in that match."""
         return self._matches.read()
+
+    def _admit(self, batch: DataFrame, batch_id: int) -> list[Admitted | None]:
+        """The new reports and check-ins. The pass that picks out the reports dates both kinds."""
+        is_report, is_event = F.col("change_id").isNotNull(), F.col("event_id").isNotNull()
+        seen = Observation()
+        observed = batch.observe(
+            seen,
+            self._reports.extent(is_report).alias("reports"),
+            self._checkins.extent(is_event).alias("checkins"),
+        )
+        reports = observed.where(is_report).select(self._reports.schema.names)
+        reports = write_through(reports, scratch_folder(self.spark, "reports"))
+        extents = seen.get
+        return run_together(
+            self.spark,
+            lambda: self._reports.admit(reports, batch_id, extents["reports"]),
+            lambda: self._checkins.admit(batch.where(is_event), batch_id, extents["checkins"]),
+        )

@@ -13,6 +13,7 @@ import pytest
 
 from fleetledger import domain, schemas
 from fleetledger.cli import main
+from fleetledger.plans import activity
 from fleetledger.plans.audit import audit_summary
 from fleetledger.sources import csv_records, files
 from fleetledger.streaming import checkins, ingest, live_tables
@@ -194,6 +195,49 @@ def test_lost_device_checkins(run, as_if_large):
     assert run(checkins.LostDeviceCheckins, [CHANGES, FEED]) == Counter(expected)
 
 
+def loss(change_id, hour, serial="S"):
+    at = START + timedelta(hours=hour)
+    report = {"change_id": change_id, "changed_at": at, "received_at": at, "change_type": "update"}
+    return report | {"serial_number": serial, "asset_status": "Lost"}
+
+
+def sighting(event_id, hour, serial="S"):
+    at = START + timedelta(hours=hour)
+    return (event_id, at, at, "checkin", serial)
+
+
+def test_each_match_is_written_once_when_batches_lack_a_side(spark, tmp_path):
+    arrivals = [
+        ([], [sighting(1, 168), sighting(2, 1, None), sighting(3, 0)]),
+        ([loss(1, 0), loss(1, 0), loss(2, 0, None)], []),
+        ([], []),
+        ([loss(1, 0), loss(3, 2)], [sighting(1, 168), sighting(4, 3), sighting(5, 169)]),
+    ]
+    for number, arrival in enumerate(arrivals):
+        streams = []
+        for name, rows in zip((CHANGES, FEED), arrival):
+            land(tmp_path, name, number, rows)
+            streams.append(parquet_stream(spark, str(tmp_path / name), schemas.TABLES[name]))
+        job = checkins.LostDeviceCheckins(spark, str(tmp_path / "job"))
+        job.catch_up(*streams)
+    found = bag(job.result().select("change_id", "event_id"))
+    assert found == Counter([(1, 1), (1, 4), (3, 1), (3, 4), (3, 5)])
+
+
+def test_lost_devices_take_two_passes_and_one_narrowed_join(spark, tmp_path, monkeypatch):
+    joined, match = [], activity.checkins_after_loss
+
+    def match_noting_serials(reports, candidates, **options):
+        joined.append([set(bag(rows.select("serial_number"))) for rows in (reports, candidates)])
+        return match(reports, candidates, **options)
+
+    monkeypatch.setattr(activity, "checkins_after_loss", match_noting_serials)
+    job = checkins.LostDeviceCheckins(spark, str(tmp_path / "job"))
+    assert passes_over_a_batch(spark, tmp_path, job, [CHANGES, FEED]) == 2
+    ((reported, checked_in),) = joined
+    assert checked_in and checked_in <= reported
+
+
 def test_live_enrollment(run):
     assert run(live_tables.LiveEnrollment, [FEED], "master_enrollment") == Counter(
         (*(row[name] for name in schemas.ENROLLMENT.names), row.get("event_time"))
